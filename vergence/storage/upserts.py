@@ -1,0 +1,80 @@
+"""A keyed table that takes numbered batches of changes at a cost that follows the batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vergence.storage.versions import VERSION_COLUMN
+from vergence.storage.warehouse import Warehouse
+
+# A change with this column true removes its key from the table.
+REMOVED = "_removed"
+
+
+class UpsertTable:
+    """The table ``name`` of ``warehouse``, with one row per value of ``keys``.
+
+    Rewriting a large table for every small batch would cost more than the batches themselves.
+    So each batch is stored on its own, and reading lays the batches over the latest snapshot. A
+    new snapshot is written after every ``snapshot_every`` batches, which keeps that cheap.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, keys: Sequence[str], snapshot_every: int = 50
+    ) -> None:
+        self.path = warehouse.versions(name).path
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+        self._batches = warehouse.versions(f"{name}/batches")
+        self._snapshots = warehouse.versions(f"{name}/snapshots")
+
+    def applied(self) -> list[int]:
+        """The numbers of the batches that the table contains, ascending."""
+        return list(self._batches.finished())
+
+    def awaits(self, number: int) -> bool:
+        """False if batch ``number`` is applied already; an error if it has been overtaken."""
+        applied = self.applied()
+        if number in applied:
+            return False
+        if applied and number < applied[-1]:
+            raise ValueError(f"Batch {number} cannot follow batch {applied[-1]} in {self.path}")
+        return True
+
+    def upsert(self, changes: DataFrame, number: int) -> None:
+        """Apply batch ``number``, which has at most one row per key, wholly or not at all.
+
+        Numbers must rise from batch to batch. One that was applied before changes nothing.
+        """
+        if not self.awaits(number):
+            return
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        self._batches.publish(changes.write.format("parquet"), number)
+        if len(self.applied()) % self._snapshot_every == 0:
+            self._snapshots.publish(self.read().write.format("parquet"), number)
+
+    def read(self) -> DataFrame:
+        """The current rows; a ``MissingTableError`` before the first batch."""
+        snapshots = list(self._snapshots.finished())
+        if not snapshots:
+            return _without_removed(self._latest_changes(self._batches.read()))
+
+        base = self._snapshots.read(snapshots[-1:]).drop(VERSION_COLUMN)
+        newer = [number for number in self.applied() if number > snapshots[-1]]
+        if not newer:
+            return base
+        changes = self._latest_changes(self._batches.read(newer))
+        same_key = [base[key].eqNullSafe(changes[key]) for key in self._keys]
+        return base.join(changes, same_key, "left_anti").unionByName(_without_removed(changes))
+
+    def _latest_changes(self, batches: DataFrame) -> DataFrame:
+        columns = batches.drop(VERSION_COLUMN).columns
+        values = F.struct(*[name for name in columns if name not in self._keys])
+        latest = batches.groupBy(*self._keys).agg(F.max_by(values, VERSION_COLUMN).alias("values"))
+        return latest.select(*self._keys, "values.*").select(*columns)
+
+
+def _without_removed(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
