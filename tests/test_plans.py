@@ -1,0 +1,51 @@
+"""The shape of the physical plans, as they would be on a cluster."""
+
+import inspect
+import re
+
+import pytest
+
+from vergence.reports import all_reports
+
+# Reports that store nothing, so that their whole plan is there to be seen.
+LAZY = {
+    name: report
+    for name, report in all_reports().items()
+    if set(inspect.signature(report).parameters) <= {"spark", "data_dir", "as_of", "month"}
+}
+
+
+@pytest.fixture
+def plan_of(spark, sample_dir, no_auto_broadcast, capsys):
+    def explain(name):
+        LAZY[name](spark, sample_dir).explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.mark.parametrize("name", LAZY)
+def test_no_report_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
+    plan = plan_of(name)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search("client_name|sale_person|author", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("events_monthly", "GreaterThanOrEqual(exam_datetime,2023-01-01)"),
+        ("fill_rate", "LessThan(exam_datetime,2026-05-11)"),
+        ("top_models", "GreaterThanOrEqual(order_date,2025-04-01)"),
+        ("daily_activity", "GreaterThanOrEqual(order_date,2026-01-12)"),
+        ("sales_demographics", "EqualTo(is_glasses,1)"),
+        ("city_cpa", "EqualTo(report,region)"),
+    ],
+)
+def test_filters_reach_the_scan(plan_of, name, pushed):
+    assert pushed in plan_of(name)
+
+
+def test_only_the_needed_columns_are_read(plan_of):
+    read = "exam_datetime:string,source:string,status_post:string,pos:string,slot_type:string"
+    assert f"ReadSchema: struct<{read}>" in plan_of("events_monthly")

@@ -81,11 +81,12 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
     Exact distinct counts do not add up, but sketches merge, so no sale line is read again.
     """
+    merged = F.hll_union_agg("sketch")
+    # A sketch that was never merged estimates from the order in which it saw its ids. Merged with
+    # itself it uses its registers alone, so the same buyers always give the same estimate.
+    buyers = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         with_scopes(with_grains(sketches, "month", ["month", "quarter", "year"]))
         .groupBy("grain", "period_start", "level", "scope")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
-        )
+        .agg(F.sum("lines").alias("lines"), buyers.alias("buyers"))
     )

@@ -100,7 +100,7 @@ def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _tally(matrix: np.ndarray, before: np.ndarray, now: np.ndarray) -> np.ndarray:
-    """Per centre of ``now``: its points' sum, their count, and how many ``before`` put elsewhere."""
+    """Per centre of ``now``: its points' sum and count, and how many ``before`` put elsewhere."""
     cluster = _nearest(matrix, now)
     moved = cluster != _nearest(matrix, before)
     membership = np.eye(len(now))[cluster].T

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +62,10 @@ def exact_quantiles(
     per wanted rank.
     """
     values = df.select(F.col(column).alias("value")).dropna()
-    gaps = _split(values, 0, levels)
-    if not gaps:
+    pivots = _pivots(values, levels)
+    if not pivots:
         return [Quantile() for _ in levels]
+    gaps = _split(values, pivots, 0)
     last_rank = sum(gap.size for gap in gaps) - 1
     positions = [Fraction(str(level)) * last_rank for level in levels]
     ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
@@ -78,21 +79,18 @@ def exact_quantiles(
     return [interpolate(position) for position in positions]
 
 
-def _split(values: DataFrame, start: int, levels: Iterable[float]) -> list[_Gap]:
-    """Cut sorted ``values`` at pivots around each level; a pivot is a gap of its own."""
+def _pivots(values: DataFrame, levels: Iterable[float]) -> set[Number]:
+    """Values that the sketch places just below and just above each level."""
     margin = 3 / SKETCH_ACCURACY
     probes = [min(1.0, max(0.0, level + side)) for level in levels for side in (-margin, margin)]
-    pivots = values.agg(F.percentile_approx("value", probes, SKETCH_ACCURACY)).first()[0]
-    if pivots is None:
-        return []
-    value = F.col("value")
-    passed = [(value >= pivot).cast("int") + (value > pivot).cast("int") for pivot in set(pivots)]
-    return _gaps(values, reduce(add, passed), start)
+    return set(values.agg(F.percentile_approx("value", probes, SKETCH_ACCURACY)).first()[0] or [])
 
 
-def _gaps(values: DataFrame, group: Column, start: int) -> list[_Gap]:
-    """Count groups of consecutive values and lay them end to end from rank ``start``."""
-    bounds = values.groupBy(group).agg(F.count("*"), F.min("value"), F.max("value"))
+def _split(values: DataFrame, pivots: set[Number], start: int) -> list[_Gap]:
+    """Cut sorted ``values``, ranked from ``start``, at ``pivots``; each is a gap of its own."""
+    value = F.col("value")
+    passed = sum((value >= pivot).cast("int") + (value > pivot).cast("int") for pivot in pivots)
+    bounds = values.groupBy(passed).agg(F.count("*"), F.min(value), F.max(value))
     gaps = []
     for _, size, low, high in sorted(bounds.collect()):
         gaps.append(_Gap(start, size, low, high))
@@ -100,6 +98,17 @@ def _gaps(values: DataFrame, group: Column, start: int) -> list[_Gap]:
     return gaps
 
 
+def _narrow(values: DataFrame, gap: _Gap, ranks: list[int]) -> list[_Gap]:
+    """Cut ``gap`` around ``ranks``.
+
+    The sketch works in doubles and can miss a gap of long decimals altogether. Cutting at its low
+    end and its middle as well makes sure that it shrinks.
+    """
+    inside = values.where(gap.condition())
+    pivots = _pivots(inside, [(rank - gap.start + 0.5) / gap.size for rank in ranks])
+    return _split(inside, pivots | {gap.low, gap.low / 2 + gap.high / 2}, gap.start)
+
+
 def _values_at(
     values: DataFrame, gaps: list[_Gap], ranks: set[int], sortable_rows: int
 ) -> dict[int, Number]:
@@ -116,8 +125,7 @@ def _values_at(
         elif gap.size <= sortable_rows:
             small[gap] = wanted
         else:
-            levels = [(rank - gap.start + 0.5) / gap.size for rank in wanted]
-            pending += _split(values.where(gap.condition()), gap.start, levels)
+            pending += _narrow(values, gap, wanted)
 
     if small:
         rows = values.where(reduce(or_, [gap.condition() for gap in small])).collect()

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from vergence.functions.columns import one_row_each
 from vergence.operators.ranking import top_rows
 from vergence.operators.vectors import ship_with_tasks, to_matrix, unit_rows
 
@@ -20,6 +22,10 @@ BLOCK_VECTORS = 2_000
 # Matrix products round differently from cell to cell, so scores this close count as level.
 _TIE_MARGIN = 1e-12
 
+_SHORTLIST = pa.schema(
+    {"node": pa.string(), "kind": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}
+)
+
 
 def similarity_to(vectors: DataFrame, key: str, vector: str, target: np.ndarray) -> DataFrame:
     """Each text ``key`` with the cosine ``similarity`` of its vector to ``target``."""
@@ -33,30 +39,27 @@ def similarity_to(vectors: DataFrame, key: str, vector: str, target: np.ndarray)
     return vectors.select(key, vector).mapInArrow(score, f"{key} string, similarity double")
 
 
-def _best_in_tile(nodes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """For each of ``nodes``, its ``k`` most similar ``candidates`` other than itself."""
-    rows, columns, scores = [], [], []
-    if len(nodes) and len(candidates):
-        candidates = candidates.sort_by("node")
-        left, right = (unit_rows(to_matrix(side["embedding"])) for side in (nodes, candidates))
-        itself = pc.index_in(nodes["node"], candidates["node"]).fill_null(-1).to_numpy()
-        rough = left @ right.T
-        depth = min(k + 1, len(right))
-        floors = np.partition(rough, -depth, axis=1)[:, -depth] - _TIE_MARGIN
-        for row, floor in enumerate(floors):
-            near = np.flatnonzero(rough[row] >= floor)
-            near = near[near != itself[row]]
-            exact = (right[near] * left[row]).sum(axis=1)
-            best = np.argsort(-exact, kind="stable")[:k]
-            rows += [row] * len(best)
-            columns += near[best].tolist()
-            scores += exact[best].tolist()
-    return (
-        nodes.select(["node", "kind"])
-        .take(pa.array(rows, pa.int64()))
-        .append_column("neighbour", candidates["node"].take(pa.array(columns, pa.int64())))
-        .append_column("similarity", pa.array(scores, pa.float64()))
-    )
+def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
+    """For each seeking node of a tile, the ``k`` most similar candidates other than itself."""
+    seekers = tile.filter(pc.field("seeks"))
+    candidates = tile.filter(~pc.field("seeks")).sort_by("node")
+    if not (len(seekers) and len(candidates)):
+        return _SHORTLIST.empty_table()
+
+    left, right = (unit_rows(to_matrix(side["embedding"])) for side in (seekers, candidates))
+    names, rough = candidates["node"].to_numpy(), left @ right.T
+    depth = min(k + 1, len(right))
+    floors = np.partition(rough, -depth, axis=1)[:, -depth] - _TIE_MARGIN
+    shortlist = []
+    for row, seeker in enumerate(seekers.select(["node", "kind"]).to_pylist()):
+        near = np.flatnonzero(rough[row] >= floors[row])
+        near = near[names[near] != seeker["node"]]
+        exact = (right[near] * left[row]).sum(axis=1)
+        shortlist += [
+            {**seeker, "neighbour": names[near[best]], "similarity": exact[best]}
+            for best in np.argsort(-exact, kind="stable")[:k]
+        ]
+    return pa.Table.from_pylist(shortlist, _SHORTLIST)
 
 
 def nearest_neighbours(nodes: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -67,19 +70,18 @@ def nearest_neighbours(nodes: DataFrame, k: int, block_vectors: int = BLOCK_VECT
     Ties go to the lower name, and a pair scores the same in both directions.
     """
     blocks = max(1, math.ceil(nodes.count() / block_vectors))
-    own_block = F.pmod(F.hash("node"), F.lit(blocks))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    nodes = nodes.select("node", "kind", "embedding")
-    seekers = nodes.select("*", own_block.alias("row"), every_block.alias("column"))
-    candidates = nodes.select("*", every_block.alias("row"), own_block.alias("column"))
-    tile = ("kind", "row", "column")
+    own, other = F.pmod(F.hash("node"), F.lit(blocks)), F.col("other_block")
+    both_roles = one_row_each(
+        [
+            {"row": own, "column": other, "seeks": True},
+            {"row": other, "column": own, "seeks": False},
+        ]
+    )
     shortlists = (
-        seekers.groupBy(*tile)
-        .cogroup(candidates.groupBy(*tile))
-        .applyInArrow(
-            lambda left, right: _best_in_tile(left, right, k),
-            "node string, kind string, neighbour string, similarity double",
-        )
+        nodes.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("node", "kind", "embedding", both_roles)
+        .groupBy("kind", "row", "column")
+        .applyInArrow(lambda tile: _best_in_tile(tile, k), from_arrow_schema(_SHORTLIST))
     )
     order = [F.desc("similarity"), "neighbour"]
     return top_rows(shortlists, k, order, "neighbour_rank", per=["node"])

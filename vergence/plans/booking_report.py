@@ -10,16 +10,11 @@ from vergence.model import codes
 from vergence.operators.joins import join_dimension
 from vergence.operators.totals import add_up, stack
 from vergence.session import run_together
-from vergence.sources import orders_export, sheets
+from vergence.sources.orders_export import load_orders
+from vergence.sources.sheets import SHEET_LOADS, data_rows, load_sheet
 from vergence.storage.exports import export_json, nest
 from vergence.storage.warehouse import Warehouse
 
-SHEET_LOADS = {
-    "bookings": sheets.conform_bookings,
-    "basket": sheets.unpivot_baskets,
-    "lens": sheets.unpivot_lenses,
-}
-
 # The sections of monthly bookings, each with the column that it splits them by.
 MONTHLY_SECTIONS = {
     "monthly_by_salon": "pos_code",
@@ -35,8 +30,8 @@ def _load_exports(
 
     def load(export: str) -> DataFrame:
         if export == "orders":
-            return orders_export.load_orders(phone_orders, salons, warehouse)
-        return warehouse.replace(export, SHEET_LOADS[export](sheet_rows, salons))
+            return load_orders(phone_orders, salons, warehouse)
+        return load_sheet(export, sheet_rows, salons, warehouse)
 
     names = [*SHEET_LOADS, "orders"]
     stored = dict(zip(names, run_together(warehouse.spark, load, names)))
@@ -70,7 +65,7 @@ def _load_counts(
     sheet_rows: DataFrame, phone_orders: DataFrame, exports: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Per export, the rows read and how many of them left no trace in the report."""
-    read = {name: sheets.data_rows(sheet_rows, name) for name in SHEET_LOADS}
+    read = {name: data_rows(sheet_rows, name) for name in SHEET_LOADS}
     used = {name: exports[name].select("file_name", "row_no").distinct() for name in SHEET_LOADS}
     tallies = {
         "rows_read": {**read, "orders": phone_orders},

@@ -108,8 +108,8 @@ def export_model_sales(tables: Tables, warehouse: Warehouse) -> dict[str, DataFr
     section = model_sales(tables.order_lines, tables.salons, REPORTING)
     stored = warehouse.replace("model_sales", section)
 
-    def export(file_format: str) -> DataFrame:
-        output, separator = warehouse.versions(f"model_sales_{file_format}"), SEPARATORS[file_format]
-        return export_delimited(stored, output, MODEL_SALES_HEADERS, "area", separator)
+    def export(kind: str) -> DataFrame:
+        output = warehouse.versions(f"model_sales_{kind}")
+        return export_delimited(stored, output, MODEL_SALES_HEADERS, "area", SEPARATORS[kind])
 
     return dict(zip(SEPARATORS, run_together(warehouse.spark, export, SEPARATORS)))

@@ -114,11 +114,13 @@ def reconcile(store: TableStore) -> DataFrame:
         [f"{origin}_{figure}" for origin in ("mart", "city", "raw")]
         for figure in ("bookings", "revenue")
     )
+    raw_bookings = facts.slots(stored["events_raw"], REPORTING)
+    raw_lines = facts.sale_lines(stored["sales_raw"], REPORTING)
     months = add_up(
         from_mart("events_monthly", "total", "bookings"),
         from_mart("sales_monthly", "revenue_gross", "revenue"),
-        facts.slots(stored["events_raw"], REPORTING).withColumn("raw_bookings", F.lit(1)),
-        facts.sale_lines(stored["sales_raw"], REPORTING).withColumn("raw_revenue", F.col("revenue")),
+        raw_bookings.withColumn("raw_bookings", F.lit(1)),
+        raw_lines.withColumnRenamed("revenue", "raw_revenue"),
         by=["month"],
         measures=[*bookings, *revenue],
     )

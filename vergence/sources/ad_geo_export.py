@@ -17,7 +17,7 @@ EXPORT_SCHEMA = """
 """
 
 # The ordinary, no-break and narrow no-break spaces that group digits.
-_SPACES = "   "
+_SPACES = " \u00a0\u202f"
 
 
 def read_ad_geo_exports(spark: SparkSession, path: str, bundled: bool = False) -> DataFrame:

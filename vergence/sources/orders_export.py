@@ -35,7 +35,7 @@ YES_OR_NO = {"Tak": True, "Nie": False}
 
 
 def read_orders_export(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the UTF-8 CSV files at ``path``. Columns go by position, whatever their titles."""
+    """The rows of the UTF-8 CSV files at ``path``. Columns go by position, not by title."""
     return spark.read.schema(SOURCE_SCHEMAS["phone_orders"]).options(**READ_OPTIONS).csv(path)
 
 

@@ -1,4 +1,7 @@
-"""The loads of spreadsheets and exported files."""
+"""The loads of spreadsheets and exported files.
+
+Sheets come from the ``sheet_rows`` table of ``data_dir``, or from CSV ``files`` if those are given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,25 +10,33 @@ from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 
 
-def bookings_sheet_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the bookings spreadsheets as a typed table with salon, market and lead time."""
+def _sheet_load(
+    spark: SparkSession, sheet: str, data_dir: str, target: str | None, files: str | None
+) -> DataFrame:
     tables = open_tables(spark, data_dir)
-    bookings = sheets.conform_bookings(tables.sheet_rows, tables.salons)
-    return Warehouse(spark, target).replace("bookings", bookings)
+    rows = sheets.read_sheet_files(spark, files, sheet) if files else tables.sheet_rows
+    return sheets.load_sheet(sheet, rows, tables.salons, Warehouse(spark, target))
 
 
-def basket_sheet_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def bookings_sheet_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Store the bookings spreadsheets as a typed table with salon, market and lead time."""
+    return _sheet_load(spark, "bookings", data_dir, target, files)
+
+
+def basket_sheet_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
     """Store the salon-by-year basket sheets in long form, with each salon's growth."""
-    tables = open_tables(spark, data_dir)
-    baskets = sheets.unpivot_baskets(tables.sheet_rows, tables.salons)
-    return Warehouse(spark, target).replace("basket", baskets)
+    return _sheet_load(spark, "basket", data_dir, target, files)
 
 
-def lens_sheet_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def lens_sheet_load(
+    spark: SparkSession, data_dir: str, target: str | None = None, files: str | None = None
+) -> DataFrame:
     """Store the salon-by-month lens sheets in long form, with monthly totals and shares."""
-    tables = open_tables(spark, data_dir)
-    lenses = sheets.unpivot_lenses(tables.sheet_rows, tables.salons)
-    return Warehouse(spark, target).replace("lens", lenses)
+    return _sheet_load(spark, "lens", data_dir, target, files)
 
 
 def orders_file_load(

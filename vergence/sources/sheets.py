@@ -6,7 +6,7 @@ once and joined to the rows of its file. A cell that cannot be read never fails
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import YEAR_PATTERN, month_of, parse_date, parse_timestamp
@@ -15,18 +15,46 @@ from vergence.functions.text import is_none_of, matches, parse
 from vergence.model import codes
 from vergence.model.network import with_salon_by_label
 from vergence.operators.joins import join_lookup
+from vergence.sources.delimited import READ_OPTIONS
+from vergence.storage.store import TableStore
 
 # Words that the spreadsheet tool puts before a salon, on its sum row and on its footer.
 EXAM_PREFIX = "Badanie "
 TOTAL_ROW = "Total"
 FOOTER_START = "Zastosowane filtry"
 
-BOOKING_COLUMNS = ("registration_date", "exam_datetime", "source", "status_post", "pos", "client_id")
+BOOKING_FIELDS = ("registration_date", "exam_datetime", "source", "status_post", "pos", "client_id")
+
+# Enough for a sheet with a column for every month of ten years.
+MAX_COLUMNS = 128
 
 # A file's cells meet their totals in blocks of this many rows.
 _BLOCK_ROWS = 10_000
 
 
+def read_sheet_files(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """Sheets of one kind that were saved as CSV files, as raw rows.
+
+    Each file is read by a single task from top to bottom, which is what numbers its rows.
+    """
+    names = [f"cell_{index}" for index in range(MAX_COLUMNS + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    too_wide = F.raise_error(f"A sheet in {path} has more than {MAX_COLUMNS} columns")
+    cells = F.when(F.isnull(names[-1]), F.array(*names[:-1])).otherwise(too_wide)
+    rows = (
+        spark.read.schema(schema)
+        .options(**READ_OPTIONS)
+        .csv(path, header=False)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.monotonically_increasing_id().alias("position"),
+            cells.alias("cells"),
+        )
+    )
+    row_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - 1
+    return rows.select("file_name", F.lit(sheet).alias("sheet"), row_no.alias("row_no"), "cells")
+
+
 def data_rows(sheet_rows: DataFrame, sheet: str) -> DataFrame:
     """The rows below the header in all files of one kind."""
     return sheet_rows.where((F.col("sheet") == sheet) & (F.col("row_no") > 0))
@@ -41,8 +69,8 @@ def _with_layout(sheet_rows: DataFrame, sheet: str, layout: Column) -> DataFrame
 
 def conform_bookings(sheet_rows: DataFrame, salons: DataFrame) -> DataFrame:
     """Domestic booking rows with their salon, typed dates and lead time, and without names."""
-    positions = F.struct(*[(F.array_position("cells", c) - 1).alias(c) for c in BOOKING_COLUMNS])
-    cells = [F.get("cells", F.col("layout")[c].cast("int")).alias(c) for c in BOOKING_COLUMNS]
+    positions = F.struct(*[(F.array_position("cells", c) - 1).alias(c) for c in BOOKING_FIELDS])
+    cells = [F.get("cells", F.col("layout")[c].cast("int")).alias(c) for c in BOOKING_FIELDS]
     bookings = (
         _with_layout(sheet_rows, "bookings", positions)
         .select("file_name", "row_no", *cells)
@@ -156,3 +184,13 @@ def unpivot_lenses(sheet_rows: DataFrame, salons: DataFrame) -> DataFrame:
         "month_total",
         ratio("volume", "month_total").alias("share"),
     )
+
+
+SHEET_LOADS = {"bookings": conform_bookings, "basket": unpivot_baskets, "lens": unpivot_lenses}
+
+
+def load_sheet(
+    sheet: str, sheet_rows: DataFrame, salons: DataFrame, store: TableStore
+) -> DataFrame:
+    """Store all files of one kind of ``sheet`` as the table of that name."""
+    return store.replace(sheet, SHEET_LOADS[sheet](sheet_rows, salons))
