@@ -1,8 +1,10 @@
 """Column expressions and periods."""
 
 import math
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -37,6 +39,23 @@ def test_a_time_in_the_daylight_saving_gap_is_read_as_written(spark):
     assert evaluate(spark, parse_timestamp("x"), times) == expected
 
 
+def test_no_corruption_of_a_time_slips_through_the_lenient_cast(spark):
+    valid, marks = "2024-02-29 10:20:30", "09 -:.+TZ\t\x00ż"
+    texts = {
+        valid[:first] + a + valid[first + 1 : second] + b + valid[second + 1 :]
+        for first, second in combinations(range(len(valid) + 1), 2)
+        for a, b in product([*marks, "", valid[first]], [*marks, ""])
+    }
+
+    def strictly(text):
+        with suppress(ValueError):
+            parsed = datetime.fromisoformat(text)
+            return text if parsed.isoformat(" ") == text and len(text) == len(valid) else None
+
+    read = evaluate(spark, parse_timestamp("x").cast("string"), sorted(texts))
+    assert read == [strictly(text) for text in sorted(texts)]
+
+
 def test_folding_merges_spellings_but_folder_names_stay_apart(spark):
     names = ["ŻÓŁĆ gęślą", "zolc GESLA"]
     assert evaluate(spark, fold("x"), names) == ["zolc gesla"] * 2

@@ -16,8 +16,8 @@ from vergence.plans.city_dashboard import export_model_sales
 from vergence.plans.incremental_sales import IncrementalSales
 from vergence.reports import all_reports
 from vergence.sources.tables import open_tables
+from vergence.storage.batched import UpsertTable
 from vergence.storage.store import MissingTableError
-from vergence.storage.upserts import UpsertTable
 
 RUN_AT = datetime(2026, 3, 29, 2, 30)
 CITY_MAPPING = """
@@ -190,7 +190,7 @@ def test_a_restarted_merge_touches_only_its_own_rows(spark, warehouse, monkeypat
     sales = IncrementalSales(warehouse, "sales")
     sales.merge(lines("2025-01-05", "2025-02-05"), 1)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(UpsertTable, "upsert", lambda *_: 1 / 0)
+        patch.setattr(UpsertTable, "apply", lambda *_: 1 / 0)
         sales.merge(lines("2025-02-06"), 2)
     sales.merge(lines("2025-02-06"), 2)
 

@@ -11,7 +11,7 @@ from vergence.reports import all_reports
 LAZY = {
     name: report
     for name, report in all_reports().items()
-    if set(inspect.signature(report).parameters) <= {"spark", "data_dir", "as_of", "month"}
+    if not {"target", "files"} & set(inspect.signature(report).parameters)
 }
 
 

@@ -14,11 +14,11 @@ from vergence.definitions import definition_of
 from vergence.marts.queries import sales_raw
 from vergence.plans.database_copy import PARALLEL_READS, copy_sales
 from vergence.sources.tables import open_tables
+from vergence.storage.batched import REMOVED, CounterTable, UpsertTable
 from vergence.storage.database import Database
 from vergence.storage.exports import export_delimited, export_json, nest
 from vergence.storage.schema import nan_to_null
 from vergence.storage.store import MissingTableError
-from vergence.storage.upserts import REMOVED, UpsertTable
 
 
 @pytest.fixture
@@ -100,18 +100,27 @@ def test_upserts_match_a_dictionary(spark, warehouse, snapshot_every):
     expected = {}
     for number, batch in enumerate(batches, 8):
         changes = spark.createDataFrame(list(batch.items()), "item string, n int")
-        table.upsert(changes.withColumn(REMOVED, F.isnull("n")), number)
+        table.apply(changes.withColumn(REMOVED, F.isnull("n")), number)
         expected |= batch
         assert dict(tuples(table.read())) == {key: n for key, n in expected.items() if n}
 
 
-def test_an_upsert_is_applied_once_and_in_order(spark, warehouse):
+@pytest.mark.parametrize("snapshot_every", [2, 100])
+def test_counters_add_up_across_batches(spark, warehouse, snapshot_every):
+    table = CounterTable(warehouse, "sold", ["item"], snapshot_every)
+    batches = [[("a", 1), ("a", 2), (None, 4)], [("b", None)], [("a", -3), (None, 1)]]
+    for number, batch in enumerate(batches):
+        table.apply(spark.createDataFrame(batch, "item string, n bigint"), number)
+    assert tuples(table.read()) == [(None, 5), ("a", 0), ("b", 0)]
+
+
+def test_a_batch_is_applied_once_and_in_order(spark, warehouse):
     table = UpsertTable(warehouse, "stock", ["id"])
     for amount in (1, 2):
-        table.upsert(spark.range(1).withColumn("amount", F.lit(amount)), 5)
+        table.apply(spark.range(1).withColumn("amount", F.lit(amount)), 5)
     assert tuples(table.read()) == [(0, 1)]
     with pytest.raises(ValueError, match="cannot follow"):
-        table.upsert(table.read(), 4)
+        table.apply(table.read(), 4)
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])

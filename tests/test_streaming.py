@@ -7,12 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, frame, tuples
 from vergence.sources.tables import open_tables
-from vergence.storage.upserts import REMOVED, UpsertTable
+from vergence.storage.batched import BatchedTable
+from vergence.storage.warehouse import Warehouse
 from vergence.streaming import queries, tables
 from vergence.streaming.runner import catch_up, read_stream
 
@@ -43,15 +43,15 @@ def test_a_stream_with_restarts_equals_one_batch(
     spark, awkward_dir, warehouse, inbox, monkeypatch, source, define
 ):
     salons, rows = open_tables(spark, awkward_dir).salons, awkward_tables(seed=2)[source]
-    at_once = define(frame(spark, source, rows), salons).updates
-    if REMOVED in at_once.columns:
-        at_once = at_once.where(~F.col(REMOVED)).drop(REMOVED)
+    everything = define(frame(spark, source, rows), salons)
+    at_once = everything.stored_in(Warehouse(spark))
+    at_once.apply(everything.changes, 0)
 
     def run():
         return catch_up(define(read_stream(spark, source, inbox, 1), salons), warehouse)
 
-    def stop_after_storing(table, changes, number, upsert=UpsertTable.upsert):
-        upsert(table, changes, number)
+    def stop_after_storing(table, changes, number, apply=BatchedTable.apply):
+        apply(table, changes, number)
         raise RuntimeError("stopped before the checkpoint")
 
     random.Random(0).shuffle(rows)
@@ -59,10 +59,10 @@ def test_a_stream_with_restarts_equals_one_batch(
     run()
     deliver(inbox, source, *rows[200:400])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpsertTable, "upsert", stop_after_storing)
+        patch.setattr(BatchedTable, "apply", stop_after_storing)
         run()
     deliver(inbox, source, *rows[400:])
-    assert tuples(run()) == tuples(at_once) != []
+    assert tuples(run()) == tuples(at_once.read()) != []
 
 
 def test_an_older_state_never_replaces_a_newer_one(spark, inbox):

@@ -72,17 +72,24 @@ def _outlook(visits: DataFrame, salons: DataFrame, ahead: Period) -> list[DataFr
     ]
 
 
+def salon_outlook(
+    visits: DataFrame, salons: DataFrame, as_of: date, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The ``planned`` exams and ``capacity`` of each salon that is open in the coming ``days``."""
+    outlook = _outlook(visits, salons, next_days(as_of, days))
+    per_salon = add_up(*outlook, by=["pos"], measures=["planned", "capacity"])
+    return at_salons(per_salon.where(F.col("capacity") > 0), salons)
+
+
 def fill_rate(
     visits: DataFrame, salons: DataFrame, as_of: date, days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Uncancelled bookings over capacity for the coming ``days``, per open salon and market."""
-    measures = ["planned", "capacity"]
-    outlook = _outlook(visits, salons, next_days(as_of, days))
-    per_salon = add_up(*outlook, by=["pos"], measures=measures).where(F.col("capacity") > 0)
-    scoped = with_scopes(at_salons(per_salon, salons)).where(F.col("level") != "network")
+    outlook = salon_outlook(visits, salons, as_of, days)
+    scoped = with_scopes(outlook).where(F.col("level") != "network")
     fill, (low, high) = ratio("planned", "capacity"), YELLOW_BAND
     band = F.when(fill < low, "red").when(fill <= high, "yellow").otherwise("green")
-    totals = add_up(scoped, by=["level", "scope"], measures=measures)
+    totals = add_up(scoped, by=["level", "scope"], measures=["planned", "capacity"])
     return totals.withColumns({"fill_rate": fill, "band": band})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import one_row_each
-from vergence.functions.numbers import ratio, total
+from vergence.functions.numbers import from_cents, ratio, total
 from vergence.model import codes, facts
 from vergence.model.profiles import identified
 from vergence.operators.totals import stack
@@ -23,14 +23,14 @@ def _client_histories(order_lines: DataFrame, visits: DataFrame) -> DataFrame:
     registered = F.col("registered_at")
     return (
         stack(
-            facts.purchases(order_lines).select("client_id", "lines", "revenue", "day"),
+            facts.purchases(order_lines).select("client_id", "lines", "cents", "day"),
             facts.client_bookings(visits).select("client_id", registered, *facts.BOOKING_MEASURES),
         )
         .groupBy("client_id")
         .agg(
             (F.count("lines") > 0).alias("has_bought"),
             (F.count("bookings") > 0).alias("has_booked"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("cents").alias("cents"),
             F.sum("done").alias("done"),
             F.max("day").alias("last_order"),
             F.max(registered).alias("last_booked"),
@@ -93,8 +93,9 @@ def opportunity_sizing(
     """
     memberships = _memberships(as_of)
     does_both = F.col("has_bought") & F.col("has_booked")
+    spent = from_cents(total("cents", does_both))
     sizes = _client_histories(order_lines, visits).agg(
-        ratio(total("revenue", does_both), total("done", does_both)).alias("revenue_per_done"),
+        ratio(spent, total("done", does_both)).alias("revenue_per_done"),
         *[F.count_if(memberships[audience]).alias(audience) for audience in response_rates],
     )
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall
 from vergence.functions.dates import value_before
-from vergence.functions.numbers import exact_quotient, growth, money, or_zero, ratio, share, total
+from vergence.functions.numbers import (
+    exact_quotient,
+    from_cents,
+    growth,
+    or_zero,
+    ratio,
+    share,
+    total,
+)
 from vergence.model import codes, facts
 from vergence.model.network import at_salons
 from vergence.model.periods import REPORTING, Period
@@ -37,7 +45,7 @@ def core_audience_share(
     age, (youngest, too_old) = F.col("age"), CORE_AGES
     is_core = (F.col("sex") == codes.FEMALE) & (age >= youngest) & (age < too_old)
     activity = _bookings_and_glasses(visits, order_lines, salons, period)
-    bookings, revenue = per_pair("bookings"), per_pair("revenue")
+    bookings, cents = per_pair("bookings"), per_pair("cents")
 
     def core_part(measure: Column) -> Column:
         return ratio(total(measure, where=F.col("is_core")), total(measure))
@@ -47,9 +55,9 @@ def core_audience_share(
         .groupBy("area", "month")
         .agg(
             total(bookings).alias("bookings"),
-            money(total(revenue)).alias("revenue"),
+            from_cents(total(cents)).alias("revenue"),
             core_part(bookings).alias("core_booking_share"),
-            core_part(revenue).alias("core_revenue_share"),
+            core_part(cents).alias("core_revenue_share"),
         )
     )
 
@@ -65,12 +73,11 @@ def age_city_matrix(
     lines = at_salons(facts.glasses_lines(order_lines, period), salons)
     cells = (
         with_demographics(lines, profiles, age_group=age_group())
-        .withColumn("revenue", per_pair("revenue"))
         .withColumn("area", and_overall("area", codes.TOTAL))
         .withColumn("year", and_overall(F.year("day")))
         .groupBy("area", "year", "age_group")
         .agg(
-            money(total("revenue")).alias("revenue"),
+            from_cents(total(per_pair("cents"))).alias("revenue"),
             F.count_distinct("order_number").alias("orders"),
         )
     )
@@ -115,7 +122,7 @@ def age_segment_trend(
         .groupBy("area", "age_group", "month")
         .agg(
             total(per_pair("bookings")).alias("bookings"),
-            money(total(per_pair("revenue"))).alias("revenue"),
+            from_cents(total(per_pair("cents"))).alias("revenue"),
             F.count_distinct(buyer).alias("buyers"),
         )
     )

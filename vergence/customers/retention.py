@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vergence.functions.numbers import money, ratio, share
+from vergence.functions.numbers import ratio, share
 from vergence.functions.text import has_text
 from vergence.model import facts
 from vergence.model.network import at_salons, with_salon
@@ -25,14 +25,14 @@ def new_vs_returning(
     """
     activity = at_salons(facts.activity(visits, order_lines, period), salons)
     keys = ["area", "month", "customer_type"]
-    measures = ["bookings", "revenue", *facts.BASKET_MEASURES]
+    measures = ["bookings", "cents", *facts.BASKET_MEASURES]
     return add_up(with_customer_type(activity, profiles), by=keys, measures=measures).select(
         *keys,
         "bookings",
-        money("revenue"),
+        facts.revenue(),
         facts.aov().alias("aov"),
         share("bookings", "area", "month").alias("booking_share"),
-        share("revenue", "area", "month").alias("revenue_share"),
+        share("cents", "area", "month").alias("revenue_share"),
     )
 
 
@@ -42,7 +42,7 @@ def repeat_conversion(order_lines: DataFrame, salons: DataFrame) -> DataFrame:
     Refunds and free items are no purchase. Lines are reduced to distinct days first, so even the
     walk-in id brings no more rows to its window than the calendar has days in all markets.
     """
-    paid = facts.purchases(order_lines).where((F.col("revenue") > 0) & F.col("day").isNotNull())
+    paid = facts.purchases(order_lines).where(F.col(facts.PRICE) > 0).dropna(subset="day")
     days = with_salon(paid, salons, "area").select("client_id", "day", "area").distinct()
     day, first_day = F.col("day"), F.col("first_day")
     clients = (

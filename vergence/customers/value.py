@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall, one_row_each
-from vergence.functions.numbers import mean, money, total
+from vergence.functions.numbers import from_cents, mean, total
 from vergence.model import codes, facts
 from vergence.model.network import at_salons, with_scopes
 from vergence.model.periods import ALL_TIME, REPORTING, Period
@@ -28,7 +28,10 @@ def customer_ltv(order_lines: DataFrame) -> DataFrame:
     clients = checkpointed(
         facts.purchases(order_lines)
         .groupBy("client_id")
-        .agg(F.count_distinct("order_number").alias("orders"), money(total("revenue")).alias("ltv"))
+        .agg(
+            F.count_distinct("order_number").alias("orders"),
+            from_cents(total("cents")).alias("ltv"),
+        )
     )
     vip, top = exact_quantiles(clients, "ltv", [VIP_LEVEL, TOP_LEVEL])
     return clients.withColumns(
@@ -51,16 +54,17 @@ def approx_ltv_percentiles(
     """Estimated levels of lifetime revenue in each market and in the whole network."""
     purchases = _salon_purchases(order_lines, salons, ALL_TIME)
     with_network = purchases.withColumn("area", and_overall("area", codes.ALL))
-    levels = F.percentile_approx(money("revenue"), [p / 100 for p in percentiles], RANK_ACCURACY)
+    levels = F.percentile_approx("cents", [p / 100 for p in percentiles], RANK_ACCURACY)
     each_percentile = one_row_each(
         {"percentile": percentile, "clients": F.col("clients"), "ltv_level": F.col("levels")[index]}
         for index, percentile in enumerate(percentiles)
     )
     return (
-        add_up(with_network, by=["area", "client_id"], measures=["revenue"])
+        add_up(with_network, by=["area", "client_id"], measures=["cents"])
         .groupBy("area")
         .agg(F.count("*").alias("clients"), levels.alias("levels"))
         .select("area", each_percentile)
+        .withColumn("ltv_level", from_cents("ltv_level"))
     )
 
 

@@ -42,14 +42,13 @@ def _earlier(value: str, months: int = 1) -> Column:
 def metric_correlation(tables: Tables, span: Period) -> DataFrame:
     """Pearson's r between each two of a market's bookings, cancellations, revenue and spend."""
     salons, metrics = tables.salons, ["bookings", "canceled", "revenue", "spend"]
-    regional = ads.market_rows(tables.ad_reports, tables.places, salons, span)
     series = market_months(
         salons,
         span,
         at_salons(facts.activity(tables.visits, tables.order_lines, span), salons),
-        regional.withColumn("spend", F.col("cost")),
-        measures=metrics,
-    )
+        ads.market_rows(tables.ad_reports, tables.places, salons, span),
+        measures=["bookings", "canceled", "cents", "cost"],
+    ).withColumns({"revenue": facts.revenue(), "spend": F.col("cost")})
     each_pair = one_row_each(
         {"metric_a": a, "metric_b": b, "x": F.col(a).cast("double"), "y": F.col(b).cast("double")}
         for a, b in combinations(metrics, 2)

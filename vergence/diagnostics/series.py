@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall, one_row_each
 from vergence.functions.dates import month_number, month_of
-from vergence.functions.numbers import growth, ratio, share, total
+from vergence.functions.numbers import growth, ratio, total
 from vergence.functions.stats import UNUSUAL_Z, z_score
 from vergence.model import ads, codes, facts
 from vergence.model.network import at_salons, market_months, open_all_month, salon_months
@@ -36,11 +36,11 @@ def time_anomalies(
 
     Months in which it opened or closed are left out, as they would always look unusual.
     """
-    metrics = ["bookings", "revenue"]
-    months = salon_months(salons, span, facts.activity(visits, order_lines, span), metrics)
+    activity = facts.activity(visits, order_lines, span)
+    months = salon_months(salons, span, activity, ["bookings", "cents"])
     each_metric = one_row_each(
-        {"metric": metric, "month": F.col("month"), "value": F.col(metric).cast("double")}
-        for metric in metrics
+        {"metric": metric, "month": F.col("month"), "value": value.cast("double")}
+        for metric, value in (("bookings", F.col("bookings")), ("revenue", facts.revenue()))
     )
     return (
         months.where(open_all_month())
@@ -122,16 +122,16 @@ def dip_diagnosis(tables: Tables, dip: date) -> DataFrame:
 
     # Kept in decimals, so that changes which cancel out give a share of null, not of noise.
     shift = (summed("dip") - summed("month_before")) + (summed("dip") - summed("month_after"))
-    members = (
-        _suspects(tables, span)
-        .where(F.col("month").isin(*months.values()))
-        .groupBy("dimension", "member")
-        .agg(*map(figure, months), shift.alias("shift"))
-    )
+    rows = _suspects(tables, span).where(F.col("month").isin(*months.values()))
+    members = rows.groupBy("dimension", "member").agg(*map(figure, months), shift.alias("shift"))
+    # There is no bound on campaigns, so the six totals are looked up rather than windowed.
+    around_dip = _suspects(tables, whole_months(months["month_before"], months["month_after"]))
+    dimensions = around_dip.groupBy("dimension").agg(shift.alias("shift"))
+    whole = dimensions.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
     return members.withColumns(
         {
             "change": F.col("dip") - (F.col("month_before") + F.col("month_after")) / 2,
-            "change_share": F.when(~is_price, share("shift", "dimension")),
+            "change_share": F.when(~is_price, ratio("shift", whole[F.col("dimension")])),
             "yoy": growth("dip", "year_before"),
         }
     ).drop("shift")

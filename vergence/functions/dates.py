@@ -9,7 +9,7 @@ from vergence.functions.text import parse
 YEAR_PATTERN = r"(?!0000)\d{4}"
 MONTH_PATTERN = rf"{YEAR_PATTERN}-\d\d"
 DATE_PATTERN = rf"{MONTH_PATTERN}-\d\d"
-TIMESTAMP_PATTERN = rf"{DATE_PATTERN} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+TIMESTAMP_PATTERN = rf"{DATE_PATTERN} \d\d:\d\d:\d\d"
 
 
 def parse_date(text: ColumnLike) -> Column:

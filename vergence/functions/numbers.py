@@ -1,4 +1,6 @@
-"""Sums, quotients and rounding. Money stays decimal until the one final division."""
+"""Sums, quotients and rounding. Money stays exact until the one final division."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,16 @@ def money(amount: ColumnLike) -> Column:
     return as_column(amount).cast(MONEY)
 
 
+def to_cents(amount: ColumnLike) -> Column:
+    """An amount in whole hundredths, which Spark adds several times faster than wide decimals."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnLike) -> Column:
+    """Whole hundredths as the amount to publish."""
+    return money(as_column(cents) * F.lit(Decimal("0.01")))
+
+
 def or_zero(value: ColumnLike) -> Column:
     """``value``, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -5,7 +5,6 @@ them use the stored ones if that warehouse has them, and compute them first if n
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vergence.customers.value import customer_ltv
 from vergence.graph import embeddings, segments
@@ -21,7 +20,7 @@ SEGMENTS_TABLE = "segments"
 def _store_embeddings(tables: Tables, warehouse: Warehouse) -> DataFrame:
     edges = embeddings.client_graph(tables.visits, tables.order_lines, tables.salons)
     vectors = embeddings.graph_embeddings(edges)
-    return warehouse.replace(EMBEDDINGS_TABLE, vectors, {"kind": F.col("kind")})
+    return warehouse.replace(EMBEDDINGS_TABLE, vectors)
 
 
 def _embeddings(tables: Tables, warehouse: Warehouse) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import one_row_each
-from vergence.functions.numbers import or_zero, ratio, share, total
+from vergence.functions.numbers import from_cents, or_zero, ratio, share, total
 from vergence.marketing.spend import social_factor
 from vergence.model import ads, codes, facts
-from vergence.model.network import at_salons, market_months
+from vergence.model.network import at_salons, market_months, per_market
 from vergence.model.periods import Period
 from vergence.model.profiles import is_new, with_customer_type
 from vergence.operators.joins import join_dimension
-from vergence.operators.totals import add_up, stack
+from vergence.operators.totals import stack
 from vergence.sources.tables import Tables
 
 # Funnel stages in order. Before the booking only the channel is known, after it only the client.
@@ -64,7 +64,7 @@ def new_customer_cpa(tables: Tables, period: Period) -> DataFrame:
         tables.salons.select("area"), spend.select("area", "cost"), _typed_activity(tables, period)
     )
     cost, bookings, new_bookings = total("cost"), total("bookings"), total("bookings", is_new())
-    aov_new = ratio(total("glasses_revenue", is_new()), total("glasses", is_new()))
+    aov_new = ratio(from_cents(total("glasses_cents", is_new())), total("glasses", is_new()))
     return rows.groupBy("area").agg(
         cost.cast("double").alias("spend"),
         bookings.alias("bookings"),
@@ -98,11 +98,12 @@ def _channel_stages(tables: Tables, period: Period) -> DataFrame:
 
 
 def _client_stages(tables: Tables, period: Period) -> DataFrame:
-    """Rows that add up to the ``CLIENT_STAGES``, in all and for new customers."""
+    """Rows that add up to the ``CLIENT_STAGES``, in all and for new customers; money in cents."""
     summed = [stage for stage in CLIENT_STAGES if stage != "orders"]
     is_order = F.col("order_number").isNotNull()
     return (
         _typed_activity(tables, period)
+        .withColumnRenamed("cents", "revenue")
         .groupBy("area", "order_number")
         .agg(
             *[F.sum(stage).alias(stage) for stage in summed],
@@ -117,13 +118,12 @@ def marketing_funnel(tables: Tables, period: Period) -> DataFrame:
     """Each market's funnel from impressions to revenue, with the rate of every step."""
     parts = {codes.SOCIAL: CHANNEL_STAGES, codes.SEARCH: CHANNEL_STAGES, "new": CLIENT_STAGES}
     stages = (*CHANNEL_STAGES, *CLIENT_STAGES)
-    markets = add_up(
-        tables.salons.select("area"),
+    markets = per_market(
+        tables.salons,
         _channel_stages(tables, period),
         _client_stages(tables, period),
-        by=["area"],
         measures=[*stages, *(f"{part}_{stage}" for part in parts for stage in parts[part])],
-    )
+    ).withColumns({amount: from_cents(amount) for amount in ("revenue", "new_revenue")})
 
     def step_row(step: int, stage: str, previous: str | None) -> dict[str, object]:
         figures = {

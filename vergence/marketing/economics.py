@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall, one_row_each
-from vergence.functions.numbers import money, ratio, total
+from vergence.functions.numbers import from_cents, ratio, total
 from vergence.model import ads, codes, facts
 from vergence.model.periods import REPORTING, REPORTING_START
 from vergence.operators.totals import add_up
@@ -54,17 +54,18 @@ def yearly_totals(visits: DataFrame, order_lines: DataFrame, ad_reports: DataFra
         _yearly_bookings(visits),
         facts.purchases(order_lines).withColumn("year", F.year("day")),
         by=["client_id", "year"],
-        measures=["bookings", "done", "lines", "revenue"],
+        measures=["bookings", "done", "lines", "cents"],
     )
     client = Window.partitionBy("client_id")
     is_matched = (F.max("bookings").over(client) > 0) & (F.max("lines").over(client) > 0)
-    matched = {f"matched_{m}": F.when(is_matched, F.col(m)) for m in ("revenue", "done")}
-    return add_up(
+    matched = {f"matched_{m}": F.when(is_matched, F.col(m)) for m in ("cents", "done")}
+    years = add_up(
         client_years.withColumns(matched),
         _yearly_spend(ad_reports),
         by=["year"],
         measures=["bookings", "done", "cost", *matched],
     )
+    return years.withColumn("matched_revenue", from_cents("matched_cents")).drop("matched_cents")
 
 
 def booking_economics(years: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def booking_economics(years: DataFrame) -> DataFrame:
         ratio("done", "bookings").alias("done_rate"),
         F.col("cost").cast("double").alias("spend"),
         cpa.alias("cpa"),
-        money("matched_revenue"),
+        "matched_revenue",
         earned.alias("revenue_per_booking"),
         (earned - cpa).alias("margin"),
         ratio("matched_revenue", "matched_done").alias("revenue_per_done"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import month_of
-from vergence.functions.numbers import exact_quotient, money, ratio, round_scaled
+from vergence.functions.numbers import exact_quotient, from_cents, ratio, round_scaled
 from vergence.functions.text import has_text
 from vergence.marts.extracts import attributed_lines
 from vergence.model import codes, facts
@@ -41,8 +41,8 @@ def with_city(mart: DataFrame, salons: DataFrame, code: str = "pos") -> DataFram
     return with_salon(mart, salons, "city").select(F.col("pos").alias(code), "city", *measures)
 
 
-def _two_place_mean(value: str) -> Column:
-    return F.round(exact_quotient(F.sum(value), F.count(value)), 2).cast("double")
+def _two_place_mean(summed: Column, count: Column) -> Column:
+    return F.round(exact_quotient(summed, count), 2).cast("double")
 
 
 def events_monthly(visits: DataFrame, salons: DataFrame, period: Period = REPORTING) -> DataFrame:
@@ -67,27 +67,27 @@ def events_monthly(visits: DataFrame, salons: DataFrame, period: Period = REPORT
 def _sales_measures() -> dict[str, Column]:
     """The sales mart's aggregates that need no order number. A revenue without lines is null."""
 
-    def revenue(amount: str, condition: Column) -> Column:
-        return money(F.sum(F.when(condition, F.col(amount))))
+    def revenue(cents: str, condition: Column) -> Column:
+        return from_cents(F.sum(F.when(condition, F.col(cents))))
 
-    glasses, glasses_revenue = F.sum("glasses"), F.sum("glasses_revenue")
+    glasses, glasses_revenue = F.sum("glasses"), from_cents(F.sum("glasses_cents"))
     basket = round_scaled(ratio(glasses_revenue, glasses), 2)
     return {
-        "revenue_gross": money(F.sum("revenue")),
+        "revenue_gross": from_cents(F.sum("cents")),
         "glasses_lines": glasses,
-        "glasses_revenue": money(glasses_revenue),
+        "glasses_revenue": glasses_revenue,
         "avg_order_value": F.when(glasses == 0, 0.0).otherwise(basket),
         **{
-            name: revenue("glasses_revenue", F.col("product_offer") == offer)
+            name: revenue("glasses_cents", F.col("product_offer") == offer)
             for name, offer in OFFER_REVENUES.items()
         },
         **{
-            name: revenue("revenue", F.col("product_category") == category)
+            name: revenue("cents", F.col("product_category") == category)
             for name, category in CATEGORY_REVENUES.items()
         },
         "asfera_count": F.sum("premium_lines"),
         "sfera_count": F.sum("standard_lines"),
-        "asfera_revenue": revenue("revenue", F.col("premium_lines") == 1),
+        "asfera_revenue": revenue("cents", F.col("premium_lines") == 1),
         **{
             name: F.count_if((F.col("is_glasses") == 1) & F.col("product_index").isin(indexes))
             for name, indexes in INDEX_COUNTS.items()
@@ -123,7 +123,7 @@ def traffic_monthly(footfall: DataFrame, salons: DataFrame) -> DataFrame:
     ).agg(
         F.sum("entries").alias("total_entries"),
         F.sum("passing").alias("total_passing"),
-        _two_place_mean("entries").alias("avg_hourly_entries"),
+        _two_place_mean(F.sum("entries"), F.count("entries")).alias("avg_hourly_entries"),
     )
     return with_city(mart, salons, "team_name")
 
@@ -138,8 +138,8 @@ def product_trends(
         .groupBy("pos", F.trunc("day", "quarter").alias("quarter"), "product_name")
         .agg(
             F.count("*").alias("qty"),
-            money(F.sum("revenue")).alias("revenue"),
-            _two_place_mean("revenue").alias("avg_price"),
+            from_cents(F.sum("cents")).alias("revenue"),
+            _two_place_mean(from_cents(F.sum("cents")), F.count("cents")).alias("avg_price"),
         )
         .where(F.col("qty") >= min_lines)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vergence.functions.numbers import exact_quotient, mean, money, ratio, round_scaled, total
+from vergence.functions.numbers import exact_quotient, from_cents, mean, ratio, round_scaled, total
 from vergence.functions.text import has_text
 from vergence.marts.activity import with_city
 from vergence.marts.extracts import attributed_lines, attributed_visits
@@ -93,11 +93,11 @@ def sales_demographics(
 ) -> DataFrame:
     """Glasses orders, mean line price and revenue per salon, year, age band and sex."""
     lines = facts.glasses_lines(attributed_lines(order_lines), period)
-    revenue = total(per_pair("revenue"))
-    priced_lines = total("pairs", where=F.col("revenue").isNotNull())
+    revenue = from_cents(total(per_pair("cents")))
+    priced_lines = total("pairs", where=F.col("cents").isNotNull())
     mart = _by_salon_year_and_profile(lines, profiles).agg(
         F.count_distinct("order_number").alias("orders"),
         round_scaled(ratio(revenue, priced_lines), 2).alias("avg_price"),
-        money(revenue).alias("total_revenue"),
+        revenue.alias("total_revenue"),
     )
     return with_city(mart, salons)

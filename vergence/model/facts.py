@@ -6,12 +6,14 @@ value per row; Spark drops the ones that a query does not use before it reads an
 Repeated source rows are kept: an analysis that must ignore them says so.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vergence.functions.dates import DATE_PATTERN, TIMESTAMP_PATTERN, month_of, parse_timestamp
-from vergence.functions.numbers import ratio
-from vergence.functions.text import empty_to_null, has_text, is_none_of, matches
+from vergence.functions.dates import month_of, parse_date, parse_timestamp
+from vergence.functions.numbers import from_cents, ratio, to_cents
+from vergence.functions.text import empty_to_null, has_text, is_none_of
 from vergence.model import codes
 from vergence.model.periods import ALL_TIME, Period
 from vergence.operators.totals import stack
@@ -19,14 +21,19 @@ from vergence.operators.totals import stack
 PRICE = "product_price_gross_in_pln"
 
 BOOKING_MEASURES = ("bookings", "done", "canceled")
-BASKET_MEASURES = ("glasses_revenue", "glasses")
+BASKET_MEASURES = ("glasses_cents", "glasses")
 CONSTRUCTION_MEASURES = ("premium_lines", "standard_lines")
-SALE_MEASURES = ("lines", "revenue", *BASKET_MEASURES, *CONSTRUCTION_MEASURES)
+SALE_MEASURES = ("lines", "cents", *BASKET_MEASURES, *CONSTRUCTION_MEASURES)
+
+
+def revenue() -> Column:
+    """The amount behind added-up ``cents``."""
+    return from_cents("cents").alias("revenue")
 
 
 def aov() -> Column:
     """Basket value, glasses revenue per glasses line, from added-up ``BASKET_MEASURES``."""
-    return ratio("glasses_revenue", "glasses")
+    return ratio(from_cents("glasses_cents"), "glasses")
 
 
 def premium_share() -> Column:
@@ -44,19 +51,18 @@ def is_booked() -> Column:
     return ~has_text("slot_type")
 
 
-def _dated(visits: DataFrame, text: str, pattern: str, period: Period) -> DataFrame:
-    """Add ``day`` and ``month`` from a text column; drop rows where it is no real date."""
-    return (
-        visits.where(period.covers_text(text) & matches(text, pattern))
-        .withColumn("day", F.col(text).try_cast("date"))
-        .where(F.col("day").isNotNull())
-        .withColumn("month", month_of("day"))
-    )
+def _dated(
+    visits: DataFrame, text: str, parse: Callable[[str], Column], period: Period
+) -> DataFrame:
+    """Add ``day`` and ``month`` from a text column; drop rows where ``parse`` cannot read it."""
+    day = F.col(text).try_cast("date")
+    readable = visits.where(period.covers_text(text) & parse(text).isNotNull())
+    return readable.withColumns({"day": day, "month": month_of(day)})
 
 
 def slots(visits: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """Calendar slots, booked or not, dated by the exam."""
-    return _dated(visits, "exam_datetime", TIMESTAMP_PATTERN, period)
+    return _dated(visits, "exam_datetime", parse_timestamp, period)
 
 
 def booked_slots(visits: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def bookings(visits: DataFrame, period: Period = ALL_TIME) -> DataFrame:
 
 def registrations(visits: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """Bookings dated by the day on which they were made."""
-    return _dated(booked_slots(visits), "registration_date", DATE_PATTERN, period)
+    return _dated(booked_slots(visits), "registration_date", parse_date, period)
 
 
 def domestic_visits(visits: DataFrame) -> DataFrame:
@@ -94,18 +100,18 @@ def client_bookings(visits: DataFrame) -> DataFrame:
 
 
 def sale_lines(order_lines: DataFrame, period: Period = ALL_TIME) -> DataFrame:
-    """Order lines with their ``SALE_MEASURES``, dated by the order. ``revenue`` is the price."""
+    """Order lines with their ``SALE_MEASURES``, dated by the order. ``cents`` is the price."""
     is_glasses, construction = F.col("is_glasses") == 1, F.col("product_construction")
-    return order_lines.where(period.covers("order_date")).withColumns(
+    priced = order_lines.where(period.covers("order_date")).withColumn("cents", to_cents(PRICE))
+    return priced.withColumns(
         {
             "pos": F.col("sale_team"),
             "client_id": empty_to_null("client_unique_id"),
             "day": F.col("order_date"),
             "month": month_of("order_date"),
             "lines": F.lit(1),
-            "revenue": F.col(PRICE),
             "glasses": one_if(is_glasses),
-            "glasses_revenue": F.when(is_glasses, F.col(PRICE)),
+            "glasses_cents": F.when(is_glasses, F.col("cents")),
             "premium_lines": one_if(is_glasses & (construction == codes.PREMIUM)),
             "standard_lines": one_if(is_glasses & (construction == codes.STANDARD)),
         }

@@ -83,6 +83,11 @@ def monthly_capacity(salons: DataFrame, period: Period) -> DataFrame:
     return months.withColumn("capacity", F.lit(EXAMS_PER_MONTH))
 
 
+def per_market(salons: DataFrame, *frames: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add up ``frames`` per market, with zeros for a market that none of them mentions."""
+    return add_up(salons.select("area"), *frames, by=["area"], measures=measures)
+
+
 def market_months(
     salons: DataFrame, period: Period, *frames: DataFrame, measures: Sequence[str]
 ) -> DataFrame:

@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vergence.operators.joins import join_dimension, join_lookup
-from vergence.operators.vectors import ship_with_tasks, sum_over_batches, to_column, unit_rows
+from vergence.operators.vectors import (
+    SparseMatrix,
+    ship_with_tasks,
+    sum_over_batches,
+    to_column,
+    unit_rows,
+)
 from vergence.session import checkpointed
 
 ship_with_tasks(__name__)
@@ -69,35 +75,27 @@ def _start_vectors(digests: pa.Array) -> np.ndarray:
 
 
 class _Members:
-    """A batch of members with their edges, as a sparse member-by-hub matrix."""
+    """A batch of members with their edges."""
 
     def __init__(self, batch: pa.RecordBatch) -> None:
-        links = batch["links"]
-        self.member = links.value_parent_indices().to_numpy()
-        self.hub, self.weight = (field.to_numpy() for field in links.flatten().flatten())
-        self.start = _start_vectors(batch["digest"])
+        self._member = batch["hubs"].value_parent_indices().to_numpy()
+        self._hub = batch["hubs"].flatten().to_numpy()
+        self._weight = batch["weights"].flatten().to_numpy()
+        self._start = _start_vectors(batch["digest"])
 
     def vectors(self, hub_steps: list[Broadcast]) -> np.ndarray:
         """The members' vectors after one step for each of the given hub matrices."""
-        vectors = self.start
-        shares = self.weight / np.bincount(self.member, self.weight)[self.member]
+        vectors = self._start
+        shares = self._weight / np.bincount(self._member, self._weight)[self._member]
+        averaging = SparseMatrix(self._member, self._hub, shares, len(vectors))
         for hubs in hub_steps:
-            means = _weighted_sums(hubs.value, self.hub, shares, self.member, len(vectors))
-            vectors = unit_rows(vectors + means)
+            vectors = unit_rows(vectors + averaging @ hubs.value)
         return vectors
 
     def hub_sums(self, vectors: np.ndarray, hub_count: int) -> np.ndarray:
         """Per hub, the weighted sum of its members' ``vectors`` and, last, of the weights."""
-        with_weight = np.column_stack([vectors, np.ones(len(vectors))])
-        return _weighted_sums(with_weight, self.member, self.weight, self.hub, hub_count)
-
-
-def _weighted_sums(
-    vectors: np.ndarray, senders: np.ndarray, weights: np.ndarray, receivers: np.ndarray, size: int
-) -> np.ndarray:
-    """A sparse matrix product, a dimension at a time so that memory stays at one value per edge."""
-    dimensions = np.ascontiguousarray(vectors.T)
-    return np.array([np.bincount(receivers, row[senders] * weights, size) for row in dimensions]).T
+        sums = SparseMatrix(self._hub, self._member, self._weight, hub_count) @ vectors
+        return np.column_stack([sums, np.bincount(self._hub, self._weight, hub_count)])
 
 
 def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps: int) -> DataFrame:
@@ -111,9 +109,15 @@ def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps
     numbers = spark.createDataFrame(pa.table({"dst": hubs["dst"], "hub": np.arange(hub_count)}))
     members = checkpointed(
         join_dimension(edges, numbers, "dst")
+        .repartition("src")
         .groupBy("src")
-        .agg(F.collect_list(F.struct("hub", F.col("weight").cast("double"))).alias("links"))
-        .withColumn("digest", _digest("src", dimensions))
+        .agg(F.collect_list(F.struct("hub", "weight")).alias("links"))
+        .select(
+            "src",
+            F.col("links.hub").alias("hubs"),
+            F.col("links.weight").cast("array<double>").alias("weights"),
+            _digest("src", dimensions).alias("digest"),
+        )
     )
 
     hub_vectors, hub_steps = _start_vectors(hubs["digest"]), []

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall, one_row_each
-from vergence.functions.numbers import growth, money, ratio, total
+from vergence.functions.numbers import from_cents, growth, ratio, total
 from vergence.model import codes, facts
 from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES, CONSTRUCTION_MEASURES
 from vergence.model.network import at_salons, by_pos, with_scopes
@@ -34,7 +34,7 @@ def daily_activity(
         .groupBy("pos", "day", "area")
         .agg(
             *[total(measure).alias(measure) for measure in booking_counts],
-            money(total("revenue")).alias("revenue"),
+            from_cents(total("cents")).alias("revenue"),
             F.count_distinct("order_number").alias("orders"),
             total("glasses").alias("glasses"),
         )
@@ -70,7 +70,7 @@ def drill_down(
     Facts are reduced to salon-days before they are repeated under the grains and levels. Ratios
     and distinct orders are computed anew for every row, because they do not add up.
     """
-    measures = ["bookings", "done", "revenue", *BASKET_MEASURES]
+    measures = ["bookings", "done", "cents", *BASKET_MEASURES]
     salon_days = add_up(
         facts.activity(visits, order_lines, period).withColumn("spanning_order", F.lit(None)),
         _orders_per_salon_day(facts.sale_lines(order_lines, period)),
@@ -91,7 +91,7 @@ def drill_down(
             "done",
             ratio("done", "bookings").alias("done_rate"),
             "orders",
-            money("revenue"),
+            facts.revenue(),
             facts.aov().alias("aov"),
         )
     )
@@ -113,7 +113,7 @@ def kpi_summary(
         min(period.year_earlier().first for period in periods.values()),
         max(period.last for period in periods.values()),
     )
-    measures = ["revenue", "bookings", "new_bookings", *BASKET_MEASURES, *CONSTRUCTION_MEASURES]
+    measures = ["cents", "bookings", "new_bookings", *BASKET_MEASURES, *CONSTRUCTION_MEASURES]
     activity = at_salons(facts.activity(visits, order_lines, span), salons)
     each_type = F.explode(F.lit([codes.NEW, codes.RETURNING]))
     cells = add_up(
@@ -137,7 +137,7 @@ def kpi_summary(
     figures = add_up(selections, by=[*keys, "is_current"], measures=measures).select(
         *keys,
         "is_current",
-        money("revenue"),
+        facts.revenue(),
         "bookings",
         ratio("new_bookings", "bookings").alias("new_share"),
         facts.aov().alias("aov"),

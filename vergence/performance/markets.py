@@ -4,26 +4,22 @@ Each report first reduces the facts to one row per market. Comparisons across ma
 those few rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import one_row_each
-from vergence.functions.numbers import mean, ratio
+from vergence.functions.numbers import from_cents, mean, ratio
 from vergence.functions.stats import UNUSUAL_Z, z_score
 from vergence.model import ads, facts, searches
 from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES, CONSTRUCTION_MEASURES
-from vergence.model.network import at_salons, monthly_capacity
+from vergence.model.network import at_salons, monthly_capacity, per_market
 from vergence.model.periods import Period
-from vergence.operators.totals import add_up, stack
+from vergence.operators.totals import stack
 from vergence.sources.tables import Tables
 
 
-def _per_market(salons: DataFrame, *frames: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return add_up(salons.select("area"), *frames, by=["area"], measures=measures)
-
-
 def _long_form(markets: DataFrame, metrics: Mapping[str, Column]) -> DataFrame:
     """One row per market and ``metric``, with its ``value``."""
     values = [value.cast("double").alias(name) for name, value in metrics.items()]
@@ -34,7 +30,7 @@ def growth_potential(
     visits: DataFrame, order_lines: DataFrame, salons: DataFrame, period: Period
 ) -> DataFrame:
     """The mean of each market's unused exam capacity and its gap to the best basket value."""
-    markets = _per_market(
+    markets = per_market(
         salons,
         at_salons(facts.activity(visits, order_lines, period), salons),
         monthly_capacity(salons, period),
@@ -56,15 +52,15 @@ def market_metrics(
     visits: DataFrame, order_lines: DataFrame, salons: DataFrame, period: Period
 ) -> DataFrame:
     """The five figures on which markets are compared, as ``area``, ``metric`` and ``value``."""
-    markets = _per_market(
+    markets = per_market(
         salons,
         at_salons(facts.activity(visits, order_lines, period), salons),
-        measures=["revenue", *BOOKING_MEASURES, *BASKET_MEASURES, *CONSTRUCTION_MEASURES],
+        measures=["cents", *BOOKING_MEASURES, *BASKET_MEASURES, *CONSTRUCTION_MEASURES],
     )
     metrics = {
         "bookings": F.col("bookings"),
         "cancel_rate": ratio("canceled", "bookings"),
-        "revenue": F.col("revenue"),
+        "revenue": facts.revenue(),
         "aov": facts.aov(),
         "premium_share": facts.premium_share(),
     }
@@ -122,7 +118,7 @@ def city_scorecard(tables: Tables, period: Period) -> DataFrame:
     earlier = facts.bookings(tables.visits, period.year_earlier())
     search_clicks = {"brand": F.when(is_brand, clicks), "organic": F.when(~is_brand, clicks)}
     counts = ["bookings", "earlier_bookings", "buyers", "repeaters", *search_clicks]
-    markets = _per_market(
+    markets = per_market(
         salons,
         at_salons(facts.activity(tables.visits, tables.order_lines, period), salons),
         at_salons(earlier, salons).withColumnRenamed("bookings", "earlier_bookings"),
@@ -162,7 +158,7 @@ def action_items(
     rows = stack(salons.select("area"), at_salons(facts.activity(visits, priced, period), salons))
 
     def mean_price(construction: str) -> Column:
-        return mean(F.when(F.col(construction) == 1, F.col("revenue")))
+        return ratio(from_cents(F.sum(F.col(construction) * F.col("cents"))), F.sum(construction))
 
     markets = rows.groupBy("area").agg(
         *[F.sum(m).alias(m) for m in (*BASKET_MEASURES, *CONSTRUCTION_MEASURES)],
@@ -173,7 +169,7 @@ def action_items(
     levers = [
         ("basket", facts.aov(), F.col("glasses").cast("double")),
         ("premium", facts.premium_share(), upgradable * F.col("upgrade_price")),
-        ("completion", F.col("done_rate"), ratio("glasses_revenue", "done_rate")),
+        ("completion", F.col("done_rate"), ratio(from_cents("glasses_cents"), "done_rate")),
     ]
     each_lever = one_row_each(
         {"lever": lever, "actual": actual, "stake": stake} for lever, actual, stake in levers

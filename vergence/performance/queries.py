@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vergence.model.periods import DEFAULT_AS_OF, last_months, quick_periods
-from vergence.performance import kpis, markets, salons
+from vergence.model.periods import DEFAULT_AS_OF, last_months, quick_periods, whole_months
+from vergence.model.selection import Selection
+from vergence.performance import cards, kpis, markets, salons
 from vergence.sources.tables import open_tables
 
 
@@ -31,6 +32,23 @@ def kpi_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
     )
 
 
+def city_cards(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    first_month: date | None = None,
+    last_month: date | None = None,
+    area: str | None = None,
+    salon: str | None = None,
+    customer_type: str | None = None,
+) -> DataFrame:
+    """A card of headline figures per market, by default for the last twelve months."""
+    tables = Selection(area, salon, customer_type).of(open_tables(spark, data_dir))
+    year = last_months(as_of)
+    period = whole_months(first_month or year.first, last_month or year.last)
+    return cards.city_cards(tables, period, as_of)
+
+
 def salon_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One card of key figures per salon."""
     tables = open_tables(spark, data_dir)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.functions.numbers import money, ratio, total
+from vergence.functions.numbers import from_cents, ratio, total
 from vergence.model import facts
 from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES
 from vergence.model.network import at_salons, by_pos
@@ -21,7 +21,7 @@ def salon_summary(
     rows = stack(
         by_pos(salons).select("pos"),
         facts.bookings(visits, REPORTING).select("pos", "client_id", "day", *BOOKING_MEASURES),
-        facts.sale_lines(order_lines, last_year).select("pos", "revenue"),
+        facts.sale_lines(order_lines, last_year).select("pos", "cents"),
     )
     bookings = total("bookings")
     figures = {
@@ -30,7 +30,7 @@ def salon_summary(
         "done_rate": ratio(total("done"), bookings),
         "cancel_rate": ratio(total("canceled"), bookings),
         "bookings_last_12m": total("bookings", where=last_year.covers("day")),
-        "revenue_last_12m": money(total("revenue")),
+        "revenue_last_12m": from_cents(total("cents")),
     }
     cards = rows.groupBy("pos").agg(*[value.alias(name) for name, value in figures.items()])
     return at_salons(cards, salons, "location_type").select(
@@ -42,7 +42,7 @@ def format_comparison(
     visits: DataFrame, order_lines: DataFrame, salons: DataFrame, as_of: date
 ) -> DataFrame:
     """Mall stores against street stores, per month and, under a null month, over all of them."""
-    measures = ["bookings", "revenue", *BASKET_MEASURES]
+    measures = ["bookings", "cents", *BASKET_MEASURES]
     activity = facts.activity(visits, order_lines, history(as_of))
     active = add_up(activity, by=["pos", "month"], measures=measures)
     return (
@@ -57,9 +57,9 @@ def format_comparison(
             "month",
             "active_salons",
             "bookings",
-            money("revenue"),
+            facts.revenue(),
             facts.aov().alias("aov"),
-            ratio("revenue", "active_salons").alias("revenue_per_salon"),
+            ratio(facts.revenue(), "active_salons").alias("revenue_per_salon"),
         )
     )
 
@@ -71,13 +71,13 @@ def revenue_per_m2(
     months = add_up(
         facts.activity(visits, order_lines, period),
         by=["pos", "month"],
-        measures=["bookings", "glasses_revenue"],
+        measures=["bookings", "glasses_cents"],
     )
     return at_salons(months, salons, "m2_sala").select(
         F.col("pos").alias("pos_code"),
         "month",
         "bookings",
-        money("glasses_revenue"),
-        ratio("glasses_revenue", "m2_sala").alias("revenue_per_m2"),
+        from_cents("glasses_cents").alias("glasses_revenue"),
+        ratio(from_cents("glasses_cents"), "m2_sala").alias("revenue_per_m2"),
         ratio("bookings", "m2_sala").alias("bookings_per_m2"),
     )

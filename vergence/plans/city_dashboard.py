@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vergence.bookings.capacity import fill_rate
 from vergence.customers.demographics import age_city_matrix
-from vergence.functions.numbers import money, ratio
+from vergence.functions.numbers import ratio
 from vergence.marketing.search import brand_barometer
 from vergence.model import ads, codes, facts
 from vergence.model.facts import BASKET_MEASURES, CONSTRUCTION_MEASURES
@@ -54,12 +54,12 @@ def monthly_series(tables: Tables, span: Period) -> DataFrame:
         span,
         with_bookings_by_type(activity, tables.customer_profiles),
         ads.market_rows(tables.ad_reports, tables.places, salons, span),
-        measures=[*bookings, "revenue", "cost", *BASKET_MEASURES, *CONSTRUCTION_MEASURES],
+        measures=[*bookings, "cents", "cost", *BASKET_MEASURES, *CONSTRUCTION_MEASURES],
     ).select(
         "area",
         "month",
         *bookings,
-        money("revenue"),
+        facts.revenue(),
         facts.aov().alias("aov"),
         facts.premium_share().alias("premium_share"),
         F.col("cost").cast("double").alias("spend"),

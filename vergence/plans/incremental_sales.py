@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.functions.numbers import money
+from vergence.functions.numbers import from_cents
 from vergence.model import facts
 from vergence.model.periods import REPORTING
-from vergence.storage.upserts import UpsertTable
+from vergence.storage.batched import UpsertTable
 from vergence.storage.warehouse import Warehouse
 
 _KEYS = ("sale_team", "month")
 _LEDGER_SCHEMA = """
-    sale_team string, order_number string, delivery bigint, lines bigint, revenue decimal(18,2),
-    glasses bigint, glasses_revenue decimal(18,2), month date
+    sale_team string, order_number string, delivery bigint, lines bigint, cents bigint,
+    glasses bigint, glasses_cents bigint, month date
 """
 
 
@@ -20,8 +20,9 @@ class IncrementalSales:
     """Lines, orders and revenue per sales team and month, updated delivery by delivery.
 
     Distinct orders do not add up across deliveries, because a late line may belong to an order
-    that was counted before. So each delivery's totals per order are kept in a ledger, partitioned
-    by month. A merge reads only the months that it touches and rewrites only their changed rows.
+    that was counted before. So each delivery's totals per order are kept in a ledger, clustered
+    by month so that Parquet's statistics skip the others. A merge reads the months that it
+    touches and rewrites only their changed rows.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "sales_monthly_incremental") -> None:
@@ -42,14 +43,14 @@ class IncrementalSales:
             .agg(
                 F.sum("lines").alias("order_lines"),
                 F.count_distinct("order_number").alias("unique_orders"),
-                money(F.sum("revenue")).alias("revenue_gross"),
+                from_cents(F.sum("cents")).alias("revenue_gross"),
                 F.sum("glasses").alias("glasses_lines"),
-                money(F.sum("glasses_revenue")).alias("glasses_revenue"),
+                from_cents(F.sum("glasses_cents")).alias("glasses_revenue"),
                 F.max("delivery").alias("delivery"),
             )
             .where(F.col("delivery") == delivery)
         )
-        self._mart.upsert(changed, delivery)
+        self._mart.apply(changed, delivery)
 
     def read(self) -> DataFrame:
         """The current figures; ``refreshed`` marks the rows that the latest delivery changed."""
@@ -63,9 +64,8 @@ class IncrementalSales:
             .groupBy(*_KEYS, "order_number")
             .agg(
                 F.lit(delivery).cast("bigint").alias("delivery"),
-                *[F.sum(count).alias(count) for count in ("lines", "glasses")],
-                *[money(F.sum(amount)).alias(amount) for amount in ("revenue", "glasses_revenue")],
+                *[F.sum(m).alias(m) for m in ("lines", "cents", *facts.BASKET_MEASURES)],
             )
         )
-        writer = orders.hint("rebalance", "month").write.format("parquet").partitionBy("month")
-        self._ledger.publish(writer, delivery)
+        clustered = orders.hint("rebalance", "month").sortWithinPartitions("month")
+        self._ledger.publish(clustered.write.format("parquet"), delivery)

@@ -120,7 +120,7 @@ def reconcile(store: TableStore) -> DataFrame:
         from_mart("events_monthly", "total", "bookings"),
         from_mart("sales_monthly", "revenue_gross", "revenue"),
         raw_bookings.withColumn("raw_bookings", F.lit(1)),
-        raw_lines.withColumnRenamed("revenue", "raw_revenue"),
+        raw_lines.withColumnRenamed(facts.PRICE, "raw_revenue"),
         by=["month"],
         measures=[*bookings, *revenue],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import one_row_each
-from vergence.functions.numbers import money, ratio, share, total
+from vergence.functions.numbers import from_cents, ratio, share, total
 from vergence.functions.text import has_text, is_none_of, look_up
 from vergence.model import codes, facts
 from vergence.model.network import at_salons, with_scopes
@@ -35,8 +35,8 @@ def premium_share(
     """The quarterly share and mean price of premium and standard lenses, at every level."""
     prices = {}
     for kind in ("premium", "standard"):
-        price = F.when(F.col(f"{kind}_lines") == 1, F.col("revenue"))
-        prices |= {f"{kind}_revenue": price, f"{kind}_priced": facts.one_if(price.isNotNull())}
+        price = F.when(F.col(f"{kind}_lines") == 1, F.col("cents"))
+        prices |= {f"{kind}_cents": price, f"{kind}_priced": facts.one_if(price.isNotNull())}
     lines = (
         facts.glasses_lines(order_lines, period)
         .where(F.col("product_construction").isin(codes.PREMIUM, codes.STANDARD))
@@ -48,8 +48,8 @@ def premium_share(
         *keys,
         *facts.CONSTRUCTION_MEASURES,
         facts.premium_share().alias("premium_share"),
-        ratio("premium_revenue", "premium_priced").alias("premium_price"),
-        ratio("standard_revenue", "standard_priced").alias("standard_price"),
+        ratio(from_cents("premium_cents"), "premium_priced").alias("premium_price"),
+        ratio(from_cents("standard_cents"), "standard_priced").alias("standard_price"),
     )
 
 
@@ -73,12 +73,12 @@ def product_mix(
     )
     traits = with_customer_type(lines, profiles).select("*", each_attribute)
     group = ["area", "customer_type", "attribute"]
-    return add_up(traits, by=[*group, "value"], measures=["lines", "revenue"]).select(
+    return add_up(traits, by=[*group, "value"], measures=["lines", "cents"]).select(
         *group,
         "value",
         business_label().alias("label"),
         "lines",
-        money("revenue"),
+        facts.revenue(),
         share("lines", *group).alias("share"),
     )
 
@@ -98,17 +98,18 @@ def ticket_waterfall(
         .groupBy("area", "order_number")
         .agg(
             F.max("glasses").alias("tickets"),
-            *[total("revenue", is_part).alias(name) for name, is_part in components.items()],
+            *[total("cents", is_part).alias(name) for name, is_part in components.items()],
         )
         .where(F.col("tickets") == 1)
     )
     count, so_far = F.col("tickets"), Window.partitionBy("area").orderBy("step")
     each_component = one_row_each(
-        {"component": name, "step": step, "tickets": count, "amount": ratio(name, count)}
+        {"component": name, "step": step, "tickets": count, "amount": F.col(name)}
         for step, name in enumerate(components, 1)
     )
     return (
         add_up(tickets, by=["area"], measures=["tickets", *components])
         .select("area", each_component)
+        .withColumn("amount", ratio(from_cents("amount"), count))
         .withColumn("running_total", F.sum("amount").over(so_far))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import value_before
-from vergence.functions.numbers import money, ratio
+from vergence.functions.numbers import ratio
 from vergence.functions.text import has_text
 from vergence.model import facts
 from vergence.model.network import at_salons, with_scopes
@@ -23,20 +23,20 @@ def _model_lines(order_lines: DataFrame, salons: DataFrame, period: Period) -> D
 def model_sales(order_lines: DataFrame, salons: DataFrame, period: Period) -> DataFrame:
     """Units and revenue of every model per market and year."""
     lines = _model_lines(order_lines, salons, period).withColumn("year", F.year("day"))
-    sales = add_up(lines, by=["area", "year", "product_name"], measures=["units", "revenue"])
-    return sales.withColumn("revenue", money("revenue"))
+    sales = add_up(lines, by=["area", "year", "product_name"], measures=["units", "cents"])
+    return sales.withColumn("revenue", facts.revenue()).drop("cents")
 
 
 def top_models(order_lines: DataFrame, salons: DataFrame, period: Period, k: int = 10) -> DataFrame:
     """The ``k`` models with the most units at every level, with their shares of all its sales."""
-    scope, measures = ["level", "scope"], ["units", "revenue", "priced"]
+    scope, measures = ["level", "scope"], ["units", "cents", "priced"]
     lines = _model_lines(order_lines, salons, period).withColumn(
-        "priced", facts.one_if(F.col("revenue").isNotNull())
+        "priced", facts.one_if(F.col("cents").isNotNull())
     )
     scoped = with_scopes(add_up(lines, by=["area", "pos", "product_name"], measures=measures))
     models = add_up(scoped, by=[*scope, "product_name"], measures=measures)
     totals = scoped.groupBy(*scope).agg(
-        F.sum("units").alias("all_units"), F.sum("revenue").alias("all_revenue")
+        F.sum("units").alias("all_units"), F.sum("cents").alias("all_cents")
     )
     best = top_rows(models, k, [F.desc("units"), "product_name"], "model_rank", per=scope)
     return best.join(totals, scope).select(
@@ -44,10 +44,10 @@ def top_models(order_lines: DataFrame, salons: DataFrame, period: Period, k: int
         "model_rank",
         "product_name",
         "units",
-        money("revenue"),
-        ratio("revenue", "priced").alias("avg_price"),
+        facts.revenue(),
+        ratio(facts.revenue(), "priced").alias("avg_price"),
         ratio("units", "all_units").alias("unit_share"),
-        ratio("revenue", "all_revenue").alias("revenue_share"),
+        ratio("cents", "all_cents").alias("revenue_share"),
     )
 
 

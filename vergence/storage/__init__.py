@@ -1 +1 @@
-"""Where results go: warehouse tables, upserted tables, databases and exported files."""
+"""Where results go: warehouse tables, tables that take batches, databases and exported files."""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vergence.sources.schemas import SOURCE_SCHEMAS
-from vergence.storage.upserts import UpsertTable
 from vergence.storage.warehouse import Warehouse
 from vergence.streaming.tables import LiveTable
 
@@ -30,11 +29,6 @@ def read_stream(
     return reader.parquet(inbox)
 
 
-def stored(live: LiveTable, warehouse: Warehouse) -> UpsertTable:
-    """The warehouse table that ``live`` keeps current."""
-    return UpsertTable(warehouse, live.name, live.keys)
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those ``settings`` on which the session has no opinion."""
@@ -54,17 +48,17 @@ def start(live: LiveTable, warehouse: Warehouse, every: str | None = None) -> St
     The stream's checkpoint lies inside the table's folder, since the two share batch numbers.
     Those numbers make the table ignore a batch that is replayed after a stop.
     """
-    table = stored(live, warehouse)
+    table = live.stored_in(warehouse)
 
     def apply(batch: DataFrame, number: int) -> None:
         if table.awaits(number):
-            table.upsert(batch, number)
+            table.apply(batch, number)
         else:
             # The state store advances only if the batch is computed, stored or not.
             batch.write.format("noop").mode("append").save()
 
     writer = (
-        live.updates.writeStream.outputMode("update")
+        live.changes.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", f"{table.path}/checkpoint")
     )
@@ -76,4 +70,4 @@ def start(live: LiveTable, warehouse: Warehouse, every: str | None = None) -> St
 def catch_up(live: LiveTable, warehouse: Warehouse) -> DataFrame:
     """Process everything that has arrived since the last run, and return the stored table."""
     start(live, warehouse).awaitTermination()
-    return stored(live, warehouse).read()
+    return live.stored_in(warehouse).read()

@@ -1,8 +1,9 @@
-"""The live tables, each a streaming aggregation whose updates are upserted into the warehouse.
+"""The live tables, each a stream of changes to a keyed table of the warehouse.
 
 Rows arrive months late and in any order, and none may be dropped, so there is no watermark.
-Every aggregate is a sum or a maximum, which makes the result independent of order and batching.
-The state is one row per key, however often a key occurs.
+Every figure is a sum or a maximum, which makes it independent of order and batching. Each stream
+has one aggregation, which is combined within the tasks and keeps one row of state per key,
+however often a key occurs.
 """
 
 from dataclasses import dataclass
@@ -11,22 +12,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import parse_timestamp
-from vergence.functions.numbers import money
 from vergence.model import codes, facts
 from vergence.model.network import at_salons
-from vergence.operators.totals import add_up
-from vergence.storage.upserts import REMOVED
+from vergence.operators.totals import stack
+from vergence.storage.batched import REMOVED, BatchedTable, CounterTable, UpsertTable
+from vergence.storage.schema import conform
+from vergence.storage.warehouse import Warehouse
 
 TRAILING_DAYS = 7
 
+_DAILY_SALES_SCHEMA = """
+    pos string, day date, area string, lines bigint, revenue decimal(18,2), orders bigint,
+    glasses bigint
+"""
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A warehouse table ``name``, its ``keys``, and the stream of its changed rows."""
+    """A stream of ``changes`` to the table of a given ``name``, ``kind`` and ``keys``."""
 
     name: str
+    kind: type[BatchedTable]
     keys: tuple[str, ...]
-    updates: DataFrame
+    changes: DataFrame
+
+    def stored_in(self, warehouse: Warehouse) -> BatchedTable:
+        """The table that these changes keep current."""
+        return self.kind(warehouse, self.name, self.keys)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
+
+    ``dropDuplicates`` has no map-side step, so a flood of copies would all travel to one task.
+    An aggregation has one. In a stream the current time is the batch's own, also when the batch
+    is replayed, so a row is new exactly while its earliest and latest sightings coincide.
+    """
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def booking_states(visits: DataFrame) -> LiveTable:
@@ -40,7 +68,7 @@ def booking_states(visits: DataFrame) -> LiveTable:
         .agg(F.max(precedence).alias("state"))
         .select("event_id", *[f"state.{name}" for name in (*details, "updated_at")])
     )
-    return LiveTable("booking_states", ("event_id",), states)
+    return LiveTable("booking_states", UpsertTable, ("event_id",), states)
 
 
 def booking_velocity(visits: DataFrame, salons: DataFrame) -> LiveTable:
@@ -48,15 +76,11 @@ def booking_velocity(visits: DataFrame, salons: DataFrame) -> LiveTable:
 
     A booking comes again with every change of status, and counts once all the same.
     """
-    windows = F.explode(F.sequence("day", F.date_add("day", TRAILING_DAYS - 1)))
-    counts = (
-        at_salons(facts.registrations(visits).dropna(subset="event_id"), salons)
-        .dropDuplicates(["event_id", "pos", "day"])
-        .withColumn("window_end", windows)
-        .groupBy("pos", "window_end", "area")
-        .agg(F.count("*").alias("registered"))
-    )
-    return LiveTable("booking_velocity", ("pos", "window_end"), counts)
+    windows = F.explode(F.sequence("day", F.date_add("day", TRAILING_DAYS - 1))).alias("window_end")
+    made = at_salons(facts.registrations(visits), salons)
+    new = _first_sightings(made.select("pos", "day", "area", "event_id").dropna())
+    counts = new.select("pos", windows, "area", F.lit(1).cast("bigint").alias("registered"))
+    return LiveTable("booking_velocity", CounterTable, ("pos", "window_end", "area"), counts)
 
 
 def daily_sales(order_lines: DataFrame, salons: DataFrame) -> LiveTable:
@@ -65,19 +89,12 @@ def daily_sales(order_lines: DataFrame, salons: DataFrame) -> LiveTable:
     A stream cannot count distinct values, so each order is counted when it is first seen.
     """
     lines = at_salons(facts.sale_lines(order_lines).dropna(subset="day"), salons)
-    first_sightings = (
-        lines.select("pos", "day", "area", "order_number")
-        .dropna()
-        .dropDuplicates(["pos", "day", "order_number"])
-        .withColumn("orders", F.lit(1))
-    )
-    days = add_up(
-        lines,
-        first_sightings,
-        by=["pos", "day", "area"],
-        measures=["lines", "revenue", "orders", "glasses"],
+    orders = _first_sightings(lines.select("pos", "day", "area", "order_number").dropna())
+    additions = stack(
+        lines.withColumnRenamed(facts.PRICE, "revenue"), orders.withColumn("orders", F.lit(1))
     )
-    return LiveTable("daily_sales", ("pos", "day"), days.withColumn("revenue", money("revenue")))
+    keys = ("pos", "day", "area")
+    return LiveTable("daily_sales", CounterTable, keys, conform(additions, _DAILY_SALES_SCHEMA))
 
 
 def rebooking_watch(visits: DataFrame) -> LiveTable:
@@ -97,4 +114,4 @@ def rebooking_watch(visits: DataFrame) -> LiveTable:
             (F.col("latest.canceled") == 0).alias(REMOVED),
         )
     )
-    return LiveTable("rebooking_watch", ("client_id",), clients)
+    return LiveTable("rebooking_watch", UpsertTable, ("client_id",), clients)
