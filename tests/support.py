@@ -73,11 +73,15 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding noise."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"
+
+
+def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+    """``assert_same_table`` for a Spark result."""
+    assert_same_table(result.toArrow(), expected)

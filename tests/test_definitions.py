@@ -1,27 +1,45 @@
 """Every report must return what its SQL definition says, on ordinary, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_table, run_sql
 from vergence.definitions import definition_of
 from vergence.reports import all_reports
 
 DEFINED = {name: report for name, report in all_reports().items() if definition_of(report)}
-each_report = pytest.mark.parametrize("report", DEFINED.values(), ids=DEFINED)
+REPORTS_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_set(request):
+    return request.param
+
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_set):
+    """What Spark and DuckDB return for each selected report, computed side by side.
 
-@each_report
-def test_sample_data(spark, sample_dir, report):
-    expected = run_sql(sample_dir, definition_of(report))
-    assert len(expected) > 0
-    assert_same_rows(report(spark, sample_dir), expected)
+    The awkward tables are run with the plans of a cluster, where nothing that grows with the data
+    fits in a broadcast.
+    """
+    data_dir, session = request.getfixturevalue(data_set), spark.newSession()
+    if data_set == "awkward_dir":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def run_both(report):
+        return report(session, data_dir).toArrow(), run_sql(data_dir, definition_of(report))
 
-@each_report
-def test_awkward_data_with_the_plans_of_a_cluster(spark, awkward_dir, no_auto_broadcast, report):
-    assert_same_rows(report(spark, awkward_dir), run_sql(awkward_dir, definition_of(report)))
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    names = [params["name"] for params in selected if params["data_set"] == data_set]
+    pool = ThreadPoolExecutor(REPORTS_AT_ONCE)
+    yield {name: pool.submit(run_both, DEFINED[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_report
-def test_no_data(spark, empty_dir, report):
-    assert_same_rows(report(spark, empty_dir), run_sql(empty_dir, definition_of(report)))
+@pytest.mark.parametrize("name", DEFINED)
+def test_a_report_matches_its_definition(outcomes, data_set, name):
+    actual, expected = outcomes[name].result()
+    assert len(expected) > 0 or data_set != "sample_dir"
+    assert_same_table(actual, expected)

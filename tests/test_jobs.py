@@ -67,7 +67,7 @@ def test_a_stopped_refresh_is_simply_run_again(spark, awkward_dir, warehouse):
         catalog.TRAFFIC_MONTHLY.read(warehouse)
 
     sources = open_tables(spark, awkward_dir)
-    logged = tuples(refresh.refresh(sources, warehouse, RUN_AT), "table_name", "row_count")
+    logged = tuples(refresh.refresh(sources, warehouse, RUN_AT).drop("run_at"))
     assert logged == tuples(refresh.dry_run(sources).counts)
 
 

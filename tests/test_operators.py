@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from vergence.operators import joins
+from vergence.operators.distinct import countable_cells, distinct_count
 from vergence.operators.overlaps import frequent_pairs
 from vergence.operators.quantiles import Quantile, exact_quantiles
 from vergence.operators.ranking import top_rows, with_count_rank
@@ -70,6 +71,17 @@ def test_adding_up_fills_gaps_and_multiplies_nothing(spark):
     assert tuples(days) == [(None, 1, 0), (1, 2, 12), (2, 0, 0)]
 
 
+@pytest.mark.parametrize("level", [(), ("shop",), ("day",), ("shop", "day")])
+def test_distinct_counts_roll_up_exactly(spark, level):
+    dice = random.Random(0)
+    orders = [*range(150), *[7] * 70, None, None]
+    rows = [(dice.choice("abc"), dice.randrange(9), dice.choice(orders), 1) for _ in range(200)]
+    lines = spark.createDataFrame([*rows, ("z", 0, None, 1)], "shop string, day int, o int, n int")
+    cells = countable_cells(lines, "o", ["shop", "day"], ["n"])
+    found = cells.groupBy(*level).agg(distinct_count(), F.sum("n"))
+    assert tuples(found) == tuples(lines.groupBy(*level).agg(F.count_distinct("o"), F.sum("n")))
+
+
 def test_ranks_share_ties_and_top_lists_break_them(spark):
     rows = [("x", "a", 5), ("x", "b", 5), ("x", "c", 2), ("x", "d", 9), ("y", "e", 1)]
     sales = spark.createDataFrame(rows, "shop string, item string, n long")

@@ -21,6 +21,7 @@ from vergence.model import codes, facts
 from vergence.model.network import at_salons
 from vergence.model.periods import REPORTING, Period
 from vergence.model.profiles import age_group, per_pair, with_demographics
+from vergence.operators.distinct import countable_cells, distinct_count
 from vergence.operators.totals import add_up
 
 # The core audience is women from the first age up to, but not including, the second.
@@ -71,23 +72,22 @@ def age_city_matrix(
     percentage of that area and year.
     """
     lines = at_salons(facts.glasses_lines(order_lines, period), salons)
+    pairs = with_demographics(lines, profiles, age_group=age_group()).withColumns(
+        {"year": F.year("day"), "cents": per_pair("cents")}
+    )
+    cell = ["area", "year", "age_group"]
     cells = (
-        with_demographics(lines, profiles, age_group=age_group())
+        countable_cells(pairs, "order_number", cell, ["cents"])
         .withColumn("area", and_overall("area", codes.TOTAL))
-        .withColumn("year", and_overall(F.year("day")))
-        .groupBy("area", "year", "age_group")
-        .agg(
-            from_cents(total(per_pair("cents"))).alias("revenue"),
-            F.count_distinct("order_number").alias("orders"),
-        )
+        .withColumn("year", and_overall("year"))
+        .groupBy(*cell)
+        .agg(from_cents(F.sum("cents")).alias("revenue"), distinct_count().alias("orders"))
     )
     all_bands = F.sum("revenue").over(Window.partitionBy("area", "year"))
     pct = F.bround(exact_quotient(100 * F.col("revenue"), all_bands), 1).cast("double")
     year_before = value_before("revenue", 1, "year", "area", "age_group")
     return cells.select(
-        "area",
-        "year",
-        "age_group",
+        *cell,
         "revenue",
         or_zero(pct).alias("pct"),
         "orders",

@@ -13,6 +13,7 @@ from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES, CONSTRUCTION
 from vergence.model.network import at_salons, by_pos, with_scopes
 from vergence.model.periods import REPORTING, Period
 from vergence.model.profiles import with_bookings_by_type
+from vergence.operators.distinct import countable_cells, distinct_count
 from vergence.operators.totals import add_up, with_grains
 
 GRAINS = ("year", "quarter", "month", "week", "day")
@@ -41,23 +42,6 @@ def daily_activity(
     )
 
 
-def _orders_per_salon_day(lines: DataFrame) -> DataFrame:
-    """Each salon-day's orders in a form that rolls up exactly without repeating every order.
-
-    Nearly all orders lie within one salon and day, and those can simply be counted, as
-    ``local_orders``. Only an order that spans several, as with a later refund, keeps its number,
-    as ``spanning_order``, and has to be told apart at each level.
-    """
-    order_days = lines.dropna(subset="order_number").select("pos", "day", "order_number").distinct()
-    is_local = F.count("*").over(Window.partitionBy("order_number")) == 1
-    return order_days.select(
-        "pos",
-        "day",
-        F.when(~is_local, F.col("order_number")).alias("spanning_order"),
-        facts.one_if(is_local).alias("local_orders"),
-    )
-
-
 def drill_down(
     visits: DataFrame,
     order_lines: DataFrame,
@@ -71,20 +55,13 @@ def drill_down(
     and distinct orders are computed anew for every row, because they do not add up.
     """
     measures = ["bookings", "done", "cents", *BASKET_MEASURES]
-    salon_days = add_up(
-        facts.activity(visits, order_lines, period).withColumn("spanning_order", F.lit(None)),
-        _orders_per_salon_day(facts.sale_lines(order_lines, period)),
-        by=["pos", "day", "spanning_order"],
-        measures=[*measures, "local_orders"],
-    )
+    activity = facts.activity(visits, order_lines, period)
+    salon_days = countable_cells(activity, "order_number", ["pos", "day"], measures)
     keys = ["grain", "period_start", "level", "scope"]
     return (
         with_scopes(with_grains(at_salons(salon_days, salons), "day", grains))
         .groupBy(*keys)
-        .agg(
-            *[F.sum(measure).alias(measure) for measure in measures],
-            (F.sum("local_orders") + F.count_distinct("spanning_order")).alias("orders"),
-        )
+        .agg(*[F.sum(m).alias(m) for m in measures], distinct_count().alias("orders"))
         .select(
             *keys,
             "bookings",

@@ -1,6 +1,7 @@
 """The report built from the four exports: bookings, orders, basket values and lens volumes."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,9 @@ def _load_exports(
     sheet_rows: DataFrame, phone_orders: DataFrame, salons: DataFrame, warehouse: Warehouse
 ) -> dict[str, DataFrame]:
     """Store the four conformed tables; return their rows that have a salon and a ``year``."""
-
-    def load(export: str) -> DataFrame:
-        if export == "orders":
-            return load_orders(phone_orders, salons, warehouse)
-        return load_sheet(export, sheet_rows, salons, warehouse)
-
-    names = [*SHEET_LOADS, "orders"]
-    stored = dict(zip(names, run_together(warehouse.spark, load, names)))
+    loads = {name: partial(load_sheet, name, sheet_rows, salons, warehouse) for name in SHEET_LOADS}
+    loads["orders"] = partial(load_orders, phone_orders, salons, warehouse)
+    stored = run_together(warehouse.spark, loads)
     for export, day in (("lens", "month"), ("orders", "order_date")):
         stored[export] = stored[export].withColumn("year", F.year(day))
     return {name: rows.dropna(subset=["pos_code", "year"]) for name, rows in stored.items()}

@@ -1,6 +1,8 @@
 """The data behind the city dashboard: a JSON document per market, and downloadable sections."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,14 @@ from vergence.model.facts import BASKET_MEASURES, CONSTRUCTION_MEASURES
 from vergence.model.network import at_salons, market_months, with_salon
 from vergence.model.periods import REPORTING, Period, history, last_months
 from vergence.model.profiles import with_bookings_by_type
+from vergence.operators.joins import join_dimension
 from vergence.performance.kpis import daily_activity
 from vergence.performance.salons import revenue_per_m2
-from vergence.plans.refresh import log_row_counts
 from vergence.products.models import model_sales, top_models
-from vergence.session import run_together
+from vergence.session import checkpointed, run_together
 from vergence.sources.tables import Tables
 from vergence.storage.exports import export_delimited, export_json, nest
+from vergence.storage.inventory import log_row_counts
 from vergence.storage.warehouse import Warehouse
 
 INPUTS = (
@@ -75,41 +78,52 @@ def _filed_by_market(scoped: DataFrame, salons: DataFrame) -> DataFrame:
     return located.withColumn("area", F.coalesce("area", scope)).drop("pos")
 
 
-def _sorted_by(rows: DataFrame, first: str) -> DataFrame:
-    return rows.select(first, *rows.drop(first).columns)
+def _floor_productivity(tables: Tables) -> DataFrame:
+    per_m2 = revenue_per_m2(tables.visits, tables.order_lines, tables.salons)
+    return join_dimension(per_m2, tables.salons.select("pos_code", "area"), "pos_code")
 
 
-def dashboard_sections(tables: Tables, as_of: date) -> dict[str, DataFrame]:
-    """The reports that a market's document holds, each with an ``area`` column."""
+def _in_time_order(section: DataFrame) -> DataFrame:
+    """Put a section's date first, since a document's lists are sorted by their columns."""
+    dates = [name for name in ("month", "day") if name in section.columns]
+    return section.select(*dates, *section.drop(*dates).columns)
+
+
+def dashboard_sections(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each report that a market's document holds, with an ``area`` column."""
     visits, lines = tables.visits, tables.order_lines
     profiles, salons = tables.customer_profiles, tables.salons
-    per_m2 = revenue_per_m2(visits, lines, salons).withColumn("pos", F.col("pos_code"))
-    matrix = age_city_matrix(lines, profiles, salons)
+    year, is_market = last_months(as_of), F.col("area") != codes.TOTAL
     return {
-        "monthly": monthly_series(tables, history(as_of)),
-        "daily_activity": _sorted_by(daily_activity(visits, lines, profiles, salons, as_of), "day"),
-        "age_city_matrix": matrix.where(F.col("area") != codes.TOTAL),
-        "top_models": _filed_by_market(top_models(lines, salons, last_months(as_of)), salons),
-        "fill_rate": _filed_by_market(fill_rate(visits, salons, as_of), salons),
-        "brand_barometer": brand_barometer(tables.search_queries, visits, salons),
-        "revenue_per_m2": _sorted_by(at_salons(per_m2, salons).drop("pos"), "month"),
+        "monthly": lambda: monthly_series(tables, history(as_of)),
+        "daily_activity": lambda: daily_activity(visits, lines, profiles, salons, as_of),
+        "age_city_matrix": lambda: age_city_matrix(lines, profiles, salons).where(is_market),
+        "top_models": lambda: _filed_by_market(top_models(lines, salons, year), salons),
+        "fill_rate": lambda: _filed_by_market(fill_rate(visits, salons, as_of), salons),
+        "brand_barometer": lambda: brand_barometer(tables.search_queries, visits, salons),
+        "revenue_per_m2": lambda: _floor_productivity(tables),
     }
 
 
 def build_dashboard(tables: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
     """Publish one JSON document per market and return the documents as read back."""
     log_row_counts({name: getattr(tables, name) for name in INPUTS})
-    documents = nest(dashboard_sections(tables, as_of), ["area"]).withColumn("as_of", F.lit(as_of))
+
+    def compute(build: Callable[[], DataFrame]) -> DataFrame:
+        return checkpointed(_in_time_order(build()))
+
+    builds = dashboard_sections(tables, as_of).items()
+    sections = run_together(warehouse.spark, {name: partial(compute, b) for name, b in builds})
+    documents = nest(sections, ["area"]).withColumn("as_of", F.lit(as_of))
     return export_json(documents, warehouse.versions("city_dashboard"), per="area")
 
 
 def export_model_sales(tables: Tables, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish each market's model sales in every format; return each format as read back."""
-    section = model_sales(tables.order_lines, tables.salons, REPORTING)
-    stored = warehouse.replace("model_sales", section)
+    section = checkpointed(model_sales(tables.order_lines, tables.salons, REPORTING))
 
     def export(kind: str) -> DataFrame:
         output = warehouse.versions(f"model_sales_{kind}")
-        return export_delimited(stored, output, MODEL_SALES_HEADERS, "area", SEPARATORS[kind])
+        return export_delimited(section, output, MODEL_SALES_HEADERS, "area", SEPARATORS[kind])
 
-    return dict(zip(SEPARATORS, run_together(warehouse.spark, export, SEPARATORS)))
+    return run_together(warehouse.spark, {kind: partial(export, kind) for kind in SEPARATORS})

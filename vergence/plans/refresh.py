@@ -1,9 +1,9 @@
 """Rebuilding the warehouse from the sources, and checking what it holds."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,12 @@ from vergence.marts import catalog
 from vergence.marts.catalog import WAREHOUSE_TABLES, WarehouseTable
 from vergence.model import facts
 from vergence.model.periods import REPORTING
-from vergence.operators.totals import add_up, row_counts, stack
+from vergence.operators.totals import add_up
 from vergence.session import run_together
 from vergence.sources.tables import Tables
+from vergence.storage.inventory import inventory, log_row_counts
 from vergence.storage.store import TableStore
 
-log = logging.getLogger(__name__)
-
 LOAD_LOG = "etl_log"
 PREVIEW_ROWS = 10
 RECONCILED_TABLES = (
@@ -29,13 +28,15 @@ RECONCILED_TABLES = (
     catalog.EVENTS_MONTHLY,
 )
 
+_DATE_COLUMNS = {table.name: table.date_column for table in WAREHOUSE_TABLES}
+
 
 @dataclass(frozen=True)
 class DryRun:
     """What a refresh would write.
 
     Attributes:
-        counts: ``table_name`` and ``row_count`` of every table.
+        counts: The row count and date range of every table, as in the load log.
         previews: The first rows of the two monthly marts, by table name.
     """
 
@@ -54,24 +55,15 @@ def dry_run(sources: Tables, skip_raw: bool = False) -> DryRun:
         name: rows[name].orderBy(F.asc_nulls_last(code), "month").limit(PREVIEW_ROWS)
         for name, code in (("events_monthly", "pos"), ("sales_monthly", "sale_team"))
     }
-    return DryRun(row_counts(rows), previews)
+    return DryRun(inventory(rows, _DATE_COLUMNS), previews)
 
 
 def store_tables(
     sources: Tables, store: TableStore, tables: Sequence[WarehouseTable]
-) -> list[DataFrame]:
+) -> dict[str, DataFrame]:
     """Replace ``tables`` side by side, each on its own, and return them as read back."""
-    return run_together(store.spark, lambda table: table.refresh(sources, store), tables)
-
-
-def _log_entry(table: WarehouseTable, stored: DataFrame) -> DataFrame:
-    dates = F.col(table.date_column) if table.date_column else F.lit(None)
-    return stored.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.min(dates).cast("string").alias("min_date"),
-        F.max(dates).cast("string").alias("max_date"),
-    )
+    writes = {table.name: partial(table.refresh, sources, store) for table in tables}
+    return run_together(store.spark, writes)
 
 
 def refresh(
@@ -83,18 +75,11 @@ def refresh(
     again. With ``skip_raw`` the row-level extracts stay as they are. The log describes what was
     read back from the store, not what was sent to it.
     """
-    tables = _selected(skip_raw)
-    entries = stack(*map(_log_entry, tables, store_tables(sources, store, tables))).fillna("")
+    entries = inventory(store_tables(sources, store, _selected(skip_raw)), _DATE_COLUMNS)
     started = F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz")
     return store.append(LOAD_LOG, entries.withColumn("run_at", started).coalesce(1))
 
 
-def log_row_counts(tables: Mapping[str, DataFrame]) -> None:
-    """Log how many rows each table has."""
-    for name, count in row_counts(tables).collect():
-        log.info("%s: %d rows", name, count)
-
-
 def reconcile(store: TableStore) -> DataFrame:
     """Compare, month by month, the stored marts with their city totals and with the extracts.
 

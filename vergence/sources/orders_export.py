@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import YEAR_PATTERN
@@ -73,16 +73,8 @@ def conform_orders(phone_orders: DataFrame, salons: DataFrame) -> DataFrame:
 
 def load_orders(phone_orders: DataFrame, salons: DataFrame, store: TableStore) -> DataFrame:
     """Store the conformed orders, and log how many have no readable date or amount."""
-    counts = Observation()
-    orders = conform_orders(phone_orders, salons).observe(
-        counts,
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull("order_date")).alias("dates"),
-        F.count_if(F.isnull("revenue")).alias("amounts"),
-    )
-    stored = store.replace("orders", orders)
-    log.info(
-        "Loaded %(rows)d orders: %(dates)d unreadable dates, %(amounts)d unreadable amounts",
-        counts.get,
-    )
-    return stored
+    orders = store.replace("orders", conform_orders(phone_orders, salons))
+    unreadable = [F.count_if(F.isnull(name)) for name in ("order_date", "revenue")]
+    counts = orders.agg(F.count("*"), *unreadable).first()
+    log.info("Loaded %d orders: %d unreadable dates, %d unreadable amounts", *counts)
+    return orders
