@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import sample_folder, write_tables
-from vergence.session import build_session
+from vergence.session import SINGLE_MACHINE_SETTINGS, build_session
 from vergence.storage.warehouse import Warehouse
 
 
@@ -16,9 +16,9 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            **SINGLE_MACHINE_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which must not shift any local time.
             "spark.sql.session.timeZone": "Europe/Warsaw",
         },

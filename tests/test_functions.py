@@ -40,6 +40,7 @@ def test_a_time_in_the_daylight_saving_gap_is_read_as_written(spark):
 
 
 def test_no_corruption_of_a_time_slips_through_the_lenient_cast(spark):
+    # Made-up corruptions: up to two characters of a valid time are replaced or dropped.
     valid, marks = "2024-02-29 10:20:30", "09 -:.+TZ\t\x00ż"
     texts = {
         valid[:first] + a + valid[first + 1 : second] + b + valid[second + 1 :]

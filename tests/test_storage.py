@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,6 +13,8 @@ from vergence import session
 from vergence.definitions import definition_of
 from vergence.marts.queries import sales_raw
 from vergence.plans.database_copy import PARALLEL_READS, copy_sales
+from vergence.plans.queries import warehouse_reconciliation
+from vergence.plans.refresh import LOAD_LOG, reconcile, refresh
 from vergence.sources.tables import open_tables
 from vergence.storage.batched import REMOVED, CounterTable, UpsertTable
 from vergence.storage.database import Database
@@ -69,6 +71,18 @@ def test_sales_are_copied_between_databases_unchanged(spark, awkward_dir, databa
         assert_same_rows(copy_sales(database, database), expected)
 
 
+def test_a_value_that_the_database_cannot_hold_fails_the_write(spark, database):
+    with pytest.raises(Exception, match="outside the range"):
+        database.replace("rates", spark.range(1).select(F.lit(float("inf")).alias("rate")))
+
+
+def test_a_database_can_be_the_warehouse(spark, sample_dir, database):
+    logged = refresh(open_tables(spark, sample_dir), database, datetime(2026, 4, 12, 6))
+    assert tuples(database.read(LOAD_LOG)) == tuples(logged) and logged.count() == 12
+    expected = run_sql(sample_dir, definition_of(warehouse_reconciliation))
+    assert_same_rows(reconcile(database), expected)
+
+
 def test_long_text_survives_the_database(spark, database):
     texts = [(None,), ("",), (" ",), ("ż" * 100_000,)]
     assert tuples(database.replace("texts", spark.createDataFrame(texts, "text string"))) == texts

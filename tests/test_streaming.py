@@ -14,7 +14,7 @@ from vergence.sources.tables import open_tables
 from vergence.storage.batched import BatchedTable
 from vergence.storage.warehouse import Warehouse
 from vergence.streaming import queries, tables
-from vergence.streaming.runner import catch_up, read_stream
+from vergence.streaming.runner import STATE_SETTINGS, catch_up, read_stream
 
 
 @pytest.fixture
@@ -63,6 +63,8 @@ def test_a_stream_with_restarts_equals_one_batch(
         run()
     deliver(inbox, source, *rows[400:])
     assert tuples(run()) == tuples(at_once.read()) != []
+    assert any(Path(warehouse.root).glob("*/checkpoint/state/**/*.changelog"))
+    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
 
 
 def test_an_older_state_never_replaces_a_newer_one(spark, inbox):

@@ -29,26 +29,29 @@ class Selection:
 
     def of(self, tables: Tables) -> Tables:
         """``tables`` cut down to this selection. Those that know neither key stay whole."""
-        return Tables(lambda name: self._of_customer_type(name, tables))
-
-    def _salons(self, tables: Tables) -> DataFrame:
+        salons = tables.salons
         if self.salon:
-            return tables.salons.where(F.col("pos_code") == self.salon)
-        return tables.salons.where(F.col("area") == self.area) if self.area else tables.salons
-
-    def _of_place(self, name: str, tables: Tables) -> DataFrame:
-        if name == "salons":
-            return self._salons(tables)
-        rows, code = getattr(tables, name), _SALON_COLUMNS.get(name)
-        if code is None or not (self.salon or self.area):
+            salons = salons.where(F.col("pos_code") == self.salon)
+        elif self.area:
+            salons = salons.where(F.col("area") == self.area)
+
+        def selected(name: str) -> DataFrame:
+            rows = salons if name == "salons" else getattr(tables, name)
+            if (self.salon or self.area) and name in _SALON_COLUMNS:
+                rows = _at(rows, _SALON_COLUMNS[name], salons)
+            if self.customer_type and name in _CLIENT_COLUMNS:
+                profiles = tables.customer_profiles
+                rows = _of_type(rows, _CLIENT_COLUMNS[name], profiles, self.customer_type)
             return rows
-        chosen = self._salons(tables).select(F.col("pos_code").alias(code))
-        return join_dimension(rows, chosen, code, "left_semi").select(*rows.columns)
 
-    def _of_customer_type(self, name: str, tables: Tables) -> DataFrame:
-        rows, client = self._of_place(name, tables), _CLIENT_COLUMNS.get(name)
-        if client is None or self.customer_type is None:
-            return rows
-        keyed = rows.withColumn("client_id", F.col(client))
-        typed = with_customer_type(keyed, tables.customer_profiles)
-        return typed.where(F.col("customer_type") == self.customer_type).select(*rows.columns)
+        return Tables(selected)
+
+
+def _at(rows: DataFrame, code: str, salons: DataFrame) -> DataFrame:
+    codes = salons.select(F.col("pos_code").alias(code))
+    return join_dimension(rows, codes, code, "left_semi").select(*rows.columns)
+
+
+def _of_type(rows: DataFrame, client: str, profiles: DataFrame, customer_type: str) -> DataFrame:
+    typed = with_customer_type(rows.withColumn("client_id", F.col(client)), profiles)
+    return typed.where(F.col("customer_type") == customer_type).select(*rows.columns)

@@ -52,18 +52,22 @@ class BatchedTable(ABC):
         if not self.awaits(number):
             return
         self._batches.publish(self._as_batch(changes).write.format("parquet"), number)
-        if len(self.applied()) % self._snapshot_every == 0:
+        last_snapshot = max(self._snapshots.finished(), default=-1)
+        if len(self._batches_after(last_snapshot)) >= self._snapshot_every:
             self._snapshots.publish(self.read().write.format("parquet"), number)
 
     def read(self) -> DataFrame:
         """The current rows; a ``MissingTableError`` before the first batch."""
-        snapshots = list(self._snapshots.finished())
-        if not snapshots:
+        latest = max(self._snapshots.finished(), default=None)
+        if latest is None:
             return self._combine(None, self._batches.read())
-        snapshot = self._snapshots.read(snapshots[-1:]).drop(VERSION_COLUMN)
-        newer = [number for number in self.applied() if number > snapshots[-1]]
+        snapshot = self._snapshots.read([latest]).drop(VERSION_COLUMN)
+        newer = self._batches_after(latest)
         return self._combine(snapshot, self._batches.read(newer)) if newer else snapshot
 
+    def _batches_after(self, snapshot: int) -> list[int]:
+        return [number for number in self.applied() if number > snapshot]
+
     def _values(self, rows: DataFrame) -> list[str]:
         return rows.drop(VERSION_COLUMN, *self._keys).columns
 
