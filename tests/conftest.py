@@ -18,7 +18,6 @@ def spark() -> Iterator[SparkSession]:
         {
             **SINGLE_MACHINE_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             # A zone with daylight saving, which must not shift any local time.
             "spark.sql.session.timeZone": "Europe/Warsaw",
         },

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, frame, tuples
-from vergence.sources.tables import open_tables
 from vergence.storage.batched import BatchedTable
 from vergence.storage.warehouse import Warehouse
 from vergence.streaming import queries, tables
@@ -32,23 +31,22 @@ def deliver(inbox, source, *rows):
 @pytest.mark.parametrize(
     ("source", "define"),
     [
-        ("visits", lambda rows, _: tables.booking_states(rows)),
-        ("visits", lambda rows, _: tables.rebooking_watch(rows)),
+        ("visits", tables.booking_states),
+        ("visits", tables.rebooking_watch),
         ("visits", tables.booking_velocity),
         ("order_lines", tables.daily_sales),
     ],
-    ids=["states", "rebooking", "velocity", "sales"],
 )
 def test_a_stream_with_restarts_equals_one_batch(
-    spark, awkward_dir, warehouse, inbox, monkeypatch, source, define
+    spark, warehouse, inbox, monkeypatch, source, define
 ):
-    salons, rows = open_tables(spark, awkward_dir).salons, awkward_tables(seed=2)[source]
-    everything = define(frame(spark, source, rows), salons)
+    rows = awkward_tables(seed=2)[source]
+    everything = define(frame(spark, source, rows))
     at_once = everything.stored_in(Warehouse(spark))
     at_once.apply(everything.changes, 0)
 
     def run():
-        return catch_up(define(read_stream(spark, source, inbox, 1), salons), warehouse)
+        return catch_up(define(read_stream(spark, source, inbox, 1)), warehouse)
 
     def stop_after_storing(table, changes, number, apply=BatchedTable.apply):
         apply(table, changes, number)

@@ -56,7 +56,13 @@ class Timeline:
         return marked.withColumn("next", F.coalesce("_next", following.over(self._among_ends())))
 
     def _continue_runs(self, df: DataFrame) -> DataFrame:
-        """Lengthen each run that opens a slice by the run that closed the slices before it."""
+        """Lengthen each run that opens a slice by the run that closed the slices before it.
+
+        A slice's last row knows the slice's length (``_place``) and its closing run (``_run``).
+        From those, each first row learns how many rows came before it and where the latest break
+        among them was; the difference is the run that it inherits. The rows of its slice share in
+        that for as long as they are unbroken.
+        """
         is_last = F.col("_next").isNull()
         earlier_ends = self._among_ends().rowsBetween(Window.unboundedPreceding, -1)
         unbroken = F.col("_run") == F.col("_place")

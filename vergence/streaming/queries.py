@@ -5,12 +5,24 @@ Run again with the same ``target``, a job resumes where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vergence.model.network import at_salons
 from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 from vergence.streaming import tables
 from vergence.streaming.runner import catch_up, read_stream
 
 
+def _for_salons(live: tables.LiveTable, warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Catch up, and return the rows of today's salons with their markets.
+
+    The stored table knows only codes, so a salon that is registered late or moves to another
+    market needs no replay of the stream.
+    """
+    stored = catch_up(live, warehouse)
+    located = at_salons(stored, open_tables(warehouse.spark, data_dir).salons)
+    return located.select(*live.keys, "area", *stored.drop(*live.keys).columns)
+
+
 def stream_booking_upsert(
     spark: SparkSession, inbox: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -36,8 +48,7 @@ def stream_booking_velocity(
 ) -> DataFrame:
     """Keep each salon's trailing seven-day count of new bookings."""
     visits = read_stream(spark, "visits", inbox, files_per_batch)
-    live = tables.booking_velocity(visits, open_tables(spark, data_dir).salons)
-    return catch_up(live, Warehouse(spark, target))
+    return _for_salons(tables.booking_velocity(visits), Warehouse(spark, target), data_dir)
 
 
 def stream_daily_sales(
@@ -49,5 +60,4 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily revenue, orders and glasses per salon from a stream of order lines."""
     order_lines = read_stream(spark, "order_lines", inbox, files_per_batch)
-    live = tables.daily_sales(order_lines, open_tables(spark, data_dir).salons)
-    return catch_up(live, Warehouse(spark, target))
+    return _for_salons(tables.daily_sales(order_lines), Warehouse(spark, target), data_dir)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from vergence.functions.dates import parse_timestamp
 from vergence.model import codes, facts
-from vergence.model.network import at_salons
 from vergence.operators.totals import stack
 from vergence.storage.batched import REMOVED, BatchedTable, CounterTable, UpsertTable
 from vergence.storage.schema import conform
@@ -22,8 +21,7 @@ from vergence.storage.warehouse import Warehouse
 TRAILING_DAYS = 7
 
 _DAILY_SALES_SCHEMA = """
-    pos string, day date, area string, lines bigint, revenue decimal(18,2), orders bigint,
-    glasses bigint
+    pos string, day date, lines bigint, revenue decimal(18,2), orders bigint, glasses bigint
 """
 
 
@@ -71,29 +69,28 @@ def booking_states(visits: DataFrame) -> LiveTable:
     return LiveTable("booking_states", UpsertTable, ("event_id",), states)
 
 
-def booking_velocity(visits: DataFrame, salons: DataFrame) -> LiveTable:
-    """Each salon's new bookings in the seven days up to ``window_end``.
+def booking_velocity(visits: DataFrame) -> LiveTable:
+    """New bookings per salon code in the seven days up to ``window_end``.
 
     A booking comes again with every change of status, and counts once all the same.
     """
+    new = _first_sightings(facts.registrations(visits).select("pos", "day", "event_id").dropna())
     windows = F.explode(F.sequence("day", F.date_add("day", TRAILING_DAYS - 1))).alias("window_end")
-    made = at_salons(facts.registrations(visits), salons)
-    new = _first_sightings(made.select("pos", "day", "area", "event_id").dropna())
-    counts = new.select("pos", windows, "area", F.lit(1).cast("bigint").alias("registered"))
-    return LiveTable("booking_velocity", CounterTable, ("pos", "window_end", "area"), counts)
+    counts = new.select("pos", windows, F.lit(1).cast("bigint").alias("registered"))
+    return LiveTable("booking_velocity", CounterTable, ("pos", "window_end"), counts)
 
 
-def daily_sales(order_lines: DataFrame, salons: DataFrame) -> LiveTable:
-    """Lines, revenue, orders and glasses per salon and order day.
+def daily_sales(order_lines: DataFrame) -> LiveTable:
+    """Lines, revenue, orders and glasses per sales team and order day.
 
     A stream cannot count distinct values, so each order is counted when it is first seen.
     """
-    lines = at_salons(facts.sale_lines(order_lines).dropna(subset="day"), salons)
-    orders = _first_sightings(lines.select("pos", "day", "area", "order_number").dropna())
+    keys = ("pos", "day")
+    lines = facts.sale_lines(order_lines).dropna(subset=keys)
+    orders = _first_sightings(lines.select(*keys, "order_number").dropna())
     additions = stack(
         lines.withColumnRenamed(facts.PRICE, "revenue"), orders.withColumn("orders", F.lit(1))
     )
-    keys = ("pos", "day", "area")
     return LiveTable("daily_sales", CounterTable, keys, conform(additions, _DAILY_SALES_SCHEMA))
 
 
