@@ -205,7 +205,7 @@ def _marketing(dice: _Dice) -> dict[str, list[dict]]:
         "search_queries": dice.rows(
             200,
             search_date=dice.day,
-            search_query=[*queries, "optyk", "żółć", "zolc", " ", "", None],
+            search_query=[*queries, "ACMĘ żory", "optyk", "żółć", "zolc", " ", "", None],
             clicks=[0, 1, 5],
             impressions=[0, 10, 25],
             avg_position=[1.0, 7.5, NAN, None],

@@ -105,6 +105,13 @@ def test_stored_embeddings(spark, target, vectors):
     assert all(node.startswith(f"{kind}_") for node, kind in tuples(stored, "node", "kind"))
 
 
+@pytest.mark.parametrize("steps", [0, 1, 3])
+def test_any_number_of_steps(spark, awkward_dir, steps):
+    graph = queries.client_graph(spark, awkward_dir)
+    expected = embed_directly(graph.collect(), dimensions=16, steps=steps)
+    assert_same_vectors(embed(graph, dimensions=16, steps=steps), expected)
+
+
 def test_too_many_hubs_to_broadcast_give_the_same_vectors(spark, awkward_dir, no_auto_broadcast):
     graph = queries.client_graph(spark, awkward_dir)
     expected = embed_directly(graph.collect(), dimensions=32, steps=2)

@@ -32,12 +32,13 @@ def market_clicks(
     )
     named = F.filter("cities", lambda city: F.col("text").contains(city["name"]))
     area = F.explode(F.array_distinct(named["area"])).alias("area")
-    return queries.select(area, "month", names_brand(brand).alias("is_brand"), "clicks")
+    is_brand = F.col("text").contains(fold(F.lit(brand))).alias("is_brand")
+    return queries.select(area, "month", is_brand, "clicks")
 
 
 def brand_clicks(
     search_queries: DataFrame, salons: DataFrame, period: Period, brand: str = codes.BRAND
 ) -> DataFrame:
     """The ``market_clicks`` of queries that also name the brand, as ``brand_clicks``."""
-    branded = market_clicks(search_queries.where(names_brand(brand)), salons, period, brand)
+    branded = market_clicks(search_queries, salons, period, brand).where("is_brand")
     return branded.withColumnRenamed("clicks", "brand_clicks")

@@ -62,7 +62,7 @@ WITH slots AS (
     SELECT DISTINCT area FROM salons
 ), area_searches AS (
     SELECT a.area, q.*, date_trunc('month', search_date)::DATE AS month,
-        contains(lower(search_query), 'acme') AS is_brand
+        contains(translate(lower(search_query), 'ąćęłńóśźż', 'acelnoszz'), 'acme') AS is_brand
     FROM search_queries q, areas a
     WHERE EXISTS (
         SELECT 1 FROM salons s

@@ -83,14 +83,14 @@ class _Members:
         self._weight = batch["weights"].flatten().to_numpy()
         self._start = _start_vectors(batch["digest"])
 
-    def vectors(self, hub_steps: list[Broadcast]) -> np.ndarray:
-        """The members' vectors after one step for each of the given hub matrices."""
-        vectors = self._start
+    def history(self, hub_steps: list[Broadcast]) -> list[np.ndarray]:
+        """The members' vectors at the start and after one step for each given hub matrix."""
         shares = self._weight / np.bincount(self._member, self._weight)[self._member]
-        averaging = SparseMatrix(self._member, self._hub, shares, len(vectors))
+        averaging = SparseMatrix(self._member, self._hub, shares, len(self._start))
+        history = [self._start]
         for hubs in hub_steps:
-            vectors = unit_rows(vectors + averaging @ hubs.value)
-        return vectors
+            history.append(unit_rows(history[-1] + averaging @ hubs.value))
+        return history
 
     def hub_sums(self, vectors: np.ndarray, hub_count: int) -> np.ndarray:
         """Per hub, the weighted sum of its members' ``vectors`` and, last, of the weights."""
@@ -98,15 +98,32 @@ class _Members:
         return np.column_stack([sums, np.bincount(self._hub, self._weight, hub_count)])
 
 
+def _hub_means(members: DataFrame, hub_steps: list[Broadcast], steps: int) -> np.ndarray:
+    """Each hub's weighted mean of its members, for the next one or two ``steps``, in one pass.
+
+    Members depend only on the hubs of the step before, so they can be computed one step beyond
+    the known hubs. That is why a single pass serves two steps.
+    """
+    hub_count, dimensions = hub_steps[0].value.shape
+    needed = hub_steps if steps == 2 else hub_steps[:-1]
+
+    def sums_per_hub(batch: pa.RecordBatch) -> np.ndarray:
+        block = _Members(batch)
+        return np.stack([block.hub_sums(v, hub_count) for v in block.history(needed)[-steps:]])
+
+    sums = sum_over_batches(members.drop("src"), (steps, hub_count, dimensions + 1), sums_per_hub)
+    return sums[..., :-1] / sums[..., -1:]
+
+
 def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps: int) -> DataFrame:
     """Embed without ever shuffling or storing a member's vector.
 
-    A member's vector follows from its own edges and the hub vectors of the earlier steps. So each
-    step is one pass over the checkpointed edge lists, in which the tasks recompute their members
-    and return only their sums per hub. An edge list is no longer than the checked number of hubs.
+    A member's vector follows from its own edges and the hub vectors of the earlier steps. So the
+    tasks pass over the checkpointed edge lists, recompute their members and return only their
+    sums per hub. An edge list is no longer than the checked number of hubs.
     """
-    spark, hub_count = edges.sparkSession, len(hubs)
-    numbers = spark.createDataFrame(pa.table({"dst": hubs["dst"], "hub": np.arange(hub_count)}))
+    spark = edges.sparkSession
+    numbers = spark.createDataFrame(pa.table({"dst": hubs["dst"], "hub": np.arange(len(hubs))}))
     members = checkpointed(
         join_dimension(edges, numbers, "dst")
         .repartition("src")
@@ -120,23 +137,17 @@ def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps
         )
     )
 
-    hub_vectors, hub_steps = _start_vectors(hubs["digest"]), []
-
-    def sums_per_hub(batch: pa.RecordBatch) -> np.ndarray:
-        block = _Members(batch)
-        return block.hub_sums(block.vectors(hub_steps), hub_count)
+    hub_steps = [spark.sparkContext.broadcast(_start_vectors(hubs["digest"]))]
+    for done in range(0, steps, 2):
+        for means in _hub_means(members, hub_steps, min(2, steps - done)):
+            hub_steps.append(spark.sparkContext.broadcast(unit_rows(hub_steps[-1].value + means)))
 
     def final_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = to_column(_Members(batch).vectors(hub_steps))
-            yield pa.record_batch({"node": batch["src"], "embedding": vectors})
-
-    for _ in range(steps):
-        sums = sum_over_batches(members.drop("src"), (hub_count, dimensions + 1), sums_per_hub)
-        hub_steps.append(spark.sparkContext.broadcast(hub_vectors))
-        hub_vectors = unit_rows(hub_vectors + sums[:, :-1] / sums[:, -1:])
+            vectors = _Members(batch).history(hub_steps[:steps])[-1]
+            yield pa.record_batch({"node": batch["src"], "embedding": to_column(vectors)})
 
-    hub_rows = pa.table({"node": hubs["dst"], "embedding": to_column(hub_vectors)})
+    hub_rows = pa.table({"node": hubs["dst"], "embedding": to_column(hub_steps[-1].value)})
     member_rows = members.mapInArrow(final_vectors, "node string, embedding array<double>")
     return member_rows.unionByName(spark.createDataFrame(hub_rows).coalesce(1))
 
