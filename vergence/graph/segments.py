@@ -5,8 +5,6 @@ These are exploratory: they suggest whom to test a campaign on, not what it will
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from vergence.operators.joins import join_dimension
 from vergence.operators.quantiles import exact_quantiles
 from vergence.operators.ranking import top_rows
 from vergence.operators.similarity import nearest_neighbours, similarity_to
+from vergence.operators.vectors import mean_vector
 from vergence.session import checkpointed
 
 # A one-time buyer at least this far up the ranking of similarities is a sleeping VIP.
@@ -87,16 +86,11 @@ def vip_lookalikes(embeddings: DataFrame, ltv: DataFrame) -> DataFrame:
     """
     vectors = _client_vectors(embeddings)
     ordinary = ltv.where(~F.col("is_vip")).select("client_id", "orders", "ltv")
-    vips = (
-        vectors.join(ltv.where("is_vip"), "client_id")
-        .groupBy("is_vip")
-        .agg(Summarizer.mean(array_to_vector(F.col("embedding"))).alias("centre"))
-        .first()
-    )
-    if vips is None:
+    centre = mean_vector(vectors.join(ltv.where("is_vip"), "client_id", "left_semi"), "embedding")
+    if centre is None:
         scored = ordinary.limit(0).withColumn("similarity", F.lit(0.0))
     else:
-        scores = similarity_to(vectors, "client_id", "embedding", vips.centre.toArray())
+        scores = similarity_to(vectors, "client_id", "embedding", centre)
         scored = checkpointed(ordinary.join(scores, "client_id"))
 
     [very_alike] = exact_quantiles(scored, "similarity", [SLEEPING_VIP_LEVEL])

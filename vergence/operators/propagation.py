@@ -13,12 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vergence.operators.joins import join_dimension, join_lookup
+from vergence.functions.columns import one_row_each
+from vergence.operators.joins import join_dimension, join_lookup, salted_join
 from vergence.operators.vectors import (
     SparseMatrix,
     ship_with_tasks,
@@ -154,32 +153,43 @@ def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps
 
 def _unit(vector: Column) -> Column:
     def scale(squares: Column) -> Column:
-        return F.transform(vector, lambda x: F.when(squares > 0, x / F.sqrt(squares)).otherwise(x))
+        scaled = F.transform(vector, lambda x: x / F.sqrt(squares))
+        return F.when(squares > 0, scaled).otherwise(vector)
 
     return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scale)
 
 
+def _shares(edges: DataFrame) -> DataFrame:
+    """The ``share`` with which each ``node`` enters a ``receiver``'s next vector; 1 for its own."""
+    both_ways = one_row_each(
+        {"node": F.col(a), "receiver": F.col(b)} for a, b in (("src", "dst"), ("dst", "src"))
+    )
+    links = checkpointed(edges.select(both_ways, "weight"))
+    degrees = links.groupBy("receiver").agg(F.sum("weight").alias("degree"))
+    neighbours = join_lookup(links, degrees, "receiver").select(
+        "node", "receiver", (F.col("weight") / F.col("degree")).alias("share")
+    )
+    own = degrees.select(F.col("receiver").alias("node"), "receiver", F.lit(1.0).alias("share"))
+    return neighbours.unionByName(own)
+
+
 def _embed_by_joins(edges: DataFrame, dimensions: int, steps: int) -> DataFrame:
     """Embed a graph with any number of hubs, at the price of shuffling vectors in every step.
 
     A hub's vector reaches its edges through a salted join, and the vectors sent to a hub are
-    averaged within each task before they are shuffled.
+    added up within each task before they are shuffled.
     """
-    ends = [("src", "dst"), ("dst", "src")]
-    both_ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("receiver")) for a, b in ends]
-    links = checkpointed(edges.select(F.inline(F.array(*both_ways)), "weight"))
-
+    shares = checkpointed(_shares(edges))
     byte_texts = F.regexp_extract_all(F.hex(_digest("node", dimensions)), F.lit("(..)"))
     start = F.transform(byte_texts, lambda text: _centred(F.conv(text, 16, 10).cast("double")))
-    vectors = checkpointed(links.select("node").distinct().withColumn("embedding", _unit(start)))
+    vector, share = F.col("embedding"), F.col("share")
+    weighted_sum = F.array(*[F.sum(vector[index] * share) for index in range(dimensions)])
+
+    def scaled(vectors: DataFrame) -> DataFrame:
+        return checkpointed(vectors.withColumn("embedding", _unit(vector)))
 
-    mean = Summarizer.mean(array_to_vector(F.col("embedding")), F.col("weight").cast("double"))
-    moved = _unit(F.zip_with("embedding", "mean", lambda own, others: own + others))
+    vectors = scaled(shares.select("node").distinct().withColumn("embedding", start))
     for _ in range(steps):
-        means = (
-            join_lookup(links, vectors, "node")
-            .groupBy(F.col("receiver").alias("node"))
-            .agg(vector_to_array(mean).alias("mean"))
-        )
-        vectors = checkpointed(vectors.join(means, "node").select("node", moved.alias("embedding")))
+        sent = salted_join(shares, vectors, "node").groupBy(F.col("receiver").alias("node"))
+        vectors = scaled(sent.agg(weighted_sum.alias("embedding")))
     return vectors

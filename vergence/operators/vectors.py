@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -63,6 +64,12 @@ class SparseMatrix:
         return product
 
 
+def mean_vector(df: DataFrame, vector: str) -> np.ndarray | None:
+    """The mean of a column of vectors; None if there are no rows."""
+    means = df.select(F.posexplode(vector)).groupBy("pos").avg("col").collect()
+    return np.array([mean for _, mean in sorted(means)]) if means else None
+
+
 def sum_over_batches(
     df: DataFrame, shape: tuple[int, ...], contribution: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:
