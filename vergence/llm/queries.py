@@ -1,17 +1,29 @@
 """Each operator with its production settings, over the tables of a corpus folder."""
 
+import itertools
 import os
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vergence.llm.chat_template import masked_texts, parse_turns
 from vergence.llm.decontamination import find_contamination
+from vergence.llm.flow import Source
+from vergence.llm.line_chunks import remove_repeated_chunks
+from vergence.llm.mixture import plan_mixture
+from vergence.llm.near_duplicates import near_duplicate_groups
+from vergence.llm.reply_trees import format_reply_trees, reply_chains
 from vergence.llm.tables import read_table
 from vergence.llm.token_shards import read_token_shards, write_token_shards
 from vergence.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+SHINGLE_WORDS = 4
+SIMILAR_PERCENT = 85
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _digest(parts: Column, separator: str) -> Column:
@@ -36,6 +48,27 @@ def token_shard_audit(
     return encode_and_audit(read_table(spark, data_dir, "documents"), target, tokenizer_dir)
 
 
+def format_and_audit(conversations: DataFrame) -> DataFrame:
+    """Format each conversation, and return digests of the turns and mask read back from it."""
+    messages = conversations.select("conv_id", F.col("turn").alias("message_id"), "role", "text")
+    formatted = F.col("formatted")
+    read_back = format_reply_trees(messages, reply_chains(messages)).withColumns(
+        {
+            "turns": parse_turns(formatted),
+            "learned": F.array_join(masked_texts(formatted, F.col("loss_spans")), ""),
+        }
+    )
+    spelled_out = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _digest(spelled_out, "").alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -47,3 +80,35 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.col("item_ids"), ",").alias("items_sha256"),
         "contaminated",
     )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, SHINGLE_WORDS, SIMILAR_PERCENT)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the chunks of lines that occur earlier in the corpus."""
+    return remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
+    """Give the sources the ``SOURCE_WEIGHTS`` in turn."""
+    return dict(zip(sources, itertools.cycle(SOURCE_WEIGHTS)))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the mix takes of each document, beside its source's size and target."""
+    mixture = plan_mixture(read_table(spark, data_dir, "documents"), rotating_weights)
+    names = list(mixture.targets)
+    sources = {
+        "sources": pa.array([[name] for name in names], pa.list_(pa.string())),
+        "source_size": pa.array([mixture.source_sizes[name] for name in names], pa.int64()),
+        "target": pa.array([mixture.targets[name] for name in names], pa.float64()),
+    }
+    return (
+        mixture.allocation()
+        .join(F.broadcast(spark.createDataFrame(pa.table(sources))), "sources")
+        .select("doc_id", "size", "source_size", "target", "taken", "copies")
+    )

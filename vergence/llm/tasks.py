@@ -37,6 +37,22 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join in a way that lets adaptive execution split the hot keys of ``rows`` over tasks.
+
+    It only does so if both sides are shuffled for the join alone. The second key brings that
+    about where one side, or the next step, is already partitioned by the first.
+    """
+    spread = spare_name(rows, "_spread")
+    sides = [side.withColumn(spread, F.hash(key)) for side in (rows, lookup)]
+    return sides[0].join(sides[1], [key, spread], how).drop(spread)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often the lambdas of ``body`` refer to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
