@@ -109,7 +109,7 @@ def test_odd_rows_come_back_in_order(spark, tmp_path, tokenizer_file, tokenizer)
     rows += [*((10 + n, prose(rng, n)) for n in range(50)), (None, "no id")]
     documents = with_extras(corpus(spark, rng.sample(rows, len(rows))), "id_range", "start", "ids")
     write_token_shards(documents, str(tmp_path), tokenizer_file, end_id=2)
-    read = read_token_shards(spark, str(tmp_path)).orderBy("start").collect()
+    read = read_token_shards(spark, str(tmp_path)).drop("shard").orderBy("start").collect()
     assert [tuple(row) for row in read] == list(expected_documents(tokenizer, rows))
 
 

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from vergence.llm.chat_template import masked_texts, parse_turns
 from vergence.llm.decontamination import find_contamination
 from vergence.llm.flow import Source
+from vergence.llm.identifiers import KINDS
+from vergence.llm.language_model import train_language_model
 from vergence.llm.line_chunks import remove_repeated_chunks
 from vergence.llm.mixture import plan_mixture
 from vergence.llm.near_duplicates import near_duplicate_groups
+from vergence.llm.neighbours import top_k_neighbours
+from vergence.llm.personal_data import find_personal_data
 from vergence.llm.reply_trees import format_reply_trees, reply_chains
 from vergence.llm.tables import read_table
 from vergence.llm.token_shards import read_token_shards, write_token_shards
+from vergence.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from vergence.llm.unigrams import Vocabulary
 from vergence.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -24,12 +30,21 @@ END_ID = 2
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXICITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS = 5
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+QUANTISATION = 256
 
 
 def _digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
 
 
+def _held_out(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == 1
+
+
 def encode_and_audit(
     documents: DataFrame, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -45,7 +60,8 @@ def token_shard_audit(
     spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's place, length and checksum in the token shards written for the corpus."""
-    return encode_and_audit(read_table(spark, data_dir, "documents"), target, tokenizer_dir)
+    documents = read_table(spark, data_dir, "documents")
+    return encode_and_audit(documents, target, tokenizer_dir).drop("shard")
 
 
 def format_and_audit(conversations: DataFrame) -> DataFrame:
@@ -112,3 +128,71 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(spark.createDataFrame(pa.table(sources))), "sources")
         .select("doc_id", "size", "source_size", "target", "taken", "copies")
     )
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted to the folder's labels, a third of which are held out to judge it."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return train_toxicity(documents, labels.where(~_held_out(TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_model(documents, data_dir).score(documents)
+    return scored.select(
+        "doc_id",
+        _held_out(TOXICITY_FOLDS).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's unigram and context-mixing scores, learned from four fifths of the corpus."""
+    held_out = _held_out(LANGUAGE_MODEL_FOLDS).alias("held_out")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
+    training = documents.where(~F.col("held_out"))
+    vocabulary = Vocabulary.of(training)
+    return vocabulary.score(train_language_model(training).score(documents)).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, after rounding to integers."""
+
+    def quantised(component: Column) -> Column:
+        scaled = QUANTISATION * component.cast("double")
+        # Stays a double, unlike floor, which would turn NaN and the infinities into numbers.
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("embedding"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found = top_k_neighbours(queries, vectors, NEIGHBOURS)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the rules found."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def spelled_out(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _digest(spelled_out(of_kind(*KINDS)), ",").alias("base_sha256"),
+        F.array_join(spelled_out(F.col("spans")), ",").alias("spans"),
+    )

@@ -1,5 +1,6 @@
 """How the operators hand texts and models to Python tasks, and results back to their rows."""
 
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -37,6 +38,18 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def heaviest(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """Nearly ``limit`` rows, and never more, with the highest positive ``count``.
+
+    A histogram sets the cut, so no task has to merge the leaders of all partitions.
+    """
+    level = F.floor(8 * F.log2(count))
+    levels = sorted(rows.groupBy(level).count().collect(), reverse=True)
+    totals = itertools.accumulate(n_rows for _, n_rows in levels)
+    too_low = [own for (own, _), total in zip(levels, totals) if total > limit]
+    return rows.where(level > too_low[0]) if too_low else rows
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join in a way that lets adaptive execution split the hot keys of ``rows`` over tasks.
 

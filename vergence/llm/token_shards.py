@@ -29,7 +29,7 @@ _DECODED_AT_ONCE = 1 << 18
 _RANGES_PER_TOTAL = 1024
 
 _MANIFEST = "id_range long, part long, file string, n_documents long, n_tokens long, n_bytes long"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, shard string"
 
 
 def write_token_shards(
@@ -110,10 +110,11 @@ def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -
     """Decode the shards into ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``ids``.
 
     ``start`` counts the ids of all earlier documents. The checksum is the CRC-32 of a document's
-    ids as little-endian unsigned 32-bit integers. ``with_ids=False`` leaves the ids out.
+    ids as little-endian unsigned 32-bit integers. ``shard`` locates its file. ``with_ids=False``
+    leaves the ids out.
     """
 
-    def documents_of(shard: ShardReader, start: int) -> Iterator[pa.RecordBatch]:
+    def documents_of(shard: ShardReader, file: str, start: int) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(opens_run(shard.bounds[:-1] // _DECODED_AT_ONCE))
         for first, last in itertools.pairwise([*firsts, len(shard.doc_ids)]):
             bounds = shard.bounds[first : last + 1]
@@ -123,6 +124,7 @@ def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -
                 "start": start + bounds[:-1],
                 "n_tokens": np.diff(bounds),
                 "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in itertools.pairwise(edges)],
+                "shard": pa.repeat(f"{folder}/{file}", last - first),
             }
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(edges, ids.astype(np.int64))
@@ -132,7 +134,7 @@ def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -
         storage, root = locate(folder)
         for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             with storage.open_input_file(f"{root}/{entry['file']}") as source:
-                yield from documents_of(ShardReader(source), entry["start"])
+                yield from documents_of(ShardReader(source), **entry)
 
     shards = read_manifest(spark, folder).select("file", "start")
     schema = f"{_DOCUMENTS}, ids array<long>" if with_ids else _DOCUMENTS

@@ -76,6 +76,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """``hash_spans`` of whole texts."""
+    data, bounds = flat_bytes(texts)
+    return hash_spans(data, bounds[:-1], bounds[1:])
+
+
 def hash_phrases(word_hashes: np.ndarray, firsts: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` words that begin at each of the positions ``firsts``."""
     hashes = word_hashes[firsts]
