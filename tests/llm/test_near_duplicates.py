@@ -54,6 +54,7 @@ def families(seed):
     footer = prose(rng, 70)
     texts += [f"{prose(rng, rng.randrange(30))} {footer}" for _ in range(40)]
     texts += [prose(rng, rng.randrange(60), vocabulary=2) for _ in range(40)]
+    texts += rng.choices(texts, k=60)
     return rng.sample(texts, len(texts))
 
 

@@ -66,6 +66,11 @@ def lists_by_owner(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: i
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists end to end, and how many each list has."""
+    return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.record_batch(fields).to_struct_array()

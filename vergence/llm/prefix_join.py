@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vergence.llm.arrays import bounds_of, owners_of, ranges
+from vergence.llm.arrays import bounds_of, flat_lists, owners_of, ranges
 from vergence.llm.components import connected_components
 from vergence.llm.tasks import join_spread
 from vergence.session import checkpointed
@@ -28,14 +28,10 @@ BLOCK_SETS = 512
 _USUAL_SHINGLES = 512
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-
-
 def _partner_groups(leaders: pa.StructArray, percent: int) -> Iterator[np.ndarray]:
     """For each group, which groups up to itself pass the prefix, length and position filters."""
     sizes, n_own = leaders.field("size").to_numpy(), leaders.field("n_own").to_numpy()
-    shingles, lengths = _flat(leaders.field("prefix"))
+    shingles, lengths = flat_lists(leaders.field("prefix"))
     groups = owners_of(lengths)
     size = sizes[groups]
     largest_partner = (100 + percent) * (size - ranges(n_own, lengths)) // percent - size
@@ -53,7 +49,7 @@ def _join_tile(members: pa.StructArray, percent: int) -> np.ndarray:
     """Links between component labels, as two rows, that connect all similar members."""
     before, sizes = members.field("label").to_numpy(), members.field("size").to_numpy()
     _, leaders, groups = np.unique(members.field("group"), return_index=True, return_inverse=True)
-    shingles, lengths = _flat(members.field("shingles"))
+    shingles, lengths = flat_lists(members.field("shingles"))
     distinct, shingles = np.unique(shingles, return_inverse=True)
     labels, bounds, is_own = before.copy(), bounds_of(lengths), np.zeros(len(distinct), bool)
 
@@ -153,7 +149,7 @@ def _remaining_tiles(members: DataFrame, block_load: int) -> DataFrame:
 def similar_set_components(
     linkable: DataFrame, percent: int, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """``set`` and ``component`` for the rows of ``linkable_sets``.
+    """``set`` and ``component`` for each distinct one of the ``linkable_sets``.
 
     Two sets are linked if their Jaccard similarity is at least ``percent`` / 100. Components are
     numbered arbitrarily. ``block_sets`` bounds a task's memory and never changes the result.
@@ -181,4 +177,4 @@ def similar_set_components(
     if crowded.count():
         tiles = _remaining_tiles(labelled(join_spread(sets, crowded, "group"), roots), block_load)
         roots = connected_components(roots.unionByName(_links(tiles, percent)))
-    return labelled(sets, roots).select("set", F.col("label").alias("component"))
+    return labelled(sets, roots).groupBy("set").agg(F.min("label").alias("component"))

@@ -1,7 +1,11 @@
 """The shingle sets of a corpus, and for each set the prefix that a similar set has to touch.
 
-Shingles and sets are known by 64-bit hashes. Two sets of a thousand shingles are miscounted by
-one with a probability of about 5e-14; a set's key includes its size.
+To order shingles from the rarest, all of them are counted. Texts are read in blocks; a block posts
+each shingle to the lane that counts it, and the lanes answer only for those that they received
+more than once. A posting is one 64-bit number, and postings travel in arrays by block and lane.
+
+Shingles are told apart by their lane and 48 more bits of a hash, so two similar sets of a thousand
+are miscounted by one with a probability below 1e-8. A set is known by its size and a 64-bit hash.
 """
 
 from collections.abc import Iterable, Iterator
@@ -9,12 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vergence.llm.arrays import (
     bounds_of,
     find_sorted,
+    flat_lists,
     lists_by_owner,
     opens_run,
     owners_of,
@@ -22,29 +28,38 @@ from vergence.llm.arrays import (
     scramble,
     struct_of,
 )
-from vergence.llm.tasks import broadcast_model, per_text, sliced
+from vergence.llm.tasks import broadcast_model, heaviest, per_text, sliced
 from vergence.llm.words import NON_SPACE, hash_phrases, split_words
 from vergence.session import shuffle_partitions
 
 # The shingles that one task counts in memory.
 LANE_SHINGLES = 1_500_000
 
+# A posting's low bits number its set within the block; the rest name the shingle.
+_BLOCK_BYTES = 1 << 22
+_BLOCK_SETS = 1 << 16
+
 # A shingle in this many sets of one slice of texts may be too common to be counted in one task.
-# The commonest of these are broadcast; all others are counted in their lanes.
+# The commonest of these are broadcast instead.
 _COMMON_IN_SLICE = 4
 _MAX_COMMON = 500_000
-_REMEMBERED_SETS = 200_000
+
+# Frequencies below this are exact. Any order of the shingles gives exact results, so higher ones
+# may be logarithms that fit in a byte.
+_EXACT_BELOW = 64
 
 _SUMMARY = "fingerprint long, size long, common array<struct<shingle: long, n_sets: long>>"
-_POSTINGS = (
-    "lane int, fingerprints array<long>, sizes array<int>, counts array<int>, shingles array<long>"
-)
-_SHARED = "fingerprint long, size long, shingles array<long>, frequencies array<byte>"
+_SET = "struct<size: long, fingerprint: long>"
+_MAIL = f"lane int, block long, postings array<long>, frequencies array<byte>, sets array<{_SET}>"
+_LINKABLE = f"set {_SET}, n_own long, prefix array<long>, shingles array<long>"
 
 
 @dataclass(frozen=True)
 class _Sets:
-    """The shingle sets of a slice of texts. ``shingles`` is sorted; ``owners`` says whose it is."""
+    """The shingle sets of some texts: each text's key, and the shingles of the distinct sets.
+
+    ``shingles`` is sorted, and ``owners`` gives the first text that has the set.
+    """
 
     shingles: np.ndarray
     owners: np.ndarray
@@ -52,6 +67,10 @@ class _Sets:
     sizes: np.ndarray
 
 
+def _rehash(values: np.ndarray) -> np.ndarray:
+    return scramble(values.astype(np.uint64)).view(np.int64)
+
+
 def _shingle_sets(texts: pa.Array, n_words: int) -> _Sets:
     words = split_words(texts, NON_SPACE)
     hashes, lengths = words.hashes(), np.minimum(words.counts, n_words)
@@ -64,10 +83,12 @@ def _shingle_sets(texts: pa.Array, n_words: int) -> _Sets:
     order = np.argsort(shingles, kind="stable")
     distinct = order[opens_run(shingles[order], owners[order])]
     shingles, owners = shingles[distinct], owners[distinct]
-    fingerprints = np.zeros(len(texts), np.uint64)
-    np.add.at(fingerprints, owners, scramble(shingles.view(np.uint64)))
-    sizes = np.bincount(owners, minlength=len(texts))
-    return _Sets(shingles, owners, fingerprints.view(np.int64), sizes)
+
+    fingerprints, sizes = np.zeros(len(texts), np.int64), np.bincount(owners, minlength=len(texts))
+    np.add.at(fingerprints, owners, _rehash(shingles))
+    by_key, is_first = np.lexsort((sizes, fingerprints)), np.empty(len(texts), bool)
+    is_first[by_key] = opens_run(fingerprints[by_key], sizes[by_key])
+    return _Sets(shingles[is_first[owners]], owners[is_first[owners]], fingerprints, sizes)
 
 
 def set_summary(n_words: int) -> Column:
@@ -78,97 +99,118 @@ def set_summary(n_words: int) -> Column:
 
     def summarise(texts: pa.Array) -> pa.Array:
         sets = _shingle_sets(texts, n_words)
-        is_first = np.zeros(len(texts), bool)
-        is_first[np.unique(sets.fingerprints, return_index=True)[1]] = True
-        counted = is_first[sets.owners]
-        shingles, owners = sets.shingles[counted], sets.owners[counted]
-        firsts = np.flatnonzero(opens_run(shingles))
-        n_sets = np.diff(firsts, append=len(shingles))
+        firsts = np.flatnonzero(opens_run(sets.shingles))
+        n_sets = np.diff(firsts, append=len(sets.shingles))
         common = np.flatnonzero(n_sets >= _COMMON_IN_SLICE)
-        common = common[np.argsort(owners[firsts[common]])]
-        reports = struct_of(shingle=shingles[firsts[common]], n_sets=n_sets[common])
+        common = common[np.argsort(sets.owners[firsts[common]])]
+        reports = struct_of(shingle=sets.shingles[firsts[common]], n_sets=n_sets[common])
         return struct_of(
             fingerprint=sets.fingerprints,
             size=sets.sizes,
-            common=lists_by_owner(reports, owners[firsts[common]], len(texts)),
+            common=lists_by_owner(reports, sets.owners[firsts[common]], len(texts)),
         )
 
     return per_text(summarise, _SUMMARY)
 
 
-def _commonest(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded, sorted table of the commonest shingles, and how often each was reported."""
-    reported = summaries.select(F.inline("common")).groupBy("shingle")
-    totals = reported.agg(F.sum("n_sets").alias("n_sets"))
-    top = totals.orderBy(F.desc("n_sets"), "shingle").limit(_MAX_COMMON)
-    # The second sort makes the executors merge their candidates, instead of the submitting process.
-    table = top.orderBy("shingle").toArrow()
-    return table["shingle"].to_numpy(), table["n_sets"].to_numpy()
+def _frequency(counts: np.ndarray) -> np.ndarray:
+    coarse = _EXACT_BELOW + 2 * np.log2(np.maximum(counts / _EXACT_BELOW, 1))
+    return np.minimum(counts, coarse.clip(max=127)).astype(np.int8)
 
 
-def _pack_by_lane(
-    sets: _Sets, is_new: np.ndarray, common: np.ndarray, n_lanes: int
-) -> pa.RecordBatch:
-    """One row per lane. A shingle picks the lane, unless it is common: then its set does."""
-    wanted = is_new[sets.owners]
-    shingles, owners = sets.shingles[wanted], sets.owners[wanted]
-    is_common = find_sorted(common, shingles) >= 0
-    lanes = np.where(is_common, sets.fingerprints[owners], shingles) % n_lanes
-    order = np.argsort(lanes * len(is_new) + owners)
-    shingles, owners, lanes = shingles[order], owners[order], lanes[order]
-    runs, opens_lane = np.flatnonzero(opens_run(lanes, owners)), opens_run(lanes)
-    row, n_rows = np.cumsum(opens_lane) - 1, int(opens_lane.sum())
-
-    def per_run(values: np.ndarray, dtype: type) -> pa.Array:
-        return lists_by_owner(values.astype(dtype), row[runs], n_rows)
+def _tokens(postings: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """A number for each posted shingle that is the same in every block."""
+    return (postings & -_BLOCK_SETS) ^ _rehash(lanes)
+
 
+def _markers(fingerprints: np.ndarray) -> np.ndarray:
+    """Two made-up shingles per set. The lower of their counts says how often it was posted."""
+    return np.stack([fingerprints, _rehash(fingerprints)])
+
+
+def _mail(
+    lanes: np.ndarray, block: int, postings: np.ndarray, rows: np.ndarray, sets: pa.Array
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "lane": lanes[opens_lane].astype(np.int32),
-            "fingerprints": per_run(sets.fingerprints[owners[runs]], np.int64),
-            "sizes": per_run(sets.sizes[owners[runs]], np.int32),
-            "counts": per_run(np.diff(runs, append=len(shingles)), np.int32),
-            "shingles": lists_by_owner(shingles, row, n_rows),
+            "lane": lanes.astype(np.int32),
+            "block": np.full(len(lanes), block),
+            "postings": lists_by_owner(postings, rows, len(lanes)),
+            "frequencies": pa.nulls(len(lanes), pa.list_(pa.int8())),
+            "sets": sets,
         }
     )
 
 
-def _count_lane(
-    batches: Iterable[pa.RecordBatch], common: np.ndarray, common_counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """For each set, its shingles in this lane that are not its own alone, and how frequent."""
-    packed = list(batches)
-    if not packed:
+def _post(sets: _Sets, block: int, common: np.ndarray, n_lanes: int) -> Iterator[pa.RecordBatch]:
+    """A note from the block to itself, with its sets and common shingles, and a row per lane."""
+    listed = find_sorted(common, sets.shingles)
+    known = (listed * _BLOCK_SETS + sets.owners)[listed >= 0]
+    keys = struct_of(size=sets.sizes, fingerprint=sets.fingerprints)
+    note = pa.ListArray.from_arrays([0, len(keys)], keys)
+    yield _mail(_rehash(np.array([block])) % n_lanes, block, known, np.zeros_like(known), note)
+
+    marked = np.flatnonzero(np.bincount(sets.owners))
+    shingles = np.append(sets.shingles[listed < 0], _markers(sets.fingerprints[marked]))
+    postings = shingles & -_BLOCK_SETS | np.append(sets.owners[listed < 0], [marked, marked])
+    order = np.argsort(shingles % n_lanes)
+    lanes = shingles[order] % n_lanes
+    opens = opens_run(lanes)
+    no_sets = pa.nulls(opens.sum(), note.type)
+    yield _mail(lanes[opens], block, postings[order], opens.cumsum() - 1, no_sets)
+
+
+def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a lane. Each block gets back those postings that are not alone, with frequencies."""
+    received = []
+    for batch in batches:
+        yield batch.filter(batch["sets"].is_valid())
+        received.append(batch.filter(batch["sets"].is_null()))
+    if not received:
         return
-    fingerprints, sizes, counts, shingles = (
-        np.concatenate([batch[name].flatten().to_numpy() for batch in packed])
-        for name in ("fingerprints", "sizes", "counts", "shingles")
-    )
-    del packed
-    # Copies of a text that different tasks read have each posted its set.
-    by_set = np.lexsort((sizes, fingerprints))
-    once = by_set[opens_run(fingerprints[by_set], sizes[by_set])]
-    shingles = shingles[ranges(bounds_of(counts)[once], counts[once])]
-    fingerprints, sizes, counts = fingerprints[once], sizes[once], counts[once]
-
-    order = np.argsort(shingles)
-    firsts = np.flatnonzero(opens_run(shingles[order]))
-    n_here = np.diff(firsts, append=len(shingles))
-    listed = find_sorted(common, shingles[order[firsts]])
-    n_sets = n_here.copy()
-    n_sets[listed >= 0] = common_counts[listed[listed >= 0]]
-    # Any order of the shingles gives exact results, so a logarithm in one byte is enough.
-    frequencies = np.empty(len(shingles), np.int8)
-    frequencies[order] = np.repeat((3 * np.log2(n_sets)).astype(np.int8), n_here)
-
-    shared = np.flatnonzero(frequencies)
-    runs, row = np.unique(owners_of(counts)[shared], return_inverse=True)
-    yield pa.record_batch(
+    mail = pa.concat_batches(received)
+    postings, lengths = flat_lists(mail["postings"])
+    _, shingle, counts = np.unique(postings // _BLOCK_SETS, return_inverse=True, return_counts=True)
+    repeated = np.flatnonzero(counts[shingle] > 1)
+    rows = np.searchsorted(bounds_of(lengths), repeated, "right") - 1
+    answers = postings[repeated], _frequency(counts[shingle[repeated]])
+    lists = [lists_by_owner(values, rows, len(mail)) for values in answers]
+    columns = [mail["lane"], mail["block"], *lists, mail["sets"]]
+    yield pa.record_batch(columns, mail.column_names).take(np.unique(rows))
+
+
+def _prefixes(mail: pa.Table, common_counts: np.ndarray, n_lanes: int, percent: int) -> pa.Table:
+    """Put together the answers to one block."""
+    sets = mail["sets"].combine_chunks().flatten()
+    postings, lengths = flat_lists(mail["postings"].combine_chunks())
+    lanes = np.repeat(np.where(mail["sets"].is_valid(), -1, mail["lane"]), lengths)
+    tokens, owners = _tokens(postings, lanes), postings % _BLOCK_SETS
+    frequencies = np.empty(len(postings), np.int8)
+    frequencies[lanes >= 0] = mail["frequencies"].combine_chunks().flatten()
+    reported = common_counts[postings[lanes < 0] // _BLOCK_SETS]
+    frequencies[lanes < 0] = _frequency(reported + _EXACT_BELOW)
+
+    # Copies in different blocks all post their set. What only they have is still the set's own.
+    markers = _markers(sets.field("fingerprint").to_numpy())
+    which, at = np.nonzero(_tokens(markers, markers % n_lanes)[:, owners] == tokens)
+    n_posted = np.ones_like(markers)
+    n_posted[which, owners[at]] = frequencies[at]
+    is_shared = frequencies > n_posted.min(axis=0).clip(max=_EXACT_BELOW - 1)[owners]
+    is_shared[at] = False
+
+    sizes = sets.field("size").to_numpy()
+    n_shared = np.bincount(owners[is_shared], minlength=len(sets))
+    n_in_prefix = n_shared - (sizes * percent + 99) // 100 + 1
+    kept = np.flatnonzero(is_shared & (n_in_prefix > 0)[owners])
+    kept = kept[np.lexsort((tokens[kept], frequencies[kept], owners[kept]))]
+    linkable, rows = np.unique(owners[kept], return_inverse=True)
+    in_prefix = ranges(bounds_of(n_shared[linkable])[:-1], n_in_prefix[linkable])
+    return pa.table(
         {
-            "fingerprint": fingerprints[runs],
-            "size": sizes[runs].astype(np.int64),
-            "shingles": lists_by_owner(shingles[shared], row, len(runs)),
-            "frequencies": lists_by_owner(frequencies[shared], row, len(runs)),
+            "set": sets.take(linkable),
+            "n_own": (sizes - n_shared)[linkable],
+            "prefix": lists_by_owner(tokens[kept[in_prefix]], rows[in_prefix], len(linkable)),
+            "shingles": lists_by_owner(tokens[kept], rows, len(linkable)),
         }
     )
 
@@ -177,45 +219,38 @@ def linkable_sets(texts: DataFrame, summaries: DataFrame, n_words: int, percent:
     """The sets that share enough shingles with the rest of the corpus to be similar to another.
 
     With shingles ordered from the rarest, similar sets meet within their prefixes of
-    ``size - ceil(size * percent / 100) + 1``. The first ``n_own`` of a set occur nowhere else and
-    are left out of ``prefix``. ``shingles`` holds all that are shared, which is all that an
-    intersection needs. ``summaries`` has the fields of ``set_summary`` for the same texts.
+    ``size - ceil(size * percent / 100) + 1``. The first ``n_own`` of a set occur in no other and
+    are left out of ``prefix``. ``shingles`` holds all the rest, which is all that an intersection
+    needs. A set comes once from each block that has it. ``summaries`` has the fields of
+    ``set_summary`` for the same texts.
     """
     spark = texts.sparkSession
     n_shingles = summaries.agg(F.sum("size")).first()[0] or 0
     n_lanes = max(n_shingles // LANE_SHINGLES + 1, shuffle_partitions(spark))
-    common = broadcast_model(spark, _commonest(summaries))
+    reported = summaries.select(F.inline("common")).groupBy("shingle")
+    table = heaviest(reported.agg(F.sum("n_sets").alias("n_sets")), "n_sets", _MAX_COMMON).toArrow()
+    common, common_counts = (
+        broadcast_model(spark, column.to_numpy()) for column in table.sort_by("shingle").columns
+    )
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        posted = set()
-        for rows in sliced(batches):
-            if len(posted) > _REMEMBERED_SETS:
-                posted.clear()
-            sets = _shingle_sets(rows["text"], n_words)
-            is_new = np.zeros(len(rows), bool)
-            for at, key in enumerate(zip(sets.fingerprints.tolist(), sets.sizes.tolist())):
-                is_new[at] = key not in posted
-                posted.add(key)
-            yield _pack_by_lane(sets, is_new, common.value[0], n_lanes)
-
-    shared = (
-        texts.mapInArrow(post, _POSTINGS)
-        .repartitionById(n_lanes, "lane")
-        .mapInArrow(lambda batches: _count_lane(batches, *common.value), _SHARED)
-        .groupBy(F.struct("size", "fingerprint").alias("set"))
-        .agg(F.collect_list(F.struct("shingles", "frequencies")).alias("lanes"))
-        .select(
-            "set",
-            F.flatten("lanes.shingles").alias("shingles"),
-            F.flatten("lanes.frequencies").alias("frequencies"),
+        blocks = (
+            rows["text"][first : first + _BLOCK_SETS]
+            for rows in sliced(batches, _BLOCK_BYTES)
+            for first in range(0, len(rows), _BLOCK_SETS)
         )
-    )
-    size = F.col("set.size")
-    n_in_prefix = F.size("shingles") - F.ceil(size * percent / 100) + 1
-    rarest_first = F.sort_array(F.arrays_zip("frequencies", "shingles")).shingles
-    return shared.where(n_in_prefix > 0).select(
-        "set",
-        (size - F.size("shingles")).alias("n_own"),
-        F.slice(rarest_first, 1, n_in_prefix.cast("int")).alias("prefix"),
-        "shingles",
+        for block, own in enumerate(blocks, TaskContext.get().partitionId() << 32):
+            yield from _post(_shingle_sets(own, n_words), block, common.value, n_lanes)
+
+    def gather(mail: pa.Table) -> pa.Table:
+        return _prefixes(mail, common_counts.value, n_lanes, percent)
+
+    return (
+        # In a fixed order, a task that is run again cuts the very blocks that others have heard of.
+        texts.sortWithinPartitions(F.xxhash64("text"))
+        .mapInArrow(post, _MAIL)
+        .repartitionById(n_lanes, "lane")
+        .mapInArrow(_answer, _MAIL)
+        .groupBy("block")
+        .applyInArrow(gather, _LINKABLE)
     )
