@@ -2,19 +2,25 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import run_sql, tuples
+from tests.awkward import awkward_tables
+from tests.support import run_sql, tuples, write_tables
 from vergence.customers.queries import customer_ltv
 from vergence.definitions import definition_of
-from vergence.graph import queries
+from vergence.graph import insights, queries
 from vergence.graph.segments import vip_lookalikes
-from vergence.operators.clustering import kmeans
+from vergence.operators import propagation
+from vergence.operators.clustering import UnsettledError, kmeans, settle
 from vergence.operators.propagation import embed
 from vergence.operators.similarity import nearest_neighbours
+from vergence.operators.vectors import to_column, to_matrix
+from vergence.session import checkpointed
 from vergence.storage.warehouse import Warehouse
 
 
@@ -42,9 +48,10 @@ def embed_directly(edges, dimensions=128, steps=4):
 
 
 def assert_same_vectors(result, expected):
-    found = tuples(result, "node", "embedding")
-    assert [node for node, _ in found] == sorted(expected)
-    np.testing.assert_allclose([v for _, v in found], [expected[n] for n, _ in found], atol=1e-12)
+    found, nodes = result.toArrow().sort_by("node"), sorted(expected)
+    assert found["node"].to_pylist() == nodes
+    wanted = [expected[node] for node in nodes]
+    np.testing.assert_allclose(to_matrix(found["embedding"]), wanted, atol=1e-12)
 
 
 def best_of_ten_kmeans(matrix, k):
@@ -100,7 +107,7 @@ def target(spark, data_dir, tmp_path_factory):
 
 
 def test_stored_embeddings(spark, target, vectors):
-    stored = Warehouse(spark, target).read(queries.EMBEDDINGS_TABLE)
+    stored = Warehouse(spark, target).read(insights.EMBEDDINGS_TABLE)
     assert_same_vectors(stored, vectors)
     assert all(node.startswith(f"{kind}_") for node, kind in tuples(stored, "node", "kind"))
 
@@ -112,10 +119,12 @@ def test_any_number_of_steps(spark, awkward_dir, steps):
     assert_same_vectors(embed(graph, dimensions=16, steps=steps), expected)
 
 
-def test_too_many_hubs_to_broadcast_give_the_same_vectors(spark, awkward_dir, no_auto_broadcast):
-    graph = queries.client_graph(spark, awkward_dir)
-    expected = embed_directly(graph.collect(), dimensions=32, steps=2)
-    assert_same_vectors(embed(graph, dimensions=32, steps=2, hub_matrix_bytes=1_000), expected)
+def test_forty_thousand_hubs_with_sums_added_in_a_tree(spark, no_auto_broadcast, monkeypatch):
+    monkeypatch.setattr(propagation, "FAN_IN", 4)
+    links = [(n % 5_000, n) for n in range(40_000)] + [(n, "hot") for n in range(5_000)]
+    edges = [{"src": f"c{a}", "dst": f"h{b}", "weight": 1 + a % 3} for a, b in links]
+    graph = checkpointed(spark.createDataFrame(pa.Table.from_pylist(edges)))
+    assert_same_vectors(embed(graph, block_edges=4_000), embed_directly(edges))
 
 
 def test_segments_are_a_good_and_settled_clustering(spark, data_dir, target, vectors, edges):
@@ -132,7 +141,7 @@ def test_segments_are_a_good_and_settled_clustering(spark, data_dir, target, vec
     assert (clients.distance**2).sum() <= 1.05 * best_of_ten_kmeans(matrix, 5)
 
     segment_of = dict(zip(nodes, clients.segment))
-    stored = Warehouse(spark, target).read(queries.SEGMENTS_TABLE).orderBy("segment").collect()
+    stored = Warehouse(spark, target).read(insights.SEGMENTS_TABLE).orderBy("segment").collect()
     profiles = queries.segment_profiles(spark, data_dir, target).orderBy("salon_rank").collect()
     for segment, members in clients.groupby("segment"):
         booked = Counter(
@@ -143,7 +152,9 @@ def test_segments_are_a_good_and_settled_clustering(spark, data_dir, target, vec
         leaders = sorted(booked.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         top_salon = leaders[0][0] if leaders else None
         assert set(zip(members.segment_size, members.top_salon)) == {(len(members), top_salon)}
-        assert [(row.pos, row.clients) for row in profiles if row.segment == segment] == leaders
+        assert [row[3:] for row in profiles if row.segment == segment] == [
+            (pos, count, count / len(members)) for pos, count in leaders
+        ]
         np.testing.assert_allclose(stored[segment].centre, means[segment], atol=1e-9)
 
 
@@ -167,6 +178,71 @@ def test_kmeans_gives_rare_vectors_their_own_cluster(spark, k, sizes):
     assert [size for (size,) in tuples(kmeans(points, "id", "v", k).clusters, "size")] == sizes
 
 
+@pytest.fixture(scope="module")
+def crowds_and_a_distant_few(spark):
+    """100,000 points in four close crowds and a distant group of 20, and their least cost."""
+    groups = np.where(np.arange(100_000) < 20, 4, np.arange(100_000) % 4)
+    centres = np.vstack([np.eye(8)[0] + 0.1 * np.eye(8)[1:5], -np.eye(8)[0]])
+    noise = np.random.default_rng(1).normal(0, 0.005, (100_000, 8))
+    points = {"id": np.arange(100_000).astype(str), "v": to_column(centres[groups] + noise)}
+    return checkpointed(spark.createDataFrame(pa.table(points)).coalesce(4)), (noise**2).sum()
+
+
+def test_kmeans_never_overlooks_a_small_distant_group(spark, crowds_and_a_distant_few):
+    points, least = crowds_and_a_distant_few
+
+    def cost(seed):
+        members = kmeans(points, "id", "v", k=5, seed=seed).members
+        return members.agg(F.sum(F.col("distance") ** 2)).first()[0]
+
+    with ThreadPoolExecutor(3) as pool:
+        assert max(pool.map(cost, range(10))) <= 1.15 * least
+
+
+def test_an_empty_cluster_is_drawn_anew_and_restlessness_is_an_error(spark):
+    rows = [(str(x), [float(x)]) for x in (0, 1, 10, 11, 1000, 1001)]
+    points = spark.createDataFrame(rows, "key string, vector array<double>").coalesce(1)
+    starts = np.array([[[0.0], [11.0], [-50.0]]])
+    [fit] = settle(points, starts, seed=0, max_passes=9)
+    assert fit.means.ravel().tolist() == [0.5, 10.5, 1000.5]
+    with pytest.raises(UnsettledError):
+        settle(points, starts, seed=0, max_passes=2)
+
+
+def test_insights_follow_the_sources_and_reuse_what_is_current(
+    spark, awkward_dir, warehouse, tmp_path
+):
+    tables = awkward_tables(seed=1)
+    tables |= {name: tables[name][:60] for name in ("visits", "order_lines")}
+    earlier_dir, target = write_tables(tmp_path / "earlier", **tables), warehouse.root
+    first_run = queries.graph_insights_refresh(spark, earlier_dir, target)
+    known = {row.node for row in first_run.collect()}
+    found = queries.graph_insights_refresh(spark, awkward_dir, target).collect()
+
+    vectors = embed_directly(run_sql(awkward_dir, definition_of(queries.client_graph)).to_pylist())
+    nodes = {node for node in vectors if not node.startswith("city_")}
+    assert {row.node: row.is_new for row in found} == {node: node not in known for node in nodes}
+    assert known < nodes
+    hubs = {node: vectors[node] for node in nodes if not node.startswith("client_")}
+    closest = {node: peer for node, _, peer, _ in closest_directly(hubs, 1)}
+    assert {row.node: row.closest for row in found if row.closest} == closest
+
+    clients = {row.node.removeprefix("client_"): row for row in found if row.kind == "client"}
+    segments = tuples(queries.client_segments(spark, awkward_dir, target), "client_id", "segment")
+    assert {name: row.cluster for name, row in clients.items()} == dict(segments)
+    scored = queries.vip_lookalikes(spark, awkward_dir, target).collect()
+    likeness = dict.fromkeys(clients, (None, False)) | {row.client_id: row[3:] for row in scored}
+    assert all(row[5:] == pytest.approx(likeness[name]) for name, row in clients.items())
+    listed = tuples(warehouse.read(insights.SLEEPING_VIPS_TABLE), "client_id")
+    assert listed == sorted((row.client_id,) for row in scored if row.sleeping_vip)
+    sizes = tuples(warehouse.read(insights.PRODUCT_CLUSTERS_TABLE), "cluster", "size")
+    assert dict(sizes) == Counter(row.cluster for row in found if row.kind == "product")
+
+    queries.segment_profiles(spark, awkward_dir, target)
+    for table in (insights.EMBEDDINGS_TABLE, insights.CLIENT_SEGMENTS_TABLE):
+        assert len(warehouse.versions(table).finished()) == 2
+
+
 def test_vip_lookalikes(spark, data_dir, target, vectors):
     clients = run_sql(data_dir, definition_of(customer_ltv)).to_pylist()
     placed = [{**client, "v": vectors.get(f"client_{client['client_id']}")} for client in clients]
@@ -185,14 +261,14 @@ def test_vip_lookalikes(spark, data_dir, target, vectors):
 
 def test_nobody_looks_like_a_vip_if_there_is_none(spark, data_dir, target):
     nobody = customer_ltv(spark, data_dir).withColumn("is_vip", F.lit(False))
-    assert vip_lookalikes(Warehouse(spark, target).read(queries.EMBEDDINGS_TABLE), nobody).isEmpty()
+    assert vip_lookalikes(queries.graph_embeddings(spark, data_dir, target), nobody).isEmpty()
 
 
 def test_node_affinity(spark, data_dir, target, vectors):
     hubs = {node: v for node, v in vectors.items() if node.startswith(("salon_", "product_"))}
     found = queries.node_affinity(spark, data_dir, target)
     assert_same_neighbours(found, closest_directly(hubs, 5))
-    assert len(Warehouse(spark, target).versions(queries.EMBEDDINGS_TABLE).finished()) == 1
+    assert len(Warehouse(spark, target).versions(insights.EMBEDDINGS_TABLE).finished()) == 1
 
 
 @pytest.mark.parametrize("block_vectors", [3, 1_000])
@@ -209,7 +285,14 @@ def test_neighbours_with_ties_zero_vectors_and_small_kinds(spark, block_vectors)
 
 
 @pytest.mark.parametrize(
-    "job", ["graph_embeddings", "client_segments", "vip_lookalikes", "node_affinity"]
+    "job",
+    [
+        "graph_embeddings",
+        "client_segments",
+        "vip_lookalikes",
+        "node_affinity",
+        "graph_insights_refresh",
+    ],
 )
 def test_an_empty_graph_gives_no_rows(spark, empty_dir, job):
     assert getattr(queries, job)(spark, empty_dir).isEmpty()

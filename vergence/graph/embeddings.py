@@ -28,33 +28,26 @@ def _kind_of(node: str) -> Column:
     return F.substring_index(node, "_", 1).alias("kind")
 
 
-def _edges(links: DataFrame) -> DataFrame:
-    weights = links.dropna().groupBy("client_id", "dst").agg(F.count("*").alias("weight"))
-    client = node_name(CLIENT, "client_id").alias("src")
-    return weights.select(client, "dst", _kind_of("dst"), "weight")
-
-
-def _salon_links(visits: DataFrame) -> DataFrame:
-    bookings = facts.bookings(extracts.attributed_visits(visits), extracts.EVENT_YEARS)
-    return bookings.select("client_id", node_name(SALON, "pos").alias("dst"))
-
-
-def salon_edges(visits: DataFrame) -> DataFrame:
-    """The part of the ``client_graph`` that leads to salons."""
-    return _edges(_salon_links(visits))
-
-
-def client_graph(visits: DataFrame, order_lines: DataFrame, salons: DataFrame) -> DataFrame:
+def client_graph(
+    visits: DataFrame,
+    order_lines: DataFrame,
+    salons: DataFrame,
+    last_year: int = extracts.LAST_YEAR,
+) -> DataFrame:
     """Edges from clients to the salons they book, the products they buy and the cities they buy in.
 
     ``weight`` counts the bookings or lines behind an edge, and ``kind`` is that of ``dst``.
     """
-    lines = facts.sale_lines(extracts.attributed_lines(order_lines), extracts.SALE_YEARS)
+    bookings = facts.bookings(extracts.attributed_visits(visits), extracts.event_years(last_year))
+    lines = facts.sale_lines(extracts.attributed_lines(order_lines), extracts.sale_years(last_year))
     bought = F.array(node_name(PRODUCT, empty_to_null("product_name")), node_name(CITY, "city"))
-    sale_links = with_salon(lines, salons, "city").select(
-        "client_id", F.explode(bought).alias("dst")
+    links = stack(
+        bookings.select("client_id", node_name(SALON, "pos").alias("dst")),
+        with_salon(lines, salons, "city").select("client_id", F.explode(bought).alias("dst")),
     )
-    return _edges(stack(_salon_links(visits), sale_links))
+    weights = links.dropna().groupBy("client_id", "dst").agg(F.count("*").alias("weight"))
+    client = node_name(CLIENT, "client_id").alias("src")
+    return weights.select(client, "dst", _kind_of("dst"), "weight")
 
 
 def graph_embeddings(edges: DataFrame, dimensions: int = 128, steps: int = 4) -> DataFrame:

@@ -1,76 +1,78 @@
 """The graph jobs, run over a folder of source tables.
 
-``graph_embeddings`` stores the vectors in the warehouse at ``target``. The jobs that build on
-them use the stored ones if that warehouse has them, and compute them first if not.
+They store the vectors and segments in the warehouse at ``target``, and use those again for as long
+as the sources give the same graph.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vergence.customers.value import customer_ltv
 from vergence.graph import embeddings, segments
-from vergence.operators.joins import join_dimension
-from vergence.sources.tables import Tables, open_tables
-from vergence.storage.store import MissingTableError
+from vergence.graph.insights import ClientGraph
+from vergence.marts.extracts import LAST_YEAR
+from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 
-EMBEDDINGS_TABLE = "graph_embeddings"
-SEGMENTS_TABLE = "segments"
 
+def _graph(spark: SparkSession, data_dir: str, target: str | None, last_year: int) -> ClientGraph:
+    return ClientGraph(open_tables(spark, data_dir), Warehouse(spark, target), last_year)
 
-def _store_embeddings(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    edges = embeddings.client_graph(tables.visits, tables.order_lines, tables.salons)
-    vectors = embeddings.graph_embeddings(edges)
-    return warehouse.replace(EMBEDDINGS_TABLE, vectors)
 
-
-def _embeddings(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    try:
-        return warehouse.read(EMBEDDINGS_TABLE)
-    except MissingTableError:
-        return _store_embeddings(tables, warehouse)
-
-
-def client_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_graph(spark: SparkSession, data_dir: str, last_year: int = LAST_YEAR) -> DataFrame:
     """The weighted edges from clients to salons, products and cities."""
     tables = open_tables(spark, data_dir)
-    return embeddings.client_graph(tables.visits, tables.order_lines, tables.salons)
+    return embeddings.client_graph(tables.visits, tables.order_lines, tables.salons, last_year)
 
 
-def graph_embeddings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def graph_embeddings(
+    spark: SparkSession, data_dir: str, target: str | None = None, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Compute and store a vector for every client, salon, product and city."""
-    return _store_embeddings(open_tables(spark, data_dir), Warehouse(spark, target))
+    return _graph(spark, data_dir, target, last_year).vectors
 
 
 def client_segments(
-    spark: SparkSession, data_dir: str, target: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    seed: int = 0,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
-    """Put every client in one of five segments, and store the segments' descriptions."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
-    found = segments.segment_clients(_embeddings(tables, warehouse), seed=seed)
-    described = segments.describe_segments(found, embeddings.salon_edges(tables.visits))
-    stored = warehouse.replace(SEGMENTS_TABLE, described)
-    return join_dimension(found.clients, stored, "segment").select(
-        "client_id", "segment", "distance", "segment_size", "top_salon"
-    )
+    """Put every client in one of five segments, and store them with the segments' descriptions."""
+    return _graph(spark, data_dir, target, last_year).client_segments(seed)
 
 
 def segment_profiles(
-    spark: SparkSession, data_dir: str, target: str | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    seed: int = 0,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """The three salons that most clients of each segment have booked."""
-    tables = open_tables(spark, data_dir)
-    found = segments.segment_clients(_embeddings(tables, Warehouse(spark, target)), seed=seed)
-    return segments.dominant_salons(found, embeddings.salon_edges(tables.visits))
+    graph = _graph(spark, data_dir, target, last_year)
+    return segments.dominant_salons(graph.client_segments(seed), graph.salon_edges)
 
 
-def vip_lookalikes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def vip_lookalikes(
+    spark: SparkSession, data_dir: str, target: str | None = None, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Ordinary buyers scored by their likeness to the VIPs."""
-    tables = open_tables(spark, data_dir)
-    vectors = _embeddings(tables, Warehouse(spark, target))
-    return segments.vip_lookalikes(vectors, customer_ltv(tables.order_lines))
+    return _graph(spark, data_dir, target, last_year).vip_lookalikes()
 
 
-def node_affinity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def node_affinity(
+    spark: SparkSession, data_dir: str, target: str | None = None, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each salon's and each product's five closest peers."""
-    vectors = _embeddings(open_tables(spark, data_dir), Warehouse(spark, target))
-    return segments.node_affinity(vectors)
+    return segments.node_affinity(_graph(spark, data_dir, target, last_year).vectors)
+
+
+def graph_insights_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    seed: int = 0,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Bring the vectors up to date, then store segments, clusters, peers and sleeping VIPs."""
+    return _graph(spark, data_dir, target, last_year).refresh_insights(seed)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from vergence.functions.numbers import ratio
 from vergence.graph.embeddings import CLIENT, PRODUCT, SALON, plain_name
 from vergence.operators.clustering import kmeans
-from vergence.operators.joins import join_dimension
 from vergence.operators.quantiles import exact_quantiles
 from vergence.operators.ranking import top_rows
 from vergence.operators.similarity import nearest_neighbours, similarity_to
 from vergence.operators.vectors import mean_vector
 from vergence.session import checkpointed
 
+SEGMENTS = 5
+
 # A one-time buyer at least this far up the ranking of similarities is a sleeping VIP.
 SLEEPING_VIP_LEVEL = 0.9
 
@@ -40,7 +41,7 @@ def _client_vectors(embeddings: DataFrame) -> DataFrame:
     return clients.select(plain_name(CLIENT, "node").alias("client_id"), "embedding")
 
 
-def segment_clients(embeddings: DataFrame, k: int = 5, seed: int = 0) -> Segmentation:
+def segment_clients(embeddings: DataFrame, k: int = SEGMENTS, seed: int = 0) -> Segmentation:
     """Cluster the clients of stored ``embeddings``; the same seed gives the same segments."""
     found = kmeans(_client_vectors(embeddings), "client_id", "embedding", k, seed)
     names = {"cluster": "segment", "size": "segment_size"}
@@ -50,18 +51,20 @@ def segment_clients(embeddings: DataFrame, k: int = 5, seed: int = 0) -> Segment
     )
 
 
-def dominant_salons(segmentation: Segmentation, salon_edges: DataFrame, top: int = 3) -> DataFrame:
-    """Each segment's ``top`` salons by the ``clients`` who booked there, and their ``share``."""
+def _leading_salons(clients: DataFrame, salon_edges: DataFrame, top: int) -> DataFrame:
+    """Each segment's ``top`` salons, with any columns of ``clients`` that describe the segment."""
     booked = salon_edges.select(
         plain_name(CLIENT, "src").alias("client_id"), plain_name(SALON, "dst").alias("pos")
     )
-    counts = (
-        segmentation.clients.join(booked, "client_id")
-        .groupBy("segment", "pos")
-        .agg(F.count("*").alias("clients"))
-    )
-    ranked = top_rows(counts, top, [F.desc("clients"), "pos"], "salon_rank", per=["segment"])
-    return join_dimension(ranked, segmentation.segments, "segment").select(
+    visitors = clients.join(booked, "client_id").drop("client_id")
+    counts = visitors.groupBy(*visitors.columns).agg(F.count("*").alias("clients"))
+    return top_rows(counts, top, [F.desc("clients"), "pos"], "salon_rank", per=["segment"])
+
+
+def dominant_salons(clients: DataFrame, salon_edges: DataFrame, top: int = 3) -> DataFrame:
+    """Each segment's ``top`` salons by the ``clients`` who booked there, and their ``share``."""
+    members = clients.select("client_id", "segment", "segment_size")
+    return _leading_salons(members, salon_edges, top).select(
         "segment",
         "segment_size",
         "salon_rank",
@@ -73,7 +76,7 @@ def dominant_salons(segmentation: Segmentation, salon_edges: DataFrame, top: int
 
 def describe_segments(segmentation: Segmentation, salon_edges: DataFrame) -> DataFrame:
     """Each segment's size, centre and ``top_salon``, which is null if none of it ever booked."""
-    first = dominant_salons(segmentation, salon_edges, top=1)
+    first = _leading_salons(segmentation.clients.select("client_id", "segment"), salon_edges, 1)
     top_salons = first.select("segment", F.col("pos").alias("top_salon"))
     return segmentation.segments.join(top_salons, "segment", "left")
 

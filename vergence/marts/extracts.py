@@ -6,8 +6,19 @@ from pyspark.sql import functions as F
 from vergence.model import codes, facts
 from vergence.model.periods import Period, whole_years
 
-EVENT_YEARS = whole_years(2020, 2026)
-SALE_YEARS = whole_years(2023, 2026)
+FIRST_EVENT_YEAR = 2020
+FIRST_SALE_YEAR = 2023
+LAST_YEAR = 2026
+
+
+def event_years(last_year: int) -> Period:
+    """The years whose bookings are extracted."""
+    return whole_years(FIRST_EVENT_YEAR, last_year)
+
+
+def sale_years(last_year: int) -> Period:
+    """The years whose sales are extracted."""
+    return whole_years(FIRST_SALE_YEAR, last_year)
 
 
 def attributed_visits(visits: DataFrame) -> DataFrame:
@@ -25,12 +36,12 @@ def customers_raw(profiles: DataFrame) -> DataFrame:
     return profiles.where(F.col("customer_type").isin(codes.NEW, codes.RETURNING))
 
 
-def events_raw(visits: DataFrame, period: Period = EVENT_YEARS) -> DataFrame:
+def events_raw(visits: DataFrame, period: Period) -> DataFrame:
     """Every state of every domestic booking with an exam in ``period``. Times stay text."""
     booked = attributed_visits(visits).where(facts.is_booked())
     return facts.slots(booked, period).select(*visits.columns).drop("slot_type", "updated_at")
 
 
-def sales_raw(order_lines: DataFrame, period: Period = SALE_YEARS) -> DataFrame:
+def sales_raw(order_lines: DataFrame, period: Period) -> DataFrame:
     """Every domestic sale line of ``period``, refunds included."""
     return attributed_lines(order_lines).where(period.covers("order_date")).drop("updated_at")

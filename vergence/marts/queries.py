@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vergence.marts import activity, catalog, customers
+from vergence.marts.extracts import FIRST_EVENT_YEAR, FIRST_SALE_YEAR, LAST_YEAR
+from vergence.model.periods import whole_years
 from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 
@@ -58,11 +60,25 @@ def customers_raw(spark: SparkSession, data_dir: str, target: str | None = None)
     return catalog.CUSTOMERS_RAW.refresh(open_tables(spark, data_dir), Warehouse(spark, target))
 
 
-def events_raw(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def events_raw(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_year: int = FIRST_EVENT_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
     """Store all domestic bookings."""
-    return catalog.EVENTS_RAW.refresh(open_tables(spark, data_dir), Warehouse(spark, target))
+    extract = catalog.events_raw_of(whole_years(first_year, last_year))
+    return extract.refresh(open_tables(spark, data_dir), Warehouse(spark, target))
 
 
-def sales_raw(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sales_raw(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_year: int = FIRST_SALE_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
     """Store all domestic sale lines."""
-    return catalog.SALES_RAW.refresh(open_tables(spark, data_dir), Warehouse(spark, target))
+    extract = catalog.sales_raw_of(whole_years(first_year, last_year))
+    return extract.refresh(open_tables(spark, data_dir), Warehouse(spark, target))

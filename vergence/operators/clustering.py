@@ -1,12 +1,11 @@
-"""Reproducible k-means.
+"""Reproducible k-means, in which every row has a say in the seeding, the restarts and the choice.
 
 MLlib's k-means draws its start from the order of rows within partitions, so the same seed gives
 other clusters when the files are laid out differently, and every restart costs a full series of
-passes. Here the start is the best of several k-means++ runs on a small draw that depends only on
-the keys and the seed. Lloyd's iterations then run over all rows, one pass each.
+passes. Here the draws of k-means++ are hashes of the keys, and one pass advances all restarts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +17,22 @@ from vergence.operators.vectors import ship_with_tasks, sum_over_batches, to_col
 
 ship_with_tasks(__name__)
 
-START_POINTS = 2_000
-RESTARTS = 10
-MAX_PASSES = 50
-# Iteration stops once no more than this share of the points would change cluster.
+RESTARTS = 16
+MAX_PASSES = 300
+# A restart has settled once no more than this share of the points would change cluster.
 SETTLED_SHARE = 0.005
 
+# A squared distance below this share of a point's squared length is rounding noise.
+_NOISE = 1e-13
+
 _MEMBER_SCHEMA = "key string, cluster int, distance double"
 _CLUSTER_SCHEMA = "cluster int, size bigint, centre array<double>"
 
 
+class UnsettledError(RuntimeError):
+    """The clusters were still moving after the last pass that was allowed."""
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The outcome of k-means.
@@ -42,101 +47,124 @@ class Clustering:
 
 
 @dataclass(frozen=True)
-class _Fit:
+class Fit:
     """Points belong to the nearest of ``anchors``; the groups so formed have these ``means``."""
 
     anchors: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
 
+    def explained(self) -> float:
+        """The points' summed squared length, less their summed squared distance to the means."""
+        return self.sizes @ (self.means**2).sum(axis=1)
+
 
-def kmeans(points: DataFrame, key: str, vector: str, k: int, seed: int = 0) -> Clustering:
+def kmeans(
+    points: DataFrame, key: str, vector: str, k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> Clustering:
     """Group ``points`` into ``k`` clusters, or as many as there are distinct vectors.
 
-    ``key`` is a unique text column. ``points`` is scanned once per iteration, so store it first.
+    ``key`` is a unique text column. ``points`` is scanned once per pass, so store it first.
     """
-    spark, vectors = points.sparkSession, points.select(vector)
-    drawn = _draw(points, key, vector, k, seed)
-    if drawn is None:
+    spark, named = points.sparkSession, points.select(key, vector).toDF("key", "vector")
+    starts = None
+    for step in range(k):
+        drawn = _draw(named, starts, (seed, step))
+        if drawn is None:
+            break
+        starts = drawn[:, None] if starts is None else np.hstack([starts, drawn[:, None]])
+    if starts is None:
         members = spark.createDataFrame([], _MEMBER_SCHEMA).withColumnRenamed("key", key)
         return Clustering(members, spark.createDataFrame([], _CLUSTER_SCHEMA))
 
-    def tally_all(before: np.ndarray, now: np.ndarray) -> np.ndarray:
-        shape = (len(now), now.shape[1] + 2)
-        return sum_over_batches(vectors, shape, lambda b: _tally(to_matrix(b[0]), before, now))
-
-    fit = _iterate(tally_all, _best_start(drawn, k, np.random.default_rng(seed)))
+    fits = settle(named, starts, seed, max_passes)
+    # Restarts that found the same clusters differ by rounding, which must not decide among them.
+    best = max(fit.explained() for fit in fits)
+    fit = next(fit for fit in fits if fit.explained() >= best * (1 - 1e-12))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch[vector])
-            cluster = _nearest(matrix, fit.anchors).astype(np.int32)
+            matrix = to_matrix(batch["vector"])
+            cluster = _gaps(matrix, fit.anchors).argmin(axis=-1).astype(np.int32)
             distance = np.linalg.norm(matrix - fit.means[cluster], axis=1)
-            yield pa.record_batch({"key": batch[key], "cluster": cluster, "distance": distance})
+            yield pa.record_batch({"key": batch["key"], "cluster": cluster, "distance": distance})
 
-    members = points.select(key, vector).mapInArrow(assign, _MEMBER_SCHEMA)
     clusters = {"cluster": range(len(fit.sizes)), "size": fit.sizes, "centre": to_column(fit.means)}
     return Clustering(
-        members.withColumnRenamed("key", key),
+        named.mapInArrow(assign, _MEMBER_SCHEMA).withColumnRenamed("key", key),
         spark.createDataFrame(pa.table(clusters), _CLUSTER_SCHEMA).coalesce(1),
     )
 
 
-def _draw(points: DataFrame, key: str, vector: str, k: int, seed: int) -> np.ndarray | None:
-    """About ``START_POINTS`` vectors to find a start on; None if there are no points."""
-    count = points.count()
-    if not count:
-        return None
-    lot = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
-    drawn = points.where(lot <= START_POINTS / count).select(key, vector).toArrow().sort_by(key)
-    matrix = to_matrix(drawn[vector])
-    if len(np.unique(matrix, axis=0)) >= k:
-        return matrix
-    return to_matrix(points.select(vector).distinct().orderBy(vector).limit(k).toArrow()[0])
+def _gaps(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each row's squared distance to an array of centres, less the row's own squared length."""
+    return (centres**2).sum(axis=-1) - 2 * np.tensordot(matrix, centres, (1, -1))
+
 
+def _draw(points: DataFrame, centres: np.ndarray | None, salt: tuple) -> np.ndarray | None:
+    """A point for each restart, by a chance that follows its squared distance from the ``centres``.
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(axis=1) - 2 * matrix @ centres.T, axis=1)
+    The point with the least exponential variate over that distance wins. None if no point is left.
+    """
+    restarts = RESTARTS if centres is None else len(centres)
+    hashes = [F.xxhash64("key", F.lit([*salt, restart])) for restart in range(restarts)]
+    variates = F.array(*[-F.log((F.shiftrightunsigned(h, 12) + 0.5) / 2**52) for h in hashes])
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, odds = to_matrix(batch["vector"]), 1 / to_matrix(batch["variates"])
+            if centres is not None:
+                lengths = (matrix**2).sum(axis=1, keepdims=True)
+                distances = _gaps(matrix, centres).min(axis=-1) + lengths
+                odds *= np.where(distances > _NOISE * lengths, distances, 0)
+            best = {"odds": odds.max(axis=0), "vector": to_column(matrix[odds.argmax(axis=0)])}
+            yield pa.record_batch({"restart": np.arange(restarts), **best})
+
+    drawn = (
+        points.select("vector", variates.alias("variates"))
+        .mapInArrow(winners, "restart bigint, odds double, vector array<double>")
+        .where(F.col("odds") > 0)
+        .groupBy("restart")
+        .agg(F.max_by("vector", "odds"))
+        .collect()
+    )
+    return np.array([vector for _, vector in sorted(drawn)]) if len(drawn) == restarts else None
 
 
-def _tally(matrix: np.ndarray, before: np.ndarray, now: np.ndarray) -> np.ndarray:
-    """Per centre of ``now``: its points' sum and count, and how many ``before`` put elsewhere."""
-    cluster = _nearest(matrix, now)
-    moved = cluster != _nearest(matrix, before)
-    membership = np.eye(len(now))[cluster].T
-    return np.column_stack([membership @ matrix, membership.sum(axis=1), membership @ moved])
+def _tally(points: DataFrame, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """Per restart and centre of ``now``: its points' sum and count, and how many have moved."""
+    restarts, k, dimensions = now.shape
 
+    def tally(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["vector"])
+        cluster = _gaps(matrix, now).argmin(axis=-1, keepdims=True)
+        moved = cluster != _gaps(matrix, before).argmin(axis=-1, keepdims=True)
+        is_member = cluster == np.arange(k)
+        sums = np.tensordot(is_member.astype(float), matrix, (0, 0))
+        return np.dstack([sums, is_member.sum(axis=0), (is_member & moved).sum(axis=0)])
 
-def _iterate(tally: Callable[[np.ndarray, np.ndarray], np.ndarray], centres: np.ndarray) -> _Fit:
-    """Lloyd's iterations from ``centres``, each of which is nearest to some point.
+    return sum_over_batches(points.select("vector"), (restarts, k, dimensions + 2), tally)
 
-    They stop before a step that would leave a cluster empty.
+
+def settle(points: DataFrame, starts: np.ndarray, seed: int, max_passes: int) -> list[Fit]:
+    """Lloyd's iterations over ``key`` and ``vector``, from each restart's centres in ``starts``.
+
+    A centre that is left without points is drawn anew.
     """
-    fit = None
-    for _ in range(MAX_PASSES):
-        totals = tally(fit.anchors if fit else centres, centres)
-        sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
-        if fit and (moved.sum() <= SETTLED_SHARE * sizes.sum() or not sizes.all()):
-            break
-        fit = _Fit(centres, sums / sizes[:, None], sizes.astype(np.int64))
-        centres = fit.means
-    return fit
-
-
-def _spread_out(matrix: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: pick points with a chance that grows with their distance from those picked."""
-    picked = [matrix[random.integers(len(matrix))]]
-    gaps = ((matrix - picked[0]) ** 2).sum(axis=1)
-    while len(picked) < k and gaps.any():
-        picked.append(matrix[random.choice(len(matrix), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, ((matrix - picked[-1]) ** 2).sum(axis=1))
-    return np.array(picked)
-
-
-def _best_start(matrix: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The centres of the restart that explains most of the spread of ``matrix``."""
-    fits = [
-        _iterate(lambda before, now: _tally(matrix, before, now), _spread_out(matrix, k, random))
-        for _ in range(RESTARTS)
-    ]
-    return max(fits, key=lambda fit: fit.sizes @ (fit.means**2).sum(axis=1)).anchors
+    centres, moving = starts.copy(), list(range(len(starts)))
+    fits: list[Fit | None] = [None] * len(starts)
+    for step in range(max_passes):
+        before = np.array([fits[run].anchors if fits[run] else centres[run] for run in moving])
+        for run, totals in zip(moving.copy(), _tally(points, before, centres[moving])):
+            sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[:, -1]
+            if not sizes.all():
+                [drawn] = _draw(points, centres[run, None][:, sizes > 0], (seed, step, run))
+                centres[run, sizes.argmin()], fits[run] = drawn, None
+            elif fits[run] and moved.sum() <= SETTLED_SHARE * sizes.sum():
+                moving.remove(run)
+            else:
+                fits[run] = Fit(centres[run].copy(), sums / sizes[:, None], sizes.astype(np.int64))
+                centres[run] = fits[run].means
+        if not moving:
+            return fits
+    raise UnsettledError(f"k-means has not settled after {max_passes} passes")

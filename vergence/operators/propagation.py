@@ -5,191 +5,176 @@ Scheme" (2021). Every node starts from a vector derived from the MD5 of its name
 seed and no training. In each step all nodes at once add the weighted mean of their neighbours to
 their own vector and scale it back to length 1.
 
-Edges run from *members*, which may be billions (clients), to *hubs* (salons, products).
+Edges run from *members* (clients) to *hubs* (salons, products); there may be any number of both.
+Members are dealt into blocks. A block is joined with the past vectors of the hubs that it touches,
+recomputes its members from them, and returns one sum per hub. So no member's vector is ever
+shuffled, and a hub with many members receives a row per block, which are added up in a tree.
 """
 
-from collections.abc import Iterator
+import hashlib
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.functions.columns import one_row_each
-from vergence.operators.joins import join_dimension, join_lookup, salted_join
-from vergence.operators.vectors import (
-    SparseMatrix,
-    ship_with_tasks,
-    sum_over_batches,
-    to_column,
-    unit_rows,
-)
-from vergence.session import checkpointed
+from vergence.operators.vectors import ship_with_tasks, to_column, to_matrix, unit_rows
+from vergence.session import checkpointed, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# The hub vectors of a step are broadcast while they fit in this many bytes.
-HUB_MATRIX_BYTES = 32 * 1024 * 1024
+# The edges in a block of members, and the blocks whose sums for a hub meet in one task.
+BLOCK_EDGES = 32_768
+FAN_IN = 256
 
 _DIGEST_BYTES = 16
-_DOUBLE_BYTES = 8
-
-
-def embed(
-    edges: DataFrame,
-    dimensions: int = 128,
-    steps: int = 4,
-    hub_matrix_bytes: int = HUB_MATRIX_BYTES,
-) -> DataFrame:
-    """``node`` and ``embedding`` for both ends of ``edges``.
-
-    ``edges`` has one row per member ``src`` and hub ``dst``, with a positive ``weight``. The
-    number of hubs decides between two plans that give the same vectors.
-    """
-    if dimensions % _DIGEST_BYTES:
-        raise ValueError(f"dimensions must be a multiple of {_DIGEST_BYTES}, not {dimensions}")
-    most_hubs = hub_matrix_bytes // (dimensions * _DOUBLE_BYTES)
-    hubs = edges.select("dst").distinct().limit(most_hubs + 1)
-    hubs = hubs.withColumn("digest", _digest("dst", dimensions)).toArrow()
-    if 0 < len(hubs) <= most_hubs:
-        return _embed_by_broadcast(edges, hubs.sort_by("dst"), dimensions, steps)
-    return _embed_by_joins(edges, dimensions, steps)
-
-
-def _digest(node: str, dimensions: int) -> Column:
-    """One pseudo-random byte per dimension: the MD5 of ``node:0``, ``node:1`` and so on."""
-    parts = [F.md5(F.concat(node, F.lit(f":{k}"))) for k in range(dimensions // _DIGEST_BYTES)]
-    return F.unhex(F.concat(*parts))
-
-
-def _centred[Bytes: (Column, np.ndarray)](byte: Bytes) -> Bytes:
-    """Map bytes from 0..255 onto -1..1."""
-    return byte / 127.5 - 1
-
-
-def _start_vectors(digests: pa.Array) -> np.ndarray:
-    raw = np.frombuffer(b"".join(digests.to_pylist()), np.uint8)
-    return unit_rows(_centred(raw.reshape(len(digests), -1)))
-
-
-class _Members:
-    """A batch of members with their edges."""
-
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self._member = batch["hubs"].value_parent_indices().to_numpy()
-        self._hub = batch["hubs"].flatten().to_numpy()
-        self._weight = batch["weights"].flatten().to_numpy()
-        self._start = _start_vectors(batch["digest"])
-
-    def history(self, hub_steps: list[Broadcast]) -> list[np.ndarray]:
-        """The members' vectors at the start and after one step for each given hub matrix."""
-        shares = self._weight / np.bincount(self._member, self._weight)[self._member]
-        averaging = SparseMatrix(self._member, self._hub, shares, len(self._start))
-        history = [self._start]
-        for hubs in hub_steps:
-            history.append(unit_rows(history[-1] + averaging @ hubs.value))
+_SUMS = "dst string, block bigint, weight double, sums array<double>"
+_HUBS = "dst string, history array<double>"
+
+
+def _start_vectors(names: pa.Array, dimensions: int) -> np.ndarray:
+    """One pseudo-random byte per dimension, from the MD5 of ``name:0``, ``name:1`` and so on."""
+    digests = [
+        hashlib.md5(f"{name}:{part}".encode(), usedforsecurity=False).digest()
+        for name in names.to_numpy(zero_copy_only=False)
+        for part in range(dimensions // _DIGEST_BYTES)
+    ]
+    return unit_rows(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, dimensions) / 127.5 - 1)
+
+
+def _numbered(names: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct names, and each row's position among them."""
+    coded = names.combine_chunks().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
+def _sums_at(
+    receivers: np.ndarray, senders: np.ndarray, weights: np.ndarray, vectors: np.ndarray
+) -> np.ndarray:
+    """Each receiver's weighted sum of its senders' vectors. Equal degrees are done together."""
+    by_receiver, degrees = np.argsort(receivers, kind="stable"), np.bincount(receivers)
+    firsts, sums = degrees.cumsum() - degrees, np.empty((len(degrees), vectors.shape[1]))
+    for degree in np.unique(degrees):
+        alike = np.flatnonzero(degrees == degree)
+        edges = by_receiver[firsts[alike, None] + np.arange(degree)]
+        sums[alike] = (weights[edges][:, None] @ vectors[senders[edges]])[:, 0]
+    return sums
+
+
+def _hub_history(names: pa.Array, known: pa.Table, dimensions: int) -> list[np.ndarray]:
+    """The vectors of the named hubs at the start and after each step that is ``known``."""
+    start = _start_vectors(names, dimensions)
+    if not len(known):
+        return [start]
+    later = to_matrix(known["history"].take(pc.index_in(names, known["dst"])))
+    return [start, *np.hsplit(later, later.shape[1] // dimensions)]
+
+
+class _Block:
+    """Some members with all their edges."""
+
+    def __init__(self, edges: pa.Table) -> None:
+        edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
+        self.members, self.member = _numbered(edges["src"])
+        self.hubs, self.hub = _numbered(edges["dst"])
+        self.weight = edges["weight"].to_numpy()
+
+    def history(self, known: pa.Table, dimensions: int, steps: int) -> list[np.ndarray]:
+        """The members' vectors at the start and after each of so many ``steps``."""
+        shares = self.weight / np.bincount(self.member, self.weight)[self.member]
+        history = [_start_vectors(self.members, dimensions)]
+        for hubs in _hub_history(self.hubs, known, dimensions)[:steps]:
+            history.append(unit_rows(history[-1] + _sums_at(self.member, self.hub, shares, hubs)))
         return history
 
-    def hub_sums(self, vectors: np.ndarray, hub_count: int) -> np.ndarray:
-        """Per hub, the weighted sum of its members' ``vectors`` and, last, of the weights."""
-        sums = SparseMatrix(self._hub, self._member, self._weight, hub_count) @ vectors
-        return np.column_stack([sums, np.bincount(self._hub, self._weight, hub_count)])
-
 
-def _hub_means(members: DataFrame, hub_steps: list[Broadcast], steps: int) -> np.ndarray:
-    """Each hub's weighted mean of its members, for the next one or two ``steps``, in one pass.
-
-    Members depend only on the hubs of the step before, so they can be computed one step beyond
-    the known hubs. That is why a single pass serves two steps.
-    """
-    hub_count, dimensions = hub_steps[0].value.shape
-    needed = hub_steps if steps == 2 else hub_steps[:-1]
-
-    def sums_per_hub(batch: pa.RecordBatch) -> np.ndarray:
-        block = _Members(batch)
-        return np.stack([block.hub_sums(v, hub_count) for v in block.history(needed)[-steps:]])
-
-    sums = sum_over_batches(members.drop("src"), (steps, hub_count, dimensions + 1), sums_per_hub)
-    return sums[..., :-1] / sums[..., -1:]
-
-
-def _embed_by_broadcast(edges: DataFrame, hubs: pa.Table, dimensions: int, steps: int) -> DataFrame:
-    """Embed without ever shuffling or storing a member's vector.
-
-    A member's vector follows from its own edges and the hub vectors of the earlier steps. So the
-    tasks pass over the checkpointed edge lists, recompute their members and return only their
-    sums per hub. An edge list is no longer than the checked number of hubs.
-    """
-    spark = edges.sparkSession
-    numbers = spark.createDataFrame(pa.table({"dst": hubs["dst"], "hub": np.arange(len(hubs))}))
-    members = checkpointed(
-        join_dimension(edges, numbers, "dst")
-        .repartition("src")
-        .groupBy("src")
-        .agg(F.collect_list(F.struct("hub", "weight")).alias("links"))
-        .select(
-            "src",
-            F.col("links.hub").alias("hubs"),
-            F.col("links.weight").cast("array<double>").alias("weights"),
-            _digest("src", dimensions).alias("digest"),
-        )
+def _sums_per_hub(dimensions: int, steps: range, edges: pa.Table, known: pa.Table) -> pa.Table:
+    """What a block's members give their hubs in each of the ``steps``, side by side."""
+    block = _Block(edges)
+    vectors = np.hstack(block.history(known, dimensions, steps[-1])[steps[0] :])
+    return pa.table(
+        {
+            "dst": block.hubs,
+            "block": pa.repeat(edges["block"][0], len(block.hubs)),
+            "weight": np.bincount(block.hub, block.weight),
+            "sums": to_column(_sums_at(block.hub, block.member, block.weight, vectors)),
+        }
     )
 
-    hub_steps = [spark.sparkContext.broadcast(_start_vectors(hubs["digest"]))]
-    for done in range(0, steps, 2):
-        for means in _hub_means(members, hub_steps, min(2, steps - done)):
-            hub_steps.append(spark.sparkContext.broadcast(unit_rows(hub_steps[-1].value + means)))
-
-    def final_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _Members(batch).history(hub_steps[:steps])[-1]
-            yield pa.record_batch({"node": batch["src"], "embedding": to_column(vectors)})
 
-    hub_rows = pa.table({"node": hubs["dst"], "embedding": to_column(hub_steps[-1].value)})
-    member_rows = members.mapInArrow(final_vectors, "node string, embedding array<double>")
-    return member_rows.unionByName(spark.createDataFrame(hub_rows).coalesce(1))
+def _added(sums: pa.Table) -> pa.Table:
+    hubs, hub = _numbered(sums["dst"])
+    totals = _sums_at(hub, np.arange(len(hub)), np.ones(len(hub)), to_matrix(sums["sums"]))
+    return pa.table(
+        {
+            "dst": hubs,
+            "block": pa.repeat(sums["block"][0], len(hubs)),
+            "weight": np.bincount(hub, sums["weight"]),
+            "sums": to_column(totals),
+        }
+    )
 
 
-def _unit(vector: Column) -> Column:
-    def scale(squares: Column) -> Column:
-        scaled = F.transform(vector, lambda x: x / F.sqrt(squares))
-        return F.when(squares > 0, scaled).otherwise(vector)
+def _advanced_hubs(dimensions: int, sums: pa.Table, known: pa.Table) -> pa.Table:
+    totals = _added(sums.sort_by("block"))
+    means = to_matrix(totals["sums"]) / totals["weight"].to_numpy()[:, None]
+    history = _hub_history(totals["dst"].combine_chunks(), known, dimensions)
+    for mean in np.hsplit(means, means.shape[1] // dimensions):
+        history.append(unit_rows(history[-1] + mean))
+    return pa.table({"dst": totals["dst"], "history": to_column(np.hstack(history[1:]))})
 
-    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scale)
 
+def _final_members(dimensions: int, steps: int, edges: pa.Table, known: pa.Table) -> pa.Table:
+    block = _Block(edges)
+    vectors = block.history(known, dimensions, steps)[-1]
+    return pa.table({"node": block.members, "embedding": to_column(vectors)})
 
-def _shares(edges: DataFrame) -> DataFrame:
-    """The ``share`` with which each ``node`` enters a ``receiver``'s next vector; 1 for its own."""
-    both_ways = one_row_each(
-        {"node": F.col(a), "receiver": F.col(b)} for a, b in (("src", "dst"), ("dst", "src"))
-    )
-    links = checkpointed(edges.select(both_ways, "weight"))
-    degrees = links.groupBy("receiver").agg(F.sum("weight").alias("degree"))
-    neighbours = join_lookup(links, degrees, "receiver").select(
-        "node", "receiver", (F.col("weight") / F.col("degree")).alias("share")
-    )
-    own = degrees.select(F.col("receiver").alias("node"), "receiver", F.lit(1.0).alias("share"))
-    return neighbours.unionByName(own)
 
+def embed(
+    edges: DataFrame, dimensions: int = 128, steps: int = 4, block_edges: int = BLOCK_EDGES
+) -> DataFrame:
+    """``node`` and ``embedding`` for both ends of ``edges``, which should be stored first.
 
-def _embed_by_joins(edges: DataFrame, dimensions: int, steps: int) -> DataFrame:
-    """Embed a graph with any number of hubs, at the price of shuffling vectors in every step.
-
-    A hub's vector reaches its edges through a salted join, and the vectors sent to a hub are
-    added up within each task before they are shuffled.
+    ``edges`` has one row per member ``src`` and hub ``dst``, with a positive ``weight``.
+    ``block_edges`` bounds the memory of a task and does not change the vectors.
     """
-    shares = checkpointed(_shares(edges))
-    byte_texts = F.regexp_extract_all(F.hex(_digest("node", dimensions)), F.lit("(..)"))
-    start = F.transform(byte_texts, lambda text: _centred(F.conv(text, 16, 10).cast("double")))
-    vector, share = F.col("embedding"), F.col("share")
-    weighted_sum = F.array(*[F.sum(vector[index] * share) for index in range(dimensions)])
-
-    def scaled(vectors: DataFrame) -> DataFrame:
-        return checkpointed(vectors.withColumn("embedding", _unit(vector)))
-
-    vectors = scaled(shares.select("node").distinct().withColumn("embedding", start))
-    for _ in range(steps):
-        sent = salted_join(shares, vectors, "node").groupBy(F.col("receiver").alias("node"))
-        vectors = scaled(sent.agg(weighted_sum.alias("embedding")))
-    return vectors
+    if dimensions % _DIGEST_BYTES:
+        raise ValueError(f"dimensions must be a multiple of {_DIGEST_BYTES}, not {dimensions}")
+    spark, result = edges.sparkSession, "node string, embedding array<double>"
+    n_edges, n_hubs = edges.agg(F.count("*"), F.approx_count_distinct("dst")).first()
+    n_blocks = max(math.ceil(n_edges / block_edges), shuffle_partitions(spark))
+    n_buckets = n_hubs * min(n_blocks, FAN_IN) // block_edges + 1
+    block = F.pmod(F.xxhash64("src"), F.lit(n_blocks)).alias("block")
+    bucket = F.pmod(F.xxhash64("dst"), F.lit(n_buckets)).alias("bucket")
+
+    dealt = edges.select("src", "dst", F.col("weight").cast("double"), block)
+    routes = dealt.select("block", "dst").distinct()
+    hubs = edges.limit(0).select("dst", F.array().cast("array<double>").alias("history"))
+
+    def per_block(kernel: partial, known: DataFrame, schema: str) -> DataFrame:
+        delivered = routes.join(known, "dst").toDF("dst", "block", "history").groupBy("block")
+        return dealt.groupBy("block").cogroup(delivered).applyInArrow(kernel, schema)
+
+    # Members depend only on the hubs of the step before, so one pass serves two steps.
+    for done in range(0, steps, 2):
+        coming = range(done, min(done + 2, steps))
+        sums, n_parts = per_block(partial(_sums_per_hub, dimensions, coming), hubs, _SUMS), n_blocks
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            merged = sums.withColumn("block", F.col("block") % n_parts)
+            sums = merged.groupBy(bucket, "block").applyInArrow(_added, _SUMS)
+        gathered = sums.groupBy(bucket).cogroup(hubs.groupBy(bucket))
+        hubs = checkpointed(gathered.applyInArrow(partial(_advanced_hubs, dimensions), _HUBS))
+
+    members = per_block(partial(_final_members, dimensions, steps), hubs, result)
+    if steps:
+        return members.union(hubs.select("dst", F.slice("history", -dimensions, dimensions)))
+
+    @F.arrow_udf("array<double>")
+    def start(names: pa.Array) -> pa.Array:
+        return to_column(_start_vectors(names, dimensions))
+
+    return members.union(edges.select("dst").distinct().select("dst", start("dst")))

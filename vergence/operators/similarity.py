@@ -21,6 +21,7 @@ BLOCK_VECTORS = 2_000
 
 # Matrix products round differently from cell to cell, so scores this close count as level.
 _TIE_MARGIN = 1e-12
+_PAIRS_AT_ONCE = 32_768
 
 _SHORTLIST = pa.schema(
     {"node": pa.string(), "kind": pa.string(), "neighbour": pa.string(), "similarity": pa.float64()}
@@ -47,19 +48,18 @@ def _best_in_tile(tile: pa.Table, k: int) -> pa.Table:
         return _SHORTLIST.empty_table()
 
     left, right = (unit_rows(to_matrix(side["embedding"])) for side in (seekers, candidates))
-    names, rough = candidates["node"].to_numpy(), left @ right.T
+    rough = left @ right.T
+    itself = pc.index_in(seekers["node"], candidates["node"]).fill_null(-1).to_numpy()
     depth = min(k + 1, len(right))
-    floors = np.partition(rough, -depth, axis=1)[:, -depth] - _TIE_MARGIN
-    shortlist = []
-    for row, seeker in enumerate(seekers.select(["node", "kind"]).to_pylist()):
-        near = np.flatnonzero(rough[row] >= floors[row])
-        near = near[names[near] != seeker["node"]]
-        exact = (right[near] * left[row]).sum(axis=1)
-        shortlist += [
-            {**seeker, "neighbour": names[near[best]], "similarity": exact[best]}
-            for best in np.argsort(-exact, kind="stable")[:k]
-        ]
-    return pa.Table.from_pylist(shortlist, _SHORTLIST)
+    rows, columns = np.nonzero(rough >= np.partition(rough, -depth)[:, -depth, None] - _TIE_MARGIN)
+    rows, columns = np.stack([rows, columns])[:, columns != itself[rows]]
+
+    pieces = np.array_split(np.arange(len(rows)), len(rows) // _PAIRS_AT_ONCE + 1)
+    exact = np.concatenate([(left[rows[at]] * right[columns[at]]).sum(axis=1) for at in pieces])
+    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    best = np.lexsort((columns, -exact, rows))[place < k]
+    found = seekers.select(["node", "kind"]).take(rows[best]).columns
+    return pa.table([*found, candidates["node"].take(columns[best]), exact[best]], _SHORTLIST.names)
 
 
 def nearest_neighbours(nodes: DataFrame, k: int, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -78,7 +78,8 @@ def nearest_neighbours(nodes: DataFrame, k: int, block_vectors: int = BLOCK_VECT
         ]
     )
     shortlists = (
-        nodes.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        nodes.repartition(blocks, "node")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .select("node", "kind", "embedding", both_roles)
         .groupBy("kind", "row", "column")
         .applyInArrow(lambda tile: _best_in_tile(tile, k), from_arrow_schema(_SHORTLIST))

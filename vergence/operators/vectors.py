@@ -37,33 +37,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
-class SparseMatrix:
-    """A matrix of ``height`` rows, given by its non-zero cells, for multiplying with vectors.
-
-    Rows with equally many cells are multiplied together, in pieces that fit the CPU's cache.
-    """
-
-    PIECE_CELLS = 1024
-
-    def __init__(
-        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
-    ) -> None:
-        by_row, counts = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=height)
-        starts = np.cumsum(counts) - counts
-        self._height, self._pieces = height, []
-        for count in np.unique(counts[counts > 0]):
-            alike, step = np.flatnonzero(counts == count), max(1, self.PIECE_CELLS // count)
-            for piece in np.split(alike, range(step, len(alike), step)):
-                cells = by_row[starts[piece, None] + np.arange(count)]
-                self._pieces.append((piece, columns[cells], values[cells][:, None, :]))
-
-    def __matmul__(self, vectors: np.ndarray) -> np.ndarray:
-        product = np.zeros((self._height, vectors.shape[1]))
-        for rows, columns, values in self._pieces:
-            product[rows] = (values @ vectors[columns])[:, 0]
-        return product
-
-
 def mean_vector(df: DataFrame, vector: str) -> np.ndarray | None:
     """The mean of a column of vectors; None if there are no rows."""
     means = df.select(F.posexplode(vector)).groupBy("pos").avg("col").collect()

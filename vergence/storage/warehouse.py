@@ -1,8 +1,9 @@
 """A folder of named Parquet tables, each replaced as a whole or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vergence.session import run_folder
@@ -39,6 +40,20 @@ class Warehouse:
             return self.spark.read.parquet(folder)
         return self._open(StructType.fromDDL(schema), folder)
 
+    def keep_current(
+        self, name: str, schema: str, fingerprint: str, build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """Table ``name``, built anew unless it is stored under this ``fingerprint`` of its inputs.
+
+        The fingerprint names a folder inside the version, so the two can never disagree.
+        """
+        if self.versions(name).finished():
+            stored = self.read(name, f"{schema}, inputs string")
+            if not stored.where(F.col("inputs") == fingerprint).isEmpty():
+                return stored.drop("inputs")
+        rows = build().to(StructType.fromDDL(schema))
+        return self.replace(name, rows, {"inputs": F.lit(fingerprint)})
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df`` to the log ``name``, all rows or none, and return the added rows."""
         return self._open(df.schema, self.versions(name).publish(df.write.format("parquet")))
