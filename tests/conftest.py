@@ -1,12 +1,14 @@
 """The Spark session and the data that all tests share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import sample_folder, write_tables
+from tests.rows import salon
+from tests.support import Rows, sample_folder, write_tables
+from vergence.reports import all_reports
 from vergence.session import SINGLE_MACHINE_SETTINGS, build_session
 from vergence.storage.warehouse import Warehouse
 
@@ -52,6 +54,21 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def report(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Run a report by name over the given rows, by default in two markets of one salon each."""
+
+    def run(name: str, options: Mapping[str, object] | None = None, **tables: Rows) -> DataFrame:
+        network = {
+            "salons": [salon("A1", "Północ"), salon("B1", "Zachód")],
+            "places": [{"place_code": "North", "kind": "social_region", "area": "Północ"}],
+        }
+        data_dir = write_tables(tmp_path_factory.mktemp(name), **{**network, **tables})
+        return all_reports()[name](spark, data_dir, **(options or {}))
+
+    return run
+
+
 @pytest.fixture
 def no_auto_broadcast(spark) -> Iterator[None]:
     """Plan as on a cluster, where no table that grows with the data fits in a broadcast."""

@@ -96,23 +96,30 @@ def test_ranks_share_ties_and_top_lists_break_them(spark):
 def test_timelines_are_stitched_across_slices(spark, slice_length, flag_share):
     dice = random.Random(slice_length)
     rows = sorted(
-        (key, time, time // slice_length, dice.random() < flag_share or dice.choice([False, None]))
+        (key, time, dice.random() < flag_share or dice.choice([False, None]))
         for key, count in (("hot", 300), ("some", 25), ("two", 2), ("one", 1))
         for time in dice.sample(range(400), count)
     )
     expected = []
     for key, group in groupby(rows, key=lambda row: row[0]):
         timeline, run = list(group), 0
-        for (_, time, _, flag), following in zip(timeline, [*timeline[1:], None]):
+        for (_, time, flag), following in zip(timeline, [*timeline[1:], None]):
             run = run + 1 if flag else 0
             expected.append((key, time, following and following[1], run))
 
     dice.shuffle(rows)
-    events = spark.createDataFrame(rows, "key string, time int, slice int, flag boolean")
-    found = Timeline("key", ["time"], "slice").annotate(events, ["time"], run_of=F.col("flag"))
+    events = spark.createDataFrame(rows, "key string, time int, flag boolean")
+    found = Timeline("key", ["time"], slice_length).annotate(events, ["time"], run_of=F.col("flag"))
     assert tuples(found, "key", "time", "next.time", "run_position") == expected
 
 
+def test_a_client_with_all_rows_in_one_moment_is_spread_over_slices(spark):
+    key = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("key")
+    events = spark.range(60_000).select(key, F.lit("2025-01-01 09:00:00").alias("at"), "id")
+    sliced = Timeline("key", ["at", "id"], slice_rows=1_000).with_slice(events)
+    assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 5_000
+
+
 @pytest.mark.parametrize(
     "values",
     [

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 
@@ -49,3 +50,70 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 def test_only_the_needed_columns_are_read(plan_of):
     read = "exam_datetime:string,source:string,status_post:string,pos:string,slot_type:string"
     assert f"ReadSchema: struct<{read}>" in plan_of("events_monthly")
+
+
+@pytest.fixture
+def executed_plans(spark, sample_dir, no_auto_broadcast):
+    """Run a report, and return the final plans of all the Spark queries that it took."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore()
+
+    def run(name):
+        spark.range(1).count()
+        first = executions().executionsList().last().executionId() + 1
+        all_reports()[name](spark, sample_dir).collect()
+        last = executions().executionsList().last().executionId()
+        graphs = [executions().planGraph(number).allNodes() for number in range(first, last + 1)]
+        return [nodes.apply(at).desc() for nodes in graphs for at in range(nodes.size())]
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    yield run
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def scans_of(steps, table):
+    """The scans that read any column of a table; a bare count needs only the files' footers."""
+    return [step for step in steps if f"{table}.parquet" in step and "struct<>" not in step]
+
+
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("cancellation_chain", ["visits"]),
+        ("cross_location_moves", ["visits"]),
+        ("top_models", ["order_lines"]),
+        ("kpi_summary", ["visits", "order_lines"]),
+        ("new_vs_returning", ["visits", "order_lines"]),
+        ("product_mix", ["order_lines"]),
+        ("series_drill_down", ["visits", "order_lines"]),
+        ("zip_heatmap", ["customer_profiles"]),
+        ("cross_city_flow", ["customer_profiles"]),
+        ("organic_health", ["site_traffic", "search_queries"]),
+        ("regional_spend_coverage", ["ad_reports"]),
+        ("graph_embeddings", ["visits", "order_lines"]),
+    ],
+)
+def test_facts_are_read_once(executed_plans, name, tables):
+    steps = executed_plans(name)
+    assert [len(scans_of(steps, table)) for table in tables] == [1] * len(tables)
+
+
+def test_a_dip_reads_its_five_months_once(executed_plans):
+    steps = executed_plans("dip_diagnosis")
+    for table in ("visits", "ad_reports", "site_traffic"):
+        [scan] = scans_of(steps, table)
+        assert re.search(r"PushedFilters: .*LessThan\(\w+,2023-10-01\)", scan)
+
+
+def test_the_dashboard_shares_its_pass_over_the_facts(executed_plans):
+    steps = executed_plans("city_dashboard_build")
+    assert [len(scans_of(steps, table)) for table in ("visits", "order_lines")] == [1, 4]
+
+
+def test_a_timeline_shuffles_its_events_once_after_merging_them(executed_plans):
+    steps = [re.sub(r"#\d+L?", "", step) for step in executed_plans("cancellation_chain")]
+    shuffles = Counter(re.findall(r"(?m)^Exchange hashpartitioning\((.*), \d+\)", "\n".join(steps)))
+    # The shuffles by client move the cuts, and one of those by slice only the clients with cuts.
+    assert shuffles == {"client_id, event_id": 1, "client_id": 2, "client_id, _slice": 2}

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tests.rows import ad, line, visit
 from tests.support import tuples, write_tables
 from vergence.marketing.economics import booking_economics, scaling_lever
 from vergence.model.periods import month_start
@@ -26,20 +27,6 @@ def run(spark, tmp_path):
     return run_report
 
 
-def visit(day="2025-05-05", **more):
-    return {"pos": "A1", "exam_datetime": f"{day} 10:00:00", **more}
-
-
-def line(price, **more):
-    known = {"sale_team": "A1", "order_date": "2025-05-05", "is_glasses": 1}
-    return {**known, "product_price_gross_in_pln": price and str(price), **more}
-
-
-def ad(day, spend, report="region"):
-    known = {"platform": "social", "campaign_id": 1, "region_code": "North"}
-    return {**known, "report": report, "report_date": str(day), "spend": str(spend)}
-
-
 def test_marts_keep_unknown_salons_but_not_the_foreign_one(run):
     visits = [visit(pos=pos) for pos in (None, "PRA", "POP", "A1")]
     visits += [visit(slot_type=""), visit(slot_type="empty"), visit("2022-12-31"), visit("n/a")]

@@ -4,9 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import run_sql
+from tests.rows import ad, line, profile, salon, visit
+from tests.support import run_sql, tuples
 from vergence.definitions import definition_of
+from vergence.model.selection import Selection, UnsupportedFilterError
 from vergence.performance.queries import city_cards, kpi_summary
+from vergence.sources.tables import open_tables
 
 FIGURES = ("revenue", "bookings", "aov", "premium_share", "revenue_yoy")
 YEAR_2025 = {"first_month": date(2025, 1, 20), "last_month": date(2025, 12, 1)}
@@ -24,5 +27,73 @@ def test_a_selection_agrees_with_the_summary(spark, awkward_dir, choice, summary
     summary = run_sql(awkward_dir, definition_of(kpi_summary)).to_pylist()
     by_choice = {(row["scope"], row["period"], row["customer_type"]): row for row in summary}
     expected = by_choice[summary_row]
-    [card] = city_cards(spark, awkward_dir, **choice).collect()
+    [card] = city_cards(spark, awkward_dir, selection=Selection(**choice)).collect()
     assert [card[name] for name in FIGURES] == pytest.approx([expected[name] for name in FIGURES])
+
+
+@pytest.fixture
+def selected(report):
+    """Run a report under some filters. Zachód leads; Północ has two salons and is declining."""
+
+    def bought(price, client, **more):
+        return line(price, client_unique_id=client, product_name=client, **more)
+
+    tables = {
+        "salons": [salon("A1", "Północ"), salon("A2", "Północ"), salon("B1", "Zachód")],
+        "customer_profiles": [profile("new", "NOWY", age=30), profile("old", "STARY", age=60)],
+        "order_lines": [
+            bought(100, "new"),
+            bought(20, "old", order_date="2025-05-31"),
+            bought(3, "old", sale_team="A2"),
+            bought(900, "old", order_date="2024-05-05"),
+            bought(500, "old", sale_team="B1"),
+        ],
+        "visits": [visit(), visit(pos="B1"), *[visit("2026-04-20", client_id="old")] * 48],
+        "ad_reports": [ad("2025-05-05", 10), ad("2025-05-05", 10, "campaign")],
+    }
+    return lambda name, **filters: report(name, {"selection": Selection(**filters)}, **tables)
+
+
+@pytest.mark.parametrize(
+    ("filters", "cards"),
+    [
+        ({}, [("Północ", 123, "declining", 0.05), ("Zachód", 500, "top", 0)]),
+        ({"area": "Północ"}, [("Północ", 123, "declining", 0.05)]),
+        ({"area": "Zachód"}, [("Zachód", 500, "top", 0)]),
+        ({"salon": "A2"}, [("Północ", 3, "growing", 0)]),
+        ({"salon": "A1", "customer_type": "NOWY"}, [("Północ", 100, "top", 0.1)]),
+    ],
+)
+def test_a_card_is_judged_against_all_markets_and_the_whole_calendar(selected, filters, cards):
+    found = selected("city_cards", **filters)
+    assert tuples(found, "area", "revenue", "status", "fill_rate") == cards
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "values"),
+    [
+        ("kpi_summary", "period", ["CUSTOM"]),
+        ("drill_down", "scope", ["A1"] * 5),
+        ("new_vs_returning", "revenue_share", [20 / 120]),
+        ("product_mix", "customer_type", ["STARY"] * 4),
+        ("top_models", "product_name", ["old"]),
+        ("age_city_matrix", "age_group", ["55+"] * 4),
+    ],
+)
+def test_every_filter_reaches_the_dashboard_reports(selected, name, column, values):
+    months = {"first_month": date(2025, 5, 9), "last_month": date(2025, 5, 9)}
+    found = selected(name, area="Zachód", salon="A1", customer_type="STARY", **months)
+    assert tuples(found, column, "revenue") == [(value, 20) for value in values]
+
+
+def test_places_keep_their_fill_rate_and_their_standing_in_spend(selected):
+    assert tuples(selected("fill_rate", salon="A1")) == [("salon", "A1", 48, 480, 0.1, "red")]
+    assert tuples(selected("city_cpa", area="Północ")) == [("Północ", 1, 10, 10, 0.5)]
+
+
+def test_filters_that_would_mislead_are_refused(spark, selected, empty_dir):
+    for name in ("city_cpa", "new_customer_cpa", "fill_rate", "fill_rate_history"):
+        with pytest.raises(UnsupportedFilterError, match="customer_type"):
+            selected(name, customer_type="NOWY")
+    with pytest.raises(UnsupportedFilterError, match="salon"):
+        Selection(salon="A1").of(open_tables(spark, empty_dir)).ad_reports.count()

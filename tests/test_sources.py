@@ -10,8 +10,9 @@ import pytest
 from tests.support import tuples
 from vergence.reviews.queries import reviews_monthly
 from vergence.sources import queries
+from vergence.sources.orders_export import read_orders_export
 from vergence.sources.review_feed import read_review_feed
-from vergence.sources.sheets import MAX_COLUMNS, read_sheet_files
+from vergence.sources.sheets import read_sheet_files
 
 
 @pytest.fixture
@@ -80,10 +81,28 @@ def test_wide_sheets_are_read_by_their_own_headers(spark, awkward_dir, files):
     ]
 
 
-def test_a_sheet_is_never_cut_off_silently(spark, files):
-    save(files / "wide.csv", ",".join("x" * (MAX_COLUMNS + 5)))
-    with pytest.raises(Exception, match=f"more than {MAX_COLUMNS} columns"):
-        read_sheet_files(spark, str(files), "lens").collect()
+def test_sheets_of_any_width_load_every_month(spark, awkward_dir, files):
+    months = [date(2000 + n // 12, n % 12 + 1, 1) for n in range(300)]
+    titles = [f"{month.year}.{month.month - 1}".removesuffix(".0") for month in months]
+    header, row = ['"Salon,\nzespół"', *titles], ["POS A", *map(str, range(300))]
+    for cells in (header, row):
+        cells[128:128] = ["", ""]
+    save(files / "wide.csv", ",".join(header), ",".join(row))
+    save(files / "narrow.csv", "Salon,1999", "POS A,7")
+    save(files / "bare.csv", "Salon")
+    lenses = queries.lens_sheet_load(spark, awkward_dir, files=str(files))
+    assert tuples(lenses, "month", "volume") == [(date(1999, 1, 1), 7), *zip(months, range(300))]
+    widths = [len(row.cells) for row in read_sheet_files(spark, str(files), "lens").collect()]
+    assert sorted(widths) == [1, 2, 2, 303, 303]
+
+
+def test_one_large_orders_file_can_be_shared_among_tasks(spark, files):
+    save(files / "orders.csv", "numer,telefon", *(f'Z{n},"48, ""ż"" {n}"' for n in range(3_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    whole, shared = (read_orders_export(session, str(files), split) for split in (False, True))
+    assert (whole.rdd.getNumPartitions(), shared.rdd.getNumPartitions() > 5) == (1, True)
+    assert tuples(shared) == tuples(whole) and shared.count() == 3_000
 
 
 def test_the_review_feed(spark, empty_dir, files):

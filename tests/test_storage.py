@@ -2,25 +2,30 @@
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.rows import line
+from tests.support import assert_same_rows, frame, run_sql, tuples
 from vergence import session
 from vergence.definitions import definition_of
 from vergence.marts.queries import sales_raw
-from vergence.plans.database_copy import PARALLEL_READS, copy_sales
+from vergence.plans.database_copy import PARALLEL_READS, control_totals, copy_sales
 from vergence.plans.queries import warehouse_reconciliation
-from vergence.plans.refresh import LOAD_LOG, reconcile, refresh
-from vergence.sources.tables import open_tables
+from vergence.plans.refresh import LOAD_LOG, dry_run, landed, reconcile, refresh
+from vergence.sources.tables import open_tables, tables_in
 from vergence.storage.batched import REMOVED, CounterTable, UpsertTable
 from vergence.storage.database import Database
 from vergence.storage.exports import export_delimited, export_json, nest
 from vergence.storage.schema import nan_to_null
 from vergence.storage.store import MissingTableError
+from vergence.storage.warehouse import Warehouse
+
+FACTS = ("order_lines", "visits", "footfall")
 
 
 @pytest.fixture
@@ -83,6 +88,41 @@ def test_a_database_can_be_the_warehouse(spark, sample_dir, database):
     assert_same_rows(reconcile(database), expected)
 
 
+@pytest.mark.parametrize("connections", [1, 8])
+def test_customers_are_read_in_even_parts_with_odd_ids_too(spark, database, connections):
+    odd = [(None,), ("",), ("ABC",), ("zż",), ("%",)]
+    ids = spark.range(2_000).select(F.md5(F.col("id").cast("string")).alias("unique_id"))
+    ids = ids.union(spark.createDataFrame(odd, "unique_id string"))
+    stored = replace(database, connections=connections).replace("customer_profiles", ids)
+    assert tuples(stored) == tuples(ids)
+    parts = tuples(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(parts) == connections and max(parts)[0] < 1.25 * 2_005 / connections
+
+
+def test_a_refresh_from_a_database_reads_each_source_once(spark, awkward_dir, database, warehouse):
+    files = open_tables(spark, awkward_dir)
+    # Derby stores neither lists nor infinities, so it holds the facts and the files hold the rest.
+    for name in FACTS:
+        database.replace(name, nan_to_null(getattr(files, name)))
+    sources = tables_in(database)
+    sources.customer_profiles, sources.salons = files.customer_profiles, files.salons
+    copies = landed(sources, Warehouse(spark))
+    for name in FACTS:
+        database.replace(name, getattr(files, name).limit(0))
+    logged = refresh(copies, warehouse, datetime(2026, 4, 12)).drop("run_at")
+    assert tuples(logged) == tuples(dry_run(files).counts)
+
+
+def test_control_totals_count_rows_and_distinct_values_by_year(spark):
+    lines = [line(5, order_number="1", product_name="X")] * 2
+    lines.append(line(1, order_number="2", order_date="2025-01-02"))
+    lines.append(line(None, order_date="2024-03-04"))
+    assert tuples(control_totals(frame(spark, "order_lines", lines))) == [
+        (2024, 1, 0, 0, None, date(2024, 3, 4), date(2024, 3, 4)),
+        (2025, 3, 2, 1, 11, date(2025, 1, 2), date(2025, 5, 5)),
+    ]
+
+
 def test_long_text_survives_the_database(spark, database):
     texts = [(None,), ("",), (" ",), ("ż" * 100_000,)]
     assert tuples(database.replace("texts", spark.createDataFrame(texts, "text string"))) == texts

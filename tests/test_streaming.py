@@ -110,3 +110,12 @@ def test_an_order_that_spans_batches_counts_once(spark, awkward_dir, inbox):
     deliver(inbox, "order_lines", priced)
     days = queries.stream_daily_sales(spark, awkward_dir, inbox, files_per_batch=1)
     assert tuples(days) == [("A1", date(2022, 5, 5), "Północ", 3, 10, 1, 2)]
+
+
+@pytest.mark.parametrize("job", [queries.stream_booking_upsert, queries.stream_rebooking_watch])
+def test_a_first_run_on_an_empty_inbox_gives_an_empty_table(spark, warehouse, inbox, job):
+    before = job(spark, inbox, warehouse.root)
+    assert before.isEmpty()
+    deliver(inbox, "visits", *awkward_tables(seed=2)["visits"][:50])
+    after = job(spark, inbox, warehouse.root)
+    assert before.dtypes == after.dtypes and not after.isEmpty()

@@ -20,8 +20,8 @@ from vergence.model.network import (
     salon_months,
     with_scopes,
 )
-from vergence.model.periods import REPORTING_START, Period, history, last_days, next_days
-from vergence.operators.totals import add_up
+from vergence.model.periods import GRAINS, REPORTING_START, Period, history, last_days, next_days
+from vergence.operators.totals import add_up, with_grains
 
 TARGET_UTILISATION = 0.6
 HORIZON_DAYS = 28
@@ -63,20 +63,18 @@ def capacity_utilisation(visits: DataFrame, salons: DataFrame, as_of: date) -> D
     )
 
 
-def _outlook(visits: DataFrame, salons: DataFrame, ahead: Period) -> list[DataFrame]:
+def _outlook(booked: DataFrame, salons: DataFrame, ahead: Period) -> list[DataFrame]:
     """Rows that add up to each salon's ``capacity`` and ``planned`` exams. Sundays are off."""
     working_days = open_days(salons, ahead).where(F.weekday("day") != _SUNDAY)
     return [
         working_days.withColumn("capacity", F.lit(EXAMS_PER_DAY)),
-        facts.bookings(visits, ahead).withColumn("planned", 1 - F.col("canceled")),
+        booked.withColumn("planned", F.col("bookings") - F.col("canceled")),
     ]
 
 
-def salon_outlook(
-    visits: DataFrame, salons: DataFrame, as_of: date, days: int = HORIZON_DAYS
-) -> DataFrame:
-    """The ``planned`` exams and ``capacity`` of each salon that is open in the coming ``days``."""
-    outlook = _outlook(visits, salons, next_days(as_of, days))
+def salon_outlook(booked: DataFrame, salons: DataFrame, ahead: Period) -> DataFrame:
+    """The ``planned`` exams and ``capacity`` of each open salon, from the bookings of ``ahead``."""
+    outlook = _outlook(booked, salons, ahead)
     per_salon = add_up(*outlook, by=["pos"], measures=["planned", "capacity"])
     return at_salons(per_salon.where(F.col("capacity") > 0), salons)
 
@@ -85,7 +83,12 @@ def fill_rate(
     visits: DataFrame, salons: DataFrame, as_of: date, days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Uncancelled bookings over capacity for the coming ``days``, per open salon and market."""
-    outlook = salon_outlook(visits, salons, as_of, days)
+    ahead = next_days(as_of, days)
+    return fill_bands(salon_outlook(facts.bookings(visits, ahead), salons, ahead))
+
+
+def fill_bands(outlook: DataFrame) -> DataFrame:
+    """The fill rate and its traffic light per salon and market, from a ``salon_outlook``."""
     scoped = with_scopes(outlook).where(F.col("level") != "network")
     fill, (low, high) = ratio("planned", "capacity"), YELLOW_BAND
     band = F.when(fill < low, "red").when(fill <= high, "yellow").otherwise("green")
@@ -93,6 +96,16 @@ def fill_rate(
     return totals.withColumns({"fill_rate": fill, "band": band})
 
 
+def fill_rate_history(visits: DataFrame, salons: DataFrame, span: Period) -> DataFrame:
+    """Uncancelled bookings over capacity at every time grain and level, within ``span``."""
+    measures, keys = ["planned", "capacity"], ["grain", "period_start", "level", "scope"]
+    outlook = _outlook(facts.bookings(visits, span), salons, span)
+    days = add_up(*outlook, by=["pos", "day"], measures=measures)
+    active = at_salons(days.where(F.greatest(*measures) > 0), salons)
+    totals = add_up(with_scopes(with_grains(active, "day", GRAINS)), by=keys, measures=measures)
+    return totals.withColumn("fill_rate", ratio(*measures)).withColumnRenamed("planned", "booked")
+
+
 def slot_calendar(
     visits: DataFrame, salons: DataFrame, as_of: date, days: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -149,7 +162,8 @@ def capacity_alerts(
         {"this_week": facts.one_if(is_recent), "last_week": facts.one_if(~is_recent)}
     )
     measures = ["planned", "capacity", "this_week", "last_week"]
-    outlook = _outlook(visits, salons, next_days(as_of, HORIZON_DAYS))
+    ahead = next_days(as_of, HORIZON_DAYS)
+    outlook = _outlook(facts.bookings(visits, ahead), salons, ahead)
     per_salon = add_up(*outlook, registered, by=["pos"], measures=measures)
     markets = add_up(
         at_salons(per_salon.where(F.col("capacity") > 0), salons), by=["area"], measures=measures

@@ -8,7 +8,7 @@ from vergence.model import codes, facts
 from vergence.model.network import at_salons
 from vergence.operators.joins import join_dimension
 from vergence.operators.overlaps import pairs_within
-from vergence.operators.timelines import Timeline
+from vergence.operators.timelines import Timeline, slice_rows_for
 
 
 def _completed_exams(visits: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def cancellation_chain(visits: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date("registered_at"))
     )
     is_canceled = F.col("status") == codes.CANCELED
-    timeline = Timeline("client_id", order=["registered_at", "event_id"], cut_by="day")
+    timeline = Timeline("client_id", ["registered_at", "event_id"], slice_rows_for(visits))
     return (
         timeline.annotate(events, next_of=["event_id", "status", "day"], run_of=is_canceled)
         .where(is_canceled)
@@ -49,10 +49,10 @@ def cross_location_moves(visits: DataFrame, salons: DataFrame) -> DataFrame:
     """How often a completed exam at one salon is followed by one at another, or at the same."""
     exams = (
         at_salons(_completed_exams(visits), salons)
-        .select("client_id", "day", "exam_datetime", "pos")
+        .select("client_id", "exam_datetime", "pos")
         .distinct()
     )
-    timeline = Timeline("client_id", order=["exam_datetime", "pos"], cut_by="day")
+    timeline = Timeline("client_id", ["exam_datetime", "pos"], slice_rows_for(visits))
     return (
         timeline.annotate(exams, next_of=["pos"])
         .dropna(subset="next")

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vergence.bookings import capacity, journeys, openings, patterns
-from vergence.model.periods import DEFAULT_AS_OF
+from vergence.model.periods import DEFAULT_AS_OF, REPORTING_START, Period, next_days
+from vergence.model.selection import EVERYTHING, MONTH_FILTERS, Selection
 from vergence.sources.tables import open_tables
 
 
@@ -75,10 +76,29 @@ def capacity_utilisation(
     return capacity.capacity_utilisation(tables.visits, tables.salons, as_of)
 
 
-def fill_rate(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """How full the next four weeks are, with a traffic-light band."""
-    tables = open_tables(spark, data_dir)
-    return capacity.fill_rate(tables.visits, tables.salons, as_of)
+def fill_rate(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """How full the next four weeks are, with a traffic-light band. Only a place can be selected."""
+    selection.refuse("customer_type", *MONTH_FILTERS)
+    tables = selection.of(open_tables(spark, data_dir))
+    return selection.covered(capacity.fill_rate(tables.visits, tables.salons, as_of))
+
+
+def fill_rate_history(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """How full the calendar has been, from years down to days, for customers of every type."""
+    selection.refuse("customer_type")
+    tables = selection.of(open_tables(spark, data_dir))
+    span = selection.period(Period(REPORTING_START, next_days(as_of, capacity.HORIZON_DAYS).last))
+    return selection.covered(capacity.fill_rate_history(tables.visits, tables.salons, span))
 
 
 def slot_calendar(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -20,7 +20,7 @@ from vergence.functions.numbers import (
 from vergence.model import codes, facts
 from vergence.model.network import at_salons
 from vergence.model.periods import REPORTING, Period
-from vergence.model.profiles import age_group, per_pair, with_demographics
+from vergence.model.profiles import AGE_GROUPS, OLDEST_GROUP, age_group, per_pair, with_demographics
 from vergence.operators.distinct import countable_cells, distinct_count
 from vergence.operators.totals import add_up
 
@@ -63,6 +63,15 @@ def core_audience_share(
     )
 
 
+def _line_pairs(
+    order_lines: DataFrame, profiles: DataFrame, salons: DataFrame, period: Period
+) -> DataFrame:
+    lines = at_salons(facts.glasses_lines(order_lines, period), salons)
+    return with_demographics(lines, profiles, age_group=age_group()).withColumns(
+        {"year": F.year("day"), "cents": per_pair("cents")}
+    )
+
+
 def age_city_matrix(
     order_lines: DataFrame, profiles: DataFrame, salons: DataFrame, period: Period = REPORTING
 ) -> DataFrame:
@@ -71,11 +80,7 @@ def age_city_matrix(
     The area ``TOTAL`` stands for all markets and a null year for all years. ``pct`` is the band's
     percentage of that area and year.
     """
-    lines = at_salons(facts.glasses_lines(order_lines, period), salons)
-    pairs = with_demographics(lines, profiles, age_group=age_group()).withColumns(
-        {"year": F.year("day"), "cents": per_pair("cents")}
-    )
-    cell = ["area", "year", "age_group"]
+    pairs, cell = _line_pairs(order_lines, profiles, salons, period), ["area", "year", "age_group"]
     cells = (
         countable_cells(pairs, "order_number", cell, ["cents"])
         .withColumn("area", and_overall("area", codes.TOTAL))
@@ -97,14 +102,56 @@ def age_city_matrix(
 
 
 def age_city_crosstab(
-    matrix: DataFrame, measure: str = "revenue", year: int | None = None
+    matrix: DataFrame, salons: DataFrame, measure: str = "revenue", year: int | None = None
 ) -> DataFrame:
     """One ``measure`` of the ``age_city_matrix`` with a row per band and a column per market.
 
-    ``year`` picks one year; None takes all years together.
+    Every market of ``salons`` has a column, as has ``TOTAL``, whatever was sold. ``year`` picks one
+    year; None takes all years together.
     """
+    markets = sorted(area for (area,) in salons.select("area").distinct().collect())
     cells = matrix.where(F.col("year").eqNullSafe(year))
-    return cells.groupBy("age_group").pivot("area").agg(F.first(measure))
+    return cells.groupBy("age_group").pivot("area", [*markets, codes.TOTAL]).agg(F.first(measure))
+
+
+def demographic_revenue_effect(
+    order_lines: DataFrame, profiles: DataFrame, salons: DataFrame, period: Period = REPORTING
+) -> DataFrame:
+    """Split each age band's yearly change in glasses revenue into volume, basket and age mix.
+
+    ``volume_effect`` is what the band would have gained by growing like its whole market, and
+    ``basket_effect`` what its changed order value brought. The rest is the ``shift_effect``.
+    """
+    cell, measures = ["area", "year", "age_group"], ["clients", "orders", "cents"]
+    bands = (
+        _line_pairs(order_lines, profiles, salons, period)
+        .withColumn("area", and_overall("area", codes.TOTAL))
+        .groupBy(*cell)
+        .agg(F.count_distinct("client_id"), F.count_distinct("order_number"), F.sum("cents"))
+        .toDF("area", "year", "own_group", *measures)
+        .withColumn("age_group", F.explode(F.lit([*AGE_GROUPS, OLDEST_GROUP])))
+        .groupBy(*cell)
+        .agg(*[total(m, F.col("own_group") == F.col("age_group")).alias(m) for m in measures])
+        .withColumn("all_orders", F.sum("orders").over(Window.partitionBy("area", "year")))
+    )
+    cents, orders, all_orders = (
+        value_before(figure, 1, "year", "area", "age_group")
+        for figure in ("cents", "orders", "all_orders")
+    )
+    change, volume = F.col("cents") - cents, cents * growth("all_orders", all_orders)
+    basket = or_zero(F.col("cents") - F.col("orders") * ratio(cents, orders))
+    effects = {"volume": volume, "basket": basket, "shift": change - volume - basket}
+    return bands.select(
+        *cell,
+        "clients",
+        "orders",
+        facts.revenue(),
+        from_cents(change).alias("revenue_change"),
+        *[
+            F.when(volume.isNotNull(), F.round(effect / 100, 6)).alias(f"{name}_effect")
+            for name, effect in effects.items()
+        ],
+    )
 
 
 def age_segment_trend(

@@ -1,25 +1,31 @@
 """Where customers live in relation to the salons."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.geo import distance_km, latitude_band
-from vergence.functions.numbers import ratio, share
+from vergence.functions.numbers import is_finite, ratio, share
 from vergence.functions.text import fold, has_text
 from vergence.marts.customers import geo_coverage
 from vergence.model import facts
-from vergence.model.network import at_salons
+from vergence.model.network import at_salons, open_on_any_day
 from vergence.model.periods import Period
 from vergence.model.profiles import identified, is_returning, zip_prefix
 from vergence.operators.joins import join_dimension
 from vergence.operators.ranking import top_rows
 from vergence.operators.totals import add_up
+from vergence.session import checkpointed
+from vergence.sources.tables import Tables
 
 # Smaller groups stay off the map, where they could point at individuals.
 MIN_MAPPED_CUSTOMERS = 11
 
+# How far from a salon its catchment ends.
+CATCHMENT_KM = 20
+
 
 def mapped_groups(profiles: DataFrame, places: DataFrame) -> DataFrame:
     """Customers per postal prefix and home city, with the prefix's centre where it is known."""
@@ -35,7 +41,7 @@ def mapped_groups(profiles: DataFrame, places: DataFrame) -> DataFrame:
 def zip_heatmap(profiles: DataFrame, places: DataFrame, top: int = 20) -> DataFrame:
     """Customer groups on the map. The ``top`` largest get a rank; untargeted is ``whitespace``."""
     keys = ["zip_prefix", "city"]
-    groups = mapped_groups(profiles, places)
+    groups = checkpointed(mapped_groups(profiles, places))
     largest = top_rows(groups, top, [F.desc("customers"), *keys], "top_rank")
     return groups.join(largest.select(*keys, "top_rank"), keys, "left").select(
         *keys,
@@ -77,10 +83,52 @@ def cross_city_flow(profiles: DataFrame, salons: DataFrame) -> DataFrame:
     town = fold(F.trim("city")).alias("town")
     homes = profiles.select(town, "customer_type").where(has_text("town"))
     elsewhere = join_dimension(homes, salons.select(town), "town", "left_anti")
-    towns = elsewhere.groupBy("town").agg(
-        F.count("*").alias("customers"), F.count_if(is_returning()).alias("returning_customers")
+    returning = F.count_if(is_returning()).alias("returning_customers")
+    towns = checkpointed(elsewhere.groupBy("town").agg(F.count("*").alias("customers"), returning))
+    return towns.withColumn("share", ratio("customers", towns.agg(F.sum("customers")).scalar()))
+
+
+def expansion_signals(tables: Tables, period: Period, as_of: date) -> DataFrame:
+    """What the residents of each postal district buy, and how far the nearest open salon is.
+
+    Districts beyond ``CATCHMENT_KM`` are ranked by revenue. A buyer with several addresses lives
+    in the lowest district that is on the map.
+    """
+    is_located = is_finite("lat") & is_finite("lng")
+    centres = tables.places.where((F.col("kind") == "zip_prefix") & is_located).select(
+        F.col("place_code").alias("zip_prefix"), "lat", "lng"
+    )
+    addresses = identified(tables.customer_profiles).select("client_id", zip_prefix())
+    homes = (
+        join_dimension(addresses, centres, "zip_prefix", "left_semi")
+        .groupBy("client_id")
+        .agg(F.min("zip_prefix").alias("zip_prefix"), F.lit(1).alias("buyers"))
+    )
+    purchases = facts.purchases(tables.order_lines, period)
+    buyers = add_up(purchases, by=["client_id"], measures=["cents"]).join(homes, "client_id")
+    districts = add_up(buyers, by=["zip_prefix"], measures=["buyers", "cents"])
+
+    def measured(salon: Column) -> Column:
+        distance = distance_km("lat", "lng", salon["lat"], salon["lng"])
+        return F.struct(distance.alias("distance_km"), salon["pos_code"].alias("nearest_pos"))
+
+    open_salons = tables.salons.where(is_located & open_on_any_day(F.lit(as_of), F.lit(as_of)))
+    listed = open_salons.agg(F.collect_list(F.struct("pos_code", "lat", "lng"))).scalar()
+    is_far = F.col("nearest.distance_km") > CATCHMENT_KM
+    rank = F.row_number().over(Window.partitionBy(is_far).orderBy(F.desc("cents"), "zip_prefix"))
+    return (
+        join_dimension(districts, centres, "zip_prefix")
+        .withColumn("salons", listed)
+        .withColumn("nearest", F.array_min(F.transform("salons", measured)))
+        .select(
+            "zip_prefix",
+            "buyers",
+            facts.revenue(),
+            "nearest.nearest_pos",
+            "nearest.distance_km",
+            F.when(is_far, rank).alias("expansion_rank"),
+        )
     )
-    return towns.withColumn("share", ratio("customers", elsewhere.agg(F.count("*")).scalar()))
 
 
 def salon_zip_reach(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vergence.customers import audiences, demographics, geography, identity, retention, value
 from vergence.marts.customers import demographics_temporal
-from vergence.model.periods import DEFAULT_AS_OF, last_months
+from vergence.model.periods import DEFAULT_AS_OF, REPORTING, last_months
+from vergence.model.selection import EVERYTHING, Selection
 from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 
@@ -70,12 +71,16 @@ def opportunity_sizing(
     return audiences.opportunity_sizing(tables.order_lines, tables.visits, as_of)
 
 
-def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's monthly figures, split between new and returning customers."""
-    tables = open_tables(spark, data_dir)
-    return retention.new_vs_returning(
-        tables.visits, tables.order_lines, tables.customer_profiles, tables.salons
-    )
+def new_vs_returning(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Each market's monthly figures, split between new and returning customers.
+
+    Selecting a customer type keeps its rows, whose shares are still of all customers.
+    """
+    tables = selection.place().of(open_tables(spark, data_dir))
+    sources = tables.visits, tables.order_lines, tables.customer_profiles, tables.salons
+    return selection.of_type(retention.new_vs_returning(*sources, selection.period(REPORTING)))
 
 
 def repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +102,29 @@ def core_audience_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def age_city_matrix(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def age_city_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """Store glasses sales by market, year and age band, and their revenue as a cross-tab."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
-    matrix = warehouse.replace(
-        "age_city_matrix",
-        demographics.age_city_matrix(tables.order_lines, tables.customer_profiles, tables.salons),
-    )
-    warehouse.replace("age_city_crosstab", demographics.age_city_crosstab(matrix))
+    tables, warehouse = selection.of(open_tables(spark, data_dir)), Warehouse(spark, target)
+    sources = tables.order_lines, tables.customer_profiles, tables.salons
+    cells = demographics.age_city_matrix(*sources, selection.period(REPORTING))
+    matrix = warehouse.replace("age_city_matrix", cells)
+    warehouse.replace("age_city_crosstab", demographics.age_city_crosstab(matrix, tables.salons))
     return matrix
 
 
+def demographic_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the shift between age bands earned or cost each market, with its yearly clients."""
+    tables = open_tables(spark, data_dir)
+    return demographics.demographic_revenue_effect(
+        tables.order_lines, tables.customer_profiles, tables.salons
+    )
+
+
 def age_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bookings and glasses revenue per market and age band."""
     tables = open_tables(spark, data_dir)
@@ -141,6 +158,11 @@ def cross_city_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.cross_city_flow(tables.customer_profiles, tables.salons)
 
 
+def expansion_signals(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Postal districts far from every open salon, ranked by what their residents already buy."""
+    return geography.expansion_signals(open_tables(spark, data_dir), last_months(as_of), as_of)
+
+
 def salon_zip_reach(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Where each salon's clients live, and which districts are new in the last twelve months."""
     tables, year = open_tables(spark, data_dir), last_months(as_of)

@@ -26,7 +26,9 @@ def new_vs_returning(
     activity = at_salons(facts.activity(visits, order_lines, period), salons)
     keys = ["area", "month", "customer_type"]
     measures = ["bookings", "cents", *facts.BASKET_MEASURES]
-    return add_up(with_customer_type(activity, profiles), by=keys, measures=measures).select(
+    clients = activity.select("client_id", "area", "month", *measures)
+    typed = with_customer_type(clients, profiles, measures)
+    return add_up(typed, by=keys, measures=measures).select(
         *keys,
         "bookings",
         facts.revenue(),

@@ -9,11 +9,16 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def sql_beside(report: Callable) -> str | None:
+    """The SQL that lies under a report's name beside its module, if there is any."""
+    file = resources.files(report.__module__) / "sql" / f"{report.__name__}.sql"
+    return file.read_text("utf-8") if file.is_file() else None
+
+
 def definition_of(report: Callable) -> str | None:
     """A self-contained DuckDB query over views named like the source tables, if there is one."""
-    package = report.__module__.rpartition(".")[0]
-    definition = resources.files(package) / "sql" / f"{report.__name__}.sql"
-    if not definition.is_file():
+    definition = sql_beside(report)
+    if definition is None:
         return None
     vocabulary = resources.files("vergence.model") / "sql" / "vocabulary.sql"
-    return f"{vocabulary.read_text('utf-8')}SELECT * FROM (\n{definition.read_text('utf-8')})"
+    return f"{vocabulary.read_text('utf-8')}SELECT * FROM (\n{definition})"

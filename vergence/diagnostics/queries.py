@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vergence.diagnostics import correlations, series
+from vergence.diagnostics import causes, correlations, series
 from vergence.model.periods import DEFAULT_AS_OF, Period, history
 from vergence.sources.tables import open_tables
 
@@ -56,3 +56,8 @@ def booking_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
 def dip_diagnosis(spark: SparkSession, data_dir: str, month: date = DEFAULT_DIP) -> DataFrame:
     """What changed in a bad month, across bookings, advertising and web traffic."""
     return series.dip_diagnosis(open_tables(spark, data_dir), month)
+
+
+def dip_factors(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every month tested against closures, prices, unpaid traffic, brand searches and season."""
+    return causes.dip_factors(open_tables(spark, data_dir), history(as_of))

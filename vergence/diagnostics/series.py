@@ -1,6 +1,9 @@
 """Unusual months, what lies behind one, and what the coming months should bring."""
 
+import operator
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from vergence.model import ads, codes, facts
 from vergence.model.network import at_salons, market_months, open_all_month, salon_months
 from vergence.model.periods import Period, month_start, whole_months
 from vergence.operators.totals import add_up, stack
+from vergence.session import checkpointed
 from vergence.sources.tables import Tables
 
 # The months that a dip is compared with, by their distance from it.
@@ -81,22 +85,27 @@ def booking_forecast(
     )
 
 
-def _suspects(tables: Tables, span: Period) -> DataFrame:
+def _suspects(tables: Tables, months: Sequence[Period]) -> DataFrame:
     """Rows that add up to the monthly ``amount`` of every member of every dimension."""
 
+    def in_months(covers: Callable[[Period, str], Column], column: str) -> Column:
+        return reduce(operator.or_, [covers(month, column) for month in months])
+
     def filed_under(amount: str, **members: str) -> Column:
         return one_row_each(
             {"dimension": name, "member": F.col(member).cast("string"), "amount": F.col(amount)}
             for name, member in members.items()
         )
 
-    bookings = at_salons(facts.bookings(tables.visits, span), tables.salons).select(
+    visits = tables.visits.where(in_months(Period.covers_text, "exam_datetime"))
+    reports = tables.ad_reports.where(in_months(Period.covers, "report_date"))
+    bookings = at_salons(facts.bookings(visits), tables.salons).select(
         "month", filed_under("bookings", salon="pos", source="source", status="status_post")
     )
-    campaigns = ads.campaign_rows(tables.ad_reports, span).select(
+    campaigns = ads.campaign_rows(reports).select(
         "month", "impressions", filed_under("cost", campaign="campaign_id", cpm="platform")
     )
-    sessions = tables.site_traffic.where(span.covers("traffic_date")).select(
+    sessions = tables.site_traffic.where(in_months(Period.covers, "traffic_date")).select(
         month_of("traffic_date").alias("month"), filed_under("sessions", channel="channel")
     )
     return stack(bookings, campaigns, sessions).fillna({"member": "unknown"})
@@ -110,7 +119,6 @@ def dip_diagnosis(tables: Tables, dip: date) -> DataFrame:
     change in its dimension.
     """
     months = {name: month_start(dip, offset) for name, offset in COMPARED_MONTHS.items()}
-    span = whole_months(min(months.values()), max(months.values()))
     is_price = F.col("dimension") == "cpm"
 
     def summed(month: str, measure: str = "amount") -> Column:
@@ -122,11 +130,12 @@ def dip_diagnosis(tables: Tables, dip: date) -> DataFrame:
 
     # Kept in decimals, so that changes which cancel out give a share of null, not of noise.
     shift = (summed("dip") - summed("month_before")) + (summed("dip") - summed("month_after"))
-    rows = _suspects(tables, span).where(F.col("month").isin(*months.values()))
-    members = rows.groupBy("dimension", "member").agg(*map(figure, months), shift.alias("shift"))
+    rows = _suspects(tables, [whole_months(month, month) for month in months.values()])
+    members = checkpointed(
+        rows.groupBy("dimension", "member").agg(*map(figure, months), shift.alias("shift"))
+    )
     # There is no bound on campaigns, so the six totals are looked up rather than windowed.
-    around_dip = _suspects(tables, whole_months(months["month_before"], months["month_after"]))
-    dimensions = around_dip.groupBy("dimension").agg(shift.alias("shift"))
+    dimensions = members.groupBy("dimension").agg(F.sum("shift").alias("shift"))
     whole = dimensions.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
     return members.withColumns(
         {

@@ -5,13 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vergence.functions.columns import ColumnLike
+
 EARTH_RADIUS_KM = 6371.0
 
 
-def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+def distance_km(
+    lat_a: ColumnLike, lng_a: ColumnLike, lat_b: ColumnLike, lng_b: ColumnLike
+) -> Column:
     """Great-circle distance between two points given in degrees (haversine formula)."""
 
-    def haversine(start: str, end: str) -> Column:
+    def haversine(start: ColumnLike, end: ColumnLike) -> Column:
         return F.sin((F.radians(end) - F.radians(start)) / 2) ** 2
 
     widths = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))

@@ -25,6 +25,11 @@ def from_cents(cents: ColumnLike) -> Column:
     return money(as_column(cents) * F.lit(Decimal("0.01")))
 
 
+def is_finite(value: ColumnLike) -> Column:
+    """False for NaN and the infinities."""
+    return F.abs(value) < float("inf")
+
+
 def or_zero(value: ColumnLike) -> Column:
     """``value``, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

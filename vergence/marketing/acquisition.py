@@ -11,37 +11,60 @@ from vergence.functions.columns import one_row_each
 from vergence.functions.numbers import from_cents, or_zero, ratio, share, total
 from vergence.marketing.spend import social_factor
 from vergence.model import ads, codes, facts
-from vergence.model.network import at_salons, market_months, per_market
-from vergence.model.periods import Period
+from vergence.model.network import at_salons, per_market
+from vergence.model.periods import REPORTING, Period
 from vergence.model.profiles import is_new, with_customer_type
 from vergence.operators.joins import join_dimension
-from vergence.operators.totals import stack
+from vergence.operators.totals import add_up, stack
 from vergence.sources.tables import Tables
+from vergence.storage.schema import nan_to_null
 
 # Funnel stages in order. Before the booking only the channel is known, after it only the client.
 CHANNEL_STAGES = ("impressions", "clicks", "sessions")
 CLIENT_STAGES = ("bookings", "done", "orders", "revenue")
 
 
+def market_ad_performance(tables: Tables, period: Period = REPORTING) -> DataFrame:
+    """Each market's monthly spend and reach per platform, and its spend per booking.
+
+    Social spend is scaled to what the account really paid; reach is left as reported.
+    """
+    platforms = {"social": ads.is_social(), "search": ads.is_search()}
+    reach = {
+        f"{platform}_{measure}": F.when(is_own, F.col(measure))
+        for measure in ("impressions", "clicks")
+        for platform, is_own in platforms.items()
+    }
+    reach["search_conversions"] = F.when(ads.is_search(), F.col("conversions"))
+    costs = {name: F.when(is_own, F.col("cost")) for name, is_own in platforms.items()}
+    costs["unscaled"] = F.when(~ads.is_social(), F.col("cost"))
+    reported = nan_to_null(ads.regional_rows(tables.ad_reports, tables.places, period))
+    months = add_up(
+        reported.withColumns(reach | costs),
+        at_salons(facts.bookings(tables.visits, period), tables.salons),
+        by=["area", "month"],
+        measures=[*reach, *costs, "bookings"],
+    )
+    social = F.col("social") * social_factor(tables.ad_reports)
+    return months.select(
+        "area",
+        "month",
+        social.alias("social_spend"),
+        F.col("search").cast("double").alias("search_spend"),
+        (social + F.col("unscaled")).alias("spend"),
+        *reach,
+        "bookings",
+    ).withColumn("cpa", or_zero(ratio("spend", "bookings")))
+
+
 def city_cpa(tables: Tables, period: Period) -> DataFrame:
     """Spend per booking in each market, with social spend scaled to the account.
 
     Spend counts only in months with a booking. ``efficiency`` above 1 means that a market has
     more of the bookings than of the spend.
     """
-    salons, cost = tables.salons, F.col("cost")
-    spend = ads.market_rows(tables.ad_reports, tables.places, salons, period).withColumns(
-        {"social": F.when(ads.is_social(), cost), "other": F.when(~ads.is_social(), cost)}
-    )
-    bookings = at_salons(facts.bookings(tables.visits, period), salons)
-    measures = ["bookings", "social", "other"]
-    markets = (
-        market_months(salons, period, spend, bookings, measures=measures)
-        .groupBy("area")
-        .agg(*[total(measure, F.col("bookings") > 0).alias(measure) for measure in measures])
-    )
-    rescaled = F.col("social") * social_factor(tables.ad_reports) + F.col("other")
-    return markets.select("area", "bookings", rescaled.alias("spend")).withColumns(
+    months = market_ad_performance(tables, period).where(F.col("bookings") > 0)
+    return per_market(tables.salons, months, measures=["bookings", "spend"]).withColumns(
         {
             "cpa": or_zero(ratio("spend", "bookings")),
             "efficiency": ratio(share("bookings"), share("spend")),

@@ -24,7 +24,7 @@ def _yearly_bookings(visits: DataFrame) -> DataFrame:
 
 
 def account_cpa(visits: DataFrame, ad_reports: DataFrame) -> DataFrame:
-    """Account spend over all bookings, per year and for ``ALL`` years together.
+    """Account spend over all bookings, per year of registration and for ``ALL`` years together.
 
     It needs no attribution to regions, which makes it the one cost per booking that is certain.
     """

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vergence.marketing import acquisition, economics, search, spend
+from vergence.model import facts
 from vergence.model.periods import DEFAULT_AS_OF, last_months
+from vergence.model.selection import EVERYTHING, UNSPLIT_SPEND, Selection
 from vergence.sources.tables import open_tables
 from vergence.storage.warehouse import Warehouse
 
@@ -42,14 +44,40 @@ def targeting_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.targeting_accuracy(tables.ad_reports, tables.order_lines, tables.customer_profiles)
 
 
-def city_cpa(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Advertising cost per booking in each market over the last twelve months."""
-    return acquisition.city_cpa(open_tables(spark, data_dir), last_months(as_of))
+def _selected_markets(report: DataFrame, selection: Selection) -> DataFrame:
+    """Markets are picked from the finished report, in which they are compared with all others."""
+    selection.refuse(*UNSPLIT_SPEND)
+    return report.where(selection.has_salon())
 
 
-def new_customer_cpa(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def market_ad_performance(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the mart of each market's monthly reach, spend and cost per booking."""
+    mart = acquisition.market_ad_performance(open_tables(spark, data_dir))
+    return Warehouse(spark, target).replace("market_ad_performance", mart)
+
+
+def city_cpa(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """Advertising cost per booking in each market, by default over the last twelve months."""
+    tables, period = open_tables(spark, data_dir), selection.period(last_months(as_of))
+    return _selected_markets(acquisition.city_cpa(tables, period), selection)
+
+
+def new_customer_cpa(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
     """The cost of a new customer's booking in each market, and its return."""
-    return acquisition.new_customer_cpa(open_tables(spark, data_dir), last_months(as_of))
+    tables, period = open_tables(spark, data_dir), selection.period(last_months(as_of))
+    return _selected_markets(acquisition.new_customer_cpa(tables, period), selection)
 
 
 def marketing_funnel(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -80,7 +108,8 @@ def scaling_lever(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
 def brand_barometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly searches for the brand in each market, against its share of bookings."""
     tables = open_tables(spark, data_dir)
-    return search.brand_barometer(tables.search_queries, tables.visits, tables.salons)
+    bookings = facts.bookings(tables.visits)
+    return search.brand_barometer(tables.search_queries, bookings, tables.salons)
 
 
 def organic_health(spark: SparkSession, data_dir: str) -> DataFrame:

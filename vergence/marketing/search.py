@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from vergence.functions.dates import month_of
 from vergence.functions.numbers import growth, ratio, share
 from vergence.functions.text import has_text
-from vergence.model import codes, facts, searches
+from vergence.model import codes, searches
 from vergence.model.network import at_salons
 from vergence.model.periods import ALL_TIME
 from vergence.operators.joins import join_dimension
 from vergence.operators.ranking import top_rows
 from vergence.operators.totals import add_up, stack
+from vergence.session import checkpointed
 
 # How far back organic traffic is compared.
 TREND_MONTHS = 8
@@ -24,7 +25,7 @@ def _months_spanned(dated: DataFrame) -> DataFrame:
 
 
 def brand_barometer(
-    search_queries: DataFrame, visits: DataFrame, salons: DataFrame, brand: str = codes.BRAND
+    search_queries: DataFrame, bookings: DataFrame, salons: DataFrame, brand: str = codes.BRAND
 ) -> DataFrame:
     """Monthly clicks on searches for the brand with a market's city, beside its bookings.
 
@@ -40,7 +41,7 @@ def brand_barometer(
     months = add_up(
         calendar,
         searches.brand_clicks(search_queries, salons, ALL_TIME, brand),
-        at_salons(facts.bookings(visits), salons),
+        at_salons(bookings, salons),
         by=["area", "month"],
         measures=["brand_clicks", "bookings", "in_span"],
     )
@@ -62,7 +63,7 @@ def organic_health(
     """
     sessions = site_traffic.select(
         month_of("traffic_date").alias("month"),
-        F.when(F.col("channel") == "organic", F.col("sessions")).alias("organic_sessions"),
+        F.when(F.col("channel") == codes.ORGANIC, F.col("sessions")).alias("organic_sessions"),
     )
     results = search_queries.select(
         month_of("search_date").alias("month"),
@@ -72,10 +73,11 @@ def organic_health(
         F.when(F.col("search_query").isNotNull(), F.col("clicks")).alias("visible_clicks"),
     )
     rows = stack(sessions, results)
-    calendar = _months_spanned(rows).select(F.explode("months").alias("month"))
     measures = [name for name in rows.columns if name != "month"]
+    months = checkpointed(add_up(rows, by=["month"], measures=measures))
+    calendar = _months_spanned(months).select(F.explode("months").alias("month"))
     so_far, organic = Window.orderBy("month"), F.col("organic_sessions")
-    return add_up(calendar, rows, by=["month"], measures=measures).select(
+    return add_up(calendar, months, by=["month"], measures=measures).select(
         "month",
         organic,
         "clicks",

@@ -115,8 +115,15 @@ def regional_spend_coverage(ad_reports: DataFrame, places: DataFrame) -> DataFra
             "campaign_cost": F.when(F.col("report") == codes.CAMPAIGN_REPORT, cost),
         }
     )
-    rest = ad_reports.select("platform", F.lit(None).alias("area"))
-    cells = add_up(rows, rest, by=["platform", "area"], measures=["raw_spend", "campaign_cost"])
+    measures, is_own = ["raw_spend", "campaign_cost"], F.col("copy") == 0
+    # Every cell adds zeros to its platform's rest, which therefore always has a row.
+    areas = F.posexplode(F.array("area", F.lit(None))).alias("copy", "area")
+    cells = (
+        add_up(rows, by=["platform", "area"], measures=measures)
+        .select("platform", *measures, areas)
+        .groupBy("platform", "area")
+        .agg(*[total(measure, is_own).alias(measure) for measure in measures])
+    )
 
     platform = Window.partitionBy("platform")
     raw, is_mapped = F.col("raw_spend"), F.col("area").isNotNull()

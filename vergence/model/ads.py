@@ -51,10 +51,16 @@ def campaign_rows(ad_reports: DataFrame, period: Period = ALL_TIME) -> DataFrame
     return costed(ad_reports.where(is_campaign & period.covers("report_date")))
 
 
+def regional_rows(ad_reports: DataFrame, places: DataFrame, period: Period) -> DataFrame:
+    """Daily regional rows whose region feeds a market, with its ``area``."""
+    is_regional = F.col("report") == codes.REGION_REPORT
+    regional = costed(ad_reports.where(is_regional & period.covers("report_date")))
+    return with_market(regional, places).where(F.col("area").isNotNull())
+
+
 def market_rows(
     ad_reports: DataFrame, places: DataFrame, salons: DataFrame, period: Period
 ) -> DataFrame:
-    """Daily regional rows that belong to a market of ``salons``, with its ``area``."""
-    is_regional = F.col("report") == codes.REGION_REPORT
-    regional = costed(ad_reports.where(is_regional & period.covers("report_date")))
-    return join_dimension(with_market(regional, places), salons.select("area"), "area", "left_semi")
+    """The ``regional_rows`` of the markets that ``salons`` are in."""
+    regional = regional_rows(ad_reports, places, period)
+    return join_dimension(regional, salons.select("area"), "area", "left_semi")

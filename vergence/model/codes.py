@@ -27,6 +27,9 @@ STANDARD = "Sfera"
 SOCIAL = "social"
 SEARCH = "search"
 
+# The channel of web sessions that nobody paid for.
+ORGANIC = "organic"
+
 # Advertising reports. They are views of the same money and must not be added to one another.
 CAMPAIGN_REPORT = "campaign"
 REGION_REPORT = "region"
@@ -37,5 +40,8 @@ AUDIENCE_90D_REPORT = "audience_90d"
 ALL = "ALL"
 TOTAL = "TOTAL"
 
+# The label of a period that the user chose month by month.
+CUSTOM = "CUSTOM"
+
 # The word that makes a search query a brand query.
 BRAND = "acme"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,6 +13,7 @@ from vergence.functions.columns import ColumnLike, as_column
 
 REPORTING_START = date(2023, 1, 1)
 DEFAULT_AS_OF = date(2026, 4, 12)
+GRAINS = ("year", "quarter", "month", "week", "day")
 
 _DAY = timedelta(days=1)
 
@@ -22,6 +24,11 @@ def month_start(day: date, offset: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def month_end(day: date) -> date:
+    """The last day of ``day``'s month."""
+    return month_start(day, 1) - _DAY
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``first`` to ``last``, both included. None leaves that end open."""
@@ -78,7 +85,13 @@ REPORTING = Period(REPORTING_START)
 
 def whole_months(first: date, last: date) -> Period:
     """From the start of ``first``'s month to the end of ``last``'s."""
-    return Period(month_start(first), month_start(last, 1) - _DAY)
+    return Period(month_start(first), month_end(last))
+
+
+def spanning(periods: Collection[Period]) -> Period:
+    """The shortest period that holds all ``periods``."""
+    firsts, lasts = [period.first for period in periods], [period.last for period in periods]
+    return Period(min(firsts) if all(firsts) else None, max(lasts) if all(lasts) else None)
 
 
 def whole_years(first: int, last: int) -> Period:

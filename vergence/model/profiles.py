@@ -4,6 +4,8 @@ An id can have several profiles, since people share phones. Profiles are therefo
 few rows per id before any join, so that a repeated id can never square the number of rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,10 @@ def adults(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_type(facts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add each row's ``customer_type``, keeping the number of rows.
+def with_customer_type(
+    facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``customer_type``. Rows never multiply, and merge only if ``additive``.
 
     A client is returning if any of their profiles says so, else new if any says that, else
     unknown.
@@ -70,13 +74,15 @@ def with_customer_type(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     customer_type = (
         F.when(returning, codes.RETURNING).when(~returning, codes.NEW).otherwise(codes.UNKNOWN)
     )
-    typed = join_lookup(facts, types, "client_id", "left")
+    typed = join_lookup(facts, types, "client_id", "left", additive)
     return typed.withColumn("customer_type", customer_type).drop("_returning")
 
 
-def with_bookings_by_type(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_bookings_by_type(
+    facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = ()
+) -> DataFrame:
     """Add ``customer_type`` and the measures ``new_bookings`` and ``returning_bookings``."""
-    return with_customer_type(facts, profiles).withColumns(
+    return with_customer_type(facts, profiles, additive).withColumns(
         {
             "new_bookings": F.when(is_new(), F.col("bookings")),
             "returning_bookings": F.when(is_returning(), F.col("bookings")),

@@ -1,14 +1,21 @@
 """The dashboard's filters, applied to the source tables so that every report honours them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vergence.model.periods import Period, month_end, month_start
 from vergence.model.profiles import with_customer_type
 from vergence.operators.joins import join_dimension
 from vergence.sources.tables import Tables
 
+MONTH_FILTERS = ("first_month", "last_month")
+
+# Advertising is bought for a market. No part of its cost belongs to a salon or a type of customer.
+UNSPLIT_SPEND = ("salon", "customer_type")
+
 # The columns by which each source names a salon and a client.
 _SALON_COLUMNS = {
     "visits": "pos",
@@ -19,6 +26,10 @@ _SALON_COLUMNS = {
 _CLIENT_COLUMNS = {"visits": "client_id", "order_lines": "client_unique_id"}
 
 
+class UnsupportedFilterError(ValueError):
+    """A report was asked for under a filter that would make its figures misleading."""
+
+
 @dataclass(frozen=True)
 class Selection:
     """A part of the business. A ``salon`` overrides an ``area``; None selects everything."""
@@ -26,16 +37,57 @@ class Selection:
     area: str | None = None
     salon: str | None = None
     customer_type: str | None = None
+    first_month: date | None = None
+    last_month: date | None = None
 
-    def of(self, tables: Tables) -> Tables:
-        """``tables`` cut down to this selection. Those that know neither key stay whole."""
-        salons = tables.salons
+    def period(self, default: Period) -> Period:
+        """The selected months. An end that is not selected is that of ``default``."""
+        first = month_start(self.first_month) if self.first_month else default.first
+        return Period(first, month_end(self.last_month) if self.last_month else default.last)
+
+    def has_salon(self) -> Column:
+        """True for the selected rows of the salon table."""
         if self.salon:
-            salons = salons.where(F.col("pos_code") == self.salon)
-        elif self.area:
-            salons = salons.where(F.col("area") == self.area)
+            return F.col("pos_code") == self.salon
+        return F.col("area") == self.area if self.area else F.lit(True)
+
+    def levels(self) -> list[str]:
+        """The levels of reporting that the selected place covers in full, from the highest."""
+        return ["network", "area", "salon"][2 if self.salon else 1 if self.area else 0 :]
+
+    def covered(self, report: DataFrame) -> DataFrame:
+        """Drop the rows of a report by ``level`` that would pass a part off as the whole."""
+        return report.where(F.col("level").isin(self.levels()))
+
+    def of_type(self, report: DataFrame) -> DataFrame:
+        """The selected rows of a report by ``customer_type``."""
+        is_selected = F.col("customer_type") == self.customer_type
+        return report.where(is_selected) if self.customer_type else report
+
+    def place(self) -> "Selection":
+        """The selected place alone."""
+        return Selection(self.area, self.salon)
+
+    def everywhere(self) -> "Selection":
+        """The same selection without its place."""
+        return replace(self, area=None, salon=None)
+
+    def refuse(self, *filters: str) -> None:
+        """Fail if any of the named filters is set."""
+        if chosen := [name for name in filters if getattr(self, name)]:
+            raise UnsupportedFilterError(f"These figures cannot be split by {', '.join(chosen)}")
+
+    def of(self, tables: Tables) -> Tables:
+        """``tables`` cut down to this place and customer type. Those that know neither stay whole.
+
+        Advertising cannot be opened under a filter that would set all of it against a part of the
+        bookings.
+        """
+        salons = tables.salons.where(self.has_salon())
 
         def selected(name: str) -> DataFrame:
+            if name == "ad_reports":
+                self.refuse(*UNSPLIT_SPEND)
             rows = salons if name == "salons" else getattr(tables, name)
             if (self.salon or self.area) and name in _SALON_COLUMNS:
                 rows = _at(rows, _SALON_COLUMNS[name], salons)
@@ -47,6 +99,9 @@ class Selection:
         return Tables(selected)
 
 
+EVERYTHING = Selection()
+
+
 def _at(rows: DataFrame, code: str, salons: DataFrame) -> DataFrame:
     codes = salons.select(F.col("pos_code").alias(code))
     return join_dimension(rows, codes, code, "left_semi").select(*rows.columns)

@@ -26,6 +26,23 @@ WITH slots AS (
     SELECT * FROM sale_lines WHERE coalesce(sale_team, '') NOT IN ('eCZ', 'PRA')
 ), salon_lines AS (
     SELECT l.*, s.area FROM sale_lines l JOIN salons s ON s.pos_code = l.pos
+), glasses_traits AS (
+    -- Each pair of glasses under every attribute, with the business name of its value.
+    SELECT t.*, coalesce(label, value) AS label
+    FROM (
+        SELECT pos, day, month, client_id, price,
+            unnest(['index', 'offer', 'coat', 'power', 'construction']) AS attribute,
+            unnest([product_index, product_offer, product_coat, product_power,
+                product_construction]) AS value
+        FROM salon_lines WHERE is_glasses = 1
+    ) t LEFT JOIN (
+        VALUES ('index', '1.5', 'Basic'), ('index', '1.6', 'Slim'), ('index', '1.67', 'Ultra-Slim'),
+            ('index', '1.74', 'Invisible'), ('offer', 'Blue Block', 'Digital Protection'),
+            ('offer', 'Relax', 'Comfort Vision'), ('offer', 'Classic', 'Essential'),
+            ('power', 'Zero', 'Modowy'), ('power', 'Low', 'Lekka korekcja'),
+            ('power', 'Medium', 'Poważna korekcja'), ('construction', 'Sfera', 'Standard'),
+            ('construction', 'Asfera', 'Premium konstrukcja')
+    ) names(attribute, value, label) USING (attribute, value)
 ), activity AS (
     -- Bookings and sale lines at salons, with additive measures and the client's type.
     SELECT pos, area, day, month, client_id, order_number,

@@ -1,5 +1,7 @@
 """Joins from a fact table to the tables that describe its keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,21 @@ def join_dimension(
     return facts.join(F.broadcast(dimension) if fits else dimension, key, how)
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", additive: Sequence[str] = ()
+) -> DataFrame:
     """Join a table that grows with the facts but has few rows per key, such as customers.
 
     While ``lookup`` is under the session's broadcast threshold Spark broadcasts it, and skew is
-    harmless. Beyond that the join is salted, because one key may own much of ``facts``.
+    harmless. Beyond that, one key may own much of ``facts``. If the caller only goes on to sum
+    some ``additive`` columns, they are summed by the other columns first, which must then have few
+    values per key. Otherwise the join is salted, at the price of a pass to find the hot keys.
     """
     if _estimated_bytes(lookup) <= _broadcast_threshold(lookup):
         return facts.join(lookup, key, how)
+    if additive:
+        sums = [F.sum(name).alias(name) for name in additive]
+        return facts.groupBy(*facts.drop(*additive).columns).agg(*sums).join(lookup, key, how)
     return salted_join(facts, lookup, key, how)
 
 

@@ -33,13 +33,18 @@ def pairs_within(
 
 
 def _strips(baskets: DataFrame, strip_items: int) -> DataFrame:
-    """Every basket's ``items``; a long one again from each strip onwards, spread over the tasks."""
-    size = F.size("items")
+    """Every basket's ``items``; a long one again from each strip onwards.
+
+    A long basket is sent at most once per task, and its strips are cut where it arrives.
+    """
+    size, tasks = F.size("items"), shuffle_partitions(baskets.sparkSession)
+    first_round = F.least(size, F.lit(tasks * strip_items))
     tails = (
         baskets.where(size > strip_items)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(strip_items))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), first_round, F.lit(strip_items))))
+        .repartition(tasks, "basket", "start")
+        .withColumn("start", F.explode(F.sequence("start", size, F.lit(tasks * strip_items))))
         .withColumn("items", F.slice("items", "start", size))
-        .repartition(shuffle_partitions(baskets.sparkSession), "basket", "start")
     )
     return stack(baskets.where(size <= strip_items), tails).select("items")
 

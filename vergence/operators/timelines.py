@@ -1,17 +1,29 @@
-"""Neighbours and runs along each key's timeline, without sorting a timeline in one task.
+"""Neighbours and runs along each key's timeline, without sorting a long timeline in one task.
 
-A window partitioned by client would hand a walk-in id's whole history to one task. Here a
-timeline is cut into slices, such as days, that are sorted independently. Only the first and last
-row of each slice, its *ends*, meet in a window over the whole key, to stitch the slices together.
+A window partitioned by client would hand a walk-in id's whole history to one task. Here a hash
+picks a few rows of the table as cuts, which nearly all fall on such ids, whatever their dates. The
+slices between cuts are sorted independently and then stitched together from one summary row each.
+Every other timeline is a single slice, so all rows are shuffled once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.numbers import or_zero
+from vergence.session import shuffle_partitions
+
+# About as many cuts as this, at most, are broadcast. No slice needs to be shorter than the second.
+MAX_CUTS = 2_000
+MIN_SLICE_ROWS = 10_000
+
+
+def slice_rows_for(source: DataFrame) -> int:
+    """A slice length that spreads rows taken from ``source`` over the tasks, within the bounds."""
+    cuts = min(2 * shuffle_partitions(source.sparkSession), MAX_CUTS)
+    return max(source.count() // cuts, MIN_SLICE_ROWS)
 
 
 @dataclass(frozen=True)
@@ -19,14 +31,22 @@ class Timeline:
     """How rows form timelines.
 
     Attributes:
-        key: The column that says whose timeline a row is on.
+        key: The column that says whose timeline a row is on. Rows without one are dropped.
         order: The columns that order a timeline, without ties.
-        cut_by: A column whose equal values are adjacent in that order, such as the day.
+        slice_rows: One row in so many is a cut; see ``slice_rows_for``.
     """
 
     key: str
     order: Sequence[str]
-    cut_by: str
+    slice_rows: int
+
+    def with_slice(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, which rises along a timeline that is cut and is null in all others."""
+        moment = F.struct(*self.order)
+        picked = df.where(F.xxhash64(*df.columns) % self.slice_rows == 0)
+        cuts = picked.groupBy(self.key).agg(F.collect_list(moment).alias("_slice"))
+        passed = F.array_size(F.filter("_slice", lambda cut: cut <= moment))
+        return df.join(F.broadcast(cuts), self.key, "left").withColumn("_slice", passed)
 
     def annotate(
         self, df: DataFrame, next_of: Sequence[str], run_of: Column | None = None
@@ -36,49 +56,39 @@ class Timeline:
         With ``run_of``, also add ``run_position``: how many rows in succession, up to and
         including this one, meet that condition.
         """
-        in_slice = self._in_slice()
-        following = F.lead(F.struct(*next_of))
-        sliced = df.withColumns(
-            {"_place": F.row_number().over(in_slice), "_next": following.over(in_slice)}
+        in_slice = Window.partitionBy(self.key, "_slice").orderBy(*self.order)
+        is_break = F.lit(False) if run_of is None else ~run_of.eqNullSafe(True)
+        own, place = F.struct(*next_of), F.col("_place")
+        # Spark adds this filter to some uses of the rows. On all of them, they share one scan.
+        sliced = (
+            self.with_slice(df.where(F.col(self.key).isNotNull()))
+            .withColumn("_place", F.row_number().over(in_slice))
+            .withColumn("_next", F.lead(own).over(in_slice))
+            .withColumn("_break", F.max(F.when(is_break, place)).over(in_slice))
         )
-        if run_of is None:
-            return self._stitch(sliced, following).select(*df.columns, "next")
-
-        last_break = F.max(F.when(~run_of.eqNullSafe(True), F.col("_place"))).over(in_slice)
-        sliced = sliced.withColumn("_run", F.col("_place") - or_zero(last_break))
-        stitched = self._continue_runs(self._stitch(sliced, following))
-        return stitched.select(*df.columns, "next", "run_position")
 
-    def _stitch(self, sliced: DataFrame, following: Column) -> DataFrame:
-        """Give the last row of each slice the first row of the next slice as its ``next``."""
-        is_interior = (F.col("_place") > 1) & F.col("_next").isNotNull()
-        marked = sliced.withColumn("_interior", F.when(is_interior, F.struct(self.cut_by)))
-        return marked.withColumn("next", F.coalesce("_next", following.over(self._among_ends())))
-
-    def _continue_runs(self, df: DataFrame) -> DataFrame:
-        """Lengthen each run that opens a slice by the run that closed the slices before it.
-
-        A slice's last row knows the slice's length (``_place``) and its closing run (``_run``).
-        From those, each first row learns how many rows came before it and where the latest break
-        among them was; the difference is the run that it inherits. The rows of its slice share in
-        that for as long as they are unbroken.
-        """
-        is_last = F.col("_next").isNull()
-        earlier_ends = self._among_ends().rowsBetween(Window.unboundedPreceding, -1)
-        unbroken = F.col("_run") == F.col("_place")
-        rows_before = or_zero(F.sum(F.when(is_last, F.col("_place"))).over(earlier_ends))
-        break_at = F.when(is_last & ~unbroken, F.col("_before") + F.col("_place") - F.col("_run"))
-        inherited = F.col("_before") - or_zero(F.max(break_at).over(earlier_ends))
-        carried = F.when(unbroken, F.first("_inherited").over(self._in_slice())).otherwise(0)
-        return (
-            df.withColumn("_before", rows_before)
-            .withColumn("_inherited", inherited)
-            .withColumn("run_position", F.col("_run") + carried)
+        in_order = Window.partitionBy(self.key).orderBy("_slice")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        latest_break = or_zero(F.max(F.col("before") + F.col("last_break")).over(earlier))
+        seams = (
+            sliced.where(F.col("_slice").isNotNull())
+            .groupBy(self.key, "_slice")
+            .agg(
+                F.min_by(own, place).alias("first"),
+                F.max(place).alias("length"),
+                F.max("_break").alias("last_break"),
+            )
+            .withColumn("before", or_zero(F.sum("length").over(earlier)))
+            .select(
+                self.key,
+                "_slice",
+                F.lead("first").over(in_order).alias("_beyond"),
+                (F.col("before") - latest_break).alias("_inherited"),
+            )
         )
-
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(self.key, self.cut_by).orderBy(*self.order)
-
-    def _among_ends(self) -> WindowSpec:
-        """Ends share one partition per key; interior rows stay with their slice and idle along."""
-        return Window.partitionBy(self.key, "_interior").orderBy(*self.order)
+        added = [F.coalesce("_next", "_beyond").alias("next")]
+        if run_of is not None:
+            run = F.coalesce(place - F.col("_break"), place + or_zero("_inherited"))
+            added.append(run.alias("run_position"))
+        stitched = sliced.join(F.broadcast(seams), [self.key, "_slice"], "left")
+        return stitched.select(*df.columns, *added)

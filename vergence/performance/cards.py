@@ -5,55 +5,70 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vergence.bookings.capacity import salon_outlook
+from vergence.bookings.capacity import HORIZON_DAYS, salon_outlook
 from vergence.functions.numbers import growth, ratio
 from vergence.model import facts, searches
 from vergence.model.facts import BASKET_MEASURES, CONSTRUCTION_MEASURES
 from vergence.model.network import at_salons, per_market
-from vergence.model.periods import Period
+from vergence.model.periods import last_months, next_days
 from vergence.model.profiles import with_bookings_by_type
+from vergence.model.selection import EVERYTHING, Selection
 from vergence.sources.tables import Tables
 
 
-def city_cards(tables: Tables, period: Period, as_of: date) -> DataFrame:
-    """Each market's sales, bookings and brand searches in ``period``, and its coming fill rate.
+def city_cards(tables: Tables, as_of: date, selection: Selection = EVERYTHING) -> DataFrame:
+    """Each selected market's sales, bookings and brand searches, and its coming fill rate.
 
-    ``status`` is ``top`` for the highest revenue, and otherwise says whether revenue is
-    ``growing``, ``declining`` or ``flat`` against the same months a year earlier.
+    ``status`` is ``top`` if no market, selected or not, has more revenue than the card. Otherwise
+    it says whether revenue is ``growing``, ``declining`` or ``flat`` against the same months a year
+    earlier. The fill rate counts customers of every type, since they share one calendar.
     """
-    salons, year_earlier = tables.salons, period.year_earlier()
-    activity = at_salons(facts.activity(tables.visits, tables.order_lines, period), salons)
-    earlier_sales = at_salons(facts.sale_lines(tables.order_lines, year_earlier), salons)
-    earlier_clicks = searches.brand_clicks(tables.search_queries, salons, year_earlier)
-    bookings = ("bookings", "new_bookings", "returning_bookings")
-    compared = ("cents", "earlier_cents", "brand_clicks", "earlier_clicks")
-    product_measures = (*BASKET_MEASURES, *CONSTRUCTION_MEASURES)
+    period, ahead = selection.period(last_months(as_of)), next_days(as_of, HORIZON_DAYS)
+    of_type, year_earlier = selection.everywhere().of(tables), period.year_earlier()
+    salons = tables.salons.withColumn("chosen", facts.one_if(selection.has_salon()))
+    chosen = salons.where(selection.has_salon())
+
+    additive = ("bookings", "cents", *BASKET_MEASURES, *CONSTRUCTION_MEASURES)
+    activity = facts.activity(of_type.visits, of_type.order_lines, period)
+    own = at_salons(activity, salons, "chosen").select(
+        "area",
+        "client_id",
+        F.col("cents").alias("market_cents"),
+        *[(F.col(measure) * F.col("chosen")).alias(measure) for measure in additive],
+    )
+    earlier_sales = at_salons(facts.sale_lines(of_type.order_lines, year_earlier), chosen)
+    earlier_clicks = searches.brand_clicks(tables.search_queries, chosen, year_earlier)
+    by_type = ("new_bookings", "returning_bookings")
+    compared = ("market_cents", "earlier_cents", "brand_clicks", "earlier_clicks")
     markets = per_market(
         salons,
-        with_bookings_by_type(activity, tables.customer_profiles),
+        chosen,
+        with_bookings_by_type(own, tables.customer_profiles, ["market_cents", *additive]),
         earlier_sales.select("area", F.col("cents").alias("earlier_cents")),
-        searches.brand_clicks(tables.search_queries, salons, period),
+        searches.brand_clicks(tables.search_queries, chosen, period),
         earlier_clicks.select("area", F.col("brand_clicks").alias("earlier_clicks")),
-        salon_outlook(tables.visits, salons, as_of),
-        measures=[*bookings, *compared, *product_measures, "planned", "capacity"],
+        salon_outlook(facts.bookings(tables.visits, ahead), chosen, ahead),
+        measures=["chosen", *additive, *by_type, *compared, "planned", "capacity"],
     )
 
     cents, earlier = F.col("cents"), F.col("earlier_cents")
     status = (
-        F.when((cents > 0) & (cents == F.max(cents).over(Window.partitionBy())), "top")
+        F.when((cents > 0) & (cents >= F.max("market_cents").over(Window.partitionBy())), "top")
         .when(cents > earlier, "growing")
         .when(cents < earlier, "declining")
         .otherwise("flat")
     )
-    return markets.select(
+    cards = markets.withColumn("status", status).where(F.col("chosen") > 0)
+    return cards.select(
         "area",
         facts.revenue(),
         growth(cents, earlier).alias("revenue_yoy"),
-        *bookings,
+        "bookings",
+        *by_type,
         facts.aov().alias("aov"),
         facts.premium_share().alias("premium_share"),
         ratio("planned", "capacity").alias("fill_rate"),
         "brand_clicks",
         growth("brand_clicks", "earlier_clicks").alias("brand_yoy"),
-        status.alias("status"),
+        "status",
     )

@@ -7,39 +7,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.columns import and_overall, one_row_each
-from vergence.functions.numbers import from_cents, growth, ratio, total
+from vergence.functions.numbers import growth, ratio, total
 from vergence.model import codes, facts
 from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES, CONSTRUCTION_MEASURES
 from vergence.model.network import at_salons, by_pos, with_scopes
-from vergence.model.periods import REPORTING, Period
+from vergence.model.periods import GRAINS, REPORTING, Period
 from vergence.model.profiles import with_bookings_by_type
 from vergence.operators.distinct import countable_cells, distinct_count
-from vergence.operators.totals import add_up, with_grains
+from vergence.operators.totals import add_up, stack, with_grains
 
-GRAINS = ("year", "quarter", "month", "week", "day")
+RECENT_DAYS = 90
 
+_BOOKING_COUNTS = (*BOOKING_MEASURES, "new_bookings", "returning_bookings")
 
-def daily_activity(
-    visits: DataFrame,
-    order_lines: DataFrame,
-    profiles: DataFrame,
-    salons: DataFrame,
-    as_of: date,
-    days_back: int = 90,
+
+def salon_days(
+    visits: DataFrame, order_lines: DataFrame, profiles: DataFrame, salons: DataFrame, span: Period
 ) -> DataFrame:
-    """Bookings and sales per salon and day, from ``days_back`` before ``as_of`` into the future."""
-    recent = facts.activity(visits, order_lines, Period(as_of - timedelta(days=days_back)))
-    booking_counts = (*BOOKING_MEASURES, "new_bookings", "returning_bookings")
-    return (
-        with_bookings_by_type(at_salons(recent, salons), profiles)
-        .groupBy("pos", "day", "area")
-        .agg(
-            *[total(measure).alias(measure) for measure in booking_counts],
-            from_cents(total("cents")).alias("revenue"),
-            F.count_distinct("order_number").alias("orders"),
-            total("glasses").alias("glasses"),
-        )
+    """Every additive measure per salon and day, and the day's distinct ``orders``."""
+    day = ["pos", "day", "month"]
+    booked = facts.bookings(visits, span).select("client_id", *day, *BOOKING_MEASURES)
+    activity = stack(
+        with_bookings_by_type(booked, profiles, BOOKING_MEASURES),
+        facts.sale_lines(order_lines, span).select(*day, "order_number", *facts.SALE_MEASURES),
     )
+    sums = [total(measure).alias(measure) for measure in (*_BOOKING_COUNTS, *facts.SALE_MEASURES)]
+    orders = F.count_distinct("order_number").alias("orders")
+    return at_salons(activity.groupBy(*day).agg(*sums, orders), salons)
+
+
+def recent_days(as_of: date, days_back: int = RECENT_DAYS) -> Period:
+    """From ``days_back`` before ``as_of`` into the future."""
+    return Period(as_of - timedelta(days=days_back))
+
+
+def daily_activity(days: DataFrame) -> DataFrame:
+    """Bookings and sales as the dashboard shows them, from ``salon_days``."""
+    return days.select("pos", "day", "area", *_BOOKING_COUNTS, facts.revenue(), "orders", "glasses")
 
 
 def drill_down(
@@ -56,10 +60,10 @@ def drill_down(
     """
     measures = ["bookings", "done", "cents", *BASKET_MEASURES]
     activity = facts.activity(visits, order_lines, period)
-    salon_days = countable_cells(activity, "order_number", ["pos", "day"], measures)
+    cells = countable_cells(activity, "order_number", ["pos", "day"], measures)
     keys = ["grain", "period_start", "level", "scope"]
     return (
-        with_scopes(with_grains(at_salons(salon_days, salons), "day", grains))
+        with_scopes(with_grains(at_salons(cells, salons), "day", grains))
         .groupBy(*keys)
         .agg(*[F.sum(m).alias(m) for m in measures], distinct_count().alias("orders"))
         .select(
@@ -90,12 +94,14 @@ def kpi_summary(
         min(period.year_earlier().first for period in periods.values()),
         max(period.last for period in periods.values()),
     )
-    measures = ["cents", "bookings", "new_bookings", *BASKET_MEASURES, *CONSTRUCTION_MEASURES]
-    activity = at_salons(facts.activity(visits, order_lines, span), salons)
+    additive = ["cents", "bookings", *BASKET_MEASURES, *CONSTRUCTION_MEASURES]
+    measures = [*additive, "new_bookings"]
+    activity = facts.activity(visits, order_lines, span)
+    clients = activity.select("client_id", "pos", "month", *additive)
     each_type = F.explode(F.lit([codes.NEW, codes.RETURNING]))
     cells = add_up(
         by_pos(salons).select("*", span.each_month()).withColumn("customer_type", each_type),
-        with_bookings_by_type(activity, profiles),
+        with_bookings_by_type(at_salons(clients, salons), profiles, additive),
         by=["pos", "area", "month", "customer_type"],
         measures=measures,
     )

@@ -4,49 +4,55 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vergence.model.periods import DEFAULT_AS_OF, last_months, quick_periods, whole_months
-from vergence.model.selection import Selection
-from vergence.performance import cards, kpis, markets, salons
+from vergence.model import codes
+from vergence.model.periods import DEFAULT_AS_OF, REPORTING, last_months, quick_periods
+from vergence.model.selection import EVERYTHING, Selection
+from vergence.performance import cards, kpis, markets, salons, sections
 from vergence.sources.tables import open_tables
 
 
 def daily_activity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Bookings and sales per salon and day since 90 days ago."""
     tables = open_tables(spark, data_dir)
-    return kpis.daily_activity(
-        tables.visits, tables.order_lines, tables.customer_profiles, tables.salons, as_of
-    )
+    sources = tables.visits, tables.order_lines, tables.customer_profiles, tables.salons
+    return kpis.daily_activity(kpis.salon_days(*sources, kpis.recent_days(as_of)))
 
 
-def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_down(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Bookings and sales at every time grain and level of the network."""
-    tables = open_tables(spark, data_dir)
-    return kpis.drill_down(tables.visits, tables.order_lines, tables.salons)
+    tables, period = selection.of(open_tables(spark, data_dir)), selection.period(REPORTING)
+    cells = kpis.drill_down(tables.visits, tables.order_lines, tables.salons, period)
+    return selection.covered(cells)
+
+
+def series_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer types, product mix and advertising spend at every time grain and level."""
+    return sections.series_drill_down(open_tables(spark, data_dir))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Headline figures for every setting of the dashboard's filters."""
-    tables, periods = open_tables(spark, data_dir), quick_periods(as_of)
-    return kpis.kpi_summary(
-        tables.visits, tables.order_lines, tables.customer_profiles, tables.salons, periods
-    )
+def kpi_summary(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """Headline figures for every setting of the dashboard's filters that is left open."""
+    tables = selection.place().of(open_tables(spark, data_dir))
+    periods = quick_periods(as_of)
+    if selection.first_month or selection.last_month:
+        periods = {codes.CUSTOM: selection.period(last_months(as_of))}
+    sources = tables.visits, tables.order_lines, tables.customer_profiles, tables.salons
+    return selection.of_type(selection.covered(kpis.kpi_summary(*sources, periods)))
 
 
 def city_cards(
     spark: SparkSession,
     data_dir: str,
     as_of: date = DEFAULT_AS_OF,
-    first_month: date | None = None,
-    last_month: date | None = None,
-    area: str | None = None,
-    salon: str | None = None,
-    customer_type: str | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """A card of headline figures per market, by default for the last twelve months."""
-    tables = Selection(area, salon, customer_type).of(open_tables(spark, data_dir))
-    year = last_months(as_of)
-    period = whole_months(first_month or year.first, last_month or year.last)
-    return cards.city_cards(tables, period, as_of)
+    return cards.city_cards(open_tables(spark, data_dir), as_of, selection)
 
 
 def salon_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -67,6 +73,13 @@ def revenue_per_m2(spark: SparkSession, data_dir: str) -> DataFrame:
     return salons.revenue_per_m2(tables.visits, tables.order_lines, tables.salons)
 
 
+def market_floor_efficiency(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each market's revenue and bookings per square metre, beside its advertising spend."""
+    return salons.market_floor_efficiency(open_tables(spark, data_dir), last_months(as_of))
+
+
 def growth_potential(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each market's room to grow in volume and in basket value."""
     tables, year = open_tables(spark, data_dir), last_months(as_of)

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.functions.numbers import from_cents, ratio, total
-from vergence.model import facts
+from vergence.functions.numbers import from_cents, is_finite, ratio, total
+from vergence.model import ads, facts
 from vergence.model.facts import BASKET_MEASURES, BOOKING_MEASURES
-from vergence.model.network import at_salons, by_pos
+from vergence.model.network import at_salons, by_pos, open_in_month, per_market, salon_months
 from vergence.model.periods import REPORTING, Period, history, last_months
 from vergence.operators.totals import add_up, stack
+from vergence.sources.tables import Tables
 
 
 def salon_summary(
@@ -68,11 +69,12 @@ def revenue_per_m2(
     visits: DataFrame, order_lines: DataFrame, salons: DataFrame, period: Period = REPORTING
 ) -> DataFrame:
     """Monthly glasses revenue and bookings per square metre of sales floor, back rooms excluded."""
-    months = add_up(
-        facts.activity(visits, order_lines, period),
-        by=["pos", "month"],
-        measures=["bookings", "glasses_cents"],
-    )
+    return floor_productivity(facts.activity(visits, order_lines, period), salons)
+
+
+def floor_productivity(activity: DataFrame, salons: DataFrame) -> DataFrame:
+    """``revenue_per_m2`` from bookings and sales that may already be partly added up."""
+    months = add_up(activity, by=["pos", "month"], measures=["bookings", "glasses_cents"])
     return at_salons(months, salons, "m2_sala").select(
         F.col("pos").alias("pos_code"),
         "month",
@@ -81,3 +83,24 @@ def revenue_per_m2(
         ratio(from_cents("glasses_cents"), "m2_sala").alias("revenue_per_m2"),
         ratio("bookings", "m2_sala").alias("bookings_per_m2"),
     )
+
+
+def market_floor_efficiency(tables: Tables, period: Period) -> DataFrame:
+    """Each market's glasses revenue and bookings per square metre and month, and its spend.
+
+    Only the open months of salons with a known floor count, so that no other lifts the density.
+    """
+    salons, measures, floor = tables.salons, ["bookings", "glasses_cents"], F.col("m2_sala")
+    activity = facts.activity(tables.visits, tables.order_lines, period)
+    months = salon_months(salons, period, activity, measures)
+    measured = months.where(open_in_month() & is_finite(floor) & (floor > 0))
+    spend = ads.market_rows(tables.ad_reports, tables.places, salons, period)
+    return per_market(salons, measured, spend, measures=[*measures, "m2_sala", "cost"]).select(
+        "area",
+        floor.alias("m2_months"),
+        "bookings",
+        from_cents("glasses_cents").alias("glasses_revenue"),
+        ratio(from_cents("glasses_cents"), floor).alias("revenue_per_m2"),
+        ratio("bookings", floor).alias("bookings_per_m2"),
+        F.col("cost").cast("double").alias("spend"),
+    )

@@ -7,22 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.bookings.capacity import fill_rate
+from vergence.bookings.capacity import HORIZON_DAYS, fill_bands, salon_outlook
 from vergence.customers.demographics import age_city_matrix
 from vergence.functions.numbers import ratio
 from vergence.marketing.search import brand_barometer
+from vergence.marketing.spend import ad_spend_monthly
 from vergence.model import ads, codes, facts
 from vergence.model.facts import BASKET_MEASURES, CONSTRUCTION_MEASURES
-from vergence.model.network import at_salons, market_months, with_salon
-from vergence.model.periods import REPORTING, Period, history, last_months
-from vergence.model.profiles import with_bookings_by_type
+from vergence.model.network import market_months, with_salon
+from vergence.model.periods import ALL_TIME, REPORTING, Period, history, last_months, next_days
 from vergence.operators.joins import join_dimension
-from vergence.performance.kpis import daily_activity
-from vergence.performance.salons import revenue_per_m2
+from vergence.performance.kpis import daily_activity, recent_days, salon_days
+from vergence.performance.salons import floor_productivity
 from vergence.products.models import model_sales, top_models
 from vergence.session import checkpointed, run_together
 from vergence.sources.tables import Tables
-from vergence.storage.exports import export_delimited, export_json, nest
+from vergence.storage.exports import SEPARATORS, export_delimited, export_json, nest
+from vergence.storage.headers import headers_for
 from vergence.storage.inventory import log_row_counts
 from vergence.storage.warehouse import Warehouse
 
@@ -36,27 +37,15 @@ INPUTS = (
     "search_queries",
 )
 
-# The column titles of the downloadable model sales, in the dashboard's language.
-MODEL_SALES_HEADERS = {
-    "area": "Miasto",
-    "year": "Rok",
-    "product_name": "Model",
-    "units": "Ilość",
-    "revenue": "Przychód",
-}
-SEPARATORS = {"csv": ",", "tsv": "\t"}
-
-
-def monthly_series(tables: Tables, span: Period) -> DataFrame:
-    """Each market's main chart: bookings by customer type, sales and spend for every month."""
-    salons = tables.salons
-    activity = at_salons(facts.activity(tables.visits, tables.order_lines, span), salons)
+
+def monthly_series(days: DataFrame, tables: Tables, span: Period) -> DataFrame:
+    """Each market's main chart from its ``salon_days``: bookings, sales and spend by month."""
     bookings = ["bookings", "new_bookings", "returning_bookings"]
     return market_months(
-        salons,
+        tables.salons,
         span,
-        with_bookings_by_type(activity, tables.customer_profiles),
-        ads.market_rows(tables.ad_reports, tables.places, salons, span),
+        days.where(span.covers("day")),
+        ads.market_rows(tables.ad_reports, tables.places, tables.salons, span),
         measures=[*bookings, "cents", "cost", *BASKET_MEASURES, *CONSTRUCTION_MEASURES],
     ).select(
         "area",
@@ -78,9 +67,9 @@ def _filed_by_market(scoped: DataFrame, salons: DataFrame) -> DataFrame:
     return located.withColumn("area", F.coalesce("area", scope)).drop("pos")
 
 
-def _floor_productivity(tables: Tables) -> DataFrame:
-    per_m2 = revenue_per_m2(tables.visits, tables.order_lines, tables.salons)
-    return join_dimension(per_m2, tables.salons.select("pos_code", "area"), "pos_code")
+def _floor_productivity(days: DataFrame, salons: DataFrame) -> DataFrame:
+    per_m2 = floor_productivity(days, salons)
+    return join_dimension(per_m2, salons.select("pos_code", "area"), "pos_code")
 
 
 def _in_time_order(section: DataFrame) -> DataFrame:
@@ -90,18 +79,25 @@ def _in_time_order(section: DataFrame) -> DataFrame:
 
 
 def dashboard_sections(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each report that a market's document holds, with an ``area`` column."""
-    visits, lines = tables.visits, tables.order_lines
-    profiles, salons = tables.customer_profiles, tables.salons
+    """How to build each report that a market's document holds, with an ``area`` column.
+
+    All that can be added up from salon-days share one pass over the bookings and sale lines.
+    """
+    lines, profiles, salons = tables.order_lines, tables.customer_profiles, tables.salons
+    days = checkpointed(salon_days(tables.visits, lines, profiles, salons, ALL_TIME))
     year, is_market = last_months(as_of), F.col("area") != codes.TOTAL
+    ahead = next_days(as_of, HORIZON_DAYS)
+    outlook = salon_outlook(days.where(ahead.covers("day")), salons, ahead)
+    spend, by_salon = ad_spend_monthly(tables.ad_reports, tables.places), days.drop("area")
     return {
-        "monthly": lambda: monthly_series(tables, history(as_of)),
-        "daily_activity": lambda: daily_activity(visits, lines, profiles, salons, as_of),
+        "monthly": lambda: monthly_series(days, tables, history(as_of)),
+        "daily_activity": lambda: daily_activity(days.where(recent_days(as_of).covers("day"))),
         "age_city_matrix": lambda: age_city_matrix(lines, profiles, salons).where(is_market),
         "top_models": lambda: _filed_by_market(top_models(lines, salons, year), salons),
-        "fill_rate": lambda: _filed_by_market(fill_rate(visits, salons, as_of), salons),
-        "brand_barometer": lambda: brand_barometer(tables.search_queries, visits, salons),
-        "revenue_per_m2": lambda: _floor_productivity(tables),
+        "fill_rate": lambda: _filed_by_market(fill_bands(outlook), salons),
+        "brand_barometer": lambda: brand_barometer(tables.search_queries, by_salon, salons),
+        "revenue_per_m2": lambda: _floor_productivity(days.where(REPORTING.covers("day")), salons),
+        "ad_spend": lambda: join_dimension(spend, salons.select("area"), "area", "left_semi"),
     }
 
 
@@ -124,6 +120,6 @@ def export_model_sales(tables: Tables, warehouse: Warehouse) -> dict[str, DataFr
 
     def export(kind: str) -> DataFrame:
         output = warehouse.versions(f"model_sales_{kind}")
-        return export_delimited(section, output, MODEL_SALES_HEADERS, "area", SEPARATORS[kind])
+        return export_delimited(section, output, headers_for(section), "area", SEPARATORS[kind])
 
     return run_together(warehouse.spark, {kind: partial(export, kind) for kind in SEPARATORS})

@@ -4,25 +4,55 @@
 ``spark.checkpoint.dir``, which suits trials; the command line insists on a target.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vergence.model.periods import DEFAULT_AS_OF
-from vergence.plans import booking_report, city_dashboard, refresh
+from vergence.marts.extracts import LAST_YEAR
+from vergence.marts.marketing import MARKETING_TABLES, as_one_table
+from vergence.model import codes
+from vergence.model.periods import DEFAULT_AS_OF, REPORTING, history, whole_months, whole_years
+from vergence.model.selection import EVERYTHING, Selection
+from vergence.plans import booking_report, city_dashboard, filtered_dashboard, refresh
+from vergence.plans.dashboard_export import USUAL_SECTIONS, export_sections
 from vergence.plans.incremental_sales import IncrementalSales
+from vergence.plans.orders_audit import audit_orders
 from vergence.sources.orders_export import read_orders_export
 from vergence.sources.tables import open_tables
+from vergence.storage.inventory import log_row_counts
 from vergence.storage.warehouse import Warehouse
 
 
 def warehouse_refresh(
-    spark: SparkSession, data_dir: str, target: str | None = None, skip_raw: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    skip_raw: bool = False,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Rebuild the marts, extracts and salon dimension, and return this run's load log."""
     sources, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
-    return refresh.refresh(sources, warehouse, datetime.now(), skip_raw)
+    return refresh.refresh(sources, warehouse, datetime.now(), skip_raw, last_year)
+
+
+def marketing_warehouse_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Rebuild the seven marketing tables, and return them stacked as read back."""
+    sources, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
+    stored = refresh.store_tables(sources, warehouse, MARKETING_TABLES)
+    log_row_counts(stored)
+    return as_one_table(stored)
+
+
+def orders_export_audit(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Compare the orders export with the order lines, and store the orders that do not agree."""
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
+    return audit_orders(tables.phone_orders, tables.order_lines, history(as_of), warehouse)
 
 
 def warehouse_reconciliation(
@@ -43,6 +73,48 @@ def city_dashboard_build(
     return documents.select("area", F.inline("monthly"))
 
 
+def filtered_dashboard_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    year: int = 2024,
+    first_month: date = date(2024, 11, 1),
+    last_month: date = date(2025, 9, 1),
+) -> DataFrame:
+    """Store the sections of every place and customer type, for a year, all time and some months."""
+    periods = {
+        str(year): whole_years(year, year),
+        codes.ALL: REPORTING,
+        codes.CUSTOM: whole_months(first_month, last_month),
+    }
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
+    return filtered_dashboard.store_sections(tables, warehouse, periods)
+
+
+def selection_dashboard_build(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    target: str | None = None,
+    selection: Selection = EVERYTHING,
+    details: bool = False,
+) -> DataFrame:
+    """Store the sections of one selection, by default the network's last twelve months."""
+    tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
+    return filtered_dashboard.store_selection(tables, warehouse, selection, as_of, details)
+
+
+def dashboard_export(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    target: str | None = None,
+    sections: Sequence[str] = USUAL_SECTIONS,
+) -> DataFrame:
+    """Publish dashboard sections as CSV, TSV and JSON per market, and return their manifest."""
+    return export_sections(open_tables(spark, data_dir), Warehouse(spark, target), as_of, sections)
+
+
 def section_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each market's model sales as CSV and TSV, and return the rows of the CSV files."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vergence.functions.numbers import money
 from vergence.marts import catalog
 from vergence.marts.catalog import WAREHOUSE_TABLES, WarehouseTable
+from vergence.marts.extracts import LAST_YEAR
 from vergence.model import facts
 from vergence.model.periods import REPORTING
 from vergence.operators.totals import add_up
@@ -18,9 +19,11 @@ from vergence.session import run_together
 from vergence.sources.tables import Tables
 from vergence.storage.inventory import inventory, log_row_counts
 from vergence.storage.store import TableStore
+from vergence.storage.warehouse import Warehouse
 
 LOAD_LOG = "etl_log"
 PREVIEW_ROWS = 10
+SOURCES = ("order_lines", "visits", "customer_profiles", "footfall", "salons")
 RECONCILED_TABLES = (
     catalog.SALES_RAW,
     catalog.EVENTS_RAW,
@@ -44,13 +47,23 @@ class DryRun:
     previews: Mapping[str, DataFrame]
 
 
-def _selected(skip_raw: bool) -> list[WarehouseTable]:
-    return [table for table in WAREHOUSE_TABLES if not (skip_raw and table.is_raw)]
+def _selected(skip_raw: bool, last_year: int) -> list[WarehouseTable]:
+    tables = catalog.warehouse_tables(last_year)
+    return [table for table in tables if not (skip_raw and table.is_raw)]
 
 
-def dry_run(sources: Tables, skip_raw: bool = False) -> DryRun:
+def landed(sources: Tables, landing: Warehouse) -> Tables:
+    """Copy the refresh's sources into ``landing``, and return the copies.
+
+    A database in use is then read once, so the marts and extracts all see the same rows.
+    """
+    copies = {name: partial(landing.replace, name, getattr(sources, name)) for name in SOURCES}
+    return Tables(run_together(landing.spark, copies).__getitem__)
+
+
+def dry_run(sources: Tables, skip_raw: bool = False, last_year: int = LAST_YEAR) -> DryRun:
     """Compute every table without writing anything."""
-    rows = {table.name: table.rows(sources) for table in _selected(skip_raw)}
+    rows = {table.name: table.rows(sources) for table in _selected(skip_raw, last_year)}
     previews = {
         name: rows[name].orderBy(F.asc_nulls_last(code), "month").limit(PREVIEW_ROWS)
         for name, code in (("events_monthly", "pos"), ("sales_monthly", "sale_team"))
@@ -67,7 +80,11 @@ def store_tables(
 
 
 def refresh(
-    sources: Tables, store: TableStore, run_at: datetime, skip_raw: bool = False
+    sources: Tables,
+    store: TableStore,
+    run_at: datetime,
+    skip_raw: bool = False,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Rebuild the warehouse, append a row per table to the load log and return those rows.
 
@@ -75,7 +92,7 @@ def refresh(
     again. With ``skip_raw`` the row-level extracts stay as they are. The log describes what was
     read back from the store, not what was sent to it.
     """
-    entries = inventory(store_tables(sources, store, _selected(skip_raw)), _DATE_COLUMNS)
+    entries = inventory(store_tables(sources, store, _selected(skip_raw, last_year)), _DATE_COLUMNS)
     started = F.lit(run_at.isoformat(sep=" ")).cast("timestamp_ntz")
     return store.append(LOAD_LOG, entries.withColumn("run_at", started).coalesce(1))
 

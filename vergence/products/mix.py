@@ -1,5 +1,7 @@
 """What the glasses that are sold consist of."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ BUSINESS_LABELS = {
     },
     "coat": {},
     "power": {"Zero": "Modowy", "Low": "Lekka korekcja", "Medium": "Poważna korekcja"},
+    "construction": {codes.STANDARD: "Standard", codes.PREMIUM: "Premium konstrukcja"},
 }
+MIX_ATTRIBUTES = ("index", "offer", "coat", "power")
 
 # The parts of a ticket in waterfall order, each with the prefix of its SKUs.
 COMPONENT_SKUS = {"frame": "FRM", "lenses": "LNS", "coating": "COT"}
@@ -53,33 +57,31 @@ def premium_share(
     )
 
 
-def business_label() -> Column:
-    """The business name for the ``value`` of an ``attribute``; the value itself if it has none."""
-    translated = [
-        F.when(F.col("attribute") == attribute, look_up("value", labels))
-        for attribute, labels in BUSINESS_LABELS.items()
-        if labels
-    ]
-    return F.coalesce(*translated, "value")
+def label_of(attribute: str) -> Column:
+    """The business name for a line's value of an ``attribute``; the value itself if it has none."""
+    value, labels = F.col(f"product_{attribute}"), BUSINESS_LABELS[attribute]
+    return F.coalesce(look_up(value, labels), value) if labels else value
 
 
 def product_mix(
-    order_lines: DataFrame, profiles: DataFrame, salons: DataFrame, period: Period = REPORTING
+    order_lines: DataFrame,
+    profiles: DataFrame,
+    salons: DataFrame,
+    period: Period = REPORTING,
+    attributes: Sequence[str] = MIX_ATTRIBUTES,
 ) -> DataFrame:
-    """Shares of lens index, offer, coating and power per market and customer type."""
+    """Shares of each value of the lens ``attributes`` per market and customer type."""
+    measures, columns = ["lines", "cents"], [f"product_{name}" for name in attributes]
     lines = at_salons(facts.glasses_lines(order_lines, period), salons)
     each_attribute = one_row_each(
-        {"attribute": name, "value": F.col(f"product_{name}")} for name in BUSINESS_LABELS
+        {"attribute": name, "value": F.col(column), "label": label_of(name)}
+        for name, column in zip(attributes, columns)
     )
-    traits = with_customer_type(lines, profiles).select("*", each_attribute)
+    clients = lines.select("client_id", "area", *columns, *measures)
+    traits = with_customer_type(clients, profiles, measures).select("*", each_attribute)
     group = ["area", "customer_type", "attribute"]
-    return add_up(traits, by=[*group, "value"], measures=["lines", "cents"]).select(
-        *group,
-        "value",
-        business_label().alias("label"),
-        "lines",
-        facts.revenue(),
-        share("lines", *group).alias("share"),
+    return add_up(traits, by=[*group, "value", "label"], measures=measures).select(
+        *group, "value", "label", "lines", facts.revenue(), share("lines", *group).alias("share")
     )
 
 

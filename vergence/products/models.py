@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vergence.functions.columns import and_overall
 from vergence.functions.dates import value_before
 from vergence.functions.numbers import ratio
 from vergence.functions.text import has_text
@@ -34,12 +35,14 @@ def top_models(order_lines: DataFrame, salons: DataFrame, period: Period, k: int
         "priced", facts.one_if(F.col("cents").isNotNull())
     )
     scoped = with_scopes(add_up(lines, by=["area", "pos", "product_name"], measures=measures))
-    models = add_up(scoped, by=[*scope, "product_name"], measures=measures)
-    totals = scoped.groupBy(*scope).agg(
-        F.sum("units").alias("all_units"), F.sum("cents").alias("all_cents")
-    )
-    best = top_rows(models, k, [F.desc("units"), "product_name"], "model_rank", per=scope)
-    return best.join(totals, scope).select(
+    # The scope's total travels as a model without a name and is ranked first.
+    with_total = scoped.withColumn("product_name", and_overall("product_name"))
+    models = add_up(with_total, by=[*scope, "product_name"], measures=measures)
+    best = top_rows(models, k + 1, [F.desc("units"), "product_name"], "place", per=scope)
+    in_order = Window.partitionBy(*scope).orderBy("place")
+    totals = {f"all_{measure}": F.first(measure).over(in_order) for measure in ("units", "cents")}
+    ranked = best.withColumns({**totals, "model_rank": F.col("place") - 1})
+    return ranked.where(F.col("model_rank") > 0).select(
         *scope,
         "model_rank",
         "product_name",

@@ -1,10 +1,12 @@
 """The product reports, run over a folder of source tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vergence.model.periods import DEFAULT_AS_OF, history, last_months
+from vergence.model.periods import DEFAULT_AS_OF, REPORTING, history, last_months
+from vergence.model.selection import EVERYTHING, Selection
 from vergence.products import mix, models
 from vergence.sources.tables import open_tables
 
@@ -15,10 +17,16 @@ def premium_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.premium_share(tables.order_lines, tables.salons)
 
 
-def product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = EVERYTHING,
+    attributes: Sequence[str] = mix.MIX_ATTRIBUTES,
+) -> DataFrame:
     """The mix of lens options per market and customer type, in business terms."""
-    tables = open_tables(spark, data_dir)
-    return mix.product_mix(tables.order_lines, tables.customer_profiles, tables.salons)
+    tables, period = selection.of(open_tables(spark, data_dir)), selection.period(REPORTING)
+    sources = tables.order_lines, tables.customer_profiles, tables.salons
+    return mix.product_mix(*sources, period, attributes)
 
 
 def ticket_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +35,16 @@ def ticket_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.ticket_waterfall(tables.order_lines, tables.salons)
 
 
-def top_models(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The ten best-selling models of the last twelve months at every level."""
-    tables = open_tables(spark, data_dir)
-    return models.top_models(tables.order_lines, tables.salons, last_months(as_of))
+def top_models(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    selection: Selection = EVERYTHING,
+) -> DataFrame:
+    """The ten best-selling models at every level, by default of the last twelve months."""
+    tables = selection.of(open_tables(spark, data_dir))
+    period = selection.period(last_months(as_of))
+    return selection.covered(models.top_models(tables.order_lines, tables.salons, period))
 
 
 def model_velocity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

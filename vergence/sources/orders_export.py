@@ -34,9 +34,14 @@ MONTH_NAMES = (
 YES_OR_NO = {"Tak": True, "Nie": False}
 
 
-def read_orders_export(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the UTF-8 CSV files at ``path``. Columns go by position, not by title."""
-    return spark.read.schema(SOURCE_SCHEMAS["phone_orders"]).options(**READ_OPTIONS).csv(path)
+def read_orders_export(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """The rows of the UTF-8 CSV files at ``path``. Columns go by position, not by title.
+
+    ``splittable`` lets many tasks share one large file. It is for exports without line breaks
+    inside their cells.
+    """
+    reader = spark.read.schema(SOURCE_SCHEMAS["phone_orders"]).options(**READ_OPTIONS)
+    return reader.csv(path, multiLine=not splittable)
 
 
 def domestic_orders(phone_orders: DataFrame) -> DataFrame:

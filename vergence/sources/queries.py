@@ -40,10 +40,14 @@ def lens_sheet_load(
 
 
 def orders_file_load(
-    spark: SparkSession, data_dir: str, files: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files: str,
+    target: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Store the orders in the CSV ``files`` as a typed table with salon and date."""
-    orders = orders_export.read_orders_export(spark, files)
+    orders = orders_export.read_orders_export(spark, files, splittable)
     salons = open_tables(spark, data_dir).salons
     return orders_export.load_orders(orders, salons, Warehouse(spark, target))
 

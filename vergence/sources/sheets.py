@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vergence.functions.dates import YEAR_PATTERN, month_of, parse_date, parse_timestamp
-from vergence.functions.numbers import MONEY, growth, ratio
-from vergence.functions.text import is_none_of, matches, parse
+from vergence.functions.numbers import MONEY, growth, or_zero, ratio
+from vergence.functions.text import empty_to_null, is_none_of, matches, parse
 from vergence.model import codes
 from vergence.model.network import with_salon_by_label
 from vergence.operators.joins import join_lookup
+from vergence.session import checkpointed
 from vergence.sources.delimited import READ_OPTIONS
 from vergence.storage.store import TableStore
 
@@ -25,34 +26,50 @@ FOOTER_START = "Zastosowane filtry"
 
 BOOKING_FIELDS = ("registration_date", "exam_datetime", "source", "status_post", "pos", "client_id")
 
-# Enough for a sheet with a column for every month of ten years.
-MAX_COLUMNS = 128
-
 # A file's cells meet their totals in blocks of this many rows.
 _BLOCK_ROWS = 10_000
 
 
+def _most_cells(spark: SparkSession, path: str) -> int:
+    """An upper bound on the cells of any record in the CSV files at ``path``.
+
+    Read under a schema of one column, every longer record is handed over as raw text.
+    """
+    records = spark.read.options(**READ_OPTIONS).csv(
+        path, "cell string, record string", header=False, columnNameOfCorruptRecord="record"
+    )
+    commas = F.regexp_count(F.coalesce("record", "cell"), F.lit(","))
+    return (records.agg(F.max(commas)).first()[0] or 0) + 1
+
+
+def _without_line_end(cell: Column) -> Column:
+    """After a line feed in a quoted title, the reader leaves each row's CR in its last cell."""
+    return empty_to_null(F.rtrim(cell, F.lit("\r")))
+
+
 def read_sheet_files(spark: SparkSession, path: str, sheet: str) -> DataFrame:
-    """Sheets of one kind that were saved as CSV files, as raw rows.
+    """Sheets of one kind that were saved as CSV files, as raw rows of any width.
 
-    Each file is read by a single task from top to bottom, which is what numbers its rows.
+    A file is read from top to bottom, which is what numbers its rows. Blank cells at the end of a
+    row are left out.
     """
-    names = [f"cell_{index}" for index in range(MAX_COLUMNS + 1)]
+    names = [f"cell_{index}" for index in range(_most_cells(spark, path))]
     schema = ", ".join(f"{name} string" for name in names)
-    too_wide = F.raise_error(f"A sheet in {path} has more than {MAX_COLUMNS} columns")
-    cells = F.when(F.isnull(names[-1]), F.array(*names[:-1])).otherwise(too_wide)
-    rows = (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .csv(path, header=False)
+    filled = F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index + 1))
+    rows = checkpointed(
+        spark.read.options(**READ_OPTIONS)
+        .csv(path, schema, header=False)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.monotonically_increasing_id().alias("position"),
-            cells.alias("cells"),
+            F.transform(F.array(*names), _without_line_end).alias("cells"),
         )
+        .withColumn("cells", F.slice("cells", 1, or_zero(F.array_max(filled))))
     )
-    row_no = F.row_number().over(Window.partitionBy("file_name").orderBy("position")) - 1
-    return rows.select("file_name", F.lit(sheet).alias("sheet"), row_no.alias("row_no"), "cells")
+    starts = rows.groupBy("file_name").agg(F.min("position").alias("start"))
+    row_no = (F.col("position") - F.col("start")).cast("int").alias("row_no")
+    numbered = join_lookup(rows, starts, "file_name")
+    return numbered.select("file_name", F.lit(sheet).alias("sheet"), row_no, "cells")
 
 
 def data_rows(sheet_rows: DataFrame, sheet: str) -> DataFrame:

@@ -11,21 +11,25 @@ from vergence.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
 from vergence.storage.schema import nan_to_null
 from vergence.storage.versions import Versions
 
+SEPARATORS = {"csv": ",", "tsv": "\t"}
+
 
 def export_delimited(
     table: DataFrame, output: Versions, headers: Mapping[str, str], per: str, separator: str = ","
 ) -> DataFrame:
     """Publish ``table`` as UTF-8 text in a folder per value of ``per``; return it as read back.
 
-    ``headers`` names the columns to export, in order, with their display titles. Rebalancing
-    gives a small folder one file and lets several tasks share a large one.
+    ``headers`` names the columns to export, in order, with their display titles. If ``per`` is not
+    among them, the rows come back with their ``folder``. Rebalancing gives a small folder one file
+    and lets several tasks share a large one.
     """
-    titled = table.select(*[F.col(name).alias(title) for name, title in headers.items()])
-    filed = titled.withColumn("folder", folder_name(headers[per])).hint("rebalance", "folder")
+    titled = [F.col(name).alias(title) for name, title in headers.items()]
+    filed = table.select(*titled, folder_name(per).alias("folder")).hint("rebalance", "folder")
     dialect = {"sep": separator, "lineSep": "\n"}
     writer = filed.write.format("csv").options(**WRITE_OPTIONS, **dialect).partitionBy("folder")
-    reader = table.sparkSession.read.schema(titled.schema).options(**READ_OPTIONS, **dialect)
-    return reader.csv(output.publish(writer), enforceSchema=False).drop("folder").toDF(*headers)
+    reader = table.sparkSession.read.schema(filed.schema).options(**READ_OPTIONS, **dialect)
+    files = reader.csv(output.publish(writer), enforceSchema=False).toDF(*headers, "folder")
+    return files.drop("folder") if per in headers else files
 
 
 def nest(sections: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vergence.sources.schemas import SOURCE_SCHEMAS
+from vergence.storage.batched import REMOVED
 from vergence.storage.warehouse import Warehouse
 from vergence.streaming.tables import LiveTable
 
@@ -68,6 +69,12 @@ def start(live: LiveTable, warehouse: Warehouse, every: str | None = None) -> St
 
 
 def catch_up(live: LiveTable, warehouse: Warehouse) -> DataFrame:
-    """Process everything that has arrived since the last run, and return the stored table."""
+    """Process everything that has arrived since the last run, and return the stored table.
+
+    Before anything has arrived, the table is empty.
+    """
     start(live, warehouse).awaitTermination()
-    return live.stored_in(warehouse).read()
+    table = live.stored_in(warehouse)
+    if table.applied():
+        return table.read()
+    return warehouse.spark.createDataFrame([], live.changes.drop(REMOVED).schema)
