@@ -2,9 +2,24 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="session")
+def corpus_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample corpus, with some nulls in every column but the ids."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name in ("documents", "labels", "benchmark", "conversations", "embeddings"):
+        table = pq.read_table(f"{sample_dir}/{name}.parquet")
+        for place, field in enumerate(list(table.schema)[1:], 1):
+            kept = pa.array([None if row % 37 == place else row for row in range(len(table))])
+            table = table.set_column(place, field, table[place].take(kept))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)

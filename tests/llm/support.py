@@ -1,8 +1,11 @@
-"""Builders of small corpora."""
+"""Builders of small corpora, and plain versions of what the operators compute."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,14 @@ from pyspark.sql.types import StructType
 # Texts that trip up tokenizers: no words, odd white space, other scripts and astral characters.
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Żółć ÉTÉ   世界 😀 a\x00b", "x" * 300]
 
+# What personal data looks like, before it is checked for validity.
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
 
 def arrow_rows(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Tuples as an Arrow table under a schema in Spark's notation."""
@@ -43,3 +54,31 @@ def with_extras(df: DataFrame, *names: str) -> DataFrame:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would start with."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def run_corpus_sql(corpus_dir: str, sql: str) -> pa.Table:
+    """Run ``sql`` on DuckDB, with the tables of ``corpus_dir`` as views."""
+    with duckdb.connect() as connection:
+        for file in Path(corpus_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).to_view(file.stem)
+        return connection.sql(sql).to_arrow_table()
+
+
+def _is_valid(kind: str, match: str) -> bool:
+    digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
+    if kind == "ip":
+        return max(map(int, match.split("."))) <= 255
+    if kind == "card":
+        doubled = "".join(str(digit * (1 + at % 2)) for at, digit in enumerate(digits))
+        return 16 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def plain_rule_matches(text: str) -> list[tuple[str, int, int]]:
+    """The kind, start and end of every valid match of the ``PLAIN_PATTERNS``."""
+    return [
+        (kind, *match.span())
+        for kind, pattern in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if _is_valid(kind, match[0])
+    ]

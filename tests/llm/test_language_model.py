@@ -71,7 +71,8 @@ def test_shards_add_up_to_all_the_text_in_any_layout(spark, mixer, monkeypatch):
     jumbled = "".join(random.Random(3).sample(text, len(text)))
     rows = [*enumerate([text, text.upper(), jumbled, text * 7000, *ODD_TEXTS])]
     scored = model.score(with_extras(corpus(spark, rows), "score", "_fields"))
-    _, scores, bits_per_byte, extra = zip(*tuples(scored, "doc_id", "score", "bits_per_byte", "_fields"))
+    found = tuples(scored, "doc_id", "score", "bits_per_byte", "_fields")
+    _, scores, bits_per_byte, extra = zip(*found)
     assert scores[0] == scores[1] > scores[2] / 1.5 and scores[4] == scores[5] < 0
     assert scores[3] == pytest.approx(7000 * scores[0], rel=0.05)
     assert bits_per_byte[0] * (len(text) + 1) == pytest.approx(-scores[0] / math.log10(2))
@@ -81,7 +82,8 @@ def test_shards_add_up_to_all_the_text_in_any_layout(spark, mixer, monkeypatch):
 @pytest.mark.parametrize("common_words", [0, 40, COMMON_WORDS])
 def test_unigram_scores_match_brute_force(spark, common_words):
     training = [*texts_of(4, 10), *ODD_TEXTS, "ONE one"]
-    rows = [*enumerate([*training, *texts_of(5, 5), "never seen", "one " * 400_000]), (99, "a"), (99, "a")]
+    unseen = [*texts_of(5, 5), "never seen", "one " * 400_000]
+    rows = [*enumerate(training + unseen), (99, "a"), (99, "a")]
     counts = Counter(token for text in training for token in tokens_of(text))
     vocabulary = Vocabulary.of(corpus(spark, enumerate(training)))
     assert (vocabulary.n_tokens, vocabulary.n_distinct) == (counts.total(), len(counts))

@@ -31,8 +31,8 @@ def taken_by_pattern(planned):
 
 
 def test_the_excess_of_capped_targets_is_shared_again():
-    weights, caps = {"a": 5, "b": 2, "c": 1, "d": 1}, {"a": 30, "b": 330, "c": 900, "d": 900, "e": 9}
-    targets = capped_targets(Fraction(900), weights, caps)
+    caps = {"a": 30, "b": 330, "c": 900, "d": 900, "e": 9}
+    targets = capped_targets(Fraction(900), {"a": 5, "b": 2, "c": 1, "d": 1}, caps)
     assert targets == {"a": 30, "b": 330, "c": 270, "d": 270, "e": 0}
 
 

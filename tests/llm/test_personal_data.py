@@ -4,35 +4,18 @@ All addresses, numbers, handles and credentials here are made up.
 """
 
 import random
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, corpus, prose, table, with_extras
+from tests.llm.support import ODD_TEXTS, corpus, plain_rule_matches, prose, table, with_extras
 from tests.support import tuples
 from vergence.llm.identifiers import rule_matches
 from vergence.llm.personal_data import find_personal_data
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 FRAGMENTS = [*"a@._+-() \n07", "@b.c", "1.2.", "0255.", "256", "+48 ", "4111 1111-", "11111111"]
 
 
-def is_valid(kind, match):
-    digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
-    if kind == "ip":
-        return max(map(int, match.split("."))) <= 255
-    if kind == "card":
-        doubled = "".join(str(digit * (1 + at % 2)) for at, digit in enumerate(digits))
-        return 16 <= len(digits) <= 19 and sum(map(int, doubled)) % 10 == 0
-    return kind == "email" or 8 <= len(digits) <= 15
-
-
 def discovered(spark, texts, **options):
     found = find_personal_data(corpus(spark, enumerate(texts)), **options).collect()
     spans = [(texts[doc_id], span) for doc_id, spans in found for span in spans]
@@ -42,12 +25,7 @@ def discovered(spark, texts, **options):
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_rules_equal_their_plain_patterns(text):
-    assert list(rule_matches(text.encode())) == [
-        (kind, *match.span())
-        for kind, pattern in PLAIN_PATTERNS.items()
-        for match in re.finditer(pattern, text)
-        if is_valid(kind, match[0])
-    ]
+    assert list(rule_matches(text.encode())) == plain_rule_matches(text)
 
 
 def test_each_round_reaches_further_and_generic_contexts_teach_nothing(spark):
@@ -71,15 +49,16 @@ def test_known_values_are_seeds_but_copies_and_everyday_values_prove_nothing(spa
 
 
 def test_odd_rows_and_positions_in_code_points(spark):
-    mixed = '😀 é a@b.pl 1.2.3.4 4111 1111 1111 1111, +1 (555) 010-0199 token = "abc123xyz" 1.2.3.999'
+    mixed = "😀 é a@b.pl 1.2.3.4;4111 1111 1111 1111, +1 (555) 010-0199"
+    mixed += ' token = "abc123xyz" 1.2.3.999; 4111 1111 1111 1112'
     long = f"{'a' * 1_500_000} {'7' * 200_000} {'@' * 100_000} x@y.zz"
     rows = [(None, "1.1.1.1"), *enumerate(ODD_TEXTS), (7, mixed), (7, mixed), (8, long)]
     found = find_personal_data(with_extras(corpus(spark, rows), "row", "spans", "mentions"))
-    spans = [("email", 4, 10), ("ip", 11, 18), ("phone", 40, 57), ("identifier", 67, 76)]
+    ruled = [("email", 4, 10), ("ip", 11, 18), ("card", 19, 38), ("phone", 40, 57)]
     assert [(doc_id, [span[:3] for span in spans]) for doc_id, spans in tuples(found)] == [
         (None, [("ip", 0, 7)]),
         *((n, []) for n in range(6)),
-        *[(7, spans)] * 2,
+        *[(7, [*ruled, ("identifier", 67, 76)])] * 2,
         (8, [("email", len(long) - 6, len(long))]),
     ]
 

@@ -41,7 +41,8 @@ def test_the_template_and_its_mask(spark):
         (1, 3, 1, 0.9, "assistant", "Hello 😀"),
     ]
     text = "<|im_start|>user\nHi<\\|im_end|><|im_end|>\n<|im_start|>assistant\nHello 😀<|im_end|>\n"
-    assert tuples(format_reply_trees(table(spark, TREES, rows))) == [(1, 1, 3, 0.45, text, [(63, 70)])]
+    formatted = format_reply_trees(table(spark, TREES, rows))
+    assert tuples(formatted) == [(1, 1, 3, 0.45, text, [(63, 70)])]
 
 
 @pytest.mark.parametrize("branches, large_tree", [(3, 30), (1000, LARGE_TREE)])
@@ -74,8 +75,8 @@ def test_any_role_and_text_survive_the_round_trip(spark):
 
 
 def test_repeated_and_null_ids_in_a_log(spark):
-    rows = [(1, None, "user", "last"), (1, 9, "user", "b"), (1, 9, "user", "b"), (1, 9, "user", "a")]
-    rows += [(1, 2, "user", "first"), (None, 0, "user", "no id")]
+    rows = [(1, None, "user", "last"), (1, 9, "user", "b"), (1, 9, "user", "b")]
+    rows += [(1, 9, "user", "a"), (1, 2, "user", "first"), (None, 0, "user", "no id")]
     logs = with_extras(table(spark, LOGS, rows), "node", "score", "rank", "back")
     formatted = format_reply_trees(logs, reply_chains(logs))
     assert tuples(read_back(formatted), "conv_id", "turns.text") == [

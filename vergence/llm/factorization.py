@@ -57,7 +57,8 @@ class FactorizationMachine:
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scaled = self.factors[rows.features] * rows.values[:, None]
         totals = rows.row_sums(scaled)
-        own = self.weights[rows.features] * rows.values - 0.5 * np.einsum("ij,ij->i", scaled, scaled)
+        with_itself = np.einsum("ij,ij->i", scaled, scaled)
+        own = self.weights[rows.features] * rows.values - 0.5 * with_itself
         return self.bias + rows.row_sums(own) + 0.5 * (totals**2).sum(axis=1), scaled, totals
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:

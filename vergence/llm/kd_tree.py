@@ -81,7 +81,8 @@ class KDTree:
         """Halve the points at the median of their widest dimension, down to ``leaf_size``."""
         order, spans = _median_splits(points, max(leaf_size, 2))
         points, ids = points[order], ids[order]
-        boxes = [(points[a:b].min(axis=0), points[a:b].max(axis=0), ids[a:b].min()) for a, b in spans]
+        nodes = [slice(*span) for span in spans]
+        boxes = [(points[at].min(axis=0), points[at].max(axis=0), ids[at].min()) for at in nodes]
         return cls(points, ids, spans, *map(np.array, zip(*boxes)))
 
     def to_bytes(self) -> bytes:

@@ -66,7 +66,8 @@ def train_language_model(
     ``doc_id``, which helps to deal copies apart, are ignored. An empty table gives the model that
     takes 8 bits for any byte.
     """
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"))
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    texts = documents.select(draw, F.col("text").cast("string"))
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
     if not n_bytes:
         return LanguageModel(table_bits, ContextMixer(table_bits).state)

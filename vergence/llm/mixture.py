@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vergence.llm.flow import Pattern, Source, capped_targets, min_cost_flow
-from vergence.llm.tasks import spare_name
+from vergence.llm.tasks import let, spare_name
 from vergence.llm.words import NON_SPACE
 from vergence.session import checkpointed
 
@@ -59,7 +59,7 @@ class Mixture:
     rules: DataFrame
 
     def allocation(self) -> DataFrame:
-        """Per document: ``doc_id``, its ``sources`` and ``size``, ``copies`` and words ``taken``."""
+        """Per document: ``doc_id``, ``sources``, ``size``, ``copies`` and the words ``taken``."""
         copies = _copies(F.col("rule"), F.col("draw"))
         return self.sized.join(F.broadcast(self.rules), "sources").select(
             "doc_id",
@@ -87,7 +87,7 @@ def _in_range(sized: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _narrowed(sized: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The part of each range of draws in which its ``need`` is reached, and what is left of that."""
+    """The part of each range of draws in which its ``need`` is reached, and the need left."""
     n_parts = F.least(F.ceil(F.col("n_rows") / _POOL), F.lit(_FAN_OUT))
     ranges = ranges.withColumn("n_parts", n_parts).withColumn(
         "width", F.expr("(high - low + n_parts - 1) div n_parts")
@@ -112,27 +112,41 @@ def _narrowed(sized: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _first_fit(pool: Column, need: Column) -> Column:
-    """The draws of the documents that still fit in turn, and of one more if that comes closer."""
+    """Take each document in turn if it still fits, then one more if that comes closer to ``need``.
 
-    def state(left: Column, picked: Column, smallest: Column) -> Column:
-        return F.struct(left.alias("left"), picked.alias("picked"), smallest.alias("smallest"))
+    Gives the words by which that would ``miss``, the draws ``picked``, and the ``smallest``
+    document that did not fit.
+    """
 
-    def offer(so_far: Column, document: Column) -> Column:
-        left, picked, smallest = so_far["left"], so_far.picked, so_far.smallest
-        taken = state(left - document.size, F.array_append(picked, document.draw), smallest)
-        passed_over = F.struct(document.size.alias("size"), document.draw.alias("draw"))
-        return F.when(document.size <= left, taken).otherwise(
-            state(left, picked, F.least(smallest, passed_over))
-        )
+    def state(miss: Column, picked: Column, smallest: Column) -> Column:
+        return F.struct(miss.alias("miss"), picked.alias("picked"), smallest.alias("smallest"))
+
+    def with_one(so_far: Column, document: Column) -> Column:
+        picked = F.array_append(so_far.picked, document.draw)
+        return state(F.abs(so_far.miss - document.size), picked, so_far.smallest)
+
+    def offer(so_far: Column, drawn: Column) -> Column:
+        smallest = F.when(so_far.smallest.size <= drawn.size, so_far.smallest).otherwise(drawn)
+        passed_over = state(so_far.miss, so_far.picked, smallest)
+        return F.when(drawn.size > so_far.miss, passed_over).otherwise(with_one(so_far, drawn))
 
     def finish(end: Column) -> Column:
-        closer = end.smallest.size < 2 * end["left"]
-        return F.when(closer, F.array_append(end.picked, end.smallest.draw)).otherwise(end.picked)
+        return F.when(end.smallest.size < 2 * end.miss, with_one(end, end.smallest)).otherwise(end)
 
-    nothing = F.lit(None).cast("struct<size: long, draw: long>")
+    nothing = F.lit(None).cast("struct<draw: long, size: long>")
     return F.aggregate(pool, state(need, F.array().cast("array<long>"), nothing), offer, finish)
 
 
+def _closest_fit(pool: Column, need: Column) -> Column:
+    """The draws of a first fit or, if that is closer, of one that starts with what did not fit."""
+
+    def retry(first: Column) -> Column:
+        second = _first_fit(F.array_union(F.array_compact(F.array(first.smallest)), pool), need)
+        return F.least(first, second).picked
+
+    return let(_first_fit(pool, need), retry)
+
+
 def _rules(sized: DataFrame, shares: DataFrame, most_rows: int) -> DataFrame:
     """Per pattern: its ``epochs``, and one more for the draws below ``low`` or in ``picked``."""
     ranges = shares.where(F.col("need") > 0).select(
@@ -147,14 +161,15 @@ def _rules(sized: DataFrame, shares: DataFrame, most_rows: int) -> DataFrame:
         .groupBy("sources", "low", "need", "draw")
         .agg(F.sum("size").alias("size"))
         .groupBy("sources", "low", "need")
-        .agg(_first_fit(pool, F.col("need")).alias("picked"))
+        .agg(_closest_fit(pool, F.col("need")).alias("picked"))
     )
     rule = F.struct(
         "epochs",
         F.coalesce("low", F.lit(0)).alias("low"),
         F.coalesce("picked", F.array()).alias("picked"),
     )
-    return checkpointed(shares.join(chosen, "sources", "left").select("sources", rule.alias("rule")))
+    rules = shares.join(chosen, "sources", "left").select("sources", rule.alias("rule"))
+    return checkpointed(rules)
 
 
 def _by_name(source: Source) -> tuple[bool, str]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vergence.llm.arrays import owners_of, ranges
+from vergence.llm.arrays import flat_lists, owners_of, ranges
 from vergence.llm.kd_tree import METRICS, KDTree, Leaders
 from vergence.session import checkpointed
 
@@ -34,9 +34,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    lists = vectors.combine_chunks()
-    lengths, matrix = np.diff(lists.offsets.to_numpy()), np.zeros((len(lists), width))
-    matrix[owners_of(lengths), ranges(0, lengths)] = lists.flatten().to_numpy()
+    values, lengths = flat_lists(vectors.combine_chunks())
+    matrix = np.zeros((len(lengths), width))
+    matrix[owners_of(lengths), ranges(0, lengths)] = values
     return matrix
 
 
@@ -50,8 +50,8 @@ def _each(n_parts: int, name: str) -> Column:
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(best_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def top_k_neighbours(

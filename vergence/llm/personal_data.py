@@ -61,7 +61,8 @@ def _mentions(texts: pa.Array) -> pa.Array:
     origins = text_bounds[owners]
     starts, ends = starts + origins, ends + origins
     words = split_words(texts, ALPHANUMERIC)
-    before, after = np.searchsorted(words.ends, starts, "right"), np.searchsorted(words.starts, ends)
+    before = np.searchsorted(words.ends, starts, "right")
+    after = np.searchsorted(words.starts, ends)
     continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
     def code_points(at: np.ndarray) -> np.ndarray:

@@ -74,7 +74,7 @@ def format_and_audit(conversations: DataFrame) -> DataFrame:
             "learned": F.array_join(masked_texts(formatted, F.col("loss_spans")), ""),
         }
     )
-    spelled_out = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    spelled_out = F.transform("turns", lambda t: F.format_string("%s\n%s\n", t.role, t.text))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -35,7 +35,7 @@ def reply_chains(turns: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each node's ``depth`` and ``total`` score up to its root, and its jumps of 1, 2, 4... steps."""
+    """Each rooted node's ``depth`` and ``total`` score, and the jumps of 1, 2, 4... steps."""
     jumps, n_before = [], None
     while True:
         climbing, arrived = nodes.dropna(subset="above"), nodes.where(F.col("above").isNull())

@@ -1,7 +1,6 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
-import os
 import struct
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from vergence.llm.arrays import cut_bytes, flat_bytes
-from vergence.llm.words import hash_spans
+from vergence.llm.words import hash_texts
 
 # What a worker spends on remembering the ids of the words it has seen.
 MEMORY_BYTES = 64 << 20
@@ -79,8 +78,7 @@ class Encoder:
         if self._known is None or self._known.nbytes > MEMORY_BYTES:
             self._known = self._tokenize(pa.array([b""], pa.large_binary()))
             self._row_of_slot = np.zeros(_MEMORY_SLOTS, np.int32)
-        data, bounds = flat_bytes(pieces)
-        slots = hash_spans(data, bounds[:-1], bounds[1:]) % np.uint64(_MEMORY_SLOTS)
+        slots = hash_texts(pieces) % np.uint64(_MEMORY_SLOTS)
         rows = self._row_of_slot[slots]
         differs = pc.not_equal(self._known["piece"].take(rows), pieces)
         new = np.flatnonzero(differs.to_numpy(zero_copy_only=False))

@@ -90,7 +90,7 @@ class ToxicityModel:
         return scored.where(F.col(score) < threshold).drop(score)
 
 
-def _training_texts(documents: DataFrame, labels: DataFrame, max_texts: int, seed: int) -> DataFrame:
+def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, seed: int) -> DataFrame:
     """Distinct labelled texts, up to half of ``max_texts`` from each class."""
     texts = documents.select("doc_id", F.col("text").cast("string"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
@@ -161,7 +161,7 @@ def train_toxicity(
     commoner label; a tie is toxic. With one class only, all texts get one score, and with no
     labels at all that is 0.5. Other columns are ignored.
     """
-    training = _training_texts(documents, labels, max_texts, seed)
+    training = _sample(documents, labels, max_texts, seed)
     terms, priors = _choose_terms(training)
 
     def reduce(texts: pa.Array) -> pa.Array:

@@ -95,8 +95,8 @@ class Vocabulary:
             )
 
         row, partial, rest = (spare_name(documents, name) for name in ("_row", "_partial", "_rest"))
-        looked_up = {row: F.monotonically_increasing_id(), partial: per_text(look_up, _PARTIAL_SCORE)}
-        rows = checkpointed(documents.withColumns(looked_up).drop("text"))
+        looked_up = documents.withColumn(partial, per_text(look_up, _PARTIAL_SCORE)).drop("text")
+        rows = checkpointed(looked_up.withColumn(row, F.monotonically_increasing_id()))
         rare = rows.select(F.col(row).alias("row"), F.explode(F.col(partial).rare).alias("token"))
         gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain")
         joined = (
@@ -105,7 +105,7 @@ class Vocabulary:
             .agg(F.struct(F.count("*").alias("n_known"), gain).alias(rest))
         )
         n_known, gain = (
-            F.col(partial)[field] + F.zeroifnull(F.col(rest)[field]) for field in ("n_known", "gain")
+            F.col(partial)[name] + F.zeroifnull(F.col(rest)[name]) for name in ("n_known", "gain")
         )
         unknown = float(np.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + 1))))
         n_tokens = F.col(partial).n_tokens
