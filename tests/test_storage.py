@@ -56,6 +56,16 @@ def test_a_table_is_replaced_wholly_or_not_at_all(spark, store):
     assert store.replace("numbers", spark.range(0)).isEmpty()
 
 
+def test_only_the_versions_from_a_number_on_are_listed(warehouse):
+    versions, numbers = warehouse.versions("log"), [0, 8, 9, 10, 19, 20, 99, 100, 1_234_567]
+    for number in numbers:
+        folder = Path(versions.path) / f"version={number:010d}-attempt"
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    for first in (0, 9, 10, 11, 99, 101, 2_000_000):
+        assert list(versions.finished(first)) == [number for number in numbers if number >= first]
+
+
 def test_a_missing_table_is_named(spark, store):
     store.replace("salesxraw", spark.range(1))
     with pytest.raises(MissingTableError, match="sales_raw"):

@@ -37,10 +37,10 @@ class BatchedTable(ABC):
 
     def awaits(self, number: int) -> bool:
         """False if batch ``number`` is applied already; an error if it has been overtaken."""
-        applied = self.applied()
+        applied = list(self._batches.finished(number))
         if number in applied:
             return False
-        if applied and number < applied[-1]:
+        if applied:
             raise ValueError(f"Batch {number} cannot follow batch {applied[-1]} in {self.path}")
         return True
 
@@ -66,7 +66,7 @@ class BatchedTable(ABC):
         return self._combine(snapshot, self._batches.read(newer)) if newer else snapshot
 
     def _batches_after(self, snapshot: int) -> list[int]:
-        return [number for number in self.applied() if number > snapshot]
+        return list(self._batches.finished(snapshot + 1))
 
     def _values(self, rows: DataFrame) -> list[str]:
         return rows.drop(VERSION_COLUMN, *self._keys).columns

@@ -7,7 +7,7 @@ is renamed or deleted, so this holds on object stores too.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,10 +25,13 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def finished(self) -> dict[int, str]:
-        """The folder of each finished version, by ascending number."""
+    def finished(self, first: int = 0) -> dict[int, str]:
+        """The folder of each finished version from number ``first`` on, ascending.
+
+        Older folders are not looked into, so a long history costs next to nothing.
+        """
         markers = self.spark._jvm.org.apache.hadoop.fs.Path(
-            f"{self.path}/{VERSION_COLUMN}=*/_SUCCESS"
+            f"{self.path}/{VERSION_COLUMN}={_numbers_from(first)}*/_SUCCESS"
         )
         file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         names = sorted(
@@ -36,9 +39,9 @@ class Versions:
         )
         return {_number_of(name): f"{self.path}/{name}" for name in names}
 
-    def require(self) -> dict[int, str]:
-        """``finished``, but fail clearly if there is no version at all."""
-        finished = self.finished()
+    def require(self, first: int = 0) -> dict[int, str]:
+        """``finished``, but fail clearly if there is no such version."""
+        finished = self.finished(first)
         if not finished:
             raise MissingTableError(f"No run has finished writing {self.path}")
         return finished
@@ -48,12 +51,12 @@ class Versions:
         finished = self.require()
         return finished[max(finished)]
 
-    def read(self, numbers: Iterable[int] | None = None, schema: str | None = None) -> DataFrame:
+    def read(self, numbers: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
         """The Parquet rows of the given versions, by default of all.
 
         They come with a ``version`` column that sorts like the numbers.
         """
-        finished = self.require()
+        finished = self.require(min(numbers or [0]))
         reader = self.spark.read.option("basePath", self.path)
         folders = [finished[number] for number in (finished if numbers is None else numbers)]
         return (reader.schema(schema) if schema else reader).parquet(*folders)
@@ -63,7 +66,7 @@ class Versions:
 
         A number that is already finished is not written again, which makes replays harmless.
         """
-        finished = self.finished()
+        finished = self.finished(number or 0)
         if number is None:
             number = max(finished, default=0) + 1
         if number in finished:
@@ -73,5 +76,12 @@ class Versions:
         return folder
 
 
+def _numbers_from(first: int) -> str:
+    """A glob for the folder numbers from ``first`` on: itself, or higher in some digit."""
+    digits = f"{first:010d}"
+    higher = [f"{digits[:at]}[{int(d) + 1}-9]" for at, d in enumerate(digits) if d != "9"]
+    return "{" + ",".join([digits, *higher]) + "}"
+
+
 def _number_of(folder_name: str) -> int:
     return int(folder_name.removeprefix(f"{VERSION_COLUMN}=").partition("-")[0])
