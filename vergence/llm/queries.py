@@ -85,6 +85,11 @@ def format_and_audit(conversations: DataFrame) -> DataFrame:
     )
 
 
+def chat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and loss mask, read back from its formatted text."""
+    return format_and_audit(read_table(spark, data_dir, "conversations"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from the benchmark, and from which items."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
