@@ -28,7 +28,7 @@ def test_the_rules_equal_their_plain_patterns(text):
     assert list(rule_matches(text.encode())) == plain_rule_matches(text)
 
 
-def test_each_round_reaches_further_and_generic_contexts_teach_nothing(spark):
+def test_each_iteration_reaches_further_and_generic_contexts_teach_nothing(spark):
     rng = random.Random(1)
     phrases = [f"ping me user{n}@mail.example" for n in range(12)]
     phrases += [f"{context} ghost_{n}" for n in range(6) for context in ("ping me", "gamer tag")]
@@ -36,7 +36,7 @@ def test_each_round_reaches_further_and_generic_contexts_teach_nothing(spark):
     phrases += [*(f"of the 10.0.0.{n}" for n in range(9)), "of the ISO9001", *["of the"] * 60]
     texts = [f"żółć {prose(rng, 9)} {phrase} {prose(rng, 9)}" for phrase in phrases]
     handles = {f"ghost_{n}" for n in range(6)}
-    assert discovered(spark, texts, rounds=1) == handles
+    assert discovered(spark, texts, iterations=1) == handles
     assert discovered(spark, texts) == handles | {"601 234 567"}
 
 

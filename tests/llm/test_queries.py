@@ -13,6 +13,7 @@ from tests.llm.support import plain_rule_matches, run_corpus_sql
 from tests.support import assert_same_rows
 from vergence.definitions import sql_beside
 from vergence.llm import queries
+from vergence.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +88,10 @@ def test_only_repeated_lines_are_removed(spark, corpus_dir, documents):
     after = Counter(line for row, _ in cleaned for line in (row.text or "").split("\n"))
     assert after.keys() == before.keys() and after.total() < 0.95 * before.total()
     assert all(count == 1 for line, count in after.items() if len(line.split()) > 50)
+
+
+def test_the_command_line_stores_a_result(spark, corpus_dir, tmp_path):
+    main(["chat_audit", corpus_dir, str(tmp_path / "audit")])
+    turns = pq.read_table(Path(corpus_dir) / "conversations.parquet")["conv_id"].to_pylist()
+    audit = pq.read_table(tmp_path / "audit").to_pylist()
+    assert {row["conv_id"]: row["n_turns"] for row in audit} == Counter(turns)

@@ -23,7 +23,7 @@ from vergence.llm.words import ALPHANUMERIC, hash_phrases, hash_spans, hash_text
 from vergence.session import checkpointed
 
 DISCOVERED = "identifier"
-ROUNDS = 3
+ITERATIONS = 3
 MIN_CONFIDENCE = 0.5
 
 # A pattern counts once it has this many trusted values and this mean confidence over all of them.
@@ -143,10 +143,12 @@ def _pattern_graph(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
-def _bootstrap(graph: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
+def _bootstrap(
+    graph: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
+) -> DataFrame:
     """Each trusted ``value`` with its ``confidence``. No value ever loses any."""
     trusted = checkpointed(seeds.distinct().withColumn("confidence", F.lit(1.0)))
-    for _ in range(rounds):
+    for _ in range(iterations):
         reliable = (
             join_spread(graph, trusted, "value", "left")
             .groupBy("pattern")
@@ -176,7 +178,7 @@ def _span(mention: Column, confidence: Column) -> Column:
 def find_personal_data(
     documents: DataFrame,
     known: DataFrame | None = None,
-    rounds: int = ROUNDS,
+    iterations: int = ITERATIONS,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``confidence``.
@@ -184,7 +186,7 @@ def find_personal_data(
     Positions are code points, end exclusive. Spans are ordered by kind and start: first all that
     the rules find (email, ip, card, phone), then those of the kind ``identifier``, which overlap no
     other. The latter are declared credentials, the values in the column ``text`` of ``known``, and
-    what ``rounds`` of bootstrapping add, at ``min_confidence`` or more, wherever they occur.
+    what ``iterations`` of bootstrapping add, at ``min_confidence`` or more, wherever they occur.
 
     A null or empty text has no spans, and long ones are searched whole. Every row gets a row;
     repeats of a value give a pattern no more support. Other columns are ignored, and an empty table
@@ -204,7 +206,7 @@ def find_personal_data(
         hashed = per_text(lambda t: pa.array(hash_texts(pc.ascii_lower(t)).view(np.int64)), "long")
         seeds = seeds.union(known.select(hashed))
     graph = _pattern_graph(documents.select(F.col("text").cast("string")), mentions)
-    trusted = _bootstrap(graph, seeds, rounds, min_confidence)
+    trusted = _bootstrap(graph, seeds, iterations, min_confidence)
 
     discovered = F.sort_array(F.collect_list(_span(F.col("mention"), F.col("confidence"))))
     added = (

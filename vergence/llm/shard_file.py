@@ -25,8 +25,8 @@ _FOOTER_BYTES = struct.calcsize(_FOOTER)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a location, as Spark would spell it."""
-    if uri.startswith("file:") or "://" not in uri:
+    """The file system and path behind a location with a scheme, as Spark spells it."""
+    if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 

@@ -32,6 +32,12 @@ _MANIFEST = "id_range long, part long, file string, n_documents long, n_tokens l
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, shard string"
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark resolves it, so that no task takes a bare path for its own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def write_token_shards(
     documents: DataFrame,
     folder: str,
@@ -51,6 +57,7 @@ def write_token_shards(
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
+    folder = _qualified(documents.sparkSession, folder)
     encoder = broadcast_model(documents.sparkSession, Encoder(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,6 +120,7 @@ def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -
     ids as little-endian unsigned 32-bit integers. ``shard`` locates its file. ``with_ids=False``
     leaves the ids out.
     """
+    folder = _qualified(spark, folder)
 
     def documents_of(shard: ShardReader, file: str, start: int) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(opens_run(shard.bounds[:-1] // _DECODED_AT_ONCE))

@@ -94,7 +94,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, seed: int)
     """Distinct labelled texts, up to half of ``max_texts`` from each class."""
     texts = documents.select("doc_id", F.col("text").cast("string"))
     texts = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+    known = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
     labelled = (
         join_spread(texts.drop("text"), known, "doc_id")
