@@ -6,6 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from vergence.llm import tasks
+
 
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
@@ -23,3 +25,9 @@ def corpus_dir(sample_dir, tmp_path_factory) -> str:
             table = table.set_column(place, field, table[place].take(kept))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture
+def few_broadcasts(no_auto_broadcast, monkeypatch) -> None:
+    """Join as on a large corpus, where little is small enough to be broadcast."""
+    monkeypatch.setattr(tasks, "BROADCAST_ROWS", 1)

@@ -46,7 +46,7 @@ def test_the_template_and_its_mask(spark):
 
 
 @pytest.mark.parametrize("branches, large_tree", [(3, 30), (1000, LARGE_TREE)])
-def test_paths_match_brute_force(spark, no_auto_broadcast, branches, large_tree):
+def test_paths_match_brute_force(spark, few_broadcasts, branches, large_tree):
     rng, rows = random.Random(branches), []
     for conv_id, (n_messages, reach) in enumerate([(1, 1), (20, 1), (25, 25), (60, 4), (90, 90)]):
         ids = rng.sample(range(1000), n_messages)

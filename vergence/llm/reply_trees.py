@@ -1,15 +1,17 @@
 """From trees of replies to formatted conversations, in built-in Spark functions alone.
 
 Self-joins double the distance that every message looks up its tree, so a depth of d takes log d
-rounds, and the same jumps taken in reverse list the messages of each chosen path. These rounds
+joins, and the same jumps taken in reverse list the messages of each chosen path. These joins
 carry no text and never group by tree. Texts are shuffled once, to be put together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vergence.functions.columns import one_row_each
 from vergence.llm.chat_template import TURN_END, escape, turn_header
 from vergence.llm.tasks import broadcast_if_few, join_spread
+from vergence.operators.totals import stack
 from vergence.session import checkpointed, shuffle_partitions
 
 # A tree with more messages sheds the branches that were not chosen before it is put together.
@@ -34,25 +36,49 @@ def reply_chains(turns: DataFrame) -> DataFrame:
     )
 
 
+def _nodes(replies: DataFrame) -> DataFrame:
+    """A row per message with the node ``above`` it. A missing parent is a root of depth 0."""
+    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
+    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0))
+    itself = {"node": _node("message_id"), "above": parent, "depth": 1, "total": score}
+    as_parent = {"node": parent, "above": None, "depth": 0, "total": None}
+    return (
+        replies.select(one_row_each([itself, as_parent]))
+        .dropna(subset="node")
+        .groupBy("node")
+        .agg(
+            (F.min("depth") == 1).alias("is_leaf"),
+            F.min("above").alias("above"),
+            F.max("depth").cast("long").alias("depth"),
+            F.zeroifnull(F.max("total")).alias("total"),
+        )
+    )
+
+
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each rooted node's ``depth`` and ``total`` score, and the jumps of 1, 2, 4... steps."""
-    jumps, n_before = [], None
+    has_arrived, rooted, jumps, n_before = F.col("above").isNull(), [], [], None
     while True:
-        climbing, arrived = nodes.dropna(subset="above"), nodes.where(F.col("above").isNull())
+        nodes = checkpointed(nodes)
+        rooted.append(nodes.where(has_arrived))
+        climbing = nodes.where(~has_arrived)
         n_climbing = climbing.count()
-        # While any node has a root to reach, one arrives in every round. The rest are in cycles.
+        # While any node has a root to reach, one arrives with every jump. The rest are in cycles.
         if n_climbing in (0, n_before):
-            return arrived, jumps
-        jumps.append(climbing.select("node", "above"))
-        ancestors = nodes.select(F.col("node").alias("above"), F.struct("*").alias("ancestor"))
-        raised = join_spread(climbing, ancestors, "above", "left").select(
+            return stack(*rooted), jumps
+        jumps.append(broadcast_if_few(climbing.select("node", "above"), n_climbing))
+        ancestors = (
+            stack(*rooted, climbing)
+            .coalesce(shuffle_partitions(nodes.sparkSession))
+            .select(F.col("node").alias("above"), F.struct("above", "depth", "total").alias("top"))
+        )
+        nodes = join_spread(broadcast_if_few(climbing, n_climbing), ancestors, "above").select(
             "node",
-            "ancestor.above",
-            F.col("depth") + F.zeroifnull("ancestor.depth"),
-            F.col("total") + F.zeroifnull("ancestor.total"),
+            "is_leaf",
+            "top.above",
+            *[(F.col(name) + F.col("top")[name]).alias(name) for name in ("depth", "total")],
         )
-        n_tasks = shuffle_partitions(nodes.sparkSession)
-        nodes, n_before = checkpointed(arrived.union(raised).coalesce(n_tasks)), n_climbing
+        n_before = n_climbing
 
 
 def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -61,18 +87,8 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     One row per path and message: ``node``, its steps ``back`` from the leaf, and ``branch`` with
     the path's ``rank``, ``leaf_id`` and ``score``.
     """
-    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
-    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0))
-    nodes = checkpointed(
-        replies.groupBy(_node("message_id").alias("node")).agg(
-            F.min(parent).alias("above"),
-            F.lit(1).cast("long").alias("depth"),
-            F.max(score).alias("total"),
-        )
-    )
-    rooted, jumps = _climb(nodes)
-    answered = nodes.select(F.col("above").alias("node")).distinct()
-    leaves = rooted.join(answered, "node", "left_anti").select(
+    rooted, jumps = _climb(_nodes(replies))
+    leaves = rooted.where("is_leaf").select(
         "node", "node.*", "depth", (F.col("total") / F.col("depth")).alias("score")
     )
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")

@@ -30,12 +30,13 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark stored, narrow rows for a broadcast join if a count shows them to be few.
 
     More rows are left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    n_rows = keys.count() if n_rows is None else n_rows
+    return F.broadcast(keys) if n_rows <= BROADCAST_ROWS else keys
 
 
 def heaviest(rows: DataFrame, count: str, limit: int) -> DataFrame:
