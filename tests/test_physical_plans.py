@@ -86,6 +86,9 @@ def scans_of(steps, table):
         ("top_models", ["order_lines"]),
         ("kpi_summary", ["visits", "order_lines"]),
         ("new_vs_returning", ["visits", "order_lines"]),
+        ("core_audience_share", ["visits", "order_lines"]),
+        ("age_segment_trend", ["visits", "order_lines"]),
+        ("new_customer_cpa", ["visits", "order_lines"]),
         ("product_mix", ["order_lines"]),
         ("series_drill_down", ["visits", "order_lines"]),
         ("zip_heatmap", ["customer_profiles"]),

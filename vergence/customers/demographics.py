@@ -27,12 +27,15 @@ from vergence.operators.totals import add_up
 # The core audience is women from the first age up to, but not including, the second.
 CORE_AGES = (25, 45)
 
+_MONTHLY_MEASURES = ("bookings", "lines", "cents")
+
 
 def _bookings_and_glasses(
     visits: DataFrame, order_lines: DataFrame, salons: DataFrame, period: Period
 ) -> DataFrame:
     glasses = order_lines.where(F.col("is_glasses") == 1)
-    return at_salons(facts.activity(visits, glasses, period), salons)
+    activity = at_salons(facts.activity(visits, glasses, period), salons)
+    return activity.select("client_id", "area", "month", *_MONTHLY_MEASURES)
 
 
 def core_audience_share(
@@ -52,7 +55,7 @@ def core_audience_share(
         return ratio(total(measure, where=F.col("is_core")), total(measure))
 
     return (
-        with_demographics(activity, profiles, is_core=is_core)
+        with_demographics(activity, profiles, _MONTHLY_MEASURES, is_core=is_core)
         .groupBy("area", "month")
         .agg(
             total(bookings).alias("bookings"),
@@ -165,7 +168,7 @@ def age_segment_trend(
     activity = _bookings_and_glasses(visits, order_lines, salons, period)
     buyer = F.when(F.col("lines").isNotNull(), F.col("client_id"))
     return (
-        with_demographics(activity, profiles, age_group=age_group())
+        with_demographics(activity, profiles, _MONTHLY_MEASURES, age_group=age_group())
         .groupBy("area", "age_group", "month")
         .agg(
             total(per_pair("bookings")).alias("bookings"),

@@ -72,9 +72,8 @@ def city_cpa(tables: Tables, period: Period) -> DataFrame:
     )
 
 
-def _typed_activity(tables: Tables, period: Period) -> DataFrame:
-    activity = at_salons(facts.activity(tables.visits, tables.order_lines, period), tables.salons)
-    return with_customer_type(activity, tables.customer_profiles)
+def _activity(tables: Tables, period: Period) -> DataFrame:
+    return at_salons(facts.activity(tables.visits, tables.order_lines, period), tables.salons)
 
 
 def new_customer_cpa(tables: Tables, period: Period) -> DataFrame:
@@ -83,9 +82,10 @@ def new_customer_cpa(tables: Tables, period: Period) -> DataFrame:
     All spend is charged to new customers; returning ones are taken to come by themselves.
     """
     spend = ads.market_rows(tables.ad_reports, tables.places, tables.salons, period)
-    rows = stack(
-        tables.salons.select("area"), spend.select("area", "cost"), _typed_activity(tables, period)
-    )
+    measures = ["bookings", *facts.BASKET_MEASURES]
+    clients = _activity(tables, period).select("client_id", "area", *measures)
+    typed = with_customer_type(clients, tables.customer_profiles, measures)
+    rows = stack(tables.salons.select("area"), spend.select("area", "cost"), typed)
     cost, bookings, new_bookings = total("cost"), total("bookings"), total("bookings", is_new())
     aov_new = ratio(from_cents(total("glasses_cents", is_new())), total("glasses", is_new()))
     return rows.groupBy("area").agg(
@@ -125,7 +125,7 @@ def _client_stages(tables: Tables, period: Period) -> DataFrame:
     summed = [stage for stage in CLIENT_STAGES if stage != "orders"]
     is_order = F.col("order_number").isNotNull()
     return (
-        _typed_activity(tables, period)
+        with_customer_type(_activity(tables, period), tables.customer_profiles)
         .withColumnRenamed("cents", "revenue")
         .groupBy("area", "order_number")
         .agg(

@@ -90,7 +90,9 @@ def with_bookings_by_type(
     )
 
 
-def with_demographics(facts: DataFrame, profiles: DataFrame, **traits: Column) -> DataFrame:
+def with_demographics(
+    facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = (), **traits: Column
+) -> DataFrame:
     """Pair each row with its client's adult profiles, described by ``traits``.
 
     Profiles of one client that agree in all traits give a single row whose ``pairs`` says how
@@ -99,7 +101,7 @@ def with_demographics(facts: DataFrame, profiles: DataFrame, **traits: Column) -
     """
     described = adults(profiles).withColumns(traits).dropna(subset=list(traits))
     weights = described.groupBy("client_id", *traits).agg(F.count("*").alias("pairs"))
-    return join_lookup(facts, weights, "client_id")
+    return join_lookup(facts, weights, "client_id", additive=additive)
 
 
 def per_pair(measure: str) -> Column:

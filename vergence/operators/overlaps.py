@@ -38,10 +38,10 @@ def _strips(baskets: DataFrame, strip_items: int) -> DataFrame:
     A long basket is sent at most once per task, and its strips are cut where it arrives.
     """
     size, tasks = F.size("items"), shuffle_partitions(baskets.sparkSession)
-    first_round = F.least(size, F.lit(tasks * strip_items))
+    dealt = F.least(size, F.lit(tasks * strip_items))
     tails = (
         baskets.where(size > strip_items)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), first_round, F.lit(strip_items))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), dealt, F.lit(strip_items))))
         .repartition(tasks, "basket", "start")
         .withColumn("start", F.explode(F.sequence("start", size, F.lit(tasks * strip_items))))
         .withColumn("items", F.slice("items", "start", size))

@@ -54,7 +54,7 @@ def _section_rows(activity: DataFrame, profiles: DataFrame) -> DataFrame:
         ]
     )
     aged = activity.where(is_glasses | (F.col("bookings") > 0))
-    by_age = with_demographics(aged, profiles, member=age_group()).withColumns(
+    by_age = with_demographics(aged, profiles, _MEASURES, member=age_group()).withColumns(
         {
             "section": F.lit("age"),
             "bookings": per_pair("bookings"),
