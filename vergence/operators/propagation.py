@@ -11,9 +11,9 @@ recomputes its members from them, and returns one sum per hub. So no member's ve
 shuffled, and a hub with many members receives a row per block, which are added up in a tree.
 """
 
-import hashlib
 import math
 from functools import partial
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +31,15 @@ BLOCK_EDGES = 32_768
 FAN_IN = 256
 
 _DIGEST_BYTES = 16
-_SUMS = "dst string, block bigint, weight double, sums array<double>"
+_SUMS = "dst string, block int, weight double, sums array<double>"
 _HUBS = "dst string, history array<double>"
 
 
 def _start_vectors(names: pa.Array, dimensions: int) -> np.ndarray:
     """One pseudo-random byte per dimension, from the MD5 of ``name:0``, ``name:1`` and so on."""
-    digests = [
-        hashlib.md5(f"{name}:{part}".encode(), usedforsecurity=False).digest()
-        for name in names.to_numpy(zero_copy_only=False)
-        for part in range(dimensions // _DIGEST_BYTES)
-    ]
+    suffixes = [b":%d" % part for part in range(dimensions // _DIGEST_BYTES)]
+    encoded = names.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = [md5(name + suffix).digest() for name in encoded for suffix in suffixes]
     return unit_rows(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, dimensions) / 127.5 - 1)
 
 
@@ -143,11 +141,11 @@ def embed(
     """
     if dimensions % _DIGEST_BYTES:
         raise ValueError(f"dimensions must be a multiple of {_DIGEST_BYTES}, not {dimensions}")
-    spark, result = edges.sparkSession, "node string, embedding array<double>"
+    n_tasks, result = shuffle_partitions(edges.sparkSession), "node string, embedding array<double>"
     n_edges, n_hubs = edges.agg(F.count("*"), F.approx_count_distinct("dst")).first()
-    n_blocks = max(math.ceil(n_edges / block_edges), shuffle_partitions(spark))
+    n_blocks = max(math.ceil(n_edges / block_edges), n_tasks)
     n_buckets = n_hubs * min(n_blocks, FAN_IN) // block_edges + 1
-    block = F.pmod(F.xxhash64("src"), F.lit(n_blocks)).alias("block")
+    block = F.pmod(F.xxhash64("src"), F.lit(n_blocks)).cast("int").alias("block")
     bucket = F.pmod(F.xxhash64("dst"), F.lit(n_buckets)).alias("bucket")
 
     dealt = edges.select("src", "dst", F.col("weight").cast("double"), block)
@@ -155,8 +153,10 @@ def embed(
     hubs = edges.limit(0).select("dst", F.array().cast("array<double>").alias("history"))
 
     def per_block(kernel: partial, known: DataFrame, schema: str) -> DataFrame:
-        delivered = routes.join(known, "dst").toDF("dst", "block", "history").groupBy("block")
-        return dealt.groupBy("block").cogroup(delivered).applyInArrow(kernel, schema)
+        delivered = routes.join(known, "dst").toDF("dst", "block", "history")
+        # Edges are small next to the work that they bring, so their tasks must not be merged.
+        left, right = (side.repartitionById(n_tasks, "block") for side in (dealt, delivered))
+        return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(kernel, schema)
 
     # Members depend only on the hubs of the step before, so one pass serves two steps.
     for done in range(0, steps, 2):
