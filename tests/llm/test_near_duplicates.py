@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, table, with_extras
 from tests.support import tuples
+from vergence.llm import components
 from vergence.llm.components import connected_components
 from vergence.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
@@ -59,7 +60,8 @@ def families(seed):
 
 
 @pytest.mark.parametrize("n_words, percent, block_sets", [(4, 85, 512), (4, 85, 8), (5, 80, 3)])
-def test_groups_match_brute_force(spark, no_auto_broadcast, n_words, percent, block_sets):
+def test_groups_match_brute_force(spark, few_broadcasts, monkeypatch, n_words, percent, block_sets):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 20 * block_sets)
     texts = families(block_sets)
     documents = corpus(spark, enumerate(texts)).repartition(3)
     groups = near_duplicate_groups(documents, n_words, percent, block_sets)
@@ -95,7 +97,9 @@ def test_a_table_without_words_is_left_as_it_is(spark, rows):
     assert tuples(drop_near_duplicates(corpus(spark, rows))) == rows
 
 
-def test_components_of_paths_stars_and_loops(spark):
+@pytest.mark.parametrize("links_per_task", [20, components.LINKS_PER_TASK])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     rng = random.Random(4)
     path = rng.sample(range(100), 100)
     edges = [*itertools.pairwise(path), *((300, n) for n in range(200, 230)), (500, 500)]

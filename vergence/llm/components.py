@@ -1,15 +1,22 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is a minimum per node, which is pre-aggregated, and a join, which adaptive execution
-splits where one node has many links. No task ever holds a node's neighbours or a component.
+Tasks first contract a bounded share of the links each. Every step after that is a minimum per node,
+which is pre-aggregated, and a join, which adaptive execution splits where one node has many links.
+So no task has to hold all of a node's neighbours, or a component.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vergence.llm.tasks import join_spread
 from vergence.session import checkpointed
 
+LINKS_PER_TASK = 1_000_000
+
 
 def _with_lowest(links: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the least of the node at one ``end`` of each link and its neighbours."""
@@ -24,17 +31,32 @@ def _is_stars(links: DataFrame) -> bool:
     return not roles.where((F.col("end") == 0) & (F.col("n_links") > 1)).count()
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's links by stars that connect the same nodes."""
+    links = [np.stack(batch.columns) for batch in batches]
+    nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *links]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    has_root = nodes[roots] != nodes
+    yield pa.record_batch({"node": nodes[has_root], "root": nodes[roots[has_root]]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it can reach, for all nodes that are not roots.
 
-    ``edges`` has two columns. Their order, repeats, loops and edges with a null are immaterial.
+    ``edges`` has two columns of long integers. Their order, repeats, loops and edges with a null
+    are immaterial.
     """
-    ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    while True:
-        links = checkpointed(links.distinct())
-        if _is_stars(links):
-            return links
+    links = checkpointed(edges.toDF("node", "root").dropna())
+    n_tasks = links.count() // LINKS_PER_TASK + 1
+    links = checkpointed(links.repartition(n_tasks).mapInArrow(_contract, "node long, root long"))
+    while not _is_stars(links):
         raised = _with_lowest(links, "root").select("node", F.col("lowest").alias("root"))
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        links = _with_lowest(raised, "node").select(moved, "lowest").toDF("node", "root")
+        lowered = _with_lowest(raised, "node").select(moved, "lowest").toDF("node", "root")
+        links = checkpointed(lowered.distinct())
+    return links

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vergence.llm.prefix_join import BLOCK_SETS, similar_set_components
 from vergence.llm.shingles import linkable_sets, set_summary
 from vergence.llm.tasks import broadcast_if_few, document_key, join_spread, spare_name
+from vergence.operators.totals import stack
 from vergence.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -26,8 +27,11 @@ def _with_first(documents: DataFrame, n_words: int, percent: int, block_sets: in
     components = similar_set_components(linkable, percent, block_sets)
 
     rows = summaries.select("document", "size", F.struct("size", "fingerprint").alias("set"))
-    copies = rows.where(F.col("size") > 0).groupBy("set").agg(F.min("document").alias("copy"))
-    classes = copies.join(components, "set", "left")
+    classes = (
+        stack(rows.where(F.col("size") > 0), components)
+        .groupBy("set")
+        .agg(F.min("document").alias("copy"), F.min("component").alias("component"))
+    )
     firsts = classes.dropna(subset="component").groupBy("component")
     labelled = join_spread(classes, firsts.agg(F.min("copy").alias("near")), "component", "left")
     return join_spread(rows, labelled, "set", "left").select(
@@ -78,9 +82,9 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("count") > 1))
     )
     keyed = documents.withColumn(key, document_key())
-    kept = keyed.join(broadcast_if_few(contested.select(key)), key, "left_anti")
-    repeated = contested.where("stays").select(key)
-    if repeated.count():
-        once = keyed.join(broadcast_if_few(repeated), key, "left_semi").dropDuplicates([key])
-        kept = kept.union(once)
+    n_contested, n_repeated = contested.agg(F.count("*"), F.count_if("stays")).first()
+    kept = keyed.join(broadcast_if_few(contested.select(key), n_contested), key, "left_anti")
+    if n_repeated:
+        repeated = broadcast_if_few(contested.where("stays").select(key), n_repeated)
+        kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
     return kept.drop(key)

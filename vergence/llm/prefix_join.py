@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vergence.llm.arrays import bounds_of, flat_lists, owners_of, ranges
 from vergence.llm.components import connected_components
-from vergence.llm.tasks import join_spread
+from vergence.llm.tasks import broadcast_if_few, join_spread
 from vergence.session import checkpointed
 
 # A block holds about this many sets, and fewer if they have over ``_USUAL_SHINGLES`` each.
@@ -149,10 +149,11 @@ def _remaining_tiles(members: DataFrame, block_load: int) -> DataFrame:
 def similar_set_components(
     linkable: DataFrame, percent: int, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """``set`` and ``component`` for each distinct one of the ``linkable_sets``.
+    """``set`` and ``component`` for each of the ``linkable_sets``.
 
     Two sets are linked if their Jaccard similarity is at least ``percent`` / 100. Components are
-    numbered arbitrarily. ``block_sets`` bounds a task's memory and never changes the result.
+    numbered arbitrarily; copies of a set that is linked to no other may get different numbers.
+    ``block_sets`` bounds a task's memory and never changes the result.
     """
     group = F.unhex(F.md5(F.to_json(F.struct("set.size", "n_own", "prefix"))))
     sets = checkpointed(
@@ -166,15 +167,18 @@ def similar_set_components(
     )
 
     def labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-        return rows.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
+        rooted = rows.join(broadcast_if_few(roots), "node", "left")
+        return rooted.withColumn("label", F.coalesce("root", "node"))
 
     block_load = block_sets * _USUAL_SHINGLES
-    hubs = checkpointed(_hubs(sets, percent))
-    members = join_spread(sets, hubs, "group").withColumn("label", F.col("node"))
-    roots = connected_components(_links(_blocks(members, F.col("hub_load"), block_load), percent))
-
-    crowded = hubs.where(F.col("hub_load") > block_load)
-    if crowded.count():
-        tiles = _remaining_tiles(labelled(join_spread(sets, crowded, "group"), roots), block_load)
+    hubs, is_crowded = checkpointed(_hubs(sets, percent)), F.col("hub_load") > block_load
+    n_visits, n_crowded = hubs.agg(F.count("*"), F.count_if(is_crowded)).first()
+    members = join_spread(sets, broadcast_if_few(hubs, n_visits), "group")
+    blocks = _blocks(members.withColumn("label", F.col("node")), F.col("hub_load"), block_load)
+    roots = connected_components(_links(blocks, percent))
+
+    if n_crowded:
+        crowds = join_spread(sets, broadcast_if_few(hubs.where(is_crowded), n_crowded), "group")
+        tiles = _remaining_tiles(labelled(crowds, roots), block_load)
         roots = connected_components(roots.unionByName(_links(tiles, percent)))
-    return labelled(sets, roots).groupBy("set").agg(F.min("label").alias("component"))
+    return labelled(sets, roots).select("set", F.col("label").alias("component"))

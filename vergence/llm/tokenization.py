@@ -2,6 +2,8 @@
 
 import json
 import struct
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -58,13 +60,22 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._wordwise = _is_wordwise(json.loads(self._tokenizer.to_str()))
+        self._definition = Path(tokenizer_file).read_bytes()
         self._known: pa.RecordBatch | None = None
         self._row_of_slot: np.ndarray | None = None
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """Built where it is first used, so the submitting process holds only the file's bytes."""
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _wordwise(self) -> bool:
+        return _is_wordwise(json.loads(self._tokenizer.to_str()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts. Null is empty."""
         data, text_bounds = flat_bytes(texts)
