@@ -12,7 +12,7 @@ map, before it is counted. Bytes of a block that have the same history are handl
 import numpy as np
 import pyarrow as pa
 
-from vergence.llm.arrays import bounds_of, flat_bytes, ranges, scramble, sigmoid
+from vergence.llm.arrays import bounds_of, flat_bytes, ranges, scramble, sigmoid, text_slices
 
 ORDERS = (1, 2, 3, 4, 5)
 TABLE_BITS = 22
@@ -29,6 +29,7 @@ _MAX_LOGIT = 12
 _MAP_CELLS = 256 * (2 * _MAX_LOGIT + 1)
 _MAP_PRIOR = 8
 _GRAMS_PER_STEP = 2048
+_FIRST_BLOCK = 256
 
 # For each byte value: its bits from the highest, and before each of them a 1 and the bits so far.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
@@ -90,11 +91,12 @@ class ContextMixer:
         level = np.rint(mixed + _MAX_LOGIT).astype(np.int64)
         return inputs, gates, mixed, 256 * level + _PARTIAL[grams.astype(np.uint8)]
 
-    def learn(self, grams: np.ndarray) -> None:
-        """Predict a block of grams, adapt to the errors, and only then count them."""
-        distinct, repeats = np.unique(grams, return_counts=True)
+    def _learn(self, block: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Predict a block of grams with their repeats, adapt to the errors, and then count them."""
+        grams, n_each = map(np.concatenate, zip(*block))
+        distinct, which = np.unique(grams, return_inverse=True)
+        repeats = np.bincount(which, n_each).astype(np.float32)[:, None]
         steps = np.array_split(np.argsort(scramble(distinct)), len(distinct) // _GRAMS_PER_STEP + 1)
-        repeats = repeats.astype(np.float32)[:, None]
         for step in steps:
             inputs, gates, mixed, map_cells = self._mix(distinct[step])
             ones = repeats[step] * _BITS[distinct[step].astype(np.uint8)]
@@ -110,15 +112,22 @@ class ContextMixer:
             counters = 2 * self._cells(distinct[step]) + _BITS[distinct[step].astype(np.uint8)]
             amounts = np.broadcast_to(repeats[step], counters.shape)
             np.add.at(self._counts, counters.ravel(), amounts.ravel())
-        self._n_bytes += len(grams)
+        self._n_bytes += n_each.sum()
         self._weight_sums[:] = self._weights.ravel() * self._n_bytes
 
     def read(self, texts: pa.Array) -> None:
-        """Learn from texts in blocks, which stay small next to what has been read before."""
-        grams, _ = byte_grams(texts)
-        while len(grams):
-            block, grams = np.split(grams, [256 + int(self._n_bytes[0]) // 4])
-            self.learn(block)
+        """Learn from texts in blocks, none much longer than all that has been read before it."""
+        block, room = [], 0
+        for rows in text_slices(texts):
+            grams, _ = byte_grams(texts[rows])
+            while len(grams):
+                room = room or _FIRST_BLOCK + int(self._n_bytes[0])
+                part, grams = np.split(grams, [room])
+                block.append(np.unique(part, return_counts=True))
+                room -= len(part)
+                if not room or (not len(grams) and rows.stop == len(texts)):
+                    self._learn(block)
+                    block = []
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that coding each gram's last byte would take."""
@@ -133,7 +142,12 @@ class ContextMixer:
 
     def text_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The total bits of each text, and its bytes; both include the end mark."""
-        grams, lengths = byte_grams(texts)
-        coded = pa.array(grams).dictionary_encode()
-        per_byte = self.code_lengths(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-        return np.add.reduceat(per_byte, bounds_of(lengths)[:-1]), lengths
+        slices = (byte_grams(texts[rows]) for rows in text_slices(texts))
+        coded, lengths = zip(*((pa.array(grams).dictionary_encode(), n) for grams, n in slices))
+        unified = pa.chunked_array(coded).unify_dictionaries().chunks
+        costs = self.code_lengths(unified[0].dictionary.to_numpy())
+        bits = [
+            np.add.reduceat(costs[grams.indices.to_numpy()], bounds_of(n_bytes)[:-1])
+            for grams, n_bytes in zip(unified, lengths)
+        ]
+        return np.concatenate(bits), np.concatenate(lengths)

@@ -21,7 +21,7 @@ from vergence.llm.tasks import broadcast_model, per_text, sliced, with_fields
 
 SHARD_BYTES = 32 << 20
 
-_READ_AT_ONCE = 1 << 21
+_READ_AT_ONCE = 1 << 23
 _STRIPE_VALUES = 1 << 17
 _ADDED_AT_ONCE = 64
 _STRIPES = "shard int, stripe int, state binary"
