@@ -34,6 +34,7 @@ _MIN_RELIABILITY = 0.3
 _MIN_SPECIFICITY = 0.25
 
 _FILTER_WORDS = 1 << 20
+_COUNTED_AT_ONCE = 1 << 22
 _MENTIONS = (
     "array<struct<kind: string, start: long, end: long, is_seed: boolean, value: long,"
     " word_before: long, words_before: long, words_after: long>>"
@@ -89,6 +90,11 @@ def _mentions(texts: pa.Array) -> pa.Array:
     return lists_by_owner(mentions, owners, len(texts))
 
 
+def _counted(phrases: list[np.ndarray]) -> pa.RecordBatch:
+    distinct, n_uses = np.unique(np.concatenate(phrases), return_counts=True)
+    return pa.record_batch({"phrase": distinct, "n_uses": n_uses})
+
+
 def _phrase_uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often the corpus uses each wanted ``phrase``, and the few that a bit filter lets by."""
     slot = F.pmod(F.shiftright("phrase", 6), F.lit(_FILTER_WORDS)).alias("slot")
@@ -99,6 +105,7 @@ def _phrase_uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = broadcast_model(texts.sparkSession, bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for rows in sliced(batches):
             words = split_words(rows["text"], ALPHANUMERIC)
             hashes = words.hashes()
@@ -106,8 +113,12 @@ def _phrase_uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 firsts = ranges(words.bounds[:-1], np.maximum(words.counts - length + 1, 0))
                 phrases = hash_phrases(hashes, firsts, length).view(np.int64)
                 passes = shared.value[phrases >> 6 & _FILTER_WORDS - 1] >> (phrases & 63) & 1
-                counted = np.unique(phrases[passes == 1], return_counts=True)
-                yield pa.record_batch(list(counted), ["phrase", "n_uses"])
+                waiting.append(phrases[passes == 1])
+            if sum(map(len, waiting)) >= _COUNTED_AT_ONCE:
+                yield _counted(waiting)
+                waiting = []
+        if waiting:
+            yield _counted(waiting)
 
     counts = texts.mapInArrow(count, "phrase long, n_uses long")
     return counts.groupBy("phrase").agg(F.sum("n_uses").alias("n_uses"))
