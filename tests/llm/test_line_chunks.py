@@ -37,6 +37,25 @@ def test_a_passage_is_found_at_any_offset(spark):
         assert all(chunk.n_lines > 1 for chunk in row.removed_chunks)
 
 
+def test_a_passage_of_a_few_lines_goes_whole_from_between_differing_lines(spark):
+    rng = random.Random(6)
+    shapes = [[25, 26], [50, 10, 1], [1, 10, 50], [3, 60, 3], [51, 0, 0, 51], [1] * 51]
+    shapes += [[rng.randint(51 // n + 1, 50) for _ in range(n)] for n in [2, 3, 4, 5, 6] * 8]
+    texts, expected = [], []
+    for shape in shapes:
+        passage, own = [prose(rng, n_words) for n_words in shape], lines(rng, 9)
+        first = "\n".join([*own[:2], *passage, *own[2:4]])
+        texts += [first, "\n".join([*own[4:6], *passage, own[6], *passage, *own[7:]])]
+        expected += [(first, 0), ("\n".join(own[4:]), 2 * len(shape))]
+    assert [(row.text, row.n_removed_lines) for row in cleaned(spark, texts)] == expected
+
+
+def test_a_passage_that_overlaps_itself_stays_once(spark):
+    line = lines(random.Random(7), 1)
+    (row,) = cleaned(spark, ["\n".join(line * 30)])
+    assert (row.text, row.removed_chunks) == ("\n".join(line * 9), [(9, 21)])
+
+
 def test_every_removed_chunk_survives_somewhere_earlier(spark):
     rng = random.Random(2)
     stock = lines(rng, 5)

@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, in built-in Spark functions alone.
 
 Where a text is cut into chunks depends only on the few lines around each cut, so a passage is cut
-alike wherever it stands. Only hashes of all chunks are shuffled; the bytes of those whose hash
-repeats are then fetched and compared.
+alike wherever it stands. Such cuts miss short passages and the edges of long ones, so the shortest
+passages that start and end at each line are chunks too. Only hashes of all chunks are shuffled; the
+bytes of those whose hash repeats are then fetched and compared.
 """
 
 from collections.abc import Callable
@@ -67,14 +68,15 @@ def _cuts(lines: Column, window: int, passage_words: int) -> Column:
     )
 
 
-def _chunks(lines: Column, window: int, min_words: int, passage_words: int) -> Column:
-    """The ``line`` and ``n_lines`` of each chunk that is long enough to be removed."""
+def _chunk(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("line"), (end - start).alias("n_lines"))
+
+
+def _cut_chunks(lines: Column, window: int, min_words: int, passage_words: int) -> Column:
+    """The chunks between cuts that are long enough to be removed."""
 
     def between(cuts: Column) -> Column:
-        return F.transform(
-            F.slice(cuts, 2, F.size(cuts)),
-            lambda end, at: F.struct(cuts[at].alias("line"), (end - cuts[at]).alias("n_lines")),
-        )
+        return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, at: _chunk(cuts[at], end))
 
     def is_removable(chunk: Column) -> Column:
         text = _chunk_text(lines, chunk)
@@ -84,6 +86,39 @@ def _chunks(lines: Column, window: int, min_words: int, passage_words: int) -> C
     return F.filter(let(_cuts(lines, window, passage_words), between), is_removable)
 
 
+def _shortest_passages(lines: Column, n_words: int) -> Column:
+    """The shortest runs with ``n_words`` words from each line, up to it and across blank ones.
+
+    Those that lie within a longer run cover it from its first word to its last.
+    """
+
+    def per_word(line: Column, at: Column) -> Column:
+        return F.array_repeat(at, F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(n_words)))
+
+    def passages(line_of: Column) -> Column:
+        def ending_at(last_line: Column, word: Column) -> Column:
+            first_line = F.get(line_of, word - (n_words - 1))
+            opens = ~first_line.eqNullSafe(F.get(line_of, word - n_words))
+            closes = ~last_line.eqNullSafe(F.get(line_of, word + 1))
+            after_blank = last_line > F.get(line_of, word - 1) + 1
+            is_needed = (word >= n_words - 1) & (opens | closes | after_blank)
+            return F.when(is_needed, _chunk(first_line, last_line + 1))
+
+        return F.array_compact(F.transform(line_of, ending_at))
+
+    return let(F.flatten(F.transform(lines, per_word)), passages)
+
+
+def _chunks(lines: Column, window: int, min_words: int, passage_words: int) -> Column:
+    """The ``line`` and ``n_lines`` of each chunk that may be removed, once. They can overlap."""
+    cut = _cut_chunks(lines, window, min_words, passage_words)
+    # On structs, array_distinct takes quadratic time.
+    return let(
+        F.sort_array(F.concat(cut, _shortest_passages(lines, passage_words))),
+        lambda chunks: F.filter(chunks, lambda chunk, at: ~chunk.eqNullSafe(F.get(chunks, at - 1))),
+    )
+
+
 def _occurrences(documents: DataFrame, chunks_of: Callable[[Column], Column]) -> DataFrame:
     """``document``, ``chunk`` and its ``text``, for the chunks that a document's lines yield."""
 
@@ -105,6 +140,19 @@ def _by_document(occurrences: DataFrame, key: str, chunks: str) -> DataFrame:
     return occurrences.groupBy(F.col("document").alias(key)).agg(listed)
 
 
+def _united(chunks: Column) -> Column:
+    """Sorted chunks, with those that share a line made into one."""
+
+    def unite(edges: Column) -> Column:
+        starts, ends = edges.starts, edges.ends
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start >= F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: end <= F.coalesce(F.get(starts, at + 1), end))
+        return F.zip_with(opening, closing, _chunk)
+
+    ends = F.sort_array(F.transform(chunks, lambda chunk: chunk.line + chunk.n_lines))
+    return let(F.struct(chunks.line.alias("starts"), ends.alias("ends")), unite)
+
+
 def _without(lines: Column, removed: Column) -> Column:
     """The lines before, between and after sorted chunks, as a text."""
     starts = F.array_prepend(F.transform(removed, lambda chunk: chunk.line + chunk.n_lines), 0)
@@ -123,8 +171,9 @@ def remove_repeated_chunks(
 
     Earlier means in a document with a lower ``doc_id``, or higher up in the same one. A chunk
     counts if it has several lines and ``min_words`` words, or is one line of ``passage_words``.
-    Lines at the edge of a repeated passage stay if they share a chunk with other text. Adds
-    ``n_lines``, ``n_removed_lines`` and ``removed_chunks``, whose lines count from 0.
+    A repeated run of whole lines with ``passage_words`` words goes from its first word to its last,
+    whatever stands around it. A chunk that overlaps its own first occurrence is no repeat. Adds
+    ``n_lines``, ``n_removed_lines`` and the disjoint ``removed_chunks``, whose lines count from 0.
 
     A null text stays null and an empty one empty; both have no lines. Long texts are taken whole.
     No row is dropped: a copy is left with little or no text. Rows with the same id and text are
@@ -146,7 +195,10 @@ def remove_repeated_chunks(
     fetched = _occurrences(keyed.join(suspects, key, "left"), lambda _: F.col(listed))
     place = F.struct("document", "chunk")
     firsts = fetched.groupBy("text").agg(F.min(place).alias("first"))
-    later = join_spread(fetched, firsts, "text").where(place != F.col("first"))
+    elsewhere = F.col("document") != F.col("first.document")
+    further_down = F.col("chunk.line") >= F.col("first.chunk.line") + F.col("chunk.n_lines")
+    later = join_spread(fetched, firsts, "text").where(elsewhere | further_down)
+    repeated = _by_document(later, key, listed).withColumn(listed, _united(F.col(listed)))
 
     removed = F.coalesce(listed, F.array())
     shortened = let(_lines(), lambda lines: _without(lines, F.col(listed)))
@@ -158,5 +210,5 @@ def remove_repeated_chunks(
         ),
         removed.alias("removed_chunks"),
     )
-    cleaned = keyed.join(_by_document(later, key, listed), key, "left")
+    cleaned = keyed.join(repeated, key, "left")
     return with_fields(cleaned, result).drop(key, listed)
