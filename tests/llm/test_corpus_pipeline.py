@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import arrow_rows, prose
+from tests.llm.support import arrow_rows, corpus, prose
 from tests.support import tuples
 from vergence.llm.tables import read_table
 
@@ -51,5 +51,16 @@ def test_planted_documents_go_at_their_stage_and_clean_ones_stay(spark, tmp_path
     assert tuples(corpus_pipeline.run(spark, folder).drop("shard")) == tuples(docs.drop("shard"))
 
 
+def test_near_copies_go_from_four_fifths_of_their_five_word_shingles(spark, tmp_path):
+    def text(stem, changed=()):
+        return " ".join(f"{stem}{n}{'x' * (n in changed)}" for n in range(100))
+
+    # Two changed words leave 86 of 106 shingles in common, or 0.811. One more at the end leaves
+    # 85 of 107, or 0.794, which on four words would be 0.830.
+    texts = [text("a"), text("a", (30, 60)), text("b"), text("b", (30, 60, 99))]
+    kept = corpus_pipeline.remove_duplicates(spark, corpus(spark, enumerate(texts)), str(tmp_path))
+    assert tuples(kept, "doc_id") == [(0,), (2,), (3,)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, [])).count() == 0
