@@ -79,6 +79,14 @@ def test_shards_add_up_to_all_the_text_in_any_layout(spark, mixer, monkeypatch):
     assert all(map(math.isfinite, scores)) and set(extra) == {"_fields"}
 
 
+def test_the_table_grows_with_the_text(spark):
+    small = train_language_model(corpus(spark, enumerate(texts_of(1, 10))))
+    documents = corpus(spark, enumerate([prose(random.Random(6), 30_000, 10**6)] * 20))
+    grown, crowded = (train_language_model(documents, bits) for bits in (None, small.table_bits))
+    assert grown.table_bits == small.table_bits + 1
+    assert np.count_nonzero(grown.state) > np.count_nonzero(crowded.state)
+
+
 @pytest.mark.parametrize("common_words", [0, 40, COMMON_WORDS])
 def test_unigram_scores_match_brute_force(spark, common_words):
     training = [*texts_of(4, 10), *ODD_TEXTS, "ONE one"]

@@ -15,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vergence.llm.arrays import flat_bytes, struct_of
+from vergence.llm.arrays import struct_of
 from vergence.llm.context_mixing import TABLE_BITS, ContextMixer
 from vergence.llm.tasks import broadcast_model, per_text, sliced, with_fields
 
 SHARD_BYTES = 32 << 20
 
+# The largest table that is chosen unasked. Every scoring worker holds it whole: 128 MB.
+MAX_TABLE_BITS = 24
+
 _READ_AT_ONCE = 1 << 23
 _STRIPE_VALUES = 1 << 17
 _ADDED_AT_ONCE = 64
@@ -41,27 +44,57 @@ class LanguageModel:
         scored as that end alone. Every row is kept, as are other columns, unless they are named
         like a new one. Nothing is shuffled.
         """
-        shared = broadcast_model(documents.sparkSession, (self.table_bits, self.state))
+        stripes = np.split(self.state, range(_STRIPE_VALUES, len(self.state), _STRIPE_VALUES))
+        shared = broadcast_model(documents.sparkSession, {"stripes": list(map(_packed, stripes))})
+        table_bits = self.table_bits
 
         def score(texts: pa.Array) -> pa.Array:
-            bits, n_bytes = ContextMixer(*shared.value).text_bits(pc.ascii_lower(texts))
+            held = shared.value
+            # Only filled cells are broadcast, and each worker unpacks them once.
+            if "state" not in held:
+                state = ContextMixer(table_bits).state
+                for number, packed in enumerate(held["stripes"]):
+                    _add_packed(state[number * _STRIPE_VALUES :], packed)
+                held.update(state=state, stripes=None)
+            bits, n_bytes = ContextMixer(table_bits, held["state"]).text_bits(pc.ascii_lower(texts))
             return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
 
         scores = per_text(score, "score double, bits_per_byte double", _READ_AT_ONCE)
         return with_fields(documents, scores)
 
 
+def _table_bits_for(n_bytes: int) -> int:
+    return min(max(TABLE_BITS, (n_bytes - 1).bit_length()), MAX_TABLE_BITS)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """A stripe as a bitmap of the values that are not zero, followed by those values."""
+    filled = values != 0
+    bitmap = np.packbits(filled).tobytes().ljust(_STRIPE_VALUES // 8, b"\0")
+    return bitmap + values[filled].astype(np.float32).tobytes()
+
+
+def _add_packed(total: np.ndarray, packed: bytes) -> None:
+    bitmap = np.frombuffer(packed, np.uint8, _STRIPE_VALUES // 8)
+    filled = np.flatnonzero(np.unpackbits(bitmap).view(bool))
+    total[filled] += np.frombuffer(packed, np.float32, offset=len(bitmap))
+
+
 def _add_stripes(stripes: pa.Table) -> pa.Table:
-    values, _ = flat_bytes(stripes["state"].combine_chunks())
-    total = values.view(np.float32).reshape(len(stripes), -1).sum(axis=0, dtype=np.float64)
-    return stripes[:1].set_column(2, "state", pa.array([total.astype(np.float32).tobytes()]))
+    total = np.zeros(_STRIPE_VALUES)
+    for packed in stripes["state"]:
+        _add_packed(total, packed.as_py())
+    return stripes[:1].set_column(2, "state", pa.array([_packed(total)]))
 
 
 def train_language_model(
-    documents: DataFrame, table_bits: int = TABLE_BITS, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, table_bits: int | None = None, shard_bytes: int = SHARD_BYTES
 ) -> LanguageModel:
     """Learn from every byte of every ``text``; the layout of the files makes no difference.
 
+    Unless ``table_bits`` is given, the table has a cell for every byte of text, rounded up to a
+    power of two, from ``2 ** TABLE_BITS`` to ``2 ** MAX_TABLE_BITS``.
+
     A null text is empty, repeated rows count as often as they occur, and other columns but
     ``doc_id``, which helps to deal copies apart, are ignored. An empty table gives the model that
     takes 8 bits for any byte.
@@ -69,6 +102,8 @@ def train_language_model(
     draw = F.xxhash64("doc_id", "text").alias("draw")
     texts = documents.select(draw, F.col("text").cast("string"))
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
+    if table_bits is None:
+        table_bits = _table_bits_for(n_bytes or 0)
     if not n_bytes:
         return LanguageModel(table_bits, ContextMixer(table_bits).state)
     n_shards = math.ceil(n_bytes / shard_bytes)
@@ -79,7 +114,7 @@ def train_language_model(
             mixer.read(pc.ascii_lower(rows["text"]))
             shard = rows["shard"][:1]
         for at in range(0, len(mixer.state) if shard else 0, _STRIPE_VALUES):
-            stripe = mixer.state[at : at + _STRIPE_VALUES].tobytes()
+            stripe = _packed(mixer.state[at : at + _STRIPE_VALUES])
             number = pa.array([at // _STRIPE_VALUES], pa.int32())
             yield pa.record_batch({"shard": shard, "stripe": number, "state": [stripe]})
 
@@ -93,5 +128,7 @@ def train_language_model(
         n_shards = math.ceil(n_shards / _ADDED_AT_ONCE)
         merged = stripes.withColumn("shard", F.col("shard") % n_shards)
         stripes = merged.groupBy("shard", "stripe").applyInArrow(_add_stripes, _STRIPES)
-    state, _ = flat_bytes(stripes.toArrow().sort_by("stripe")["state"].combine_chunks())
-    return LanguageModel(table_bits, state.view(np.float32))
+    state, summed = ContextMixer(table_bits).state, stripes.toArrow()
+    for number, packed in zip(summed["stripe"].to_pylist(), summed["state"]):
+        _add_packed(state[number * _STRIPE_VALUES :], packed.as_py())
+    return LanguageModel(table_bits, state)
