@@ -64,6 +64,18 @@ def test_pairs_are_learned_that_no_linear_model_can_tell(spark):
     assert accuracy(n_factors=0) < 0.65
 
 
+def test_pairs_of_terms_that_hundreds_of_others_outnumber(spark):
+    # Made-up groups and slurs, each neutral alone, beside 300 words that every text has.
+    rng, groups, slurs = random.Random(3), ["zorbs", "quils"], ["flarn", "grunk"]
+    common = " ".join(f"c{n}" for n in range(300))
+    pairs = [(rng.randrange(2), rng.randrange(2)) for _ in range(900)]
+    examples = [(f"{groups[g]} {common} {prose(rng, 3)} {slurs[s]}", int(g == s)) for g, s in pairs]
+    documents, labels = labelled(spark, examples)
+    model = train_toxicity(documents, labels.where("doc_id < 600"))
+    scores = tuples(model.score(documents), "doc_id", "score")[600:]
+    assert np.mean([(score >= THRESHOLD) == examples[n][1] for n, score in scores]) > 0.97
+
+
 def test_odd_rows_a_bounded_sample_and_any_layout(spark):
     rng = random.Random(2)
     examples = [*insults(rng, 400), *((text, 0) for text in ODD_TEXTS), ("a", None), ("b", 7)]

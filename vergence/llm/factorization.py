@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vergence.llm.arrays import owners_of, ranges, sigmoid
+from vergence.llm.arrays import ranges, sigmoid
 
 FACTORS = 8
 
@@ -36,7 +36,7 @@ class SparseRows:
         lengths = self.bounds[rows + 1] - self.bounds[rows]
         entries = ranges(self.bounds[rows], lengths)
         bounds = np.append(0, lengths.cumsum())
-        return SparseRows(bounds, self.features[entries], self.values[entries])
+        return SparseRows(bounds, self.features[entries].astype(np.intp), self.values[entries])
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         """Add up each row's entries of an array that has one per stored value."""
@@ -54,12 +54,11 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        scaled = self.factors[rows.features] * rows.values[:, None]
-        totals = rows.row_sums(scaled)
-        with_itself = np.einsum("ij,ij->i", scaled, scaled)
-        own = self.weights[rows.features] * rows.values - 0.5 * with_itself
-        return self.bias + rows.row_sums(own) + 0.5 * (totals**2).sum(axis=1), scaled, totals
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        scaled = [factor[rows.features] * rows.values for factor in self.factors.T]
+        totals = [rows.row_sums(entries) for entries in scaled]
+        own = self.weights[rows.features] * rows.values - 0.5 * sum(map(np.square, scaled))
+        return self.bias + rows.row_sums(own) + 0.5 * sum(map(np.square, totals)), scaled, totals
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The probability of label 1 for each row."""
@@ -70,11 +69,12 @@ class FactorizationMachine:
     ) -> list[np.ndarray]:
         """The gradients of the weighted log loss by the bias, the weights and the factors."""
         logits, scaled, totals = self._forward(rows)
-        errors, owners = importance * (sigmoid(logits) - labels), owners_of(np.diff(rows.bounds))
-        pulls = errors[owners] * rows.values
+        errors, lengths = importance * (sigmoid(logits) - labels), np.diff(rows.bounds)
         by_factor = np.zeros_like(self.factors)
-        for k, others in enumerate((totals[owners] - scaled).T):
-            by_factor[:, k] = np.bincount(rows.features, pulls * others, len(self.weights))
+        pulls = errors.astype(by_factor.dtype).repeat(lengths) * rows.values
+        for gradient, own, total in zip(by_factor.T, scaled, totals):
+            others = total.astype(by_factor.dtype).repeat(lengths) - own
+            np.add.at(gradient, rows.features, pulls * others)
         by_weight = np.bincount(rows.features, pulls, len(self.weights))
         return [errors.sum(keepdims=True), by_weight, by_factor]
 
@@ -84,21 +84,27 @@ def fit(
     labels: np.ndarray,
     importance: np.ndarray,
     prior_weights: np.ndarray,
+    freedom: np.ndarray,
     n_factors: int = FACTORS,
     seed: int = 0,
 ) -> FactorizationMachine:
     """Minimise the penalised log loss with Adam, on mini-batches.
 
-    A weight is drawn towards its prior, the more strongly the nearer that is to zero.
+    A weight is drawn towards its prior, the more strongly the nearer that is to zero. A feature's
+    ``freedom``, above 0 and up to 1, scales the variances of its priors.
     """
     rng = np.random.default_rng(seed)
-    factors = rng.normal(0, 0.05, (len(prior_weights), n_factors))
-    parameters = [np.zeros(1), prior_weights.copy(), factors]
+    factors = rng.normal(0, 0.05, (len(prior_weights), n_factors)) * np.sqrt(freedom)[:, None]
+    parameters = [np.zeros(1), prior_weights.copy(), np.asfortranarray(factors, np.float32)]
     model = FactorizationMachine(*parameters)
     if not len(labels):
         return model
     centres = [0, prior_weights, 0]
-    variances = [_BIAS_VARIANCE, _WEIGHT_VARIANCE + prior_weights**2, _FACTOR_VARIANCE]
+    variances = [
+        _BIAS_VARIANCE,
+        _WEIGHT_VARIANCE * freedom + prior_weights**2,
+        _FACTOR_VARIANCE * freedom.astype(np.float32)[:, None],
+    ]
     means, squares = ([np.zeros_like(p) for p in parameters] for _ in _ADAM_DECAYS)
     fast, slow = _ADAM_DECAYS
     for step in range(1, _STEPS + 1):
@@ -106,7 +112,7 @@ def fit(
         scale = importance[batch] * len(labels) / len(batch)
         gradients = model.gradients(rows.take(batch), labels[batch], scale)
         rate = _LEARNING_RATE * min(1, 2 - 2 * step / _STEPS)
-        rate *= np.sqrt(1 - slow**step) / (1 - fast**step)
+        rate *= (1 - slow**step) ** 0.5 / (1 - fast**step)
         for k, parameter in enumerate(parameters):
             gradient = gradients[k] + (parameter - centres[k]) / variances[k]
             means[k] += (1 - fast) * (gradient - means[k])

@@ -1,10 +1,11 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-A term is a lower-cased word or one of its stems. The machine sees the terms that are significantly
-more frequent in toxic texts, and also the terms that toxic texts use most, such as the name of a
-group, which may be harmless alone and telling in a pair.
+A term is a lower-cased word or one of its stems. Every term that a few training texts share gets a
+weight and a vector, since even the name of a small group may be harmless alone and telling in a
+pair. Terms that are significantly more frequent in toxic texts start with a weight above zero.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +26,13 @@ MAX_TRAINING_TEXTS = 40_000
 
 _HASH_BITS = 22
 _STEM_BYTES = (4, 6, 7)
-_MAX_TELLING_TERMS = 4096
-_CONTEXT_TERMS = 256
+
+# A term of fewer texts could only memorise them.
+_MIN_TEXTS = 3
+
+# Rare terms are so many that together they fit noise. A term of this many texts is half as free to
+# leave its prior as a very common one.
+_HALF_FREE_TEXTS = 100
 
 # The G statistic that makes a term telling: four standard deviations.
 _MIN_EVIDENCE = 16.0
@@ -61,7 +67,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed terms that matter and the machine over them: a few hundred kilobytes."""
+    """The hashed terms and the machine over them: 48 bytes a term with eight factors."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -119,8 +125,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([seen, *counts[:, seen]], ["term", "clean", "toxic"])
 
 
-def _choose_terms(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted terms of the model, and a prior weight for each from its log odds ratio."""
+def _choose_terms(training: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted terms, each with a prior weight from its log odds ratio, and its freedom."""
     counts = checkpointed(
         training.mapInArrow(_count_terms, "term long, clean int, toxic int")
         .groupBy("term")
@@ -128,7 +134,7 @@ def _choose_terms(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     )
     n_clean, n_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not n_clean or not n_toxic:
-        return np.empty(0, np.int64), np.empty(0)
+        return np.empty(0, np.int64), np.empty(0), np.empty(0)
     shares = {"clean": n_clean / (n_clean + n_toxic), "toxic": n_toxic / (n_clean + n_toxic)}
     n_texts = F.col("clean") + F.col("toxic")
     evidence = 2 * sum(
@@ -138,10 +144,35 @@ def _choose_terms(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     log_odds = F.log1p(F.col("toxic") / shares["toxic"]) - F.log1p(F.col("clean") / shares["clean"])
     is_telling = (evidence >= _MIN_EVIDENCE) & (log_odds > 0)
     weighted = counts.withColumn("prior", F.when(is_telling, log_odds / 2).otherwise(0.0))
-    telling = weighted.where(is_telling).orderBy(evidence.desc(), "term").limit(_MAX_TELLING_TERMS)
-    context = weighted.orderBy(F.desc("toxic"), "term").limit(_CONTEXT_TERMS)
-    priors = dict(sorted(telling.union(context).select("term", "prior").collect()))
-    return np.array(list(priors)), np.array(list(priors.values()))
+    supported = weighted.where(is_telling | (n_texts >= _MIN_TEXTS))
+    freedom = (n_texts / (n_texts + _HALF_FREE_TEXTS)).alias("freedom")
+    chosen = supported.select("term", "prior", freedom).toArrow().sort_by("term")
+    return tuple(column.to_numpy() for column in chosen.columns)
+
+
+def _fit_in_task(
+    sample: DataFrame, priors: np.ndarray, freedom: np.ndarray, n_factors: int, seed: int
+) -> FactorizationMachine:
+    """Fit to the bounded sample in one task, so that only the parameters are collected."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        held = pa.concat_batches(held)
+        lists, toxic = held["entries"], held["toxic"].to_numpy()
+        rows = SparseRows(lists.offsets.to_numpy(), *(f.to_numpy() for f in lists.values.flatten()))
+        # Halfway to balanced classes, so that a rare class can still reach the threshold.
+        importance = np.where(toxic, np.sqrt((1 + np.sum(1 - toxic)) / (1 + toxic.sum())), 1.0)
+        machine = fit(rows, toxic, importance, priors, freedom, n_factors, seed)
+        del held, lists, toxic, rows
+        pa.default_memory_pool().release_unused()
+        yield pa.record_batch({"parameters": [pickle.dumps(vars(machine))]})
+
+    ordered = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = ordered.mapInArrow(learn, "parameters binary").collect()
+    if not fitted:
+        return FactorizationMachine(np.zeros(1), np.empty(0), np.empty((0, n_factors)))
+    return FactorizationMachine(**pickle.loads(fitted[0].parameters))
 
 
 def train_toxicity(
@@ -154,25 +185,21 @@ def train_toxicity(
     """Fit a model to the texts of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
     ``max_texts`` bounds the training sample, which is drawn by hash, half from each class. Spark
-    counts its terms and reduces it to the chosen ones; the machine is then fitted in the
-    submitting process. The model does not depend on the layout of the files.
+    counts its terms and keeps all that stand in three texts or more; the machine is then fitted in
+    a single task. The model does not depend on the layout of the files.
 
     Labels other than 0 and 1, and null ids, are ignored. Copies of a text count once, under their
     commoner label; a tie is toxic. With one class only, all texts get one score, and with no
     labels at all that is 0.5. Other columns are ignored.
     """
     training = _sample(documents, labels, max_texts, seed)
-    terms, priors = _choose_terms(training)
+    terms, priors, freedom = _choose_terms(training)
 
     def reduce(texts: pa.Array) -> pa.Array:
         rows = _features(texts, terms)
-        entries = struct_of(feature=rows.features.astype("i2"), value=rows.values.astype("f4"))
+        entries = struct_of(feature=rows.features.astype("i4"), value=rows.values.astype("f4"))
         return pa.ListArray.from_arrays(rows.bounds, entries)
 
-    entries = per_text(reduce, "array<struct<feature: short, value: float>>").alias("entries")
-    sample = training.select("draw", "toxic", entries).toArrow().sort_by("draw")
-    lists, toxic = sample["entries"].combine_chunks(), sample["toxic"].to_numpy()
-    rows = SparseRows(lists.offsets.to_numpy(), *(f.to_numpy() for f in lists.values.flatten()))
-    # Halfway to balanced classes, so that a rare class can still reach the threshold.
-    importance = np.where(toxic, np.sqrt((1 + np.sum(1 - toxic)) / (1 + toxic.sum())), 1.0)
-    return ToxicityModel(terms, fit(rows, toxic, importance, priors, n_factors, seed))
+    entries = per_text(reduce, "array<struct<feature: int, value: float>>").alias("entries")
+    sample = training.select("draw", "toxic", entries)
+    return ToxicityModel(terms, _fit_in_task(sample, priors, freedom, n_factors, seed))
