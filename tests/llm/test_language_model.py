@@ -6,14 +6,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_extras
 from tests.support import tuples
-from vergence.llm import language_model
+from vergence.llm import language_model, queries, unigrams
 from vergence.llm.context_mixing import ContextMixer, byte_grams
 from vergence.llm.language_model import train_language_model
 from vergence.llm.unigrams import COMMON_WORDS, Vocabulary
+from vergence.session import checkpointed
 
 TABLE_BITS = 17
 
@@ -105,6 +107,27 @@ def test_unigram_scores_match_brute_force(spark, common_words):
         assert row == (doc_id, len(own), sum(map(bool, own)), score, "_row")
 
 
+def test_both_scores_take_one_python_worker_per_task(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return checkpointed(rows)
+
+    monkeypatch.setattr(unigrams, "checkpointed", explained)
+    documents = corpus(spark, enumerate(texts_of(1, 20)))
+    pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
+    assert queries.language_model_scores(spark, str(tmp_path)).count() == 20
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_scoring_with_a_baseline_equals_scoring_twice(spark):
+    texts = [*texts_of(1, 20), *ODD_TEXTS, "one " * 400_000, "never seen"]
+    training, documents = corpus(spark, enumerate(texts[:10])), corpus(spark, enumerate(texts))
+    model, vocabulary = train_language_model(training, TABLE_BITS), Vocabulary.of(training)
+    documents = with_extras(documents, "score", "gain").coalesce(1)
+    together, in_turn = model.score(documents, vocabulary), vocabulary.score(model.score(documents))
+    assert together.columns == in_turn.columns and tuples(together) == tuples(in_turn)
+
+
 def test_empty_tables(spark):
     nothing, documents = corpus(spark, []), corpus(spark, [(None, "a b")])
     model, vocabulary = train_language_model(nothing, TABLE_BITS), Vocabulary.of(nothing)

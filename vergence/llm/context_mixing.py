@@ -12,7 +12,15 @@ map, before it is counted. Bytes of a block that have the same history are handl
 import numpy as np
 import pyarrow as pa
 
-from vergence.llm.arrays import bounds_of, flat_bytes, ranges, scramble, sigmoid, text_slices
+from vergence.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    opens_run,
+    ranges,
+    scramble,
+    sigmoid,
+    text_slices,
+)
 
 ORDERS = (1, 2, 3, 4, 5)
 TABLE_BITS = 22
@@ -142,12 +150,21 @@ class ContextMixer:
 
     def text_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The total bits of each text, and its bytes; both include the end mark."""
-        slices = (byte_grams(texts[rows]) for rows in text_slices(texts))
-        coded, lengths = zip(*((pa.array(grams).dictionary_encode(), n) for grams, n in slices))
-        unified = pa.chunked_array(coded).unify_dictionaries().chunks
-        costs = self.code_lengths(unified[0].dictionary.to_numpy())
-        bits = [
-            np.add.reduceat(costs[grams.indices.to_numpy()], bounds_of(n_bytes)[:-1])
-            for grams, n_bytes in zip(unified, lengths)
-        ]
+        coded, lengths = [], []
+        for rows in text_slices(texts):
+            grams, n_bytes = byte_grams(texts[rows])
+            coded.append(pa.array(grams).dictionary_encode())
+            lengths.append(n_bytes)
+        # Sorting merges the slices' grams in a fraction of the memory that a hash table would take.
+        pa.default_memory_pool().release_unused()
+        distinct = np.concatenate([grams.dictionary for grams in coded])
+        distinct.sort()
+        distinct = distinct[opens_run(distinct)]
+        costs, bits = self.code_lengths(distinct), []
+        for grams, n_bytes in zip(coded, lengths):
+            own = grams.dictionary.to_numpy()
+            order, own_costs = np.argsort(own), np.empty(len(own))
+            own_costs[order] = costs[np.searchsorted(distinct, own[order])]
+            each = own_costs[grams.indices.to_numpy()]
+            bits.append(np.add.reduceat(each, bounds_of(n_bytes)[:-1]))
         return np.concatenate(bits), np.concatenate(lengths)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from vergence.llm.arrays import struct_of
 from vergence.llm.context_mixing import TABLE_BITS, ContextMixer
-from vergence.llm.tasks import broadcast_model, per_text, sliced, with_fields
+from vergence.llm.tasks import TextKernel, broadcast_model, per_text, sliced, with_fields
+from vergence.llm.unigrams import Vocabulary
 
 SHARD_BYTES = 32 << 20
 
@@ -37,12 +38,15 @@ class LanguageModel:
     table_bits: int
     state: np.ndarray
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, baseline: Vocabulary | None = None) -> DataFrame:
         """Add ``score``, the log10 probability of the whole ``text``, and ``bits_per_byte``.
 
         A-Z are lower-cased, and the end of a text counts as a byte, so a null or empty text is
         scored as that end alone. Every row is kept, as are other columns, unless they are named
         like a new one. Nothing is shuffled.
+
+        With a ``baseline``, the rows then pass through its ``score``. One Python worker per task
+        computes both, where two calls in a row would keep two of them, and their memory, in use.
         """
         stripes = np.split(self.state, range(_STRIPE_VALUES, len(self.state), _STRIPE_VALUES))
         shared = broadcast_model(documents.sparkSession, {"stripes": list(map(_packed, stripes))})
@@ -59,8 +63,10 @@ class LanguageModel:
             bits, n_bytes = ContextMixer(table_bits, held["state"]).text_bits(pc.ascii_lower(texts))
             return struct_of(score=-bits * math.log10(2), bits_per_byte=bits / n_bytes)
 
-        scores = per_text(score, "score double, bits_per_byte double", _READ_AT_ONCE)
-        return with_fields(documents, scores)
+        kernel = TextKernel(score, "score double, bits_per_byte double", _READ_AT_ONCE)
+        if baseline:
+            return baseline.score(documents, beside=kernel)
+        return with_fields(documents, per_text(*kernel))
 
 
 def _table_bits_for(n_bytes: int) -> int:

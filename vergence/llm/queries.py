@@ -159,7 +159,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
     training = documents.where(~F.col("held_out"))
     vocabulary = Vocabulary.of(training)
-    return vocabulary.score(train_language_model(training).score(documents)).select(
+    return train_language_model(training).score(documents, baseline=vocabulary).select(
         "doc_id",
         "held_out",
         "n_tokens",

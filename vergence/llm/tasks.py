@@ -3,13 +3,14 @@
 import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vergence.llm.arrays import SLICE_BYTES, text_slices
+from vergence.llm.arrays import SLICE_BYTES, struct_of, text_slices
 
 # The most rows of a few fixed-width columns that are sent to every executor for a join.
 BROADCAST_ROWS = 250_000
@@ -67,6 +68,32 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+class TextKernel(NamedTuple):
+    """The arguments of ``per_text`` for a function that gives a struct per text."""
+
+    compute: Callable[[pa.Array], pa.StructArray]
+    fields: str
+    slice_bytes: int = SLICE_BYTES
+
+
+def side_by_side(*kernels: TextKernel) -> TextKernel:
+    """One kernel with the fields of all, each still working on slices of its own size.
+
+    As separate columns they would take a Python worker each, in every task.
+    """
+
+    def compute(texts: pa.Array) -> pa.StructArray:
+        fields = {}
+        for kernel, _, slice_bytes in kernels:
+            slices = text_slices(texts, slice_bytes)
+            found = pa.concat_arrays([kernel(texts[rows]) for rows in slices])
+            fields.update(zip(found.type.names, found.flatten()))
+        return struct_of(**fields)
+
+    _, fields, slice_bytes = zip(*kernels)
+    return TextKernel(compute, ", ".join(fields), max(slice_bytes))
+
+
 def per_text(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:

@@ -12,13 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vergence.llm.arrays import find_sorted, lists_by_owner, struct_of
 from vergence.llm.tasks import (
+    TextKernel,
     broadcast_model,
     heaviest,
     join_spread,
     per_text,
+    side_by_side,
     sliced,
     spare_name,
     with_fields,
@@ -64,11 +67,17 @@ class Vocabulary:
         totals = counts.agg(F.sum("count"), F.count("*"), ends).first()
         return cls(counts, *(total or 0 for total in totals))
 
-    def score(self, documents: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
+    def score(
+        self,
+        documents: DataFrame,
+        common_words: int = COMMON_WORDS,
+        beside: TextKernel | None = None,
+    ) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and ``base_score``, a log10 probability.
 
         Counts are smoothed by one half, with one more type for unknown words. A null or empty
         text is the end token alone. ``common_words`` bounds a broadcast and changes no result.
+        The fields of ``beside`` are added as columns, from the same pass over the texts.
         """
         short = self.counts.where(F.length("token").between(1, _COMMON_BYTES))
         common = heaviest(short, "count", common_words).toArrow()
@@ -95,7 +104,10 @@ class Vocabulary:
             )
 
         row, partial, rest = (spare_name(documents, name) for name in ("_row", "_partial", "_rest"))
-        looked_up = documents.withColumn(partial, per_text(look_up, _PARTIAL_SCORE)).drop("text")
+        kernel, further = TextKernel(look_up, _PARTIAL_SCORE), []
+        if beside:
+            kernel, further = side_by_side(beside, kernel), StructType.fromDDL(beside.fields).names
+        looked_up = documents.withColumn(partial, per_text(*kernel)).drop("text")
         rows = checkpointed(looked_up.withColumn(row, F.monotonically_increasing_id()))
         rare = rows.select(F.col(row).alias("row"), F.explode(F.col(partial).rare).alias("token"))
         gain = F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("gain")
@@ -110,6 +122,7 @@ class Vocabulary:
         unknown = float(np.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + 1))))
         n_tokens = F.col(partial).n_tokens
         result = F.struct(
+            *[F.col(partial)[name].alias(name) for name in further],
             n_tokens.alias("n_tokens"),
             n_known.alias("n_known"),
             (gain + n_tokens * unknown).alias("base_score"),
