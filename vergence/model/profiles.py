@@ -4,7 +4,7 @@ An id can have several profiles, since people share phones. Profiles are therefo
 few rows per id before any join, so that a repeated id can never square the number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,11 @@ def with_bookings_by_type(
     )
 
 
+def _profile_counts(profiles: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
+    described = adults(profiles).withColumns(traits).dropna(subset=list(traits))
+    return described.groupBy("client_id", *traits).agg(F.count("*").alias("pairs"))
+
+
 def with_demographics(
     facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = (), **traits: Column
 ) -> DataFrame:
@@ -99,9 +104,18 @@ def with_demographics(
     many they are; weigh measures by it. Profiles with a null trait are left out, as are rows
     without any profile.
     """
-    described = adults(profiles).withColumns(traits).dropna(subset=list(traits))
-    weights = described.groupBy("client_id", *traits).agg(F.count("*").alias("pairs"))
-    return join_lookup(facts, weights, "client_id", additive=additive)
+    return join_lookup(facts, _profile_counts(profiles, traits), "client_id", additive=additive)
+
+
+def with_demographic_list(facts: DataFrame, profiles: DataFrame, **traits: Column) -> DataFrame:
+    """The pairings of ``with_demographics`` as one array, ``demographics``, on every row.
+
+    The array is empty for a row without any. ``facts`` must have few rows per client.
+    """
+    listed = F.collect_list(F.struct(*traits, "pairs")).alias("demographics")
+    lists = _profile_counts(profiles, traits).groupBy("client_id").agg(listed)
+    paired = facts.join(lists, "client_id", "left")
+    return paired.withColumn("demographics", F.coalesce("demographics", F.array()))
 
 
 def per_pair(measure: str) -> Column:

@@ -36,3 +36,14 @@ def countable_cells(
 def distinct_count() -> Column:
     """Aggregate: the number of distinct values in a group of ``countable_cells``."""
     return total("_local") + F.count_distinct("_spanning")
+
+
+def first_of(counts: Column, value: Sequence[str], order: Sequence[str]) -> Column:
+    """1 on the first row of each ``value`` that ``counts``, else 0: an additive distinct count.
+
+    This suits values that often span cells, but have few rows each. Marks whose ``value`` differs
+    only by leading columns of ``order`` share one sort.
+    """
+    rest = [name for name in order if name not in value] or [F.lit(0)]
+    so_far = Window.partitionBy(*value).orderBy(*rest).rowsBetween(Window.unboundedPreceding, 0)
+    return F.when(counts & (F.count(F.when(counts, 1)).over(so_far) == 1), 1).otherwise(0)

@@ -11,8 +11,8 @@ from vergence.functions.text import has_text
 from vergence.model import ads, codes, facts
 from vergence.model.network import at_salons, with_scopes
 from vergence.model.periods import GRAINS, REPORTING, Period, spanning
-from vergence.model.profiles import age_group, per_pair, with_customer_type, with_demographics
-from vergence.operators.distinct import countable_cells, distinct_count
+from vergence.model.profiles import age_group, with_customer_type, with_demographic_list
+from vergence.operators.distinct import first_of
 from vergence.operators.ranking import top_rows
 from vergence.operators.totals import add_up, stack, with_grains
 from vergence.products.mix import BUSINESS_LABELS, MIX_ATTRIBUTES, label_of
@@ -23,45 +23,85 @@ LISTED_MODELS = 10
 
 _MEASURES = ["bookings", "lines", "cents"]
 _SELECTION = ["level", "scope", "customer_type", "period"]
+# The columns that tell the places of each level apart.
+_PLACES = {"network": [], "area": ["area"], "salon": ["area", "pos"]}
 
 
-def _client_months(tables: Tables, span: Period) -> DataFrame:
-    """Bookings and lines per client, salon, month and kind of glasses, with the client's type."""
-    traits = F.struct("product_name", *[label_of(name).alias(name) for name in MIX_ATTRIBUTES])
-    pair = F.when(F.col("glasses") == 1, traits).alias("pair")
-    keys = ["client_id", "pos", "month"]
+def _client_totals(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
+    """Sums per client and salon, once by ``month``, once by ``model`` and once by ``lens``.
+
+    Kept apart, the three give few rows even for the walk-in id, so each client's rows can meet in
+    one task. ``covered`` says for each of the ``periods`` whether a row lies in it.
+    """
+    span, measures = spanning(periods.values()), [*_MEASURES, *facts.BASKET_MEASURES]
+    keys, is_glasses = ["client_id", "pos", "month"], F.col("glasses") == 1
+    model = F.when(is_glasses & has_text("product_name"), F.col("product_name")).alias("model")
+    lens = F.when(is_glasses, F.struct(*[label_of(name).alias(name) for name in MIX_ATTRIBUTES]))
+    sold = [model, lens.alias("lens"), "lines", "cents", *facts.BASKET_MEASURES]
     rows = stack(
         facts.bookings(tables.visits, span).select(*keys, "bookings"),
-        facts.sale_lines(tables.order_lines, span).select(*keys, pair, "lines", "cents"),
+        facts.sale_lines(tables.order_lines, span).select(*keys, *sold),
+    )
+    aspects = ["month", "model", "lens"]
+    apart = (
+        at_salons(rows, tables.salons)
+        .withColumn("covered", F.array(*[period.covers("month") for period in periods.values()]))
+        .withColumn("aspect", F.explode(F.lit(aspects)))
+        .withColumns({name: F.when(F.col("aspect") == name, F.col(name)) for name in aspects})
+        .dropna("all", subset=aspects)
     )
-    located = at_salons(rows, tables.salons)
-    return checkpointed(with_customer_type(located, tables.customer_profiles, _MEASURES))
+    sums = add_up(apart, by=["client_id", "area", "pos", "covered", *aspects], measures=measures)
+    typed = with_customer_type(sums, tables.customer_profiles, measures).repartition("client_id")
+    return with_demographic_list(typed, tables.customer_profiles, member=age_group())
+
+
+def _section_rows(totals: DataFrame) -> DataFrame:
+    """Each row of ``totals`` under every ``section`` and ``member`` that it counts for."""
 
+    def entry(section: str, member: Column, counts: Column, *amounts: Column) -> Column:
+        fields = F.lit(section), member, counts, *(amounts or map(F.col, _MEASURES))
+        names = "section", "member", "counts", *_MEASURES
+        return F.struct(*[field.alias(name) for field, name in zip(fields, names)])
 
-def _section_rows(activity: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each row of ``activity`` under every ``section`` and ``member`` that it counts for."""
+    def by_age(band: Column) -> Column:
+        amounts = [F.col(name) * band.pairs for name in ("bookings", "glasses", "glasses_cents")]
+        return entry("age", band.member, is_month & (amounts[0] + amounts[1] > 0), *amounts)
 
-    def entry(section: str, member: Column | str, counts: Column | bool) -> dict:
-        return {"section": section, "member": member, "counts": counts}
+    is_month, model, lens = F.col("month").isNotNull(), F.col("model"), F.col("lens")
+    entries = F.array(
+        entry("total", F.lit(codes.ALL), is_month),
+        entry("month", F.substring("month", 1, len("YYYY-MM")), is_month),
+        entry("model", model, model.isNotNull()),
+        *[entry(name, lens[name], lens.isNotNull()) for name in MIX_ATTRIBUTES],
+    )
+    each = F.inline(F.concat(entries, F.transform("demographics", by_age)))
+    rows = totals.select("client_id", "area", "pos", "customer_type", "covered", each)
+    return rows.where("counts")
+
+
+def _salon_cells(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
+    """The measures per salon, customer type, period and member, with buyers for each level.
 
-    is_glasses = F.col("pair").isNotNull()
-    entries = one_row_each(
-        [
-            entry("total", codes.ALL, True),
-            entry("month", F.substring("month", 1, len("YYYY-MM")), True),
-            entry("model", F.col("pair.product_name"), has_text("pair.product_name")),
-            *[entry(name, F.col("pair")[name], is_glasses) for name in MIX_ATTRIBUTES],
-        ]
+    A buyer counts in just one salon of the network, and in one of each market, so these add up.
+    """
+    buyer = ["client_id", "section", "member"]
+    bought = (F.col("lines") > 0) & F.col("client_id").isNotNull()
+    firsts = {
+        f"{level}_{at}": first_of(bought & F.col("covered")[at], [*buyer, *place], ["area", "pos"])
+        for level, place in _PLACES.items()
+        for at in range(len(periods))
+    }
+    each_period = one_row_each(
+        {"period": label, "covers": F.col("covered")[at]}
+        | {f"{level}_buyers": F.col(f"{level}_{at}") for level in _PLACES}
+        for at, label in enumerate(periods)
     )
-    aged = activity.where(is_glasses | (F.col("bookings") > 0))
-    by_age = with_demographics(aged, profiles, _MEASURES, member=age_group()).withColumns(
-        {
-            "section": F.lit("age"),
-            "bookings": per_pair("bookings"),
-            **{measure: F.when(is_glasses, per_pair(measure)) for measure in ("lines", "cents")},
-        }
+    rows = _section_rows(_client_totals(tables, periods)).withColumns(firsts)
+    return add_up(
+        rows.select("*", each_period).where("covers"),
+        by=["area", "pos", "customer_type", "period", "section", "member"],
+        measures=[*_MEASURES, *[f"{level}_buyers" for level in _PLACES]],
     )
-    return stack(activity.select("*", entries).where("counts"), by_age)
 
 
 def filtered_sections(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
@@ -69,29 +109,17 @@ def filtered_sections(tables: Tables, periods: Mapping[str, Period]) -> DataFram
 
     A filter is a place, a customer type and one of the ``periods``, which are spans of whole
     months. Only the ``LISTED_MODELS`` with the most lines have a row, but shares are of all. Buyers
-    are exact; only those who bought in several salons or periods are told apart level by level.
+    are exact, and are counted before any row is repeated under the levels and customer types.
     """
-    labels = F.array(*[F.when(period.covers("month"), label) for label, period in periods.items()])
-    activity = _client_months(tables, spanning(periods.values()))
-    rows = _section_rows(activity, tables.customer_profiles).withColumns(
-        {
-            "periods": F.array_compact(labels),
-            "buyer": F.when(
-                (F.col("lines") > 0) & F.col("client_id").isNotNull(),
-                F.struct("client_id", "section", "member"),
-            ),
-        }
-    )
-    cell = ["area", "pos", "periods", "customer_type", "section", "member"]
+    buyers = F.coalesce(*[F.when(F.col("level") == at, F.col(f"{at}_buyers")) for at in _PLACES])
     section = [*_SELECTION, "section"]
     is_sum = F.col("is_sum")
     members = (
-        with_scopes(countable_cells(rows, "buyer", cell, _MEASURES))
-        .withColumn("period", F.explode("periods"))
+        with_scopes(_salon_cells(tables, periods))
         .withColumn("customer_type", and_overall("customer_type", codes.TOTAL))
         .where(F.col("customer_type") != codes.UNKNOWN)
         .groupBy(*section, "member")
-        .agg(*[F.sum(m).alias(m) for m in _MEASURES], distinct_count().alias("buyers"))
+        .agg(*[F.sum(m).alias(m) for m in _MEASURES], F.sum(buyers).alias("buyers"))
         # Each section's sum is ranked first with its members, so no task needs all the models.
         .withColumn("is_sum", F.explode(F.lit([False, True])))
         .withColumn("member", F.when(~is_sum, F.col("member")))
