@@ -8,6 +8,7 @@ from vergence.functions.text import empty_to_null
 from vergence.marts import extracts
 from vergence.model import facts
 from vergence.model.network import with_salon
+from vergence.operators.parcels import count_links
 from vergence.operators.propagation import embed
 from vergence.operators.totals import stack
 
@@ -33,10 +34,12 @@ def client_graph(
     order_lines: DataFrame,
     salons: DataFrame,
     last_year: int = extracts.LAST_YEAR,
+    by_client: bool = False,
 ) -> DataFrame:
     """Edges from clients to the salons they book, the products they buy and the cities they buy in.
 
     ``weight`` counts the bookings or lines behind an edge, and ``kind`` is that of ``dst``.
+    ``by_client`` leaves the edges of each client side by side, so that they store compactly.
     """
     bookings = facts.bookings(extracts.attributed_visits(visits), extracts.event_years(last_year))
     lines = facts.sale_lines(extracts.attributed_lines(order_lines), extracts.sale_years(last_year))
@@ -45,9 +48,12 @@ def client_graph(
         bookings.select("client_id", node_name(SALON, "pos").alias("dst")),
         with_salon(lines, salons, "city").select("client_id", F.explode(bought).alias("dst")),
     )
-    weights = links.dropna().groupBy("client_id", "dst").agg(F.count("*").alias("weight"))
-    client = node_name(CLIENT, "client_id").alias("src")
-    return weights.select(client, "dst", _kind_of("dst"), "weight")
+    named = links.dropna().select(node_name(CLIENT, "client_id").alias("src"), "dst")
+    if by_client:
+        weights = count_links(named, visits.count() + 2 * order_lines.count())
+    else:
+        weights = named.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    return weights.select("src", "dst", _kind_of("dst"), "weight")
 
 
 def graph_embeddings(edges: DataFrame, dimensions: int = 128, steps: int = 4) -> DataFrame:

@@ -12,7 +12,7 @@ from vergence.marts.extracts import LAST_YEAR
 from vergence.operators.clustering import kmeans
 from vergence.operators.joins import join_dimension
 from vergence.operators.totals import stack
-from vergence.session import checkpointed, run_together
+from vergence.session import checkpointed, run_together, set_aside
 from vergence.sources.tables import Tables
 from vergence.storage.store import MissingTableError
 from vergence.storage.warehouse import Warehouse
@@ -39,9 +39,8 @@ class ClientGraph:
 
     def __init__(self, tables: Tables, warehouse: Warehouse, last_year: int = LAST_YEAR) -> None:
         self._tables, self._warehouse = tables, warehouse
-        self._edges = checkpointed(
-            embeddings.client_graph(tables.visits, tables.order_lines, tables.salons, last_year)
-        )
+        sources = tables.visits, tables.order_lines, tables.salons
+        self._edges = set_aside(embeddings.client_graph(*sources, last_year, by_client=True))
         summary = self._edges.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*self._edges.columns))))
         self._fingerprint = "edges-{}-{}".format(*summary.first())
         self.salon_edges = self._edges.where(F.col("kind") == SALON)

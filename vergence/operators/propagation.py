@@ -6,14 +6,16 @@ seed and no training. In each step all nodes at once add the weighted mean of th
 their own vector and scale it back to length 1.
 
 Edges run from *members* (clients) to *hubs* (salons, products); there may be any number of both.
-Members are dealt into blocks. A block is joined with the past vectors of the hubs that it touches,
-recomputes its members from them, and returns one sum per hub. So no member's vector is ever
-shuffled, and a hub with many members receives a row per block, which are added up in a tree.
+Members are dealt into parts. A part is joined with the past vectors of the hubs that it touches,
+recomputes its members from them block by block, and returns one sum per hub. So no member's vector
+is ever shuffled, and a hub with many members receives a row per part, which are added up in a tree.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from hashlib import md5
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +23,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vergence.operators.parcels import parcels_of, part_of, unpacked
 from vergence.operators.vectors import ship_with_tasks, to_column, to_matrix, unit_rows
-from vergence.session import checkpointed, shuffle_partitions
+from vergence.session import checkpointed
 
 ship_with_tasks(__name__)
 
-# The edges in a block of members, and the blocks whose sums for a hub meet in one task.
+# The edges in a block of members, and the parts whose sums for a hub meet in one task.
 BLOCK_EDGES = 32_768
 FAN_IN = 256
 
+# While hubs are few, many blocks share one copy of their vectors. A part then has up to so many
+# edges, and so many members, for each edge of a block.
+_PART_EDGES, _PART_MEMBERS = 16, 4
+
 _DIGEST_BYTES = 16
-_SUMS = "dst string, block int, weight double, sums array<double>"
+_SUMS = "dst string, part int, weight double, sums array<double>"
 _HUBS = "dst string, history array<double>"
 
 
@@ -71,34 +78,48 @@ def _hub_history(names: pa.Array, known: pa.Table, dimensions: int) -> list[np.n
     return [start, *np.hsplit(later, later.shape[1] // dimensions)]
 
 
-class _Block:
+class _Part:
     """Some members with all their edges."""
 
-    def __init__(self, edges: pa.Table) -> None:
-        edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-        self.members, self.member = _numbered(edges["src"])
-        self.hubs, self.hub = _numbered(edges["dst"])
+    def __init__(self, parcels: pa.Table, block_edges: int) -> None:
+        edges = unpacked(parcels)
+        self.members, self.member = _numbered(edges["src"].cast(pa.string()))
+        self.hubs, self.hub = _numbered(edges["dst"].cast(pa.string()))
         self.weight = edges["weight"].to_numpy()
-
-    def history(self, known: pa.Table, dimensions: int, steps: int) -> list[np.ndarray]:
-        """The members' vectors at the start and after each of so many ``steps``."""
+        firsts = np.searchsorted(self.member, np.unique(self.member[::block_edges]))
+        self._blocks = [slice(*ends) for ends in pairwise([*firsts, len(edges)])]
+
+    def histories(
+        self, known: pa.Table, dimensions: int, steps: int
+    ) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """Each block's edges, and its members' vectors at the start and after each of ``steps``."""
+        hub_history = _hub_history(self.hubs, known, dimensions)[:steps]
         shares = self.weight / np.bincount(self.member, self.weight)[self.member]
-        history = [_start_vectors(self.members, dimensions)]
-        for hubs in _hub_history(self.hubs, known, dimensions)[:steps]:
-            history.append(unit_rows(history[-1] + _sums_at(self.member, self.hub, shares, hubs)))
-        return history
-
-
-def _sums_per_hub(dimensions: int, steps: range, edges: pa.Table, known: pa.Table) -> pa.Table:
-    """What a block's members give their hubs in each of the ``steps``, side by side."""
-    block = _Block(edges)
-    vectors = np.hstack(block.history(known, dimensions, steps[-1])[steps[0] :])
+        for block in self._blocks:
+            members, member = np.unique(self.member[block], return_inverse=True)
+            history = [_start_vectors(self.members.take(members), dimensions)]
+            for hubs in hub_history:
+                means = _sums_at(member, self.hub[block], shares[block], hubs)
+                history.append(unit_rows(history[-1] + means))
+            yield block, history
+
+
+def _sums_per_hub(
+    dimensions: int, steps: range, block_edges: int, parcels: pa.Table, known: pa.Table
+) -> pa.Table:
+    """What a part's members give their hubs in each of the ``steps``, side by side."""
+    part = _Part(parcels, block_edges)
+    sums = np.zeros((len(part.hubs), dimensions * len(steps)))
+    for block, history in part.histories(known, dimensions, steps[-1]):
+        hubs, hub = np.unique(part.hub[block], return_inverse=True)
+        member = part.member[block] - part.member[block.start]
+        sums[hubs] += _sums_at(hub, member, part.weight[block], np.hstack(history[steps[0] :]))
     return pa.table(
         {
-            "dst": block.hubs,
-            "block": pa.repeat(edges["block"][0], len(block.hubs)),
-            "weight": np.bincount(block.hub, block.weight),
-            "sums": to_column(_sums_at(block.hub, block.member, block.weight, vectors)),
+            "dst": part.hubs,
+            "part": pa.repeat(parcels["part"][0], len(part.hubs)),
+            "weight": np.bincount(part.hub, part.weight),
+            "sums": to_column(sums),
         }
     )
 
@@ -109,7 +130,7 @@ def _added(sums: pa.Table) -> pa.Table:
     return pa.table(
         {
             "dst": hubs,
-            "block": pa.repeat(sums["block"][0], len(hubs)),
+            "part": pa.repeat(sums["part"][0], len(hubs)),
             "weight": np.bincount(hub, sums["weight"]),
             "sums": to_column(totals),
         }
@@ -117,7 +138,7 @@ def _added(sums: pa.Table) -> pa.Table:
 
 
 def _advanced_hubs(dimensions: int, sums: pa.Table, known: pa.Table) -> pa.Table:
-    totals = _added(sums.sort_by("block"))
+    totals = _added(sums.sort_by("part"))
     means = to_matrix(totals["sums"]) / totals["weight"].to_numpy()[:, None]
     history = _hub_history(totals["dst"].combine_chunks(), known, dimensions)
     for mean in np.hsplit(means, means.shape[1] // dimensions):
@@ -125,10 +146,12 @@ def _advanced_hubs(dimensions: int, sums: pa.Table, known: pa.Table) -> pa.Table
     return pa.table({"dst": totals["dst"], "history": to_column(np.hstack(history[1:]))})
 
 
-def _final_members(dimensions: int, steps: int, edges: pa.Table, known: pa.Table) -> pa.Table:
-    block = _Block(edges)
-    vectors = block.history(known, dimensions, steps)[-1]
-    return pa.table({"node": block.members, "embedding": to_column(vectors)})
+def _final_members(
+    dimensions: int, steps: int, block_edges: int, parcels: pa.Table, known: pa.Table
+) -> pa.Table:
+    part = _Part(parcels, block_edges)
+    vectors = [to_column(history[-1]) for _, history in part.histories(known, dimensions, steps)]
+    return pa.table({"node": part.members, "embedding": pa.chunked_array(vectors)})
 
 
 def embed(
@@ -141,35 +164,40 @@ def embed(
     """
     if dimensions % _DIGEST_BYTES:
         raise ValueError(f"dimensions must be a multiple of {_DIGEST_BYTES}, not {dimensions}")
-    n_tasks, result = shuffle_partitions(edges.sparkSession), "node string, embedding array<double>"
-    n_edges, n_hubs = edges.agg(F.count("*"), F.approx_count_distinct("dst")).first()
-    n_blocks = max(math.ceil(n_edges / block_edges), n_tasks)
-    n_buckets = n_hubs * min(n_blocks, FAN_IN) // block_edges + 1
-    block = F.pmod(F.xxhash64("src"), F.lit(n_blocks)).cast("int").alias("block")
+    distinct = [F.approx_count_distinct(end) for end in ("src", "dst")]
+    n_edges, n_members, n_hubs = edges.agg(F.count("*"), *distinct).first()
+    shared = max(n_edges / _PART_EDGES, n_members / _PART_MEMBERS)
+    load = shared if n_hubs <= block_edges else n_edges
+    n_parts = max(math.ceil(load / block_edges), edges.sparkSession.sparkContext.defaultParallelism)
+    n_buckets = n_hubs * min(n_parts, FAN_IN) // block_edges + 1
     bucket = F.pmod(F.xxhash64("dst"), F.lit(n_buckets)).alias("bucket")
 
-    dealt = edges.select("src", "dst", F.col("weight").cast("double"), block)
-    routes = dealt.select("block", "dst").distinct()
-    hubs = edges.limit(0).select("dst", F.array().cast("array<double>").alias("history"))
+    routes = edges.select(part_of(n_parts), "dst").distinct()
+    hubs = unknown = edges.limit(0).select("dst", F.array().cast("array<double>").alias("history"))
 
-    def per_block(kernel: partial, known: DataFrame, schema: str) -> DataFrame:
-        delivered = routes.join(known, "dst").toDF("dst", "block", "history")
-        # Edges are small next to the work that they bring, so their tasks must not be merged.
-        left, right = (side.repartitionById(n_tasks, "block") for side in (dealt, delivered))
-        return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(kernel, schema)
+    def per_part(kernel: partial, known: DataFrame, schema: str) -> DataFrame:
+        # Parcels are small next to the work that they bring, so their tasks must not be merged.
+        dealt = parcels_of(edges, n_parts).repartitionById(n_parts, "part").groupBy("part")
+        if known is unknown:
+            return dealt.applyInArrow(lambda parcels: kernel(parcels, pa.table({})), schema)
+        delivered = routes.join(known, "dst").toDF("dst", "part", "history")
+        beside = delivered.repartitionById(n_parts, "part").groupBy("part")
+        return dealt.cogroup(beside).applyInArrow(kernel, schema)
 
     # Members depend only on the hubs of the step before, so one pass serves two steps.
     for done in range(0, steps, 2):
         coming = range(done, min(done + 2, steps))
-        sums, n_parts = per_block(partial(_sums_per_hub, dimensions, coming), hubs, _SUMS), n_blocks
-        while n_parts > FAN_IN:
-            n_parts = math.ceil(n_parts / FAN_IN)
-            merged = sums.withColumn("block", F.col("block") % n_parts)
-            sums = merged.groupBy(bucket, "block").applyInArrow(_added, _SUMS)
+        sums = per_part(partial(_sums_per_hub, dimensions, coming, block_edges), hubs, _SUMS)
+        n_sums = n_parts
+        while n_sums > FAN_IN:
+            n_sums = math.ceil(n_sums / FAN_IN)
+            merged = sums.withColumn("part", F.col("part") % n_sums)
+            sums = merged.groupBy(bucket, "part").applyInArrow(_added, _SUMS)
         gathered = sums.groupBy(bucket).cogroup(hubs.groupBy(bucket))
         hubs = checkpointed(gathered.applyInArrow(partial(_advanced_hubs, dimensions), _HUBS))
 
-    members = per_block(partial(_final_members, dimensions, steps), hubs, result)
+    finish = partial(_final_members, dimensions, steps, block_edges)
+    members = per_part(finish, hubs, "node string, embedding array<double>")
     if steps:
         return members.union(hubs.select("dst", F.slice("history", -dimensions, dimensions)))
 

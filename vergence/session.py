@@ -76,6 +76,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def set_aside(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as compressed columns, of which a pass reads only what it uses."""
+    folder = run_folder(df.sparkSession)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_together[Result](
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
