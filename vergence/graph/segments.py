@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from vergence.functions.numbers import ratio
 from vergence.graph.embeddings import CLIENT, PRODUCT, SALON, plain_name
 from vergence.operators.clustering import kmeans
+from vergence.operators.joins import having_keys
 from vergence.operators.quantiles import exact_quantiles
 from vergence.operators.ranking import top_rows
 from vergence.operators.similarity import nearest_neighbours, similarity_to
 from vergence.operators.vectors import mean_vector
-from vergence.session import checkpointed
+from vergence.session import checkpointed, set_aside
 
 SEGMENTS = 5
 
@@ -84,17 +85,17 @@ def describe_segments(segmentation: Segmentation, salon_edges: DataFrame) -> Dat
 def vip_lookalikes(embeddings: DataFrame, ltv: DataFrame) -> DataFrame:
     """Score each ordinary buyer by the cosine to the mean vector of the VIPs.
 
-    A sleeping VIP is among the most similar tenth but has ordered only once. Vectors are scored
-    where they lie, so the second join moves one number per client.
+    A sleeping VIP is among the most similar tenth but has ordered only once. Vectors are averaged
+    and scored where they lie, so the join with the buyers moves one number per client.
     """
     vectors = _client_vectors(embeddings)
     ordinary = ltv.where(~F.col("is_vip")).select("client_id", "orders", "ltv")
-    centre = mean_vector(vectors.join(ltv.where("is_vip"), "client_id", "left_semi"), "embedding")
+    centre = mean_vector(having_keys(vectors, ltv.where("is_vip"), "client_id"), "embedding")
     if centre is None:
         scored = ordinary.limit(0).withColumn("similarity", F.lit(0.0))
     else:
         scores = similarity_to(vectors, "client_id", "embedding", centre)
-        scored = checkpointed(ordinary.join(scores, "client_id"))
+        scored = set_aside(ordinary.join(scores, "client_id"))
 
     [very_alike] = exact_quantiles(scored, "similarity", [SLEEPING_VIP_LEVEL])
     is_sleeping = (F.col("orders") == 1) & (F.col("similarity") >= very_alike.upper)

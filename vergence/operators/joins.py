@@ -11,6 +11,9 @@ DIMENSION_BYTES = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 _MIN_LANES = 64
 
+# The 64-bit words of the largest bitmap of keys that is sent to every executor.
+SIEVE_WORDS = 1 << 20
+
 
 def _estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and costs no job."""
@@ -51,6 +54,36 @@ def join_lookup(
     return salted_join(facts, lookup, key, how)
 
 
+def _sieved(rows: DataFrame, keys: DataFrame, key: str, seed: int) -> DataFrame:
+    """Add ``_maybe``, which is false only where ``key`` is surely not among ``keys``."""
+    hashed = F.xxhash64(F.lit(seed), key)
+    word = F.shiftrightunsigned(hashed, 6) % SIEVE_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        rows.withColumn("_word", word)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn("_maybe", F.zeroifnull("_bits").bitwiseAND(bit) != 0)
+        .drop("_word", "_bits")
+    )
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An exact semi join for stored ``rows`` that are too wide to shuffle, such as vectors.
+
+    A bitmap of the hashed ``keys`` turns most other rows away where they lie. A join of the keys
+    alone finds the strays that got through, and a second bitmap tells most rows apart from those.
+    Only the rows left in doubt are moved. ``key`` must have one type on both sides.
+    """
+    wanted = keys.select(key).distinct().withColumn("_wanted", F.lit(True))
+    likely = _sieved(rows, keys, key, seed=0).where("_maybe")
+    # Spark would run a semi or anti join ahead of the bitmaps, on every row.
+    strays = likely.select(key).join(wanted, key, "left").where(F.col("_wanted").isNull())
+    marked = _sieved(likely, strays, key, seed=1)
+    sure, confirmed = marked.where(~F.col("_maybe")), marked.where("_maybe").join(wanted, key)
+    return sure.select(*rows.columns).union(confirmed.select(*rows.columns))
+
+
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that spreads the hot keys of ``facts`` over many tasks.
 
