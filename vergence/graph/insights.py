@@ -38,7 +38,9 @@ class ClientGraph:
     """
 
     def __init__(self, tables: Tables, warehouse: Warehouse, last_year: int = LAST_YEAR) -> None:
-        self._tables, self._warehouse = tables, warehouse
+        self._tables = tables
+        # Hashed ids and vectors have no repeats, which are all that the default codec can save on.
+        self._warehouse = Warehouse(warehouse.spark, warehouse.root, compression="zstd")
         sources = tables.visits, tables.order_lines, tables.salons
         self._edges = set_aside(embeddings.client_graph(*sources, last_year, by_client=True))
         summary = self._edges.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*self._edges.columns))))
@@ -77,11 +79,13 @@ class ClientGraph:
 
         ``is_new`` marks the nodes that the insights of the run before did not have.
         """
-        nodes = self.vectors.where(F.col("kind").isin(CLIENT, SALON, PRODUCT)).drop("embedding")
+        hubs = self.vectors.where(F.col("kind").isin(SALON, PRODUCT)).drop("embedding")
         client = node_name(CLIENT, "client_id").alias("node")
 
         def client_clusters() -> DataFrame:
-            return self.client_segments(seed).select(client, F.col("segment").alias("cluster"))
+            """Every client has a segment, so these rows also stand for the clients' nodes."""
+            kind, cluster = F.lit(CLIENT).alias("kind"), F.col("segment").alias("cluster")
+            return self.client_segments(seed).select(client, kind, cluster)
 
         def product_clusters() -> DataFrame:
             products = checkpointed(self.vectors.where(F.col("kind") == PRODUCT).hint("rebalance"))
@@ -102,7 +106,7 @@ class ClientGraph:
         jobs = (client_clusters, product_clusters, closest, lookalikes)
         findings = run_together(self._warehouse.spark, {job.__name__: job for job in jobs})
         insights = (
-            stack(nodes, self._known_nodes(), *findings.values())
+            stack(hubs, self._known_nodes(), *findings.values())
             .groupBy("node")
             .agg(
                 F.max("kind").alias("kind"),

@@ -16,7 +16,7 @@ from vergence.operators.quantiles import exact_quantiles
 from vergence.operators.ranking import top_rows
 from vergence.operators.similarity import nearest_neighbours, similarity_to
 from vergence.operators.vectors import mean_vector
-from vergence.session import checkpointed, set_aside
+from vergence.session import set_aside
 
 SEGMENTS = 5
 
@@ -47,7 +47,7 @@ def segment_clients(embeddings: DataFrame, k: int = SEGMENTS, seed: int = 0) ->
     found = kmeans(_client_vectors(embeddings), "client_id", "embedding", k, seed)
     names = {"cluster": "segment", "size": "segment_size"}
     return Segmentation(
-        checkpointed(found.members.withColumnsRenamed(names)),
+        set_aside(found.members.withColumnsRenamed(names)),
         found.clusters.withColumnsRenamed(names),
     )
 

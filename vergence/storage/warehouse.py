@@ -11,11 +11,17 @@ from vergence.storage.versions import VERSION_COLUMN, Versions
 
 
 class Warehouse:
-    """The tables under ``root``; without one, under a new path in the shared folder."""
+    """The tables under ``root``; without one, under a new path in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    ``compression`` names the Parquet codec of replaced tables, by default the session's.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, compression: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = root or run_folder(spark)
+        self._options = {"compression": compression} if compression else {}
 
     def versions(self, name: str) -> Versions:
         """The stored versions of the output called ``name``."""
@@ -31,7 +37,7 @@ class Warehouse:
         """
         folders = dict(partition_by or {})
         writer = df.withColumns(folders).write.format("parquet").partitionBy(*folders)
-        return self._open(df.schema, self.versions(name).publish(writer))
+        return self._open(df.schema, self.versions(name).publish(writer.options(**self._options)))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """The current rows of table ``name``; a ``MissingTableError`` if there is no such table."""
