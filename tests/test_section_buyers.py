@@ -1,11 +1,20 @@
 """Buyers who span salons, markets and periods are counted exactly, without being copied to each."""
 
+import re
+
+import pytest
+
+from tests.rows import line, profile, visit
 from tests.shoppers import write_shoppers
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 from tests.traffic import shuffled_bytes
 from vergence.definitions import definition_of
+from vergence.model.periods import REPORTING
+from vergence.performance import sections
 from vergence.plans.filtered_dashboard import SECTIONS_TABLE
 from vergence.plans.queries import filtered_dashboard_build
+from vergence.session import partitions_for, shuffle_partitions
+from vergence.sources.tables import open_tables
 
 
 def test_roaming_buyers_cost_few_bytes_a_line(spark, warehouse, tmp_path, no_auto_broadcast):
@@ -14,3 +23,59 @@ def test_roaming_buyers_cost_few_bytes_a_line(spark, warehouse, tmp_path, no_aut
     expected = run_sql(data_dir, definition_of(filtered_dashboard_build))
     assert_same_rows(warehouse.read(SECTIONS_TABLE), expected)
     assert moved < 500 * 20_000
+
+
+@pytest.fixture
+def plan_over(spark, no_auto_broadcast, capsys):
+    def explain(data_dir):
+        sections.filtered_sections(open_tables(spark, data_dir), {"ALL": REPORTING}).explain()
+        return re.sub(r"#\d+L?| ASC NULLS FIRST", "", capsys.readouterr().out)
+
+    return explain
+
+
+def test_the_rows_of_a_client_are_summed_once_and_sorted_once(plan_over, sample_dir):
+    plan = plan_over(sample_dir)
+    # The two sorts by client alone are of the customer types and the age bands.
+    sorts = ["client_id", "client_id", "client_id, section, member, area, pos"]
+    assert sorted(re.findall(r"Sort \[(client_id.*?)\]", plan)) == sorts
+    assert len(re.findall(r"keys=\[client_id, area.*partial_sum", plan)) == 1
+
+
+def test_larger_sources_are_counted_in_more_tasks(spark, plan_over, tmp_path, monkeypatch):
+    monkeypatch.setattr(sections, "SOURCE_BYTES_PER_TASK", 4_096)
+    small, large = (write_shoppers(tmp_path / str(n), n, lines_each=4) for n in (1_000, 4_000))
+    by_client = re.compile(r"hashpartitioning\(client_id, (\d+)\), REPARTITION")
+    few, many = (int(by_client.search(plan_over(folder))[1]) for folder in (small, large))
+    assert many > 2 * few
+    expected = run_sql(large, definition_of(filtered_dashboard_build))
+    assert_same_rows(filtered_dashboard_build(spark, large), expected)
+
+
+def test_a_source_of_unknown_size_takes_the_usual_tasks(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1, 2)]), "a int, b int")
+    assert partitions_for(rows.select("a"), 1) == shuffle_partitions(spark)
+
+
+def test_missing_shared_and_repeated_ids_in_the_sections(report, no_auto_broadcast):
+    # The clients are made up for this test; three adults of two age bands share one id.
+    shared = [profile("shared", "NOWY", age=30)] * 2 + [profile("shared", "STARY", age=50)]
+    others = [profile("child", "NOWY", age=9), profile("", "NOWY", age=30), profile(None, age=30)]
+    buyers = ["shared", "shared", "child", "stranger", "", None]
+    built = report(
+        "filtered_dashboard_build",
+        customer_profiles=[*shared, *others],
+        order_lines=[line(10, client_unique_id=client) for client in buyers],
+        visits=[visit(client_id="shared"), visit(client_id=None)],
+    )
+    network = built.where("level = 'network' AND period = 'ALL' AND section IN ('age', 'coat')")
+    figures = "section", "customer_type", "member", "bookings", "lines", "buyers", "revenue"
+    assert tuples(network, *figures) == [
+        ("age", "STARY", "26-35", 2, 4, 1, 40),
+        ("age", "STARY", "46-55", 1, 2, 1, 20),
+        ("age", "TOTAL", "26-35", 2, 4, 1, 40),
+        ("age", "TOTAL", "46-55", 1, 2, 1, 20),
+        ("coat", "NOWY", None, 0, 1, 1, 10),
+        ("coat", "STARY", None, 0, 2, 1, 20),
+        ("coat", "TOTAL", None, 0, 6, 3, 60),
+    ]

@@ -57,12 +57,12 @@ def adults(profiles: DataFrame) -> DataFrame:
 
 
 def with_customer_type(
-    facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = ()
+    facts: DataFrame, profiles: DataFrame, additive: Sequence[str] = (), summed: bool = False
 ) -> DataFrame:
     """Add each row's ``customer_type``. Rows never multiply, and merge only if ``additive``.
 
     A client is returning if any of their profiles says so, else new if any says that, else
-    unknown.
+    unknown. ``summed`` says that ``facts`` are already summed to few rows per client.
     """
     types = (
         identified(profiles)
@@ -74,7 +74,7 @@ def with_customer_type(
     customer_type = (
         F.when(returning, codes.RETURNING).when(~returning, codes.NEW).otherwise(codes.UNKNOWN)
     )
-    typed = join_lookup(facts, types, "client_id", "left", additive)
+    typed = join_lookup(facts, types, "client_id", "left", additive, summed)
     return typed.withColumn("customer_type", customer_type).drop("_returning")
 
 

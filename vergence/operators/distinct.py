@@ -44,6 +44,6 @@ def first_of(counts: Column, value: Sequence[str], order: Sequence[str]) -> Colu
     This suits values that often span cells, but have few rows each. Marks whose ``value`` differs
     only by leading columns of ``order`` share one sort.
     """
-    rest = [name for name in order if name not in value] or [F.lit(0)]
+    rest = [name for name in order if name not in value]
     so_far = Window.partitionBy(*value).orderBy(*rest).rowsBetween(Window.unboundedPreceding, 0)
     return F.when(counts & (F.count(F.when(counts, 1)).over(so_far) == 1), 1).otherwise(0)

@@ -37,16 +37,22 @@ def join_dimension(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", additive: Sequence[str] = ()
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    additive: Sequence[str] = (),
+    summed: bool = False,
 ) -> DataFrame:
     """Join a table that grows with the facts but has few rows per key, such as customers.
 
     While ``lookup`` is under the session's broadcast threshold Spark broadcasts it, and skew is
     harmless. Beyond that, one key may own much of ``facts``. If the caller only goes on to sum
     some ``additive`` columns, they are summed by the other columns first, which must then have few
-    values per key. Otherwise the join is salted, at the price of a pass to find the hot keys.
+    values per key. Facts that are ``summed`` that far already are joined as they are. Otherwise
+    the join is salted, at the price of a pass to find the hot keys.
     """
-    if _estimated_bytes(lookup) <= _broadcast_threshold(lookup):
+    if summed or _estimated_bytes(lookup) <= _broadcast_threshold(lookup):
         return facts.join(lookup, key, how)
     if additive:
         sums = [F.sum(name).alias(name) for name in additive]

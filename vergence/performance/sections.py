@@ -11,16 +11,20 @@ from vergence.functions.text import has_text
 from vergence.model import ads, codes, facts
 from vergence.model.network import at_salons, with_scopes
 from vergence.model.periods import GRAINS, REPORTING, Period, spanning
-from vergence.model.profiles import age_group, with_customer_type, with_demographic_list
+from vergence.model.profiles import age_group, per_pair, with_customer_type, with_demographic_list
 from vergence.operators.distinct import first_of
 from vergence.operators.ranking import top_rows
 from vergence.operators.totals import add_up, stack, with_grains
 from vergence.products.mix import BUSINESS_LABELS, MIX_ATTRIBUTES, label_of
-from vergence.session import checkpointed
+from vergence.session import checkpointed, partitions_for
 from vergence.sources.tables import Tables
 
 LISTED_MODELS = 10
 
+# How much of the source files one task counts buyers for. It sorts their rows uncompressed and
+# once per section, which takes many times this much memory.
+SOURCE_BYTES_PER_TASK = 8 * 1024 * 1024
+
 _MEASURES = ["bookings", "lines", "cents"]
 _SELECTION = ["level", "scope", "customer_type", "period"]
 # The columns that tell the places of each level apart.
@@ -51,32 +55,44 @@ def _client_totals(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
         .dropna("all", subset=aspects)
     )
     sums = add_up(apart, by=["client_id", "area", "pos", "covered", *aspects], measures=measures)
-    typed = with_customer_type(sums, tables.customer_profiles, measures).repartition("client_id")
-    return with_demographic_list(typed, tables.customer_profiles, member=age_group())
+    return sums.repartition(partitions_for(rows, SOURCE_BYTES_PER_TASK), "client_id")
 
 
 def _section_rows(totals: DataFrame) -> DataFrame:
-    """Each row of ``totals`` under every ``section`` and ``member`` that it counts for."""
+    """Each row of ``totals`` under every ``section`` and ``member`` that it counts for.
+
+    Rows of the age section have no member yet, since all of a client's bands get the same rows.
+    """
 
     def entry(section: str, member: Column, counts: Column, *amounts: Column) -> Column:
         fields = F.lit(section), member, counts, *(amounts or map(F.col, _MEASURES))
         names = "section", "member", "counts", *_MEASURES
         return F.struct(*[field.alias(name) for field, name in zip(fields, names)])
 
-    def by_age(band: Column) -> Column:
-        amounts = [F.col(name) * band.pairs for name in ("bookings", "glasses", "glasses_cents")]
-        return entry("age", band.member, is_month & (amounts[0] + amounts[1] > 0), *amounts)
-
     is_month, model, lens = F.col("month").isNotNull(), F.col("model"), F.col("lens")
+    bookings, glasses, glasses_cents = map(F.col, ("bookings", "glasses", "glasses_cents"))
+    by_age = is_month & (bookings + glasses > 0)
     entries = F.array(
         entry("total", F.lit(codes.ALL), is_month),
         entry("month", F.substring("month", 1, len("YYYY-MM")), is_month),
+        entry("age", F.lit(None).cast("string"), by_age, bookings, glasses, glasses_cents),
         entry("model", model, model.isNotNull()),
         *[entry(name, lens[name], lens.isNotNull()) for name in MIX_ATTRIBUTES],
     )
-    each = F.inline(F.concat(entries, F.transform("demographics", by_age)))
-    rows = totals.select("client_id", "area", "pos", "customer_type", "covered", each)
-    return rows.where("counts")
+    return totals.select("client_id", "area", "pos", "covered", F.inline(entries)).where("counts")
+
+
+def _with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``customer_type`` to section rows, and file those by age under the client's bands."""
+    typed = with_customer_type(rows, profiles, summed=True)
+    paired = with_demographic_list(typed, profiles, band=age_group())
+    is_age = F.col("section") == "age"
+    weighed = {m: F.when(is_age, per_pair(m)).otherwise(F.col(m)) for m in _MEASURES}
+    return (
+        paired.select("*", F.inline_outer(F.when(is_age, F.col("demographics"))))
+        .where(~is_age | F.col("band").isNotNull())
+        .withColumns({"member": F.coalesce("band", "member"), **weighed})
+    )
 
 
 def _salon_cells(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
@@ -96,7 +112,9 @@ def _salon_cells(tables: Tables, periods: Mapping[str, Period]) -> DataFrame:
         | {f"{level}_buyers": F.col(f"{level}_{at}") for level in _PLACES}
         for at, label in enumerate(periods)
     )
-    rows = _section_rows(_client_totals(tables, periods)).withColumns(firsts)
+    marked = _section_rows(_client_totals(tables, periods)).withColumns(firsts)
+    # Marking leaves the rows sorted by client, so the joins that follow need not hold them again.
+    rows = _with_profiles(marked, tables.customer_profiles)
     return add_up(
         rows.select("*", each_period).where("covers"),
         by=["area", "pos", "customer_type", "period", "section", "member"],

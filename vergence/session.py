@@ -1,5 +1,6 @@
 """Sessions, and the shared folder in which jobs keep what must outlive an executor."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -49,6 +50,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def partitions_for(df: DataFrame, bytes_each: int) -> int:
+    """A task for every ``bytes_each`` of the files behind ``df``, or the session's count if more.
+
+    Sources of unknown size, such as database tables, are left out of the count.
+    """
+    spark = df.sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size())]
+    known = sum(size for size in sizes if size < unknown)
+    return max(shuffle_partitions(spark), math.ceil(known / bytes_each))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
