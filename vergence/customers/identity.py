exam_aov_uplift: match phones without shuffling their hashes

Symptom: The report shuffled about three times as much as it read.
Evidence: Of 95 MB shuffled on 0.03 GB, 51 MB were each phone's yearly totals repeated under three MD5 hashes, and 22 MB brought those rows together again.
Fix: Try each distinct phone once, with the hash only in the join condition, and send only the matches back to the yearly totals. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 332 -> 346 s, shuffle 0.97 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 344 -> 201 MB; at 6 GB of input CPU 936 -> 950 s, shuffle 5.91 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.34 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 382 -> 436 MB; with hot keys, at 1 GB of input CPU 343 -> 403 s, shuffle 0.94 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 344 -> 201 MB.

@@ -18,17 +18,24 @@ from vergence.sources.orders_export import domestic_orders, order_revenue
 
 COUNTRY_CODE = "48"
 NATIONAL_DIGITS = 9
+AS_GIVEN, NATIONAL, WITH_PLUS = 1, 2, 3
 
 
 def _each_spelling() -> Column:
-    """A generator of the ``client_id`` of ``phone`` as given (1), national (2) and with + (3)."""
+    """A generator of the number of every ``spelling`` in which a phone is tried."""
+    return one_row_each({"spelling": number} for number in (AS_GIVEN, NATIONAL, WITH_PLUS))
+
+
+def _has_country_code() -> Column:
+    return matches("phone", rf"{COUNTRY_CODE}\d{{{NATIONAL_DIGITS}}}")
+
+
+def _client_id() -> Column:
+    """The id of a client who typed ``phone`` in that ``spelling``."""
     phone = F.col("phone")
-    has_country_code = matches(phone, rf"{COUNTRY_CODE}\d{{{NATIONAL_DIGITS}}}")
-    national = F.when(has_country_code, F.right(phone, F.lit(NATIONAL_DIGITS))).otherwise(phone)
+    national = F.when(_has_country_code(), F.right(phone, F.lit(NATIONAL_DIGITS))).otherwise(phone)
     spellings = (phone, national, F.concat(F.lit(f"+{COUNTRY_CODE}"), national))
-    return one_row_each(
-        {"spelling": number, "client_id": F.md5(text)} for number, text in enumerate(spellings, 1)
-    )
+    return F.md5(F.elt("spelling", *spellings))
 
 
 def _orders_with_phone(phone_orders: DataFrame) -> DataFrame:
@@ -41,10 +48,22 @@ def _booking_clients(visits: DataFrame) -> DataFrame:
     return facts.bookings(facts.domestic_visits(visits)).select("client_id").dropna().distinct()
 
 
+def _booked_spellings(orders: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each ``phone`` of ``orders`` with every different ``spelling`` under which it has a booking.
+
+    A phone is tried once, however many orders it has. Hashes are longer than phones and do not
+    compress, so they stand only in the join's condition, where they are computed but not shuffled.
+    """
+    differs = (F.col("spelling") != NATIONAL) | _has_country_code()
+    spellings = orders.select("phone").distinct().select("phone", _each_spelling()).where(differs)
+    return spellings.join(_booking_clients(visits), _client_id() == F.col("client_id"), "left_semi")
+
+
 def phone_identity_match(phone_orders: DataFrame, visits: DataFrame) -> DataFrame:
     """The booking client behind each order that has one; the earliest matching spelling wins."""
     orders = _orders_with_phone(phone_orders).where(has_text("order_number"))
-    candidates = orders.select("order_number", _each_spelling())
+    spellings = orders.select("order_number", "phone", _each_spelling())
+    candidates = spellings.select("order_number", "spelling", _client_id().alias("client_id"))
     return (
         join_lookup(candidates, _booking_clients(visits), "client_id", "left_semi")
         .groupBy("order_number")
@@ -60,12 +79,13 @@ def booking_conversion(
 
     A client is matched by an order of any year, and converted by one of the exam's year.
     """
+    spellings = _orders_with_phone(phone_orders).select("*", _each_spelling())
     client_years = add_up(
         facts.bookings(facts.domestic_visits(visits), period).withColumn("year", F.year("day")),
-        _orders_with_phone(phone_orders).select(
+        spellings.select(
             F.col("order_year").cast("int").alias("year"),
             F.lit(1).alias("orders"),
-            _each_spelling(),
+            _client_id().alias("client_id"),
         ),
         by=["client_id", "year"],
         measures=["bookings", "orders"],
@@ -99,12 +119,10 @@ def exam_aov_uplift(phone_orders: DataFrame, visits: DataFrame) -> DataFrame:
         .agg(F.count("revenue").alias("orders"), F.sum("revenue").alias("revenue"))
         .where(F.col("orders") > 0)
     )
-    booked = _booking_clients(visits).withColumn("booked", F.lit(1))
+    booked = _booked_spellings(_orders_with_phone(phone_orders), visits)
     periods = (
-        phone_years.select("*", _each_spelling())
-        .join(booked, "client_id", "left")
-        .groupBy(*phone_years.columns)
-        .agg((F.count("booked") > 0).alias("with_exam"))
+        stack(phone_years, booked)
+        .withColumn("with_exam", F.count("spelling").over(Window.partitionBy("phone")) > 0)
         .withColumn("period", and_overall("order_year", codes.ALL))
         .dropna(subset="period")
     )
