@@ -59,7 +59,7 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), phone_orders=orders, visits=visits)
 
 
-@pytest.mark.parametrize("query", [queries.exam_aov_uplift])
+@pytest.mark.parametrize("query", [queries.exam_aov_uplift, queries.phone_identity_match])
 def test_an_order_moves_less_than_its_three_hashes(spark, regulars_dir, no_auto_broadcast, query):
     expected = run_sql(regulars_dir, definition_of(query))
     moved = shuffled_bytes(spark, lambda: assert_same_rows(query(spark, regulars_dir), expected))
@@ -72,3 +72,17 @@ def test_an_order_counts_once_however_many_spellings_match(spark, odd_dir, no_au
         ("2025", 1, 0, 200.0, None, None),
         ("ALL", 7, 1, 200.0, 50.0, 3.0),
     )
+
+
+def test_the_lowest_spelling_wins_and_then_the_lowest_id(spark, odd_dir, no_auto_broadcast):
+    assert tuples(queries.phone_identity_match(spark, odd_dir)) == [
+        ("repeated", client("48111111111"), 1),
+        ("two clients", min(client("111111111"), client("brak")), 1),
+        ("two spellings", client("111111111"), 1),
+        ("with plus", client("+48222222222"), 3),
+    ]
+
+
+def test_the_booked_phones_are_not_broadcast(spark, regulars_dir, capsys):
+    queries.phone_identity_match(spark, regulars_dir).explain()
+    assert "SortMergeJoin [phone" in capsys.readouterr().out

@@ -62,12 +62,12 @@ def _booked_spellings(orders: DataFrame, visits: DataFrame) -> DataFrame:
 def phone_identity_match(phone_orders: DataFrame, visits: DataFrame) -> DataFrame:
     """The booking client behind each order that has one; the earliest matching spelling wins."""
     orders = _orders_with_phone(phone_orders).where(has_text("order_number"))
-    spellings = orders.select("order_number", "phone", _each_spelling())
-    candidates = spellings.select("order_number", "spelling", _client_id().alias("client_id"))
+    # Spark underestimates the booked phones and would broadcast them, though they keep growing.
+    booked = _booked_spellings(orders, visits).hint("merge")
     return (
-        join_lookup(candidates, _booking_clients(visits), "client_id", "left_semi")
+        join_lookup(orders, booked, "phone")
         .groupBy("order_number")
-        .agg(F.min(F.struct("spelling", "client_id")).alias("best"))
+        .agg(F.min(F.struct("spelling", _client_id().alias("client_id"))).alias("best"))
         .select("order_number", "best.client_id", "best.spelling")
     )
 
